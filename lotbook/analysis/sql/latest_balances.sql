@@ -1,0 +1,6 @@
+-- The quantity of each id's latest balances record.
+-- uses: stage_position_balances
+SELECT DISTINCT ON (product_family, investment_id)
+    product_family, investment_id, quantity AS balance_quantity
+FROM stage_position_balances
+ORDER BY (snapshot_created_at, snapshot_id, ingested_at) DESC
