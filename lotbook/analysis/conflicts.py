@@ -68,7 +68,8 @@ def fossil_pairs(delivered: DataFrame) -> DataFrame:
     An id is a fossil if it is at zero in more than half of its conflicts.
     """
     members = _conflict_members(delivered)
-    roles = summarize(members, grains.INVESTMENT, fossil="2 * count_if(gross_amount = 0) > count(*)")
+    mostly_zero = "2 * count_if(gross_amount = 0) > count(*)"
+    roles = summarize(members, grains.INVESTMENT, fossil=mostly_zero)
     groups = summarize(
         join_groups(members.where("n_ids = 2"), roles, grains.INVESTMENT),
         RAW_GROUP,

@@ -6,15 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotbook.domain import grains
-from lotbook.domain.families import FAMILIES, NATURAL_KEY_FIELDS
+from lotbook.domain.families import FAMILIES, KEY_FIELDS
 from lotbook.domain.fields import BALANCES, DETAIL, FIELDS
 from lotbook.functions.sql import literal
-from lotbook.operators.groups import for_every, join_groups, summarize
+from lotbook.operators.groups import constant_rows, join_groups, summarize
 from lotbook.plans.lots import flatten_sides, lot_sides, newest_sides, security_key
 from lotbook.sources.scratch import materialize
 
-KEY_FIELDS = tuple(dict.fromkeys(f for fields in NATURAL_KEY_FIELDS.values() for f in fields))
-
 # One delivered security in one account, over all syncs and in one sync.
 RAW_HOLDING = ("product_family", "account_id", "raw_key")
 RAW_GROUP = ("product_family", "snapshot_id", "account_id", "raw_key")
@@ -81,15 +79,20 @@ def group_members(lots: DataFrame) -> DataFrame:
 
 def census(groups: DataFrame) -> DataFrame:
     """Groups per class for each family and institution, and per family under a null name."""
-    counts = {
+    counted_twice = groups.selectExpr(
+        "product_family",
+        "explode(array(institution_name, NULL)) AS institution_name",
+        "subclass",
+        "n_zero_gross",
+    )
+    every_total = constant_rows(groups.sparkSession, zip(FAMILIES), product_family="STRING")
+    return summarize(
+        counted_twice.unionByName(every_total, allowMissingColumns=True),
+        ["product_family", "institution_name"],
         **{f"{c}_groups": f"count_if(subclass = '{c}')" for c in (HARD_DUP, PARTITION, CONFLICT)},
-        "total_groups": "count(*)",
-        "partition_with_zero_lot": f"count_if({PARTITION_WITH_ZERO_LOT})",
-    }
-    senders = summarize(groups, ["product_family", "institution_name"], **counts)
-    families = summarize(senders, ["product_family"], **{name: f"sum({name})" for name in counts})
-    totals = for_every(families, "product_family", FAMILIES, zero=list(counts))
-    return senders.unionByName(totals, allowMissingColumns=True)
+        total_groups="count(subclass)",
+        partition_with_zero_lot=f"count_if({PARTITION_WITH_ZERO_LOT})",
+    )
 
 
 def field_differences(raw_positions: DataFrame) -> DataFrame:

@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame
 
-from lotbook.analysis.duplicates import KEY_FIELDS, RAW_HOLDING
+from lotbook.analysis.duplicates import RAW_HOLDING
 from lotbook.domain import grains
 from lotbook.domain.families import (
     CREDIT,
     FAMILIES,
+    KEY_FIELDS,
     NATURAL_KEY_FIELDS,
     TREASURE,
     VARIABLE,
@@ -20,7 +21,6 @@ from lotbook.operators.sequences import with_running
 from lotbook.plans.staging import staged_details
 from lotbook.sources.scratch import materialize
 
-_ACCOUNT = ("product_family", "account_id")
 _HAS_ISIN = "trim(isin_code) <> ''"
 
 # What would identify a security if its ISIN were left out.
@@ -86,7 +86,7 @@ def key_collisions(raw_positions: DataFrame) -> DataFrame:
     return summarize(
         details.where(_HAS_ISIN),
         [
-            *_ACCOUNT,
+            *grains.PORTFOLIO,
             f"{per_family(_KEY_WITHOUT_ISIN)} AS key_text",
             f"{per_family({CREDIT: 'due_date'})} AS key_due_date",
         ],
@@ -143,8 +143,8 @@ def lineages(lots: DataFrame) -> DataFrame:
     The graph is drawn between keys, not ids. The ids of one key are connected by definition,
     however many they are, so only the few ids that changed their key make edges.
     """
-    provider_id = [*_ACCOUNT, "investment_id"]
-    lineage = [*_ACCOUNT, "root_key", "lone_id"]
+    provider_id = [*grains.PORTFOLIO, "investment_id"]
+    lineage = [*grains.PORTFOLIO, "root_key", "lone_id"]
 
     def node(key: str) -> str:
         return f"struct(product_family, account_id, {key} AS key)"

@@ -15,10 +15,14 @@ from lotbook.domain import grains
 from lotbook.functions.ledger import is_overdrawn
 from lotbook.functions.sql import one_of
 from lotbook.operators.groups import summarize
+from lotbook.operators.sequences import over
 from lotbook.plans.admission import admitted
 from lotbook.plans.replay import replay
 from lotbook.sources.scratch import materialize
 
+# The history that providers are expected to serve.
+SERVED_MONTHS = 12
+
 # Holdings with this many movements or more share the last bucket.
 LAST_BUCKET = 6
 
@@ -41,6 +45,30 @@ def incomplete_rates(lots: DataFrame, movements: DataFrame) -> DataFrame:
     ).selectExpr("*", "incomplete / holdings AS incomplete_rate")
 
 
+def served_history(movements: DataFrame) -> DataFrame:
+    """Per family, how old the dated movements of a holding's first, second and later days are.
+
+    First days reach back years. If the later ones nearly all lie within the year before their
+    delivery, the feed serves a window, and what came between is lost.
+    """
+    recent = f"transaction_date >= add_months(date(ingested_at), -{SERVED_MONTHS})"
+    days = summarize(
+        movements.where("transaction_date IS NOT NULL"),
+        [*grains.HOLDING, "transaction_date"],
+        delivered="count(*)",
+        recent=f"count_if({recent})",
+    ).selectExpr("*", f"row_number() {over(grains.HOLDING, ['transaction_date'])} AS place")
+    ledger_day = "CASE place WHEN 1 THEN 'first' WHEN 2 THEN 'second' ELSE 'later' END"
+    return summarize(
+        days,
+        ["product_family", f"{ledger_day} AS ledger_day"],
+        movements="sum(delivered)",
+        within_last_year="sum(recent)",
+        recent_share="sum(recent) / sum(delivered)",
+        earliest_date="min(transaction_date)",
+    )
+
+
 def labelled_ledgers(movements: DataFrame, as_of: date) -> DataFrame:
     """Per holding with movements: its features at ``as_of``, its label and its split."""
     ages = summarize(

@@ -123,7 +123,7 @@ def movement_types(raw_transactions: DataFrame) -> DataFrame:
 
 
 def lag_percentiles(raw_positions: DataFrame) -> DataFrame:
-    """Per institution name, the exact median and 95th percentile of minutes from sync to arrival."""
+    """Per institution name, the exact median and 95th percentile of the minutes until arrival."""
     lags = with_typed_times(raw_positions).selectExpr(
         "institution_name", f"({_LAG_SECONDS}) / 60 AS minutes"
     )

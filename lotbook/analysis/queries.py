@@ -20,7 +20,7 @@ from lotbook.domain.families import BANK, FIXED_INCOME, TREASURE, delivered_as
 from lotbook.domain.fields import DETAIL
 from lotbook.plans.admission import judged_lots
 from lotbook.plans.holdings import valuation
-from lotbook.plans.lots import merged_lots
+from lotbook.plans.lots import keyed_lots, merged_lots
 from lotbook.plans.transactions import latest_transactions
 from lotbook.sources.feeds import read_feeds, read_positions, read_transactions
 from lotbook.sources.scratch import materialize
@@ -117,7 +117,7 @@ def handoff_timelines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def investment_id_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """All ids of one physical holding, through any chain of replacements and key changes."""
-    return identity.lineages(merged_lots(read_positions(spark, data_dir)))
+    return identity.lineages(keyed_lots(read_positions(spark, data_dir)))
 
 
 def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,7 +180,7 @@ def zero_value_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holding_dropouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holdings that are present, missing from exactly one sync, and present again."""
-    return timelines.dropouts(merged_lots(read_positions(spark, data_dir)))
+    return timelines.dropouts(keyed_lots(read_positions(spark, data_dir)))
 
 
 def holding_currency_switches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -191,9 +191,8 @@ def holding_currency_switches(spark: SparkSession, data_dir: str) -> DataFrame:
 def unexplained_quantity_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The balance quantities that changed between syncs with no movement behind the change."""
     feeds = read_feeds(spark, data_dir)
-    return timelines.unexplained_changes(
-        merged_lots(feeds.positions), latest_transactions(feeds.transactions)
-    )
+    lots = keyed_lots(feeds.positions, ["reference_date", "quantity"])
+    return timelines.unexplained_changes(lots, latest_transactions(feeds.transactions))
 
 
 def defect_decision_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -211,6 +210,11 @@ def lot_running_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.running_ledger(read_transactions(spark, data_dir))
 
 
+def latest_lot_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each id's latest quantity and price, and whether either has ever changed."""
+    return reconciliation.balance_history(read_positions(spark, data_dir))
+
+
 def lot_replay_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each id's reported balance is verified by its ledger, stale, or unprovable."""
     return reconciliation.replay_verdicts(read_feeds(spark, data_dir))
@@ -254,6 +258,11 @@ def indexer_majority_vote(spark: SparkSession, data_dir: str) -> DataFrame:
     return remedies.voted_indexers(judged_lots(_positions_of(spark, data_dir, FIXED_INCOME)))
 
 
+def indexer_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which indexers the lots of one bond confuse with each other, and for how many bonds."""
+    return remedies.confused_indexers(judged_lots(_positions_of(spark, data_dir, FIXED_INCOME)))
+
+
 def treasury_indexer_from_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each treasury lot's indexer as its product name states it."""
     return remedies.indexers_by_name(merged_lots(_positions_of(spark, data_dir, [TREASURE])))
@@ -265,6 +274,11 @@ def incomplete_rate_by_movements(spark: SparkSession, data_dir: str) -> DataFram
     return ledger_risk.incomplete_rates(warehouse.read(LOTS), warehouse.read(MOVEMENTS))
 
 
+def ledger_history_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far back the feeds serve a holding's first, second and later days of movements."""
+    return ledger_risk.served_history(temporary_build(spark, data_dir, [MOVEMENTS]).read(MOVEMENTS))
+
+
 def incomplete_ledger_risk(
     spark: SparkSession, data_dir: str, as_of: date = date(2025, 11, 1)
 ) -> DataFrame:

@@ -15,7 +15,7 @@ from lotbook.functions.sql import struct_of
 from lotbook.operators.groups import for_every, join_groups, summarize
 from lotbook.operators.sequences import with_running
 from lotbook.plans.replay import EFFECT, daily_totals
-from lotbook.plans.staging import staged_balances, staged_details, with_fields
+from lotbook.plans.staging import staged_balances, staged_positions, with_fields
 from lotbook.plans.transactions import DELIVERY_ORDER, identified_deliveries
 from lotbook.sources.feeds import Feeds
 
@@ -78,15 +78,22 @@ def running_ledger(raw_transactions: DataFrame) -> DataFrame:
     )
 
 
+def _by_recency(value: str) -> str:
+    """A struct holding ``value`` that is greatest for an id's latest record."""
+    return struct_of([*grains.SYNC_ORDER, "ingested_at", f"{value} AS value"])
+
+
 def balance_history(raw_positions: DataFrame) -> DataFrame:
-    """Per id, its latest balance quantity and whether its quantity or price ever changed."""
-    latest = struct_of([*grains.SYNC_ORDER, "ingested_at", "quantity"])
+    """Per id, its latest balance, and whether its quantity or its price has ever changed."""
+    latest = f"max({_by_recency('struct(quantity, price)')})"
     return summarize(
         staged_balances(raw_positions, ["quantity", "price"]),
         grains.INVESTMENT,
-        balance_quantity=f"max({latest}).quantity",
-        quantity_changed="min(quantity) < max(quantity)",
-        price_changed="min(price) < max(price)",
+        synced_at="max(snapshot_created_at)",
+        balance_quantity=f"{latest}.value.quantity",
+        balance_price=f"{latest}.value.price",
+        quantity_changed="(min(quantity) < max(quantity)) IS TRUE",
+        price_changed="(min(price) < max(price)) IS TRUE",
     )
 
 
@@ -170,14 +177,16 @@ def quantity_freeze(feeds: Feeds) -> DataFrame:
 def lost_dates(feeds: Feeds) -> DataFrame:
     """Per family, the receipts dated with a placeholder, and the clues to their real date."""
     lost = receipts(feeds.transactions).where(is_placeholder_date("transaction_date"))
-    purchases = summarize(
-        staged_details(feeds.positions, ["purchase_date"]),
+    clues = summarize(
+        staged_positions(feeds.positions, ["purchase_date"], ["quantity"]),
         grains.INVESTMENT,
-        recoverable=f"count({known_date('purchase_date')}) > 0",
+        balance_quantity=(
+            f"(max({_by_recency('balances.quantity')}) FILTER (WHERE balances IS NOT NULL)).value"
+        ),
+        recoverable=f"count({known_date('detail.purchase_date')}) > 0",
     )
-    clues = join_groups(lost, balance_history(feeds.positions), grains.INVESTMENT)
     return summarize(
-        join_groups(clues, purchases, grains.INVESTMENT),
+        join_groups(lost, clues, grains.INVESTMENT),
         ["product_family"],
         lost_receipts="count(*)",
         lots="count(DISTINCT investment_id)",

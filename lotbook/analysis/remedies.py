@@ -4,17 +4,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotbook.domain import flags, grains
-from lotbook.domain.families import BANK, FIXED_INCOME, TREASURE, in_families
+from lotbook.domain.families import BANK, TREASURE, in_families
 from lotbook.functions.amounts import MEASURE, product
 from lotbook.functions.sql import labels_where, struct_of
 from lotbook.operators.groups import join_groups, rows_in, summarize
 from lotbook.operators.latest import latest_known
 from lotbook.operators.sequences import with_running
 from lotbook.plans.admission import admitted
+from lotbook.sources.scratch import materialize
 
 # The indexer that a treasury title's name implies, as patterns tried in this order.
 NAME_INDEXERS = {"selic": "SELIC", r"ipca|renda\+": "IPCA", "prefixado": "PRE_FIXADO"}
 
+# Most votes win; a tie goes to the latest vote, then to the greatest text.
+_MAJORITY = "max(struct(tally, last_cast, choice)).choice"
+
 
 def restored_bank_dates(transactions: DataFrame, lots: DataFrame) -> DataFrame:
     """Bank movements, each undated one taking the purchase date of its id's latest dated lot."""
@@ -61,12 +65,12 @@ def revalued_flaps(holdings: DataFrame) -> DataFrame:
     )
 
 
-def repaired_percentages(lots: DataFrame) -> DataFrame:
+def repaired_percentages(bond_lots: DataFrame) -> DataFrame:
     """Per bond, its indexer percentage with and without the negative placeholders."""
     percentage = "post_fixed_indexer_percentage"
     is_placeholder = f"{percentage} < 0"
     return summarize(
-        admitted(lots).where(in_families(FIXED_INCOME)),
+        admitted(bond_lots),
         grains.SECURITY,
         percentage_shipped=latest_known(percentage, "snapshot_created_at"),
         percentage_repaired=latest_known(
@@ -77,18 +81,22 @@ def repaired_percentages(lots: DataFrame) -> DataFrame:
     )
 
 
-def voted_indexers(lots: DataFrame) -> DataFrame:
-    """Per bond, the indexer that most of its lots name, beside the one that is published."""
-    tallies = summarize(
-        admitted(lots).where(in_families(FIXED_INCOME)),
+def _tallies(bond_lots: DataFrame) -> DataFrame:
+    """Per bond and ``choice`` of indexer, its votes; lots without an indexer tally zero."""
+    return summarize(
+        admitted(bond_lots),
         [*grains.SECURITY, "indexer AS choice"],
         tally="count(indexer)",
         last_cast="max(snapshot_created_at)",
     )
+
+
+def voted_indexers(bond_lots: DataFrame) -> DataFrame:
+    """Per bond, the indexer that most of its lots name, beside the one that is published."""
     return summarize(
-        tallies,
+        _tallies(bond_lots),
         grains.SECURITY,
-        indexer="max(struct(tally, last_cast, choice)).choice",
+        indexer=_MAJORITY,
         votes="max(tally)",
         total_votes="sum(tally)",
         n_indexers="count(choice)",
@@ -97,6 +105,18 @@ def voted_indexers(lots: DataFrame) -> DataFrame:
     )
 
 
+def confused_indexers(bond_lots: DataFrame) -> DataFrame:
+    """Per majority indexer and dissenting one, the bonds and lots that show that disagreement."""
+    tallies = materialize(_tallies(bond_lots), "tallies")
+    majorities = summarize(tallies, grains.SECURITY, majority_indexer=_MAJORITY)
+    return summarize(
+        join_groups(tallies, majorities, grains.SECURITY).where("choice <> majority_indexer"),
+        ["product_family", "majority_indexer", "choice AS dissenting_indexer"],
+        securities="count(*)",
+        dissenting_lots="sum(tally)",
+    )
+
+
 def indexers_by_name(lots: DataFrame) -> DataFrame:
     """Treasury lots with the indexer that their name states, and whether the payload disagrees."""
     stated = F.coalesce(

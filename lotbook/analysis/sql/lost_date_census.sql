@@ -1,5 +1,5 @@
 -- Receipts dated with a placeholder, and the clues to their real date.
--- uses: receipts, latest_balances, stage_position_details
+-- uses: receipts, latest_lot_balances, stage_position_details
 WITH purchases AS (
     SELECT DISTINCT product_family, investment_id
     FROM stage_position_details
@@ -12,7 +12,7 @@ SELECT
     count(*) FILTER (abs(quantity - balance_quantity) < 0.000000001) AS quantity_equals_balance,
     count(DISTINCT purchases.investment_id) AS recoverable_lots
 FROM receipts
-LEFT JOIN latest_balances USING (product_family, investment_id)
+LEFT JOIN latest_lot_balances USING (product_family, investment_id)
 LEFT JOIN purchases USING (product_family, investment_id)
 WHERE lost
 GROUP BY ALL

@@ -1,5 +1,5 @@
 -- Each id's balance against its ledger. The windows take in all receipts of the same day.
--- uses: receipts, latest_balances
+-- uses: receipts, latest_lot_balances
 WITH booked AS (
     SELECT
         *,
@@ -26,6 +26,6 @@ SELECT
         ELSE 'stale:quantity'
     END AS verdict
 FROM booked
-JOIN latest_balances USING (product_family, investment_id)
+JOIN latest_lot_balances USING (product_family, investment_id)
 GROUP BY product_family, investment_id, balance_quantity
 HAVING n_qty_receipts > 0

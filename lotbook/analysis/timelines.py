@@ -166,9 +166,8 @@ def unexplained_changes(lots: DataFrame, transactions: DataFrame) -> DataFrame:
     moved = transactions.dropna(subset=["quantity", "transaction_date"]).selectExpr(
         *grains.INVESTMENT, "transaction_date AS prev_reference_date", "transaction_date AS moved"
     )
-    days = summarize(
-        moved.unionByName(changes.select(*start), allowMissingColumns=True), start, moved="max(moved)"
-    )
+    either = moved.unionByName(changes.select(*start), allowMissingColumns=True)
+    days = summarize(either, start, moved="max(moved)")
     from_here_on = over(grains.INVESTMENT, ["prev_reference_date DESC"])
     upcoming = days.selectExpr(*start, f"min(moved) {from_here_on} AS next_moved")
     return (

@@ -26,6 +26,9 @@ NATURAL_KEY_FIELDS = {
     VARIABLE: ("ticker",),
 }
 
+# The fields that are part of any family's natural key.
+KEY_FIELDS = tuple(dict.fromkeys(name for key in NATURAL_KEY_FIELDS.values() for name in key))
+
 # The fields whose absence is flagged on a lot, in the order of the flags.
 EXPECTED_FIELDS = {
     BANK: ("isin_code", "issuer_cnpj", "issue_date", "due_date", "indexer", "purchase_date"),

@@ -1,4 +1,4 @@
-"""The columns that identify each kind of row, and the order of syncs."""
+"""The columns that identify each kind of row, from coarse to fine, and the order of syncs."""
 
 # One provider id, over all syncs.
 INVESTMENT = ("product_family", "investment_id")
@@ -25,7 +25,7 @@ HOLDING = ("product_family", "account_id", "holding_key")
 HOLDING_IN_SYNC = ("product_family", "snapshot_id", "account_id", "holding_key")
 
 # The holdings that a sync replaces as a whole.
-PORTFOLIO = ("account_id", "product_family")
+PORTFOLIO = ("product_family", "account_id")
 
 # Two syncs can start at the same time; the id settles their order.
 SYNC_ORDER = ("snapshot_created_at", "snapshot_id")

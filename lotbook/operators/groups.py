@@ -12,10 +12,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def finest_first(keys: Sequence[str]) -> list[str]:
+    """Keys, which are written from coarse to fine, in the order in which Spark sorts them fastest.
+
+    Its sorter keeps eight bytes of the first key beside each row pointer, and opens the rows
+    only where those tie.
+    """
+    return list(reversed(keys))
+
+
 def summarize(rows: DataFrame, keys: Sequence[str], /, **aggregates: str) -> DataFrame:
     """One row per group: its ``keys``, then each named SQL aggregate."""
     named = (F.expr(f"{aggregate} AS {name}") for name, aggregate in aggregates.items())
-    return rows.groupBy(*(F.expr(key) for key in keys)).agg(*named)
+    summary = rows.groupBy(*map(F.expr, finest_first(keys))).agg(*named)
+    return summary.selectExpr(*reversed(summary.columns[: len(keys)]), *aggregates)
 
 
 def join_groups(
@@ -27,7 +37,7 @@ def join_groups(
     side that was just aggregated by the join keys does not. A null-safe join hashes the keys
     differently, so it gives that side a shuffle of its own and keeps the join splittable.
     """
-    renamed = {key: f"_group_{key}" for key in keys}
+    renamed = {key: f"_group_{key}" for key in finest_first(keys)}
     same_group = " AND ".join(f"{key} <=> {alias}" for key, alias in renamed.items())
     other = groups.toDF(*(renamed.get(column, column) for column in groups.columns))
     return rows.join(other, F.expr(same_group), how).drop(*renamed.values())

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from lotbook.functions.sql import struct_of
-from lotbook.operators.groups import join_groups, summarize
+from lotbook.operators.groups import finest_first, join_groups, summarize
 
 
 def top_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int) -> DataFrame:
@@ -14,7 +14,7 @@ def top_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count:
     Spark applies the limit in every input partition before it shuffles, so a hot group sends
     on only a few rows per partition.
     """
-    window = f"PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)}"
+    window = f"PARTITION BY {', '.join(finest_first(keys))} ORDER BY {', '.join(order)}"
     return rows.selectExpr("*", f"row_number() OVER ({window}) AS place").where(f"place <= {count}")
 
 

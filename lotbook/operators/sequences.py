@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotbook.functions.sql import struct_of
-from lotbook.operators.groups import join_groups, summarize
+from lotbook.operators.groups import finest_first, join_groups, summarize
 from lotbook.sources.scratch import materialize
 
 _UP_TO_HERE = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
@@ -15,7 +15,8 @@ _BEFORE_HERE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 def over(keys: Sequence[str], order: Sequence[str], frame: str = "") -> str:
     """A SQL window clause. Use it directly only where the size of a group has a bound."""
-    return f"OVER (PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)} {frame})"
+    group = ", ".join(finest_first(keys))
+    return f"OVER (PARTITION BY {group} ORDER BY {', '.join(order)} {frame})"
 
 
 def running_sum(value: str, keys: Sequence[str], order: Sequence[str]) -> str:

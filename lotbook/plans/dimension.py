@@ -30,12 +30,16 @@ def security_dimension(lots: DataFrame) -> DataFrame:
     """The rows of ``dim_holding``.
 
     Each attribute is the latest one known, so a sync that omits a field does not erase it.
+    Nearly all lots of a security describe it alike, so equal descriptions are folded first.
     """
     described = admitted(lots).selectExpr(
         "*", f"{per_family(DISPLAY_NAME)} AS holding_name", "product_type AS investment_type"
     )
+    descriptions = summarize(
+        described, [*grains.SECURITY, *ATTRIBUTES], last_seen="max(snapshot_created_at)"
+    )
     return summarize(
-        described,
+        descriptions,
         grains.SECURITY,
-        **{name: latest_known(name, "snapshot_created_at") for name in ATTRIBUTES},
+        **{name: latest_known(name, "last_seen") for name in ATTRIBUTES},
     )

@@ -10,7 +10,7 @@ from lotbook.domain import flags, grains
 from lotbook.functions.amounts import MEASURE, product, quotient
 from lotbook.functions.ledger import is_zero_transient, quantities_differ
 from lotbook.functions.sql import case_by, labels_where
-from lotbook.operators.groups import join_groups, summarize
+from lotbook.operators.groups import finest_first, join_groups, summarize
 from lotbook.operators.sequences import with_neighbours
 from lotbook.plans.admission import UNIT_PRICE, admitted
 from lotbook.plans.replay import replay
@@ -108,11 +108,11 @@ def flagged_holdings(
     if split:
         witnessed = join_groups(timeline, ledgers, grains.HOLDING)
     else:
-        witnessed = timeline.join(ledgers, list(grains.HOLDING), "left")
+        witnessed = timeline.join(ledgers, finest_first(grains.HOLDING), "left")
     all_flags = f"sort_array(array_union(lot_flags, {labels_where(_HOLDING_FLAGS)}))"
     return witnessed.selectExpr(
-        "* EXCEPT (prev, next, lot_flags)", f"{all_flags} AS data_quality_flags"
-    )
+        *dict.fromkeys(timeline.columns + ledgers.columns), f"{all_flags} AS data_quality_flags"
+    ).drop("prev", "next", "lot_flags")
 
 
 def holding_facts(lots: DataFrame, movements: DataFrame) -> DataFrame:
@@ -142,3 +142,11 @@ def holding_facts(lots: DataFrame, movements: DataFrame) -> DataFrame:
         "investment_ids",
         "data_quality_flags",
     )
+
+
+def with_computed_as_floats(holdings: DataFrame) -> DataFrame:
+    """Holdings with the measures that come out of a product or a quotient as floats."""
+    computed = ("unit_price", "quantity", "gross_amount")
+    return holdings.selectExpr(
+        *(f"double({name}) AS {name}" if name in computed else name for name in holdings.columns)
+    )

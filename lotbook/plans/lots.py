@@ -3,10 +3,9 @@
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from lotbook.domain import grains
-from lotbook.domain.families import FUNDS, NATURAL_KEY_FIELDS, in_families, per_family
+from lotbook.domain.families import FUNDS, KEY_FIELDS, NATURAL_KEY_FIELDS, in_families, per_family
 from lotbook.domain.fields import BALANCES, DETAIL
 from lotbook.functions.parsing import as_text
 from lotbook.functions.repairs import known_date, repair_cnpj, repair_indexer, trim_to_null
@@ -131,8 +130,9 @@ def repair_and_key(newest: DataFrame, repairs: Mapping[str, str] = REPAIRS) -> D
     The natural key is made after the repairs, so that a security whose tax id came with a
     decimal tail is the same security as without it.
     """
-    repaired = flatten_sides(newest).withColumns(
-        {column: F.expr(repair) for column, repair in repairs.items()}
+    delivered = flatten_sides(newest)
+    repaired = delivered.selectExpr(
+        *(f"{repairs.get(column, column)} AS {column}" for column in delivered.columns)
     )
     envelope = (*grains.LOT, *OWNER_COLUMNS, "ingested_at")
     return repaired.selectExpr(
@@ -145,3 +145,8 @@ def repair_and_key(newest: DataFrame, repairs: Mapping[str, str] = REPAIRS) -> D
 def merged_lots(raw_positions: DataFrame, repairs: Mapping[str, str] = REPAIRS) -> DataFrame:
     """One repaired and keyed lot per family, sync and investment id of the feed."""
     return repair_and_key(newest_sides(lot_sides(raw_positions)), repairs)
+
+
+def keyed_lots(raw_positions: DataFrame, balance_columns: Sequence[str] = ()) -> DataFrame:
+    """The same lots, more cheaply, with only their identity and ``balance_columns``."""
+    return repair_and_key(newest_sides(lot_sides(raw_positions, KEY_FIELDS, balance_columns)))

@@ -17,14 +17,24 @@ from lotbook.sources.scratch import materialize
 
 # Movements that agree in all of these are the same event.
 EVENT = (
-    *grains.HOLDING,
-    "transaction_date",
+    "currency",
     "movement_type",
     "transaction_type",
     "transaction_type_additional_info",
+    "transaction_date",
     "quantity",
     "gross_amount",
-    "currency",
+    *grains.HOLDING,
+)
+
+_CARRIED = (
+    "transaction_id",
+    "investment_id",
+    "ingested_at",
+    "party_id",
+    "institution_id",
+    "institution_name",
+    "net_amount",
 )
 
 _ID_SET = ("product_family", "id_set")
@@ -42,30 +52,21 @@ def with_holding(transactions: DataFrame, lots: DataFrame) -> DataFrame:
 
 
 def _shared_events(movements: DataFrame) -> DataFrame:
-    """The events seen under several ids, with the copy that arrived first.
+    """The events seen under several ids, with the id under which each arrived first.
 
-    ``id_set`` names an event's set of ids without listing it: by its size, its ends and an
-    order-free digest. The same ids share many events and are then examined only once.
+    ``id_set`` names an event's ids without listing them: by their ends and an order-free
+    digest. The same ids share many events, and are then examined only once.
     """
-    carriers = summarize(
-        movements,
-        [*EVENT, "investment_id"],
-        arrived="min(ingested_at)",
-        transaction_id="min(transaction_id)",
-    )
-    first = "min(struct(arrived, investment_id, transaction_id))"
     events = summarize(
-        carriers,
+        movements,
         EVENT,
-        kept_investment_id=f"{first}.investment_id",
-        kept_transaction_id=f"{first}.transaction_id",
+        kept_investment_id="min(struct(ingested_at, investment_id)).investment_id",
         id_set="""struct(
-            count(*) AS size,
             min(investment_id) AS lowest,
             max(investment_id) AS highest,
-            bit_xor(xxhash64(investment_id)) AS digest)""",
+            sum(CAST(xxhash64(investment_id) AS DECIMAL(19, 0))) AS digest)""",
     )
-    return events.where("id_set.size > 1")
+    return events.where("id_set.lowest < id_set.highest")
 
 
 def _sets_with_separate_lots(movements: DataFrame, lots: DataFrame) -> DataFrame:
@@ -90,9 +91,9 @@ def _sets_with_separate_lots(movements: DataFrame, lots: DataFrame) -> DataFrame
 def judged_movements(transactions: DataFrame, lots: DataFrame) -> DataFrame:
     """Every canonical transaction, with its holding and whether its event was ``reissued``.
 
-    For a reissued event, ``kept_investment_id`` and ``kept_transaction_id`` name the survivor.
+    Of a reissued event, the rows of ``kept_investment_id`` survive.
     """
-    movements = with_holding(transactions, lots)
+    movements = with_holding(transactions, lots).selectExpr(*EVENT, *_CARRIED)
     compared = materialize(join_groups(movements, _shared_events(movements), EVENT), "movements")
     return join_groups(compared, _sets_with_separate_lots(compared, lots), _ID_SET).selectExpr(
         "* EXCEPT (id_set, separate_lots)",
@@ -136,18 +137,16 @@ def movement_facts(transactions: DataFrame, lots: DataFrame) -> DataFrame:
 
 def dropped_copies(transactions: DataFrame, lots: DataFrame) -> DataFrame:
     """The transactions that ``movement_facts`` leaves out, each with the copy that it keeps."""
-    return (
-        judged_movements(transactions, lots)
-        .where(f"NOT ({_KEPT})")
-        .selectExpr(
-            *grains.TRANSACTION,
-            "account_id",
-            "holding_key",
-            "investment_id",
-            "transaction_date",
-            "quantity",
-            "gross_amount",
-            "kept_investment_id",
-            "kept_transaction_id",
-        )
+    reissued = judged_movements(transactions, lots).where("reissued")
+    survivors = summarize(reissued.where(_KEPT), EVENT, kept_transaction_id="min(transaction_id)")
+    return join_groups(reissued.where(f"NOT ({_KEPT})"), survivors, EVENT).selectExpr(
+        *grains.TRANSACTION,
+        "account_id",
+        "holding_key",
+        "investment_id",
+        "transaction_date",
+        "quantity",
+        "gross_amount",
+        "kept_investment_id",
+        "kept_transaction_id",
     )

@@ -1,7 +1,6 @@
 """Each layer of the model, computed from the feeds in a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lotbook.domain import grains
 from lotbook.plans import admission, dimension, holdings, lots, movements, staging, transactions
@@ -13,13 +12,7 @@ from lotbook.warehouse.layout import DIMENSION, HOLDINGS, LOTS, MOVEMENTS, TRANS
 
 def _routed(name: str, staged: DataFrame) -> DataFrame:
     """Store staged records with one dataset per family, and read them back together."""
-    return Warehouse.temporary(staged.sparkSession).table(name).replace(staged, ["product_family"])
-
-
-def with_computed_as_floats(rows: DataFrame) -> DataFrame:
-    """Holdings with the measures that come out of a product or quotient as floats."""
-    computed = [c for c in ("unit_price", "quantity", "gross_amount") if c in rows.columns]
-    return rows.withColumns({column: F.col(column).cast("double") for column in computed})
+    return Warehouse.temporary(staged.sparkSession).table(name).replace(staged)
 
 
 def stage_position_details(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +81,7 @@ def holding_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 def holding_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Admitted lots summed per sync, account and security, with a weighted price."""
     valued = holdings.valuation(admission.judged_lots(read_positions(spark, data_dir)))
-    return with_computed_as_floats(valued.drop("lot_flags"))
+    return holdings.with_computed_as_floats(valued.drop("lot_flags"))
 
 
 def holding_quality_flags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +93,8 @@ def holding_quality_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fct_holdings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every holding per sync, resolved beside the provider's claims, and read it back."""
-    return with_computed_as_floats(temporary_build(spark, data_dir, [HOLDINGS]).read(HOLDINGS))
+    published = temporary_build(spark, data_dir, [HOLDINGS]).read(HOLDINGS)
+    return holdings.with_computed_as_floats(published)
 
 
 def dim_holding(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lotbook.domain import flags, grains
 from lotbook.domain.families import FAMILIES, in_families
@@ -68,8 +69,9 @@ def check_canonical(lots: DataFrame, transactions: DataFrame, strict: bool = Fal
 
 
 def _check_declared(rows: DataFrame, declaration: Declaration) -> DataFrame:
+    absent = {column: F.lit(None) for column in declaration.columns if column not in rows.columns}
     report = run_checks(
-        rows,
+        rows.withColumns(absent),
         unique=("unique", declaration.unique),
         failing={"family_enum": f"NOT {in_families(FAMILIES)}", **not_null(declaration.not_null)},
         known={"schema": len(column_differences(dict(rows.dtypes), declaration.columns))},

@@ -8,7 +8,7 @@ from lotbook.functions.amounts import product
 from lotbook.functions.parsing import json_object
 from lotbook.functions.sql import labels_where
 from lotbook.operators.groups import summarize
-from lotbook.plans.admission import UNIT_PRICE
+from lotbook.plans.admission import FILLER_TAX, GROSS_MISMATCH, UNIT_PRICE
 from lotbook.plans.staging import staged_balances, staged_transactions
 from lotbook.sources.feeds import Feeds
 
@@ -70,6 +70,33 @@ def balance_arithmetic(raw_positions: DataFrame) -> DataFrame:
     )
 
 
+def filler_values(raw_positions: DataFrame, min_investments: int = 3) -> DataFrame:
+    """The values that contradict their own balance in at least ``min_investments`` investments.
+
+    A real quantity or tax that is merely wrong differs from one investment to the next. One that
+    repeats to the last digit is a filler.
+    """
+    taxes = ["income_tax_amount", "financial_transaction_tax_amount"]
+    balances = staged_balances(
+        raw_positions, ["quantity", "price", "price_factor", "gross_amount", "net_amount", *taxes]
+    )
+    suspects = balances.selectExpr(
+        "investment_id",
+        "institution_id",
+        f"""stack(2,
+            'quantity', IF(gross_amount <> 0 AND {GROSS_MISMATCH}, quantity, NULL),
+            'financial_transaction_tax_amount',
+            IF({FILLER_TAX}, financial_transaction_tax_amount, NULL)) AS (field, value)""",
+    )
+    return summarize(
+        suspects.where("value IS NOT NULL"),
+        ["field", "value"],
+        records="count(*)",
+        investment_count="count(DISTINCT investment_id)",
+        institution_count="count(DISTINCT institution_id)",
+    ).where(f"investment_count >= {min_investments}")
+
+
 def dotted_tax_ids(raw_positions: DataFrame) -> DataFrame:
     """Per delivered investment type, known or not, how many tax ids contain a dot."""
     tax_ids = "STRUCT<issuerInstitutionCnpjNumber: STRING, debtorCnpjNumber: STRING>"

@@ -4,7 +4,8 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotbook.quality import defects, gates, probes, published_flags
+from lotbook.plans.admission import judged_lots
+from lotbook.quality import defects, gates, probes, published_flags, resolution
 from lotbook.quality.freshness import DEFAULT_LIMITS, FreshnessLimits, feed_freshness
 from lotbook.sources.feeds import read_feeds, read_positions
 from lotbook.warehouse.build import store_defect_ledger, store_redelivery_ledger, temporary_build
@@ -85,6 +86,21 @@ def balance_arithmetic_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return probes.balance_arithmetic(read_positions(spark, data_dir))
 
 
+def repair_census(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many delivered values each repair recovers, and how many it can only remove."""
+    return resolution.repair_outcomes(read_positions(spark, data_dir))
+
+
+def admission_census(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lots, and how much claimed value, each verdict takes per institution."""
+    return resolution.verdict_totals(judged_lots(read_positions(spark, data_dir)))
+
+
+def filler_value_census(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The constants that providers put in place of a real quantity or tax."""
+    return probes.filler_values(read_positions(spark, data_dir))
+
+
 def flag_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each quality flag reaches consumers, per institution and family."""
     facts = (HOLDINGS, MOVEMENTS)

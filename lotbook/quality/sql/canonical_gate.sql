@@ -8,7 +8,8 @@ WITH lot_verdicts AS (
             OR data_quality_flags IS NULL AS lot_required,
         admission NOT IN ('admit', 'reject_duplicate', 'reject_zero_duplicate', 'quarantine')
             AS admission_enum,
-        issuer_cnpj !~ '\d{14}' OR debtor_cnpj !~ '\d{14}' OR fund_cnpj !~ '\d{14}' AS cnpj_clean,
+        NOT regexp_full_match(issuer_cnpj, '\d{14}') OR NOT regexp_full_match(debtor_cnpj, '\d{14}')
+            OR NOT regexp_full_match(fund_cnpj, '\d{14}') AS cnpj_clean,
         purchase_date = DATE '0001-01-01' AS purchase_date_clean,
         indexer NOT IN (SELECT unnest(allowed) FROM allowed_values WHERE field = 'indexer')
             AS indexer_enum

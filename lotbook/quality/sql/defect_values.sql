@@ -42,7 +42,7 @@ SELECT
         if(value IS NULL AND list_contains(required, cells.field), ['required'], [])
         || if(NOT list_contains(allowed, value), ['enum'], [])
         || if(
-            value !~ '\d{14}' AND (
+            NOT regexp_full_match(value, '\d{14}') AND (
                 cells.field IN ('debtor_cnpj', 'fund_cnpj')
                 OR cells.field = 'issuer_cnpj' AND product_family <> 'credit_fixed_incomes'
             ),
@@ -50,7 +50,7 @@ SELECT
             []
         )
         || if(
-            cells.field = 'isin_code' AND value !~ '[A-Z]{2}[A-Z0-9]{9}[0-9]'
+            cells.field = 'isin_code' AND NOT regexp_full_match(value, '[A-Z]{2}[A-Z0-9]{9}[0-9]')
                 AND product_family IN ('treasure_titles', 'variable_incomes'),
             ['isin_form'],
             []

@@ -16,7 +16,9 @@ WITH checked AS (
         ]) AS checks (check_name)
     WHERE record_kind = 'transaction' OR check_name <> 'not_null:transaction_id'
 ), empties AS (
-    SELECT product_family, record_kind, count(*) - count(COLUMNS('.*_(id|at|name)$')) AS "not_null:\0"
+    SELECT
+        product_family, record_kind,
+        count(*) - count(COLUMNS('.*_(id|at|name)$')) AS "not_null:\0"
     FROM (
         SELECT
             product_family, record_kind, snapshot_id, investment_id, snapshot_created_at,

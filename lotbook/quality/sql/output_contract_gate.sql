@@ -24,7 +24,9 @@ WITH holdings AS (
         count(*) - count(COLUMNS(
             '^(party_id|account_id|product_family|transaction_id|movement_type|data_quality_flags)$'
         )) AS "not_null:\0"
-    FROM (SELECT *, row_number() OVER (PARTITION BY transaction_id) AS occurrence FROM fct_movements)
+    FROM (
+        SELECT *, row_number() OVER (PARTITION BY transaction_id) AS occurrence FROM fct_movements
+    )
 ), securities AS (
     SELECT
         'dim_holding' AS table_name, count(*) AS rows_checked, 0 AS schema,

@@ -5,7 +5,9 @@ WITH staged AS (
     UNION ALL BY NAME
     SELECT 'transaction' AS record_kind, * FROM stage_transactions
 ), hits AS (
-    SELECT 'negative_amount' AS probe, * FROM staged WHERE least(gross_amount, transaction_amount) < 0
+    SELECT 'negative_amount' AS probe, *
+    FROM staged
+    WHERE least(gross_amount, transaction_amount) < 0
     UNION ALL
     SELECT 'future_dated', * FROM staged WHERE transaction_date > snapshot_created_at::DATE
     UNION ALL

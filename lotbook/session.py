@@ -12,10 +12,17 @@ REQUIRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # A payload that repeats a key is still valid JSON.
     "spark.sql.variant.allowDuplicateKeys": "true",
+}
+
+# Applied unless the session has a value of its own.
+TUNING = {
     # A hot join key is split over tasks even where that costs one more shuffle.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Most joins hand narrow results to wide rows. Where the narrow side's partitions measure
+    # less than this, they are hashed and the wide side need not be sorted.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
+    # The JVM never compiles a method larger than this, which a stage over wide rows can become.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 SESSION_DEFAULTS = {
@@ -33,6 +40,8 @@ def configure(spark: SparkSession) -> SparkSession:
     """Apply the required settings to a session that somebody else may have started."""
     for key, value in REQUIRED_SETTINGS.items():
         spark.conf.set(key, value)
+    for key, value in TUNING.items():
+        spark.conf.set(key, spark.conf.get(key, value))
     return spark
 
 

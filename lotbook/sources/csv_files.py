@@ -44,7 +44,7 @@ def _arrow_uri(hadoop_uri: str) -> str:
 
 
 def _assembler(parts_uri: str, target_uri: str, file_name: str, header: Sequence[str]) -> Callable:
-    """The task that joins parts into files. It is a closure so that it ships without the package."""
+    """The task that joins parts into files: a closure, so that it ships without the package."""
     first_column = header[0]
 
     def count_records(stream) -> int:

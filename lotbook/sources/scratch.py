@@ -20,8 +20,8 @@ def _shared_root(spark: SparkSession) -> Folder:
     if not root:
         if context.master.partition("[")[0] != "local":
             raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-        root = tempfile.mkdtemp(prefix="lotbook-")
-        context.setCheckpointDir(root)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="lotbook-"))
+        root = context.getCheckpointDir()
     return Folder(spark, root)
 
 

@@ -7,6 +7,9 @@ takes effect only when a numbered commit file, listing the folders to read, appe
 * Of two jobs that start from the same version only one can commit the next.
 * An upsert writes just its own rows, and readers leave out the older rows that it replaces. A
   run therefore writes in proportion to what arrived, not to the size of the table.
+
+Commits rely on a rename that refuses to overwrite, as HDFS has. On an object store without one,
+give each table a single writer.
 """
 
 import json
@@ -74,13 +77,21 @@ def _commit_name(version: int) -> str:
 class Table:
     """A handle on one table. It stays on the version it opened or committed until ``reload``.
 
-    With ``declared`` column types, a write of anything else is refused.
+    With ``declared`` column types, a write of anything else is refused. With ``partition_by``,
+    every write makes one folder per value of those columns.
     """
 
-    def __init__(self, spark: SparkSession, path: str, declared: Mapping[str, str] | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        declared: Mapping[str, str] | None = None,
+        partition_by: Sequence[str] = (),
+    ):
         self.spark = spark
         self.path = path
         self.declared = declared
+        self.partition_by = partition_by
         self._folder = Folder(spark, path)
         self.reload()
 
@@ -140,28 +151,18 @@ class Table:
         both_forms = self.read(version).unionByName(self.read())
         return rows_in(both_forms, self._replaced_keys(commit, patches), commit.keys)
 
-    def draft(
-        self,
-        rows: DataFrame,
-        partition_by: Sequence[str] = (),
-        notes: Mapping[str, int] | None = None,
-    ) -> Draft:
+    def draft(self, rows: DataFrame, notes: Mapping[str, int] | None = None) -> Draft:
         """Write a replacement for all rows, to be committed once the caller has checked it."""
         columns = dict(rows.dtypes)
         require_columns(self.path, columns, self.declared or columns)
         version = self.version + 1
-        base = self._write(rows, partition_by)
+        base = self._write(rows)
         commit = Commit(version, columns, base, version, notes={**self.notes, **(notes or {})})
         return Draft(self._scan(commit, base), lambda: self._commit(commit))
 
-    def replace(
-        self,
-        rows: DataFrame,
-        partition_by: Sequence[str] = (),
-        notes: Mapping[str, int] | None = None,
-    ) -> DataFrame:
+    def replace(self, rows: DataFrame, notes: Mapping[str, int] | None = None) -> DataFrame:
         """Replace all rows, and return them as read back."""
-        draft = self.draft(rows, partition_by, notes)
+        draft = self.draft(rows, notes)
         draft.commit()
         return draft.rows
 
@@ -206,14 +207,20 @@ class Table:
             replace(head, version=head.version + 1, base=base, base_version=last_change, patches=())
         )
 
-    def purge(self) -> list[str]:
-        """Remove the folders that this handle wrote and the current version no longer reads.
+    def superseded(self) -> list[str]:
+        """The locations of the folders that the current version does not read.
 
-        Folders written by other runs are never removed. Their locations are returned, for
-        whoever owns the storage to expire.
+        A write in progress is among them, so ask only while no job is writing to the table.
         """
-        unused = sorted(set(self._folder.names(f"{_DATA}-*")) - self._commit_at().folders)
-        return [self._folder.uri_of(name) for name in unused if not self._folder.remove_own(name)]
+        return [self._folder.uri_of(name) for name in self._unread_folders()]
+
+    def purge(self) -> None:
+        """Remove the superseded folders that this handle wrote; other runs' are never removed."""
+        for name in self._unread_folders():
+            self._folder.remove_own(name)
+
+    def _unread_folders(self) -> list[str]:
+        return sorted(set(self._folder.names(f"{_DATA}-*")) - self._commit_at().folders)
 
     def _load(self, name: str) -> Commit:
         stored = json.loads(self._folder.read_text(name))
@@ -229,9 +236,9 @@ class Table:
             raise ConcurrentCommit(f"version {commit.version} of {self.path} already exists")
         self._head = commit
 
-    def _write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
+    def _write(self, rows: DataFrame) -> str:
         name = self._folder.new_name(_DATA)
-        rows.write.parquet(self._folder.uri_of(name), partitionBy=list(partition_by) or None)
+        rows.write.parquet(self._folder.uri_of(name), partitionBy=list(self.partition_by) or None)
         return name
 
     def _scan(self, commit: Commit, name: str) -> DataFrame:

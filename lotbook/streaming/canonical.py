@@ -20,7 +20,13 @@ from lotbook.sources.scratch import materialize
 from lotbook.sources.tables import Table
 from lotbook.streaming.running import start_into
 from lotbook.warehouse.canonical import store_run
-from lotbook.warehouse.layout import LOTS, TRANSACTIONS, Warehouse
+from lotbook.warehouse.layout import (
+    LOTS,
+    NEWEST_DELIVERIES,
+    NEWEST_LOT_SIDES,
+    TRANSACTIONS,
+    Warehouse,
+)
 
 
 def _fold(
@@ -39,7 +45,7 @@ def _fold(
 def absorb_positions(warehouse: Warehouse, raw_positions: DataFrame) -> None:
     """Take in a batch of position rows and judge again every sync that it touches."""
     syncs = _fold(
-        warehouse.table("newest_lot_sides"), lot_sides(raw_positions), newest_sides, grains.SYNC
+        warehouse.table(NEWEST_LOT_SIDES), lot_sides(raw_positions), newest_sides, grains.SYNC
     )
     store_run(warehouse.table(LOTS), judge(repair_and_key(syncs)), grains.LOT)
 
@@ -47,7 +53,7 @@ def absorb_positions(warehouse: Warehouse, raw_positions: DataFrame) -> None:
 def absorb_transactions(warehouse: Warehouse, raw_transactions: DataFrame) -> None:
     """Take in a batch of deliveries; each replaces the stored one only if it outranks it."""
     latest = _fold(
-        warehouse.table("newest_deliveries"),
+        warehouse.table(NEWEST_DELIVERIES),
         identified_deliveries(raw_transactions),
         latest_deliveries,
         grains.TRANSACTION,

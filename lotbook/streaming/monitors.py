@@ -10,10 +10,7 @@ from lotbook.quality.defects import position_failures
 from lotbook.quality.freshness import DEFAULT_LIMITS, FreshnessLimits
 from lotbook.sources.feeds import Feeds
 from lotbook.streaming.running import start_into
-from lotbook.warehouse.layout import Warehouse
-
-DEFECT_COUNTS = "defect_counts"
-FEED_STALLS = "feed_stalls"
+from lotbook.warehouse.layout import DEFECT_COUNTS, FEED_STALLS, Warehouse
 
 
 def maintain_defect_counts(

@@ -6,14 +6,14 @@ from lotbook.domain import grains
 from lotbook.sources import feeds
 from lotbook.sources.scratch import scratch_folder
 from lotbook.streaming import canonical, landing, monitors, wealth
+from lotbook.streaming.running import await_all
 from lotbook.warehouse.layout import LOTS, TRANSACTIONS, WEALTH_PAGE, Warehouse
 
 
 def stream_raw_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append every feed file to the raw tables exactly once, and count what landed per day."""
     landing_dir = scratch_folder(spark, "landing")
-    for query in landing.land_feeds(feeds.stream_feeds(spark, data_dir), landing_dir):
-        query.awaitTermination()
+    await_all(*landing.land_feeds(feeds.stream_feeds(spark, data_dir), landing_dir))
     return landing.daily_arrivals(feeds.read_feeds(spark, landing_dir))
 
 

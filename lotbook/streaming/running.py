@@ -26,6 +26,7 @@ def start_into(
     """Start a stream that hands each batch to ``store``.
 
     After a stop Spark delivers the unfinished batch again, so ``store`` must be idempotent.
+    Every batch reloads ``warehouse``, so each stream needs a ``Warehouse`` object of its own.
     """
 
     def on_batch(batch: DataFrame, _batch_id: int) -> None:
@@ -35,3 +36,10 @@ def start_into(
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(on_batch)
     return start(writer, warehouse.progress_folder(name), interval)
+
+
+def await_all(*queries: StreamingQuery) -> None:
+    """Wait until all streams have ended, raising as soon as any of them fails."""
+    running = list(queries)
+    while running:
+        running = [query for query in running if not query.awaitTermination(1)]

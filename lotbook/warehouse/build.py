@@ -1,6 +1,6 @@
 """The build: raw feeds to canonical tables to published tables, with a gate after each layer."""
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import date
 from functools import reduce
@@ -18,8 +18,20 @@ from lotbook.session import run_together
 from lotbook.sources.feeds import Feeds, read_feeds
 from lotbook.sources.tables import ConcurrentCommit
 from lotbook.warehouse.canonical import store_run, upsert_lots, upsert_transactions
-from lotbook.warehouse.layout import DIMENSION, HOLDINGS, LOTS, MOVEMENTS, TRANSACTIONS, Warehouse
-from lotbook.warehouse.publish import PUBLISHED_TABLES, draft_published, publish
+from lotbook.warehouse.layout import (
+    CANONICAL_GATE,
+    DEFECT_LEDGER,
+    DIMENSION,
+    ENVELOPE_GATE,
+    HOLDINGS,
+    LOTS,
+    MOVEMENTS,
+    OUTPUT_GATE,
+    REDELIVERY_LEDGER,
+    TRANSACTIONS,
+    Warehouse,
+)
+from lotbook.warehouse.publish import PUBLISHED_TABLES, draft_published, publish, refresh_published
 
 # How often a build starts over when an overlapping one commits first.
 MAX_ATTEMPTS = 5
@@ -73,12 +85,12 @@ def build_canonical(warehouse: Warehouse, feeds: Feeds, options: BuildOptions =
 
 def store_defect_ledger(warehouse: Warehouse, feeds: Feeds) -> DataFrame:
     """Replace the ledger of payload defects, with one folder per check."""
-    return warehouse.table("defect_ledger").replace(defects.ledger(feeds), ["check_name"])
+    return warehouse.table(DEFECT_LEDGER).replace(defects.ledger(feeds))
 
 
 def store_redelivery_ledger(warehouse: Warehouse, raw_positions: DataFrame) -> DataFrame:
     """Replace the ledger of payloads that came more than once."""
-    return warehouse.table("lot_redelivery_ledger").replace(defects.redeliveries(raw_positions))
+    return warehouse.table(REDELIVERY_LEDGER).replace(defects.redeliveries(raw_positions))
 
 
 def _build_once(warehouse: Warehouse, feeds: Feeds, options: BuildOptions) -> None:
@@ -92,12 +104,12 @@ def _build_once(warehouse: Warehouse, feeds: Feeds, options: BuildOptions) -> No
             warehouse.spark,
             lambda: store_defect_ledger(warehouse, feeds),
             lambda: store_redelivery_ledger(warehouse, feeds.positions),
-            lambda: gate("envelope_gate", gates.check_envelopes(feeds)),
+            lambda: gate(ENVELOPE_GATE, gates.check_envelopes(feeds)),
         )
 
     def check_canonical() -> None:
         lots, transactions = warehouse.read(LOTS), warehouse.read(TRANSACTIONS)
-        gate("canonical_gate", gates.check_canonical(lots, transactions))
+        gate(CANONICAL_GATE, gates.check_canonical(lots, transactions))
 
     def canonical_layer() -> None:
         if options.tables:
@@ -111,7 +123,7 @@ def _build_once(warehouse: Warehouse, feeds: Feeds, options: BuildOptions) -> No
                 for name in PUBLISHED_TABLES
             }
             declarations = list(warehouse.declarations.values())
-            gate("output_contract_gate", gates.check_published(rows, declarations))
+            gate(OUTPUT_GATE, gates.check_published(rows, declarations))
         for draft in drafts.values():
             draft.commit()
 
@@ -125,18 +137,36 @@ def _build_once(warehouse: Warehouse, feeds: Feeds, options: BuildOptions) -> No
             run_together(warehouse.spark, layer, check_input)
 
 
-def build(warehouse: Warehouse, feeds: Feeds, options: BuildOptions = FULL_BUILD) -> None:
-    """Build the warehouse. It is safe to repeat, to overlap with another build, and to stop."""
+def _retrying(warehouse: Warehouse, job: Callable[[], None]) -> None:
+    """Run a job from the stored state, and again if an overlapping job commits first."""
     for attempt in range(1, MAX_ATTEMPTS + 1):
         warehouse.reload()
         try:
-            _build_once(warehouse, feeds, options)
+            job()
             return
         except ConcurrentCommit:
             if attempt == MAX_ATTEMPTS:
                 raise
 
 
+def build(warehouse: Warehouse, feeds: Feeds, options: BuildOptions = FULL_BUILD) -> None:
+    """Build the warehouse. It is safe to repeat, to overlap with another build, and to stop."""
+    _retrying(warehouse, lambda: _build_once(warehouse, feeds, options))
+
+
+def refresh(warehouse: Warehouse, feeds: Feeds) -> None:
+    """Take in new arrivals and recompute only the published rows that they can affect.
+
+    No checks are run. It is meant for the frequent runs between checked builds.
+    """
+
+    def job() -> None:
+        build_canonical(warehouse, feeds, BuildOptions(incremental=True))
+        refresh_published(warehouse)
+
+    _retrying(warehouse, job)
+
+
 def table_summary(warehouse: Warehouse) -> DataFrame:
     """Control totals of the five stored tables, per family."""
 

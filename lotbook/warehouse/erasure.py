@@ -4,6 +4,8 @@ from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lotbook.functions.sql import literal
 from lotbook.operators.groups import summarize
@@ -26,15 +28,26 @@ class Erasure(NamedTuple):
 
 def customers_to_erase(party_requests: DataFrame, consents: DataFrame) -> DataFrame:
     """The customers who asked to be erased or have revoked every consent they gave."""
-    asked = party_requests.where("request_kind = 'erase'")
-    withdrawn = summarize(consents, ["party_id"], gone="every(revoked_at IS NOT NULL)").where("gone")
-    return asked.select("party_id").union(withdrawn.select("party_id")).dropna().distinct()
+    asked = party_requests.where("request_kind = 'erase'").select("party_id")
+    standing = summarize(consents, ["party_id"], withdrawn="every(revoked_at IS NOT NULL)")
+    return asked.union(standing.where("withdrawn").select("party_id")).dropna().distinct()
 
 
-def _erase_from(warehouse: Warehouse, name: str, customers: DataFrame) -> Erasure:
+def _customer_column(rows: DataFrame) -> str | None:
+    """Where a table names its customer: in ``party_id``, or in that member of a struct."""
+    for column in rows.schema:
+        if column.name == "party_id":
+            return column.name
+        if isinstance(column.dataType, StructType) and "party_id" in column.dataType.names:
+            return f"{column.name}.party_id"
+    return None
+
+
+def _erase_from(warehouse: Warehouse, name: str, erased: DataFrame) -> Erasure:
     table = warehouse.table(name)
-    rows_before = table.read().count()
-    kept = table.replace(table.read().join(customers, "party_id", "left_anti").to(table.read().schema))
+    rows = table.read()
+    customer, rows_before = _customer_column(rows), rows.count()
+    kept = table.replace(rows.join(erased, F.expr(f"{customer} = erased_id"), "left_anti"))
     report = summarize(
         kept,
         [],
@@ -42,22 +55,23 @@ def _erase_from(warehouse: Warehouse, name: str, customers: DataFrame) -> Erasur
         rows_before=f"{rows_before}L",
         rows_erased=f"{rows_before}L - count(*)",
         rows_after="count(*)",
-        customers_after="count(DISTINCT party_id)",
+        customers_after=f"count(DISTINCT {customer})",
     )
-    return Erasure(report, table.purge())
+    table.purge()
+    return Erasure(report, table.superseded())
 
 
 def erase_customers(warehouse: Warehouse, customers: DataFrame) -> Erasure:
-    """Rewrite every table that has a ``party_id`` without the rows of ``customers``.
+    """Rewrite every table that names customers without the rows of ``customers``.
 
     Nothing is recomputed, and the input feeds are not touched. The superseded files that this
     ``warehouse`` object wrote are removed.
     """
-    names = [n for n in warehouse.stored_tables() if "party_id" in warehouse.read(n).columns]
+    names = [name for name in warehouse.stored_tables() if _customer_column(warehouse.read(name))]
     if not names:
-        raise FileNotFoundError(f"no table under {warehouse.root} holds customers")
+        raise FileNotFoundError(f"no table under {warehouse.root} names customers")
     with scratch_scope(warehouse.spark):
-        erased = materialize(customers.select("party_id"), "erased")
+        erased = materialize(customers.selectExpr("party_id AS erased_id"), "erased")
         results = run_together(
             warehouse.spark, *(partial(_erase_from, warehouse, name, erased) for name in names)
         )

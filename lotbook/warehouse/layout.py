@@ -17,28 +17,37 @@ from lotbook.sources.scratch import scratch_folder
 from lotbook.sources.tables import Table
 
 RAW_TABLES = ("raw_positions", "raw_transactions")
+STAGED_TABLES = ("staged_details", "staged_balances", "staged_transactions")
+NEWEST_LOT_SIDES = "newest_lot_sides"
+NEWEST_DELIVERIES = "newest_deliveries"
 LOTS = "canonical_lots"
 TRANSACTIONS = "canonical_transactions"
 HOLDINGS = FCT_HOLDINGS.name
 MOVEMENTS = FCT_MOVEMENTS.name
 DIMENSION = DIM_HOLDING.name
 WEALTH_PAGE = "wealth_page"
+ENVELOPE_GATE = "envelope_gate"
+CANONICAL_GATE = "canonical_gate"
+OUTPUT_GATE = "output_contract_gate"
+GATES = (ENVELOPE_GATE, CANONICAL_GATE, OUTPUT_GATE)
+DEFECT_LEDGER = "defect_ledger"
+REDELIVERY_LEDGER = "lot_redelivery_ledger"
+DEFECT_COUNTS = "defect_counts"
+FEED_STALLS = "feed_stalls"
 
 LAYERS = {
     "raw": RAW_TABLES,
-    "staging": ("staged_details", "staged_balances", "staged_transactions"),
-    "state": ("newest_lot_sides", "newest_deliveries"),
+    "staging": STAGED_TABLES,
+    "state": (NEWEST_LOT_SIDES, NEWEST_DELIVERIES),
     "canonical": (LOTS, TRANSACTIONS),
     "consumption": (HOLDINGS, MOVEMENTS, DIMENSION, WEALTH_PAGE),
-    "audit": (
-        "envelope_gate",
-        "canonical_gate",
-        "output_contract_gate",
-        "defect_ledger",
-        "lot_redelivery_ledger",
-        "defect_counts",
-        "feed_stalls",
-    ),
+    "audit": (*GATES, DEFECT_LEDGER, REDELIVERY_LEDGER, DEFECT_COUNTS, FEED_STALLS),
+}
+
+# Each family's staged records, and each check's failures, can be read alone.
+_PARTITIONED_BY = {
+    **dict.fromkeys(STAGED_TABLES, ("product_family",)),
+    DEFECT_LEDGER: ("check_name",),
 }
 
 _LAYER_OF = {name: layer for layer, names in LAYERS.items() for name in names}
@@ -65,7 +74,8 @@ class Warehouse:
         if name not in self._tables:
             declared = self.declarations[name].columns if name in self.declarations else None
             path = f"{self.root}/{_LAYER_OF[name]}/{name}"
-            self._tables.setdefault(name, Table(self.spark, path, declared))
+            table = Table(self.spark, path, declared, _PARTITIONED_BY.get(name, ()))
+            self._tables.setdefault(name, table)
         return self._tables[name]
 
     def read(self, name: str) -> DataFrame:

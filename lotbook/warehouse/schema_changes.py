@@ -73,7 +73,10 @@ def compare_versions(warehouse: Warehouse, new: Declaration) -> DataFrame:
         for declared, is_new in ((old, False), (new, True))
     )
     matched = summarize(
-        before.unionByName(after), shared, old_rows="count_if(NOT is_new)", new_rows="count_if(is_new)"
+        before.unionByName(after),
+        shared,
+        old_rows="count_if(NOT is_new)",
+        new_rows="count_if(is_new)",
     )
 
     def only_in(declared: Declaration) -> str:

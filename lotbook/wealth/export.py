@@ -12,6 +12,9 @@ from lotbook.wealth import page
 HOLDINGS_FILE = "holdings.csv"
 MOVEMENTS_FILE = "movements.csv"
 
+WRITTEN = "written"
+EMPTY = "error_empty"
+
 
 def requesting_customers(party_requests: DataFrame) -> DataFrame:
     """The customers who asked for an export."""
@@ -52,5 +55,5 @@ def export_customers(
         .withColumn("file_name", file_names)
         .join(holding_files.unionByName(movement_files), ["party_id", "file_name"], "left")
         .fillna(0, "row_count")
-        .selectExpr("*", "IF(row_count > 0, 'written', 'error_empty') AS status")
+        .selectExpr("*", f"IF(row_count > 0, '{WRITTEN}', '{EMPTY}') AS status")
     )

@@ -62,7 +62,7 @@ def _daily_changes(states: DataFrame) -> DataFrame:
 
 
 def daily_net_worth(holdings: DataFrame) -> DataFrame:
-    """Each customer's net worth per currency, on every day on which any of their accounts synced."""
+    """Each customer's net worth per currency, on every day that one of their accounts synced."""
     changes = materialize(_daily_changes(_closing_states(holdings)), "changes")
     days = changes.select("party_id", "day").distinct()
     # A change-free row for each of a customer's days gives every currency a total on that day.

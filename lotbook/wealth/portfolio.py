@@ -13,6 +13,7 @@ from lotbook.functions.sql import time_literal
 from lotbook.operators.groups import summarize
 from lotbook.operators.latest import latest_rows
 from lotbook.plans.admission import admitted
+from lotbook.sources.scratch import materialize
 from lotbook.wealth.page import current_holdings
 
 
@@ -69,8 +70,8 @@ def cashflow(movements: DataFrame, categories: DataFrame) -> DataFrame:
     )
 
 
-def gain_per_sync(lots: DataFrame) -> DataFrame:
-    """Cost and gain of each fixed-income portfolio in each sync.
+def unrealized(bond_lots: DataFrame) -> DataFrame:
+    """Each customer's cost of, and gain on, the fixed-income lots that they hold now.
 
     Lots whose own numbers contradict each other are counted but not priced.
     """
@@ -82,20 +83,16 @@ def gain_per_sync(lots: DataFrame) -> DataFrame:
     def total(price: str) -> str:
         return f"sum({product('quantity', price, 'DECIMAL(38, 14)')}) FILTER (WHERE {priced})"
 
-    return summarize(
-        admitted(lots).where(in_families(FIXED_INCOME)),
-        [*grains.PORTFOLIO, *grains.SYNC_ORDER, "party_id", "currency"],
+    syncs = summarize(
+        admitted(bond_lots),
+        ["currency", "party_id", *grains.PORTFOLIO, *grains.SYNC_ORDER],
         lot_count="count(*)",
         priced_lots=f"count_if({priced})",
         cost=total("purchase_unit_price"),
         gain=total("(price - purchase_unit_price)"),
     )
-
-
-def current_gain(sync_gains: DataFrame) -> DataFrame:
-    """Each customer's unrealized gain, from the latest rows of ``gain_per_sync``."""
     return summarize(
-        latest_rows(sync_gains, grains.PORTFOLIO, grains.SYNC_ORDER),
+        latest_rows(materialize(syncs, "gains"), grains.PORTFOLIO, grains.SYNC_ORDER),
         ["party_id", "product_family", "currency"],
         lot_count="sum(lot_count)",
         priced_lots="sum(priced_lots)",

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lotbook.domain.families import FIXED_INCOME, delivered_as
 from lotbook.plans.admission import judged_lots
 from lotbook.sources.feeds import read_input, read_positions
-from lotbook.sources.scratch import materialize, scratch_folder
+from lotbook.sources.scratch import scratch_folder
 from lotbook.warehouse.build import temporary_build
 from lotbook.warehouse.layout import DIMENSION, HOLDINGS, MOVEMENTS
 from lotbook.wealth import export, net_worth, page, portfolio
@@ -82,8 +82,8 @@ def monthly_cashflow(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unrealized_gain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's unrealized gain on fixed income, from current and purchase prices."""
-    bonds = judged_lots(read_positions(spark, data_dir).where(delivered_as(FIXED_INCOME)))
-    return portfolio.current_gain(materialize(portfolio.gain_per_sync(bonds), "gains"))
+    bonds = read_positions(spark, data_dir).where(delivered_as(FIXED_INCOME))
+    return portfolio.unrealized(judged_lots(bonds))
 
 
 def reported_value_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,8 @@ import pytest
 
 from lotbook.session import start_session
 from lotbook.sources.scratch import scratch_scope
+from lotbook.warehouse.layout import Warehouse
+from tests.made_up import MadeUpFeeds
 
 pytest.register_assert_rewrite("tests.comparing")
 
@@ -43,3 +45,33 @@ def sample_dir():
 @pytest.fixture(scope="session")
 def small_dir():
     return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+
+
+@pytest.fixture(scope="session")
+def large_dir():
+    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+
+
+@pytest.fixture
+def made_up(tmp_path):
+    return MadeUpFeeds(tmp_path / "data")
+
+
+@pytest.fixture
+def warehouse(spark, tmp_path):
+    return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def settings(spark):
+    """Changes Spark settings for one test."""
+    before = {}
+
+    def change(values):
+        for key, value in values.items():
+            before.setdefault(key, spark.conf.get(key))
+            spark.conf.set(key, value)
+
+    yield change
+    for key, value in before.items():
+        spark.conf.set(key, value)
