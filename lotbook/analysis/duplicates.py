@@ -3,13 +3,12 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from lotbook.domain import grains
 from lotbook.domain.families import FAMILIES, KEY_FIELDS
 from lotbook.domain.fields import BALANCES, DETAIL, FIELDS
-from lotbook.functions.sql import literal
-from lotbook.operators.groups import constant_rows, join_groups, summarize
+from lotbook.functions.sql import case_by, labels_where
+from lotbook.operators.groups import constant_rows, join_groups, summarize, varies
 from lotbook.plans.lots import flatten_sides, lot_sides, newest_sides, security_key
 from lotbook.sources.scratch import materialize
 
@@ -113,15 +112,15 @@ def field_differences(raw_positions: DataFrame) -> DataFrame:
         ),
         "delivered",
     )
-    # Unlike a plain cast, try_cast never writes a small decimal with an exponent.
-    texts = ", ".join(f"{literal(name)}, try_cast({name} AS STRING)" for name in names)
-    values = materialize(
-        group_members(lots).selectExpr(
-            *RAW_GROUP, "subclass", "investment_id", f"map({texts}) AS texts"
-        ),
-        "members",
-    ).select(*RAW_GROUP, "subclass", "investment_id", F.explode("texts").alias("field", "value"))
     compared = summarize(
-        values, [*RAW_GROUP, "field"], differs="min(struct(value)) <> max(struct(value))"
+        group_members(lots),
+        ["subclass", *RAW_GROUP],
+        differing=labels_where({name: varies(name) for name in names}),
+    )
+    # Unlike a plain cast, try_cast never writes a small decimal with an exponent.
+    value = case_by("field", {name: f"try_cast({name} AS STRING)" for name in names})
+    return (
+        join_groups(lots, compared, RAW_GROUP, "inner")
+        .selectExpr("*", "explode(differing) AS field")
+        .selectExpr(*RAW_GROUP, "subclass", "investment_id", "field", f"{value} AS value")
     )
-    return join_groups(values, compared.where("differs"), [*RAW_GROUP, "field"], "left_semi")

@@ -28,6 +28,11 @@ def summarize(rows: DataFrame, keys: Sequence[str], /, **aggregates: str) -> Dat
     return summary.selectExpr(*reversed(summary.columns[: len(keys)]), *aggregates)
 
 
+def varies(value: str) -> str:
+    """The SQL aggregate for whether a group has two different values, null being one of them."""
+    return f"(NOT min({value}) <=> max({value}) OR count({value}) BETWEEN 1 AND count(*) - 1)"
+
+
 def join_groups(
     rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:

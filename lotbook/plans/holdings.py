@@ -82,21 +82,19 @@ def valuation(lots: DataFrame) -> DataFrame:
     )
 
 
-def most_syncs_of_an_account(lots: DataFrame) -> int:
-    """A bound on the length of every holding's timeline, from two columns of the lots."""
+def has_long_timelines(lots: DataFrame, limit: int = MAX_UNSPLIT_TIMELINE) -> bool:
+    """Whether an account has more than ``limit`` syncs; if not, no holding has more rows."""
     syncs = summarize(lots, ["account_id"], syncs="count(DISTINCT snapshot_id)")
-    return summarize(syncs, [], most="coalesce(max(syncs), 0)").first().most
+    return not syncs.where(f"syncs > {limit}").isEmpty()
 
 
-def flagged_holdings(
-    lots: DataFrame, movements: DataFrame, max_unsplit: int = MAX_UNSPLIT_TIMELINE
-) -> DataFrame:
+def flagged_holdings(lots: DataFrame, movements: DataFrame, split: bool = True) -> DataFrame:
     """The valuation with each holding's replay and its sorted ``data_quality_flags``.
 
-    While all timelines are short, one shuffle by holding serves both the comparison with
-    neighbouring syncs and the join to the replay. Beyond that both steps are split.
+    With ``split``, no task gets the whole of one holding's timeline. Where
+    ``has_long_timelines`` shows that to be needless, turning it off saves two shuffles: one
+    shuffle by holding then serves both the neighbouring syncs and the join to the replay.
     """
-    split = most_syncs_of_an_account(lots) > max_unsplit
     timeline = with_neighbours(
         valuation(lots),
         grains.HOLDING,
@@ -115,9 +113,9 @@ def flagged_holdings(
     ).drop("prev", "next", "lot_flags")
 
 
-def holding_facts(lots: DataFrame, movements: DataFrame) -> DataFrame:
+def holding_facts(lots: DataFrame, movements: DataFrame, split: bool = True) -> DataFrame:
     """The rows of ``fct_holdings``, from canonical lots and the rows of ``fct_movements``."""
-    resolved = flagged_holdings(lots, movements).selectExpr(
+    resolved = flagged_holdings(lots, movements, split).selectExpr(
         "*", f"{case_by(QUANTITY_SOURCE, _QUANTITY_FROM)} AS quantity"
     )
     return resolved.selectExpr(

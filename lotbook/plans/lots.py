@@ -11,7 +11,7 @@ from lotbook.functions.parsing import as_text
 from lotbook.functions.repairs import known_date, repair_cnpj, repair_indexer, trim_to_null
 from lotbook.functions.sql import struct_of
 from lotbook.operators.groups import summarize
-from lotbook.plans.staging import staged_positions
+from lotbook.plans.staging import spread_if_small, staged_positions
 
 OWNER_COLUMNS = (
     "snapshot_created_at",
@@ -76,7 +76,7 @@ def lot_sides(
 
     Each struct starts with what ranks it, so the greatest is the one to keep.
     """
-    staged = staged_positions(raw_positions, detail_columns, balance_columns)
+    staged = staged_positions(spread_if_small(raw_positions), detail_columns, balance_columns)
 
     def side(kind: str) -> str:
         members = ["ingested_at", *([f"{kind} AS fields"] if kind in staged.columns else [])]

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from lotbook.domain import flags, grains
 from lotbook.functions.amounts import MEASURE
 from lotbook.functions.sql import labels_where
-from lotbook.operators.groups import join_groups, summarize
+from lotbook.operators.groups import join_groups, rows_in, summarize, varies
 from lotbook.sources.scratch import materialize
 
 # Movements that agree in all of these are the same event.
@@ -82,18 +82,22 @@ def _sets_with_separate_lots(movements: DataFrame, lots: DataFrame) -> DataFrame
     side_by_side = summarize(
         sightings.join(members, list(grains.INVESTMENT)),
         [*grains.LOT_GROUP, "id_set"],
-        separate_lots="""min(gross_amount) < max(gross_amount)
-            OR count(gross_amount) BETWEEN 1 AND count(*) - 1""",
+        separate_lots=varies("gross_amount"),
     )
     return side_by_side.where("separate_lots").select(*_ID_SET, "separate_lots").distinct()
 
 
-def judged_movements(transactions: DataFrame, lots: DataFrame) -> DataFrame:
+def judged_movements(
+    transactions: DataFrame, lots: DataFrame, holdings: DataFrame | None = None
+) -> DataFrame:
     """Every canonical transaction, with its holding and whether its event was ``reissued``.
 
-    Of a reissued event, the rows of ``kept_investment_id`` survive.
+    Of a reissued event, the rows of ``kept_investment_id`` survive. An event lies within one
+    holding, so the work can be confined to the given ``holdings``.
     """
     movements = with_holding(transactions, lots).selectExpr(*EVENT, *_CARRIED)
+    if holdings is not None:
+        movements = materialize(rows_in(movements, holdings, grains.HOLDING), "chosen")
     compared = materialize(join_groups(movements, _shared_events(movements), EVENT), "movements")
     return join_groups(compared, _sets_with_separate_lots(compared, lots), _ID_SET).selectExpr(
         "* EXCEPT (id_set, separate_lots)",
@@ -101,8 +105,10 @@ def judged_movements(transactions: DataFrame, lots: DataFrame) -> DataFrame:
     )
 
 
-def movement_facts(transactions: DataFrame, lots: DataFrame) -> DataFrame:
-    """The rows of ``fct_movements``."""
+def movement_facts(
+    transactions: DataFrame, lots: DataFrame, holdings: DataFrame | None = None
+) -> DataFrame:
+    """The rows of ``fct_movements``, for all holdings or for the given ones."""
     movement_flags = labels_where(
         {
             "transaction_date:missing": "transaction_date IS NULL",
@@ -110,7 +116,7 @@ def movement_facts(transactions: DataFrame, lots: DataFrame) -> DataFrame:
         }
     )
     return (
-        judged_movements(transactions, lots)
+        judged_movements(transactions, lots, holdings)
         .where(_KEPT)
         .selectExpr(
             "transaction_date",

@@ -28,9 +28,25 @@ ENVELOPE = (
     "ingested_at",
 )
 
+# By default Spark cuts files into splits no smaller than this.
+_LEAST_SPLIT_BYTES = 4 * 1024 * 1024
+
 _FAMILY = "lower(investment_type) AS product_family"
 
 
+def spread_if_small(raw: DataFrame) -> DataFrame:
+    """A batch of raw rows, spread over all cores if its files would leave half of them idle.
+
+    Payloads compress tenfold and are slow to parse, so even a few megabytes are too much for
+    one task. Larger inputs are read as they lie, without this shuffle.
+    """
+    cores = raw.sparkSession.sparkContext.defaultParallelism
+    stored_bytes = int(raw._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    if 2 * stored_bytes > cores * _LEAST_SPLIT_BYTES:
+        return raw
+    return raw.repartition(cores, F.xxhash64("investment_id", "snapshot_id"))
+
+
 def with_typed_times(raw: DataFrame) -> DataFrame:
     """Raw rows with both envelope times as timestamps; an unreadable time becomes null."""
     return raw.withColumns({time: F.expr(as_envelope_time(time)) for time in ENVELOPE_TIMES})

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lotbook.domain import fields, grains
 from lotbook.functions.repairs import known_date
 from lotbook.operators.latest import latest_row
-from lotbook.plans.staging import ENVELOPE, transaction_records, with_fields
+from lotbook.plans.staging import ENVELOPE, spread_if_small, transaction_records, with_fields
 
 # The latest arrival wins. The other columns settle ties, so that a rebuild picks the same copy.
 DELIVERY_ORDER = (
@@ -35,7 +35,7 @@ MOVEMENT_COLUMNS = (
 
 def identified_deliveries(raw_transactions: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
     """The records that carry a ``transaction_id``, with only that and ``columns`` typed yet."""
-    records = transaction_records(raw_transactions).drop("record_kind")
+    records = transaction_records(spread_if_small(raw_transactions)).drop("record_kind")
     return with_fields(records, fields.TRANSACTION, ["transaction_id", *columns]).where(
         "transaction_id IS NOT NULL"
     )

@@ -14,7 +14,7 @@ from lotbook.domain.fields import BALANCES, DETAIL, FIELDS, TRANSACTION
 from lotbook.functions.parsing import matches_whole
 from lotbook.functions.repairs import CNPJ_FORM, EPOCH_DATE, ISIN_FORM, MINIMUM_DATE
 from lotbook.functions.sql import case_by, labels_where, one_of
-from lotbook.operators.groups import rows_in, summarize
+from lotbook.operators.groups import summarize
 from lotbook.operators.latest import top_rows
 from lotbook.plans.admission import GROSS_MISMATCH, NET_ABOVE_GROSS
 from lotbook.plans.staging import (
@@ -220,19 +220,22 @@ def commonest_malformed(raw_positions: DataFrame, count: int = 3) -> DataFrame:
 def redeliveries(raw_positions: DataFrame) -> DataFrame:
     """The lots whose payload of one kind came more than once within a sync.
 
-    Most came once, which their keys alone show. Payloads travel as SHA-256 digests.
+    Rows that share their key and arrival are copies, so they are folded first. Payloads are
+    compared by their SHA-256 digests and never shuffled.
     """
     key = [*SHAPE, "snapshot_id", "investment_id"]
-    records = position_records(raw_positions).selectExpr(
-        *key, "ingested_at", "unhex(sha2(payload_json, 256)) AS payload"
+    arrivals = summarize(
+        position_records(raw_positions).selectExpr("*", "unhex(sha2(payload_json, 256)) AS digest"),
+        ["ingested_at", *key],
+        copies="count(*)",
+        payload="max(digest)",
     )
-    repeated = summarize(records, key, copies="count(*)").where("copies > 1")
     return summarize(
-        rows_in(records, repeated, key),
+        arrivals,
         key,
-        n_records="count(*)",
-        n_arrivals="count(DISTINCT ingested_at)",
+        n_records="sum(copies)",
+        n_arrivals="count(*)",
         n_payloads="count(DISTINCT payload)",
         first_ingested_at="min(ingested_at)",
         last_ingested_at="max(ingested_at)",
-    )
+    ).where("n_records > 1")

@@ -122,21 +122,19 @@ class Table:
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of the current version, or of an earlier one."""
         commit = self._commit_at(version)
-        base = self._scan(commit, commit.base)
         if not commit.patches:
-            return base
-
-        def written_in(version: int, rows: DataFrame) -> DataFrame:
-            return rows.withColumn("_written", F.lit(version))
-
-        layers = [written_in(p.version, self._scan(commit, p.rows)) for p in commit.patches]
-        rows = reduce(DataFrame.unionByName, layers, written_in(commit.base_version, base))
+            return self._scan(commit, commit.base)
+        replaced = self._replaced_keys(commit, commit.patches)
         return (
-            join_groups(rows, self._replaced_keys(commit, commit.patches), commit.keys)
+            join_groups(self._written_rows(commit), replaced, commit.keys)
             .where("_replaced IS NULL OR _written >= _replaced")
             .drop("_written", "_replaced")
         )
 
+    def read_with_replaced(self) -> DataFrame:
+        """The current rows and some that they replaced, for readers who can save the join."""
+        return self._written_rows(self._commit_at()).drop("_written")
+
     def changed_since(self, version: int) -> DataFrame | None:
         """The old and the new form of every row upserted after ``version``.
 
@@ -246,6 +244,15 @@ class Table:
         rows = self.spark.read.schema(schema).parquet(self._folder.uri_of(name))
         return rows.selectExpr(*commit.columns)
 
+    def _written_rows(self, commit: Commit) -> DataFrame:
+        """The rows in all folders of a version, each with the version that wrote it."""
+        writes = {commit.base: commit.base_version, **{p.rows: p.version for p in commit.patches}}
+        layers = (
+            self._scan(commit, name).withColumn("_written", F.lit(version))
+            for name, version in writes.items()
+        )
+        return reduce(DataFrame.unionByName, layers)
+
     def _replaced_keys(self, commit: Commit, patches: Sequence[Patch]) -> DataFrame:
         """Each key value that ``patches`` replace, with the last version that does so."""
         scopes = (

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from lotbook.domain import grains
-from lotbook.operators.groups import rows_in, summarize
+from lotbook.operators.groups import rows_in, summarize, varies
 from lotbook.session import run_together
 from lotbook.sources.feeds import Feeds
 from lotbook.sources.scratch import materialize
 from lotbook.streaming.canonical import absorb_positions, absorb_transactions
 from lotbook.streaming.running import start_into
 from lotbook.warehouse.layout import DIMENSION, HOLDINGS, WEALTH_PAGE, Warehouse
-from lotbook.warehouse.publish import refresh_published
+from lotbook.warehouse.refresh import refresh_published
 from lotbook.wealth.page import HOLDING_COLUMNS, as_floats, holding_lines
 
 
@@ -27,12 +27,8 @@ def _stale_portfolios(warehouse: Warehouse) -> DataFrame | None:
     )
     if holdings is None or securities is None:
         return None
-    renamed = summarize(
-        securities,
-        grains.SECURITY,
-        renamed="min(struct(holding_name)) <> max(struct(holding_name))",
-    ).where("renamed")
-    showing_old_name = rows_in(page.read(), renamed, grains.SECURITY)
+    renamed = summarize(securities, grains.SECURITY, renamed=varies("holding_name"))
+    showing_old_name = rows_in(page.read(), renamed.where("renamed"), grains.SECURITY)
     stale = holdings.select(*grains.PORTFOLIO).union(showing_old_name.select(*grains.PORTFOLIO))
     return materialize(stale.distinct(), "portfolios")
 

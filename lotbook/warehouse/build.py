@@ -31,7 +31,8 @@ from lotbook.warehouse.layout import (
     TRANSACTIONS,
     Warehouse,
 )
-from lotbook.warehouse.publish import PUBLISHED_TABLES, draft_published, publish, refresh_published
+from lotbook.warehouse.publish import PUBLISHED_TABLES, draft_published, publish
+from lotbook.warehouse.refresh import refresh_published
 
 # How often a build starts over when an overlapping one commits first.
 MAX_ATTEMPTS = 5

@@ -19,6 +19,7 @@ from lotbook.plans.admission import judged_lots
 from lotbook.plans.lots import REPAIRS
 from lotbook.plans.staging import position_records
 from lotbook.plans.transactions import latest_transactions
+from lotbook.sources.scratch import materialize, scratch_scope
 from lotbook.sources.tables import Table
 
 _RAW_SYNC = ("investment_type", "snapshot_id")
@@ -40,8 +41,9 @@ def marks(table: Table, backfill_from: date | None = None) -> dict[str, str]:
         return {}
     if backfill_from is not None:
         return dict.fromkeys(FAMILIES, time_text(backfill_from))
-    newest = summarize(table.read(), ["product_family"], mark="string(max(ingested_at))")
-    return dict(newest.collect())
+    # A row is only ever replaced by a later arrival, so replaced rows cannot move the mark.
+    rows = table.read_with_replaced()
+    return dict(summarize(rows, ["product_family"], mark="string(max(ingested_at))").collect())
 
 
 def arrived_since(raw: DataFrame, family_marks: Mapping[str, str]) -> DataFrame:
@@ -63,12 +65,16 @@ def reopened_rows(raw_positions: DataFrame, family_marks: Mapping[str, str]) ->
     Admission compares the lots of a sync, so a late row cannot be judged alone. The envelope
     columns tell how far back these syncs reach, and no payload from before that is read.
     """
-    syncs = position_records(arrived_since(raw_positions, family_marks)).selectExpr(
-        "upper(product_family) AS investment_type", "snapshot_id"
+    arrivals = position_records(arrived_since(raw_positions, family_marks))
+    syncs = materialize(
+        arrivals.selectExpr("upper(product_family) AS investment_type", "snapshot_id").distinct(),
+        "syncs",
     )
-    rows = rows_in(raw_positions, syncs, _RAW_SYNC)
-    oldest = summarize(rows, [], oldest="min(ingested_at)").first().oldest
-    return rows.limit(0) if oldest is None else rows.where(f"ingested_at >= {literal(oldest)}")
+    starts = summarize(raw_positions, _RAW_SYNC, start="min(ingested_at)")
+    oldest = summarize(rows_in(starts, syncs, _RAW_SYNC), [], oldest="min(start)").first().oldest
+    if oldest is None:
+        return raw_positions.limit(0)
+    return rows_in(raw_positions.where(f"ingested_at >= {literal(oldest)}"), syncs, _RAW_SYNC)
 
 
 def upsert_lots(
@@ -79,8 +85,9 @@ def upsert_lots(
 ) -> None:
     """Judge again every sync with an arrival since the mark, or since ``backfill_from``."""
     family_marks = marks(table, backfill_from)
-    rows = reopened_rows(raw_positions, family_marks) if family_marks else raw_positions
-    store_run(table, judged_lots(rows, repairs), grains.LOT)
+    with scratch_scope(table.spark):
+        rows = reopened_rows(raw_positions, family_marks) if family_marks else raw_positions
+        store_run(table, judged_lots(rows, repairs), grains.LOT)
 
 
 def upsert_transactions(

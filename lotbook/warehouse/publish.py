@@ -1,21 +1,14 @@
-"""Writing the published tables from the canonical ones: in full, or only where they changed.
+"""Rebuilding the published tables from the canonical ones, over all history."""
 
-Each published table notes the versions of the canonical tables that it was made from. That is
-all the state a refresh needs, so one that stopped halfway is finished by the next.
-"""
-
-from collections.abc import Collection, Mapping
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 
-from lotbook.domain import grains
-from lotbook.operators.groups import rows_in
-from lotbook.plans.admission import with_holding_key
 from lotbook.plans.dimension import security_dimension
-from lotbook.plans.holdings import holding_facts
-from lotbook.plans.movements import movement_facts, with_holding
+from lotbook.plans.holdings import has_long_timelines, holding_facts
+from lotbook.plans.movements import movement_facts
 from lotbook.session import run_together
-from lotbook.sources.scratch import materialize, scratch_scope
+from lotbook.sources.scratch import scratch_scope
 from lotbook.sources.tables import Draft
 from lotbook.warehouse.layout import DIMENSION, HOLDINGS, LOTS, MOVEMENTS, TRANSACTIONS, Warehouse
 
@@ -38,9 +31,13 @@ def draft_published(
         return drafts[name].rows
 
     def facts() -> None:
-        movements = draft(MOVEMENTS, movement_facts(transactions, lots))
+        movements, split = run_together(
+            warehouse.spark,
+            lambda: draft(MOVEMENTS, movement_facts(transactions, lots)),
+            lambda: HOLDINGS in names and has_long_timelines(lots),
+        )
         if HOLDINGS in names:
-            draft(HOLDINGS, holding_facts(lots, movements))
+            draft(HOLDINGS, holding_facts(lots, movements, split))
 
     def dimension() -> None:
         if DIMENSION in names:
@@ -55,99 +52,3 @@ def publish(warehouse: Warehouse, names: Collection[str] = PUBLISHED_TABLES) ->
     """Rebuild the named tables over all history. None is replaced until all are written."""
     for draft in draft_published(warehouse, names).values():
         draft.commit()
-
-
-def touched_holdings(
-    warehouse: Warehouse,
-    earlier_lots: DataFrame,
-    changed_lots: DataFrame,
-    changed_transactions: DataFrame,
-) -> DataFrame:
-    """The holdings whose published rows can differ after the given changes.
-
-    A changed lot touches its own holding. It can also re-key its id or prove it a separate lot,
-    which touches the holdings of that id's movements, in whatever account, as keyed before and
-    as keyed now. A changed transaction touches the holdings that it left and joined.
-    """
-    carriers = (
-        rows_in(warehouse.read(TRANSACTIONS), changed_lots, grains.INVESTMENT)
-        .unionByName(changed_transactions)
-        .select(*grains.INVESTMENT, "account_id")
-        .distinct()
-    )
-    candidates = [
-        with_holding(carriers, rows_in(lots, carriers, grains.INVESTMENT))
-        for lots in (earlier_lots, warehouse.read(LOTS))
-    ]
-    touched = with_holding_key(changed_lots).select(*grains.HOLDING)
-    for holdings in candidates:
-        touched = touched.unionByName(holdings.select(*grains.HOLDING))
-    return touched.distinct()
-
-
-def _refresh_facts(warehouse: Warehouse, touched: DataFrame, sources: Mapping[str, int]) -> None:
-    """Recompute both facts for the touched holdings, each over its whole history."""
-    lots = warehouse.read(LOTS)
-
-    def replace_touched(name: str, rows: DataFrame) -> DataFrame:
-        return warehouse.table(name).upsert(rows, grains.HOLDING, scope=touched, notes=sources)
-
-    def movements() -> DataFrame:
-        nearby = materialize(
-            rows_in(warehouse.read(TRANSACTIONS), touched, grains.PORTFOLIO), "transactions"
-        )
-        evidence = materialize(rows_in(lots, nearby, grains.INVESTMENT), "evidence")
-        chosen = rows_in(with_holding(nearby, evidence), touched, grains.HOLDING)
-        return replace_touched(MOVEMENTS, movement_facts(chosen.drop("holding_key"), evidence))
-
-    def timelines() -> DataFrame:
-        chosen = rows_in(with_holding_key(lots), touched, grains.HOLDING)
-        return materialize(chosen.drop("holding_key"), "timelines")
-
-    replace_touched(HOLDINGS, holding_facts(*run_together(warehouse.spark, timelines, movements)))
-
-
-def _refresh_dimension(
-    warehouse: Warehouse, changed_lots: DataFrame, sources: Mapping[str, int]
-) -> None:
-    """Recompute the securities that a changed lot had or has."""
-    touched = with_holding_key(changed_lots).select(*grains.SECURITY).distinct()
-    lots = rows_in(with_holding_key(warehouse.read(LOTS)), touched, grains.SECURITY)
-    rows = security_dimension(lots.drop("holding_key"))
-    warehouse.table(DIMENSION).upsert(rows, grains.SECURITY, scope=touched, notes=sources)
-
-
-def refresh_published(warehouse: Warehouse) -> None:
-    """Bring the published tables up to the canonical ones, recomputing only what can differ.
-
-    Everything is rebuilt instead if the changes are not known: at first, after a canonical
-    table was replaced, or after a stop that left the published tables at different versions.
-    """
-    sources = warehouse.versions(LOTS, TRANSACTIONS)
-    earlier, *others = (warehouse.table(name).notes for name in PUBLISHED_TABLES)
-    in_step = earlier and all(notes == earlier for notes in others)
-    if in_step and earlier == sources:
-        return
-    lots, transactions = (
-        warehouse.table(name).changed_since(earlier[name]) if in_step else None for name in sources
-    )
-    if lots is None or transactions is None:
-        publish(warehouse)
-        return
-
-    identity = [*grains.INVESTMENT, "account_id"]
-    with scratch_scope(warehouse.spark):
-        changed_lots, changed_transactions = run_together(
-            warehouse.spark,
-            lambda: materialize(lots.select(*identity, "natural_key").distinct(), "changed"),
-            lambda: materialize(transactions, "changed"),
-        )
-
-        def facts() -> None:
-            earlier_lots = warehouse.table(LOTS).read(earlier[LOTS])
-            touched = touched_holdings(warehouse, earlier_lots, changed_lots, changed_transactions)
-            _refresh_facts(warehouse, materialize(touched, "touched"), sources)
-
-        run_together(
-            warehouse.spark, facts, lambda: _refresh_dimension(warehouse, changed_lots, sources)
-        )

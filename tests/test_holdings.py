@@ -2,7 +2,7 @@
 
 from lotbook.domain.families import CREDIT, TREASURE
 from lotbook.plans import queries
-from lotbook.plans.holdings import flagged_holdings
+from lotbook.plans.holdings import flagged_holdings, has_long_timelines
 from lotbook.warehouse.build import temporary_build
 from lotbook.warehouse.layout import LOTS, MOVEMENTS
 from tests.comparing import assert_same_frames, by
@@ -109,9 +109,20 @@ def test_splitting_long_timelines_changes_no_result(spark, tmp_path):
     warehouse = temporary_build(spark, write_hostile_data(tmp_path, seed=2), [MOVEMENTS])
     lots, movements = warehouse.read(LOTS), warehouse.read(MOVEMENTS)
 
-    split = flagged_holdings(lots, movements, max_unsplit=0)
+    split = flagged_holdings(lots, movements, split=True)
 
-    assert_same_frames(split, flagged_holdings(lots, movements))
+    assert_same_frames(split, flagged_holdings(lots, movements, split=False))
+
+
+def test_timelines_are_long_once_one_account_has_more_syncs_than_the_limit(spark, made_up):
+    for sync in (1, 2, 3):
+        made_up.equity("a", "AAA3", 1, 1, sync)
+        made_up.equity("b", "BBB3", 1, 1, sync)
+    made_up.equity("c", "AAA3", 1, 1, 4, account_id="A2")
+    lots = queries.canonical_lots(spark, made_up.deliver())
+
+    assert has_long_timelines(lots, limit=2)
+    assert not has_long_timelines(lots, limit=3)
 
 
 def test_each_attribute_of_a_security_is_the_latest_one_known(spark, made_up):

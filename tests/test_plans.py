@@ -7,6 +7,7 @@ import pytest
 from lotbook.domain.families import FAMILIES
 from lotbook.plans.admission import judged_lots, with_admission
 from lotbook.plans.movements import movement_facts
+from lotbook.plans.staging import spread_if_small
 from lotbook.quality import defects
 from lotbook.reports import REPORTS
 from lotbook.sources.feeds import read_feeds, read_positions
@@ -66,6 +67,14 @@ def test_envelope_reports_read_no_payload(spark, small_dir, name):
     assert payload_scans(final_plan(REPORTS[name](spark, small_dir))) == []
 
 
+def test_only_a_small_input_is_shuffled_before_it_is_parsed(spark, small_dir):
+    small = read_positions(spark, small_dir)
+    large = spark.range(10**10).selectExpr("id AS investment_id", "id AS snapshot_id")
+
+    assert spread_if_small(small).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert spread_if_small(large) is large
+
+
 @pytest.mark.parametrize("select", [arrived_since, reopened_rows])
 def test_an_incremental_run_pushes_its_lower_bound_to_the_payload_scan(spark, small_dir, select):
     rows = select(read_positions(spark, small_dir), dict.fromkeys(FAMILIES, "2025-10-20"))
