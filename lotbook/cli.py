@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotbook.operators.checks import GateFailed
 from lotbook.operators.groups import constant_rows, summarize
+from lotbook.plans.staging import family_datasets
 from lotbook.quality.freshness import DEFAULT_LIMITS, FreshnessLimits, feed_freshness
 from lotbook.reports import REPORTS
 from lotbook.session import start_session
@@ -18,7 +19,7 @@ from lotbook.streaming.running import await_all
 from lotbook.warehouse import erasure, intake, schema_changes
 from lotbook.warehouse.build import BuildOptions, build, refresh, table_summary
 from lotbook.warehouse.clustering import cluster_table
-from lotbook.warehouse.layout import DIMENSION, GATES, HOLDINGS, MOVEMENTS, Warehouse
+from lotbook.warehouse.layout import DIMENSION, GATES, HOLDINGS, MOVEMENTS, RAW_TABLES, Warehouse
 from lotbook.wealth import export
 
 OK = 0
@@ -161,8 +162,15 @@ def _land(spark: SparkSession, args: argparse.Namespace) -> int:
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> int:
-    """Run a SQL query over the stored tables."""
-    Warehouse(spark, args.warehouse).register_views()
+    """Run SQL over the stored tables, and over the raw and staged feeds of a data folder."""
+    if args.warehouse:
+        Warehouse(spark, args.warehouse).register_views()
+    if args.data:
+        feeds = read_feeds(spark, args.data)
+        for name, rows in zip(RAW_TABLES, feeds, strict=True):
+            rows.createOrReplaceTempView(name)
+        for (family, kind), rows in family_datasets(feeds).items():
+            rows.createOrReplaceTempView(f"{family}_{kind}")
     return _deliver(spark.sql(args.statement), args)
 
 
@@ -223,7 +231,7 @@ def _parser() -> argparse.ArgumentParser:
     command("replay-schema", _replay_schema, "--warehouse", "--strict")
     command("land", _land, "--data --target", "--every --files-per-batch")
     command("stream", _stream, "--warehouse --data", "--every --files-per-batch")
-    command("sql", _sql, "--warehouse", "--output").add_argument("statement")
+    command("sql", _sql, "", "--warehouse --data --output").add_argument("statement")
     command("report", _report, "--data", "--output").add_argument("name", choices=REPORTS)
     return parser
 

@@ -69,13 +69,13 @@ def _shared_events(movements: DataFrame) -> DataFrame:
     return events.where("id_set.lowest < id_set.highest")
 
 
-def _sets_with_separate_lots(movements: DataFrame, lots: DataFrame) -> DataFrame:
+def _sets_with_separate_lots(shared: DataFrame, lots: DataFrame) -> DataFrame:
     """The id sets of which some sync admitted two members together at different values.
 
     No pairs are formed: two members differ exactly if the values in their lot group are not
     all the same, which an aggregate can tell.
     """
-    members = movements.where("id_set IS NOT NULL").select(*_ID_SET, "investment_id").distinct()
+    members = shared.select(*_ID_SET, "investment_id").distinct()
     sightings = lots.where(f"admission = '{flags.ADMIT}' AND natural_key IS NOT NULL").selectExpr(
         *grains.LOT_GROUP, "investment_id", "gross_amount"
     )
@@ -99,10 +99,13 @@ def judged_movements(
     if holdings is not None:
         movements = materialize(rows_in(movements, holdings, grains.HOLDING), "chosen")
     compared = materialize(join_groups(movements, _shared_events(movements), EVENT), "movements")
-    return join_groups(compared, _sets_with_separate_lots(compared, lots), _ID_SET).selectExpr(
-        "* EXCEPT (id_set, separate_lots)",
-        "id_set IS NOT NULL AND separate_lots IS NULL AS reissued",
+    # Most events have a single id. They bypass the join, where they would all share a null key.
+    single = compared.where("id_set IS NULL").selectExpr("* EXCEPT (id_set)", "false AS reissued")
+    shared = compared.where("id_set IS NOT NULL")
+    examined = join_groups(shared, _sets_with_separate_lots(shared, lots), _ID_SET).selectExpr(
+        "* EXCEPT (id_set, separate_lots)", "separate_lots IS NULL AS reissued"
     )
+    return single.unionByName(examined)
 
 
 def movement_facts(

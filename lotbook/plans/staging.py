@@ -13,6 +13,7 @@ from lotbook.domain.families import FAMILIES, delivered_as, in_families, per_fam
 from lotbook.domain.fields import BALANCES, DETAIL, FIELDS, TRANSACTION, Field, fields_of
 from lotbook.functions.parsing import as_envelope_time, json_object
 from lotbook.functions.sql import one_of, struct_of
+from lotbook.sources.feeds import Feeds
 
 ENVELOPE_TIMES = ("snapshot_created_at", "ingested_at")
 
@@ -165,7 +166,16 @@ def staged_positions(
     return parsed.selectExpr("product_family", *ENVELOPE, "record_kind", *sides)
 
 
-def family_dataset(staged: DataFrame, kind: str, family: str) -> DataFrame:
-    """One family's own staging dataset: its records, without the fields that it does not have."""
-    foreign = (field.name for field in FIELDS[kind] if family not in field.sources)
-    return staged.where(in_families([family])).drop(*foreign)
+def family_datasets(feeds: Feeds) -> dict[tuple[str, str], DataFrame]:
+    """Per family and record kind, its own staging dataset with only the fields that it has."""
+    staged = {
+        DETAIL: staged_details(feeds.positions),
+        BALANCES: staged_balances(feeds.positions),
+        TRANSACTION: staged_transactions(feeds.transactions),
+    }
+
+    def dataset(family: str, kind: str) -> DataFrame:
+        foreign = (field.name for field in FIELDS[kind] if family not in field.sources)
+        return staged[kind].where(in_families([family])).drop(*foreign)
+
+    return {(family, kind): dataset(family, kind) for family in FAMILIES for kind in staged}

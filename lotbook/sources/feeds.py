@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotbook.session import configure
+from lotbook.sources.files import Folder
 
 POSITIONS = "positions"
 TRANSACTIONS = "transactions"
@@ -96,12 +97,14 @@ def stream_feed(
     spark: SparkSession, data_dir: str, feed: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """One raw feed as a stream of the files that arrive for it."""
-    name = f"raw_{feed}"
-    reader = configure(spark).readStream.schema(SCHEMAS[name])
+    reader = configure(spark).readStream.schema(SCHEMAS[f"raw_{feed}"])
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # A file stream needs a folder or a glob. The braces make a glob of a lone file too.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    entry = f"raw_{feed}.parquet"
+    # A stream cannot name a lone file, but it can name a glob that matches it. A folder is named
+    # plainly, since only then does Spark heed the log of finished files in a landing folder.
+    pattern = f"{{{entry}}}" if Folder(spark, data_dir).is_file(entry) else entry
+    return reader.parquet(f"{data_dir}/{pattern}")
 
 
 def stream_feeds(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> Feeds:

@@ -41,6 +41,10 @@ class Folder:
         found = self._fs.globStatus(self._locate(pattern))
         return found[len(found) - 1].getPath().getName() if found else None
 
+    def is_file(self, name: str) -> bool:
+        """Whether an entry exists and is not a folder."""
+        return self._fs.isFile(self._locate(name))
+
     def size_of(self, name: str) -> int:
         """The bytes stored under an entry."""
         return self._fs.getContentSummary(self._locate(name)).getLength()

@@ -1,9 +1,12 @@
 """The command line, from loading to reading."""
 
+import re
 from datetime import datetime, timedelta, timezone
+from pathlib import Path
 
 from lotbook.cli import NEEDS_ATTENTION, OK, main
 from lotbook.quality.freshness import feed_freshness
+from lotbook.reports import REPORTS
 from lotbook.warehouse.layout import WEALTH_PAGE
 from tests.comparing import assert_as_specified, by, specified
 from tests.made_up import stamp
@@ -56,6 +59,14 @@ def test_a_report_runs_by_name(spark, small_dir, capsys):
     assert "customer_count" in capsys.readouterr().out
 
 
+def test_sql_sees_the_raw_feeds_and_each_familys_staged_records(spark, made_up, capsys):
+    made_up.detail("a", family="funds", fund_name="Fundo Um")
+    statement = "SELECT fund_name FROM funds_detail JOIN raw_positions USING (investment_id)"
+
+    assert main(["sql", "--data", made_up.deliver(), statement]) == OK
+    assert "Fundo Um" in capsys.readouterr().out
+
+
 def test_freshness_fails_only_beyond_the_error_limit(spark, made_up):
     made_up.detail("a", ingested_at=stamp(1, 5))
     made_up.detail("b", ingested_at="2099-13-01 00:00:00")
@@ -68,3 +79,9 @@ def test_freshness_fails_only_beyond_the_error_limit(spark, made_up):
     assert by("feed", verdicts, "status") == {"positions": "pass", "transactions": "warn"}
     assert main(check) == OK
     assert main([*check, "--error-after", "359"]) == NEEDS_ATTENTION
+
+
+def test_every_report_is_documented():
+    catalogue = Path(__file__).parent.with_name("docs").joinpath("queries.md").read_text()
+
+    assert set(re.findall(r"^\| `(\w+)`", catalogue, re.MULTILINE)) == set(REPORTS)

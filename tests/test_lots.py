@@ -76,6 +76,7 @@ def test_admission_of_lots_that_share_a_security(spark, made_up):
         "two leftovers": [(5, 0, "quarantine"), (5, 0, "quarantine"), (5, 50, "quarantine")],
         "rival values": [(5, 50, "quarantine"), (5, 60, "quarantine")],
         "no quantity": [(None, 0, "quarantine"), (None, 50, "quarantine")],
+        "zero quantity": [(0, 0, "quarantine"), (0, 50, "quarantine")],
         "one quantity": [(None, 0, "quarantine"), (5, 50, "admit")],
         "": [(5, 50, "admit"), (5, 50, "admit")],
     }

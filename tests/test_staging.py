@@ -112,9 +112,8 @@ def test_only_rows_with_a_known_type_and_kind_and_readable_times_are_records(spa
 def test_a_family_dataset_has_only_that_familys_rows_and_fields(spark, made_up):
     made_up.detail("share", ticker=" aaa3 ")
     made_up.detail("fund", family=FUNDS, fund_name="Fundo")
-    staged = staging.staged_details(made_up.read(spark).positions)
 
-    equities = staging.family_dataset(staged, DETAIL, VARIABLE)
+    equities = staging.family_datasets(made_up.read(spark))[VARIABLE, DETAIL]
 
     assert equities.columns[1:] == [*staging.ENVELOPE, "issuer_cnpj", "isin_code", "ticker"]
     assert by("investment_id", equities, "ticker") == {"share": " aaa3 "}

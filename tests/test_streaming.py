@@ -111,6 +111,19 @@ def test_landing_appends_each_file_exactly_once(spark, drop, tmp_path):
     assert_same_frames(read_feeds(spark, target).combined(), read_feeds(spark, drop()).combined())
 
 
+def test_a_file_left_by_a_failed_landing_task_reaches_no_reader(spark, made_up, tmp_path):
+    landed, copied = str(tmp_path / "landed"), str(tmp_path / "copied")
+    made_up.detail("finished")
+    await_all(*landing.land_feeds(stream_feeds(spark, made_up.deliver()), landed))
+    write_rows(landed, "positions", [{"investment_id": "abandoned"}], "part-00000-abandoned")
+
+    await_all(*landing.land_feeds(stream_feeds(spark, landed), copied))
+
+    for folder in (landed, copied):
+        rows = read_feeds(spark, folder).positions.collect()
+        assert [row.investment_id for row in rows] == ["finished"]
+
+
 def test_a_late_arrival_splits_a_quiet_spell(spark, made_up, warehouse):
     limits = FreshnessLimits(timedelta(minutes=30), timedelta(hours=2))
 

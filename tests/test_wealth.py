@@ -5,7 +5,7 @@ from datetime import date
 
 from pyspark.sql import functions as F
 
-from lotbook.domain.families import FUNDS
+from lotbook.domain.families import FUNDS, VARIABLE
 from lotbook.operators.groups import constant_rows
 from lotbook.sources.csv_files import write_csv_per_group
 from lotbook.warehouse.build import temporary_build
@@ -85,6 +85,22 @@ def test_net_worth_carries_quiet_accounts_forward_and_counts_one_sync_a_day(spar
     }
 
 
+def test_allocation_takes_the_latest_sync_from_the_start_until_before_the_end(spark, made_up):
+    made_up.balances("too early", 1, account_id="A2", quantity=1, price=500)
+    made_up.balances("fund", 2, FUNDS, quantity=1, price=30)
+    for sync, price in ((2, 99), (3, 10), (4, 700)):
+        made_up.balances("share", sync, quantity=1, price=price)
+
+    shares = queries.portfolio_allocation(
+        spark, made_up.deliver(), start=date(2025, 9, 2), end=date(2025, 9, 4)
+    )
+
+    assert by("product_family", shares, "gross_amount", "share") == {
+        FUNDS: (30, 0.75),
+        VARIABLE: (10, 0.25),
+    }
+
+
 def test_a_group_spread_over_many_tasks_becomes_one_ordered_file(spark, settings, tmp_path):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rows = spark.range(3000).selectExpr("IF(id % 10 = 0, 'small', 'large') AS owner", "id")
