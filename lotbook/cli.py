@@ -4,6 +4,7 @@ import argparse
 import sys
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,7 +14,7 @@ from lotbook.plans.staging import family_datasets
 from lotbook.quality.freshness import DEFAULT_LIMITS, FreshnessLimits, feed_freshness
 from lotbook.reports import REPORTS
 from lotbook.session import start_session
-from lotbook.sources.feeds import Feeds, read_feeds, read_input, stream_feeds
+from lotbook.sources.feeds import FILES_PER_BATCH, Feeds, read_feeds, read_input, stream_feeds
 from lotbook.streaming import landing, monitors, wealth
 from lotbook.streaming.running import await_all
 from lotbook.warehouse import erasure, intake, schema_changes
@@ -118,7 +119,7 @@ def _cluster(spark: SparkSession, args: argparse.Namespace) -> int:
     """Compact the published tables into large, sorted files."""
     warehouse = Warehouse(spark, args.warehouse)
     for name in warehouse.declarations:
-        cluster_table(warehouse, name)
+        warehouse.run_job(partial(cluster_table, warehouse, name))
     return OK
 
 
@@ -197,7 +198,7 @@ _OPTIONS = {
     "--warn-after": {"type": _minutes, "default": DEFAULT_LIMITS.warn_after, "help": "minutes"},
     "--error-after": {"type": _minutes, "default": DEFAULT_LIMITS.error_after, "help": "minutes"},
     "--every": {"help": "run a batch this often, e.g. '5 minutes'; otherwise stop when caught up"},
-    "--files-per-batch": {"type": int, "help": "the most files of a feed in one batch"},
+    "--files-per-batch": {"type": int, "default": FILES_PER_BATCH, "help": "per feed, at most"},
 }
 
 

@@ -36,7 +36,7 @@ def varies(value: str) -> str:
 def join_groups(
     rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """Join rows to a table with one row per group. As in grouping, null keys are equal.
+    """Join rows to what is known of their groups. As in grouping, null keys are equal.
 
     Spark splits a hot join partition only if both sides come straight from a shuffle, and a
     side that was just aggregated by the join keys does not. A null-safe join hashes the keys

@@ -45,7 +45,7 @@ def spread_if_small(raw: DataFrame) -> DataFrame:
     stored_bytes = int(raw._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
     if 2 * stored_bytes > cores * _LEAST_SPLIT_BYTES:
         return raw
-    return raw.repartition(cores, F.xxhash64("investment_id", "snapshot_id"))
+    return raw.repartition(cores, F.xxhash64("investment_id"))
 
 
 def with_typed_times(raw: DataFrame) -> DataFrame:

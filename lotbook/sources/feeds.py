@@ -13,6 +13,9 @@ POSITIONS = "positions"
 TRANSACTIONS = "transactions"
 FEED_NAMES = (POSITIONS, TRANSACTIONS)
 
+# A stream works off a backlog in steps of this many files, so a failure repeats only one step.
+FILES_PER_BATCH = 1000
+
 RAW_ENVELOPE = (
     "institution_id",
     "institution_name",
@@ -94,19 +97,19 @@ def read_feeds(spark: SparkSession, data_dir: str) -> Feeds:
 
 
 def stream_feed(
-    spark: SparkSession, data_dir: str, feed: str, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, feed: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """One raw feed as a stream of the files that arrive for it."""
     reader = configure(spark).readStream.schema(SCHEMAS[f"raw_{feed}"])
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     entry = f"raw_{feed}.parquet"
     # A stream cannot name a lone file, but it can name a glob that matches it. A folder is named
     # plainly, since only then does Spark heed the log of finished files in a landing folder.
     pattern = f"{{{entry}}}" if Folder(spark, data_dir).is_file(entry) else entry
-    return reader.parquet(f"{data_dir}/{pattern}")
+    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(f"{data_dir}/{pattern}")
 
 
-def stream_feeds(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> Feeds:
+def stream_feeds(
+    spark: SparkSession, data_dir: str, files_per_batch: int = FILES_PER_BATCH
+) -> Feeds:
     """Both raw feeds as streams."""
     return Feeds(*(stream_feed(spark, data_dir, feed, files_per_batch) for feed in FEED_NAMES))

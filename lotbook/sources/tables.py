@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotbook.operators.checks import require_columns
-from lotbook.operators.groups import join_groups, rows_in
+from lotbook.operators.groups import join_groups, rows_in, summarize
 from lotbook.sources.files import Folder
 
 # Upserts are folded into one folder when there are more than this, to keep reads simple.
@@ -78,7 +78,7 @@ class Table:
     """A handle on one table. It stays on the version it opened or committed until ``reload``.
 
     With ``declared`` column types, a write of anything else is refused. With ``partition_by``,
-    every write makes one folder per value of those columns.
+    a full write makes one folder per value of those columns.
     """
 
     def __init__(
@@ -154,7 +154,7 @@ class Table:
         columns = dict(rows.dtypes)
         require_columns(self.path, columns, self.declared or columns)
         version = self.version + 1
-        base = self._write(rows)
+        base = self._write(rows, self.partition_by)
         commit = Commit(version, columns, base, version, notes={**self.notes, **(notes or {})})
         return Draft(self._scan(commit, base), lambda: self._commit(commit))
 
@@ -182,9 +182,10 @@ class Table:
         patches = self._head.patches
         if len(patches) >= MAX_PATCHES or (patches and list(self._head.keys) != list(keys)):
             self.compact()
-        written = self._write(rows)
-        replaces = written if scope is None else self._write(scope.select(*keys))
         version = self.version + 1
+        stamp = f"{version} AS _written"
+        written = self._write(rows.selectExpr("*", stamp))
+        replaces = written if scope is None else self._write(scope.selectExpr(*keys, stamp))
         self._commit(
             replace(
                 self._head,
@@ -200,7 +201,7 @@ class Table:
         """Rewrite the same rows into one folder, in the layout that ``arrange`` gives them."""
         head = self._commit_at()
         last_change = head.patches[-1].version if head.patches else head.base_version
-        base = self._write(arrange(self.read()))
+        base = self._write(arrange(self.read()), self.partition_by)
         self._commit(
             replace(head, version=head.version + 1, base=base, base_version=last_change, patches=())
         )
@@ -234,30 +235,24 @@ class Table:
             raise ConcurrentCommit(f"version {commit.version} of {self.path} already exists")
         self._head = commit
 
-    def _write(self, rows: DataFrame) -> str:
+    def _write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         name = self._folder.new_name(_DATA)
-        rows.write.parquet(self._folder.uri_of(name), partitionBy=list(self.partition_by) or None)
+        rows.write.parquet(self._folder.uri_of(name), partitionBy=list(partition_by) or None)
         return name
 
-    def _scan(self, commit: Commit, name: str) -> DataFrame:
-        schema = ", ".join(f"{column} {kind}" for column, kind in commit.columns.items())
-        rows = self.spark.read.schema(schema).parquet(self._folder.uri_of(name))
-        return rows.selectExpr(*commit.columns)
+    def _scan(self, commit: Commit, *names: str, stamped: bool = False) -> DataFrame:
+        columns = {**commit.columns, **({"_written": "int"} if stamped else {})}
+        schema = ", ".join(f"{column} {kind}" for column, kind in columns.items())
+        rows = self.spark.read.schema(schema).parquet(*map(self._folder.uri_of, names))
+        return rows.selectExpr(*columns)
 
     def _written_rows(self, commit: Commit) -> DataFrame:
-        """The rows in all folders of a version, each with the version that wrote it."""
-        writes = {commit.base: commit.base_version, **{p.rows: p.version for p in commit.patches}}
-        layers = (
-            self._scan(commit, name).withColumn("_written", F.lit(version))
-            for name, version in writes.items()
-        )
-        return reduce(DataFrame.unionByName, layers)
+        """The rows in all folders of a version, each with the upsert that wrote it, or 0."""
+        base = self._scan(commit, commit.base).withColumn("_written", F.lit(0))
+        upserted = [patch.rows for patch in commit.patches]
+        return base.unionByName(self._scan(commit, *upserted, stamped=True)) if upserted else base
 
     def _replaced_keys(self, commit: Commit, patches: Sequence[Patch]) -> DataFrame:
         """Each key value that ``patches`` replace, with the last version that does so."""
-        scopes = (
-            self._scan(commit, patch.replaces).selectExpr(*commit.keys, f"{patch.version} AS _in")
-            for patch in patches
-        )
-        replaced = reduce(DataFrame.unionByName, scopes)
-        return replaced.groupBy(*commit.keys).agg(F.max("_in").alias("_replaced"))
+        scopes = self._scan(commit, *(patch.replaces for patch in patches), stamped=True)
+        return summarize(scopes, commit.keys, _replaced="max(_written)")

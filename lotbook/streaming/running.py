@@ -5,7 +5,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from lotbook.sources.scratch import scratch_scope
 from lotbook.warehouse.layout import Warehouse
 
 
@@ -30,9 +29,7 @@ def start_into(
     """
 
     def on_batch(batch: DataFrame, _batch_id: int) -> None:
-        warehouse.reload()
-        with scratch_scope(warehouse.spark):
-            store(batch)
+        warehouse.run_job(lambda: store(batch))
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(on_batch)
     return start(writer, warehouse.progress_folder(name), interval)

@@ -1,6 +1,6 @@
 """The build: raw feeds to canonical tables to published tables, with a gate after each layer."""
 
-from collections.abc import Callable, Collection
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
 from functools import reduce
@@ -16,7 +16,6 @@ from lotbook.plans.transactions import latest_transactions
 from lotbook.quality import defects, gates
 from lotbook.session import run_together
 from lotbook.sources.feeds import Feeds, read_feeds
-from lotbook.sources.tables import ConcurrentCommit
 from lotbook.warehouse.canonical import store_run, upsert_lots, upsert_transactions
 from lotbook.warehouse.layout import (
     CANONICAL_GATE,
@@ -34,9 +33,6 @@ from lotbook.warehouse.layout import (
 from lotbook.warehouse.publish import PUBLISHED_TABLES, draft_published, publish
 from lotbook.warehouse.refresh import refresh_published
 
-# How often a build starts over when an overlapping one commits first.
-MAX_ATTEMPTS = 5
-
 # The column whose total stands for each table in a summary.
 _CONTROL_TOTALS = {
     LOTS: "gross_amount",
@@ -138,21 +134,9 @@ def _build_once(warehouse: Warehouse, feeds: Feeds, options: BuildOptions) -> No
             run_together(warehouse.spark, layer, check_input)
 
 
-def _retrying(warehouse: Warehouse, job: Callable[[], None]) -> None:
-    """Run a job from the stored state, and again if an overlapping job commits first."""
-    for attempt in range(1, MAX_ATTEMPTS + 1):
-        warehouse.reload()
-        try:
-            job()
-            return
-        except ConcurrentCommit:
-            if attempt == MAX_ATTEMPTS:
-                raise
-
-
 def build(warehouse: Warehouse, feeds: Feeds, options: BuildOptions = FULL_BUILD) -> None:
     """Build the warehouse. It is safe to repeat, to overlap with another build, and to stop."""
-    _retrying(warehouse, lambda: _build_once(warehouse, feeds, options))
+    warehouse.run_job(lambda: _build_once(warehouse, feeds, options))
 
 
 def refresh(warehouse: Warehouse, feeds: Feeds) -> None:
@@ -165,7 +149,7 @@ def refresh(warehouse: Warehouse, feeds: Feeds) -> None:
         build_canonical(warehouse, feeds, BuildOptions(incremental=True))
         refresh_published(warehouse)
 
-    _retrying(warehouse, job)
+    warehouse.run_job(job)
 
 
 def table_summary(warehouse: Warehouse) -> DataFrame:

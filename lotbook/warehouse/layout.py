@@ -1,6 +1,6 @@
 """Where each table lives. A layer is a folder, so access can be granted layer by layer."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,8 +13,8 @@ from lotbook.domain.published import (
 )
 from lotbook.session import configure
 from lotbook.sources.feeds import Feeds
-from lotbook.sources.scratch import scratch_folder
-from lotbook.sources.tables import Table
+from lotbook.sources.scratch import scratch_folder, scratch_scope
+from lotbook.sources.tables import ConcurrentCommit, Table
 
 RAW_TABLES = ("raw_positions", "raw_transactions")
 STAGED_TABLES = ("staged_details", "staged_balances", "staged_transactions")
@@ -50,6 +50,9 @@ _PARTITIONED_BY = {
     DEFECT_LEDGER: ("check_name",),
 }
 
+# How often a job starts over when an overlapping one commits first.
+MAX_ATTEMPTS = 5
+
 _LAYER_OF = {name: layer for layer, names in LAYERS.items() for name in names}
 
 
@@ -94,10 +97,18 @@ class Warehouse:
         """The current versions of tables, for a table derived from them to note."""
         return {name: self.table(name).version for name in names}
 
-    def reload(self) -> None:
-        """Catch up with what other jobs have committed."""
-        for table in self._tables.values():
-            table.reload()
+    def run_job(self, job: Callable[[], object]) -> None:
+        """Run an idempotent job from the stored state, and again if another job commits first."""
+        for attempt in range(1, MAX_ATTEMPTS + 1):
+            for table in self._tables.values():
+                table.reload()
+            try:
+                with scratch_scope(self.spark):
+                    job()
+                return
+            except ConcurrentCommit:
+                if attempt == MAX_ATTEMPTS:
+                    raise
 
     def progress_folder(self, stream_name: str) -> str:
         """Where a stream that writes to this warehouse keeps its progress."""

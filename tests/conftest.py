@@ -21,7 +21,8 @@ def session():
     started = start_session(
         "lotbook-tests",
         {
-            "spark.master": "local[*]",
+            # Each task gets a second attempt, as it would on a cluster.
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",

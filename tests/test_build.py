@@ -3,11 +3,13 @@
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from lotbook.domain.families import TREASURE, VARIABLE
 from lotbook.operators.checks import GateFailed
 from lotbook.quality import gates
+from lotbook.sources.feeds import read_feeds
 from lotbook.warehouse.build import BuildOptions, build, table_summary
 from lotbook.warehouse.layout import (
     DEFECT_LEDGER,
@@ -87,6 +89,23 @@ def test_a_build_that_is_overtaken_starts_over_and_ends_as_a_single_run(
     assert_as_specified(table_summary(warehouse), "warehouse_full_build", sound.data_dir)
 
 
+def test_a_build_whose_reading_tasks_all_fail_once_loses_and_doubles_nothing(
+    spark, warehouse, small_dir
+):
+    def fail_after_the_rows(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("the executor is gone")
+
+    def flaky(raw):
+        return raw.mapInArrow(fail_after_the_rows, raw.schema)
+
+    build(warehouse, read_feeds(spark, small_dir).each(flaky))
+
+    assert_as_specified(table_summary(warehouse), "warehouse_full_build", small_dir)
+    assert_as_specified(warehouse.read(DEFECT_LEDGER), DEFECT_LEDGER, small_dir)
+
+
 def test_the_gates_notice_tables_that_were_built_wrongly(spark, sound, warehouse):
     build(warehouse, sound.read(spark), TABLES_ONLY)
     lots, transactions = warehouse.read(LOTS), warehouse.read(TRANSACTIONS)

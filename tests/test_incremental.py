@@ -6,6 +6,7 @@ import pytest
 
 from lotbook.domain.families import FUNDS
 from lotbook.plans.holdings import with_computed_as_floats
+from lotbook.sources import tables
 from lotbook.sources.feeds import read_feeds
 from lotbook.warehouse.build import refresh
 from lotbook.warehouse.canonical import upsert_lots, upsert_transactions
@@ -87,8 +88,12 @@ def test_a_backfill_applies_a_fixed_repair_from_the_given_time_on(spark, made_up
     assert keys == {"S1": " AAA3", "S2": "AAA3", "S3": "AAA3"}
 
 
-@pytest.mark.parametrize("seed", [3, 4])
-def test_refreshing_hostile_feeds_in_steps_equals_a_full_build(spark, warehouse, tmp_path, seed):
+@pytest.mark.parametrize(("seed", "fold_every_run"), [(3, False), (4, False), (9, True)])
+def test_refreshing_hostile_feeds_in_steps_equals_a_full_build(
+    spark, warehouse, tmp_path, monkeypatch, seed, fold_every_run
+):
+    if fold_every_run:
+        monkeypatch.setattr(tables, "MAX_PATCHES", 1)
     data_dir = write_hostile_data(tmp_path / "data", seed)
     feeds = read_feeds(spark, data_dir)
 

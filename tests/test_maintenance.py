@@ -65,6 +65,9 @@ def test_erasure_leaves_no_file_that_names_the_customer(spark, made_up, warehous
     assert {row.rows_erased for row in again.report.collect()} == {0}
     assert_same_rows(warehouse.read(HOLDINGS).collect(), others)
 
+    absorb_feeds(warehouse, feeds.combined().where("party_id = 'customer stayer'"))
+    assert files_naming(warehouse, "customer leaver") == []
+
 
 def test_erasure_names_the_folders_of_earlier_runs_that_still_hold_rows(spark, made_up, warehouse):
     made_up.equity("a", "AAA3", 5, 50, party_id="leaver")

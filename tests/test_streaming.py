@@ -102,6 +102,28 @@ def test_the_page_drops_sold_holdings_and_follows_names_from_other_accounts(
     assert page() == {"quiet": "New name", "busy": "New name"}
 
 
+def test_a_stream_outlives_a_compaction_that_commits_during_a_batch(
+    spark, made_up, warehouse, monkeypatch
+):
+    def catch_up():
+        streams = stream_feeds(spark, made_up.deliver())
+        canonical.maintain_transactions(warehouse, streams.transactions).awaitTermination()
+
+    def overtaken(*args, **options):
+        monkeypatch.undo()
+        Warehouse(spark, warehouse.root).table(TRANSACTIONS).compact()
+        return table.upsert(*args, **options)
+
+    table = warehouse.table(TRANSACTIONS)
+    made_up.trade("a", "first", 1)
+    catch_up()
+    monkeypatch.setattr(table, "upsert", overtaken)
+    made_up.trade("a", "second", 2)
+    catch_up()
+
+    assert by("transaction_id", table.read(), "quantity") == {"first": 1, "second": 2}
+
+
 def test_landing_appends_each_file_exactly_once(spark, drop, tmp_path):
     target = str(tmp_path / "landed")
     for parts in ([0], [1, 2], []):
