@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from lotbook.domain import flags, grains
 from lotbook.functions.amounts import MEASURE
 from lotbook.functions.sql import labels_where
-from lotbook.operators.groups import join_groups, rows_in, summarize, varies
+from lotbook.operators.groups import finest_first, join_groups, rows_in, summarize, varies
 from lotbook.sources.scratch import materialize
 
 # Movements that agree in all of these are the same event.
@@ -27,6 +27,9 @@ EVENT = (
     *grains.HOLDING,
 )
 
+# The columns of the lots that movements are judged by.
+EVIDENCE = (*grains.LOT_GROUP, "investment_id", "admission", "gross_amount")
+
 _CARRIED = (
     "transaction_id",
     "investment_id",
@@ -76,11 +79,9 @@ def _sets_with_separate_lots(shared: DataFrame, lots: DataFrame) -> DataFrame:
     all the same, which an aggregate can tell.
     """
     members = shared.select(*_ID_SET, "investment_id").distinct()
-    sightings = lots.where(f"admission = '{flags.ADMIT}' AND natural_key IS NOT NULL").selectExpr(
-        *grains.LOT_GROUP, "investment_id", "gross_amount"
-    )
+    sightings = lots.where(f"admission = '{flags.ADMIT}' AND natural_key IS NOT NULL")
     side_by_side = summarize(
-        sightings.join(members, list(grains.INVESTMENT)),
+        sightings.select(*EVIDENCE).join(members, finest_first(grains.INVESTMENT)),
         [*grains.LOT_GROUP, "id_set"],
         separate_lots=varies("gross_amount"),
     )

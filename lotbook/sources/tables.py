@@ -15,13 +15,12 @@ give each table a single writer.
 import json
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotbook.operators.checks import require_columns
-from lotbook.operators.groups import join_groups, rows_in, summarize
+from lotbook.operators.groups import join_groups, summarize
 from lotbook.sources.files import Folder
 
 # Upserts are folded into one folder when there are more than this, to keep reads simple.
@@ -124,30 +123,25 @@ class Table:
         commit = self._commit_at(version)
         if not commit.patches:
             return self._scan(commit, commit.base)
-        replaced = self._replaced_keys(commit, commit.patches)
-        return (
-            join_groups(self._written_rows(commit), replaced, commit.keys)
-            .where("_replaced IS NULL OR _written >= _replaced")
-            .drop("_written", "_replaced")
-        )
+        return self._compare(commit, commit.version).drop("added", "removed")
 
     def read_with_replaced(self) -> DataFrame:
         """The current rows and some that they replaced, for readers who can save the join."""
         return self._written_rows(self._commit_at()).drop("_written")
 
-    def changed_since(self, version: int) -> DataFrame | None:
-        """The old and the new form of every row upserted after ``version``.
+    def compared_with(self, version: int) -> DataFrame | None:
+        """The rows of an earlier ``version`` and of the current one, from a single scan.
 
-        None if the whole table was rewritten since, so that any row may have changed.
+        Those only in the current one are marked ``added``, those only in the earlier one
+        ``removed``. None if the whole table was rewritten since, so that any row may differ.
         """
         commit = self._commit_at()
-        if version < commit.base_version:
-            return None
-        patches = [patch for patch in commit.patches if patch.version > version]
-        if not patches:
-            return self.read().limit(0)
-        both_forms = self.read(version).unionByName(self.read())
-        return rows_in(both_forms, self._replaced_keys(commit, patches), commit.keys)
+        return None if version < commit.base_version else self._compare(commit, version)
+
+    def changed_since(self, version: int) -> DataFrame | None:
+        """Only the added and the removed rows of ``compared_with``, without the marks."""
+        rows = self.compared_with(version)
+        return None if rows is None else rows.where("added OR removed").drop("added", "removed")
 
     def draft(self, rows: DataFrame, notes: Mapping[str, int] | None = None) -> Draft:
         """Write a replacement for all rows, to be committed once the caller has checked it."""
@@ -252,7 +246,23 @@ class Table:
         upserted = [patch.rows for patch in commit.patches]
         return base.unionByName(self._scan(commit, *upserted, stamped=True)) if upserted else base
 
-    def _replaced_keys(self, commit: Commit, patches: Sequence[Patch]) -> DataFrame:
-        """Each key value that ``patches`` replace, with the last version that does so."""
-        scopes = self._scan(commit, *(patch.replaces for patch in patches), stamped=True)
-        return summarize(scopes, commit.keys, _replaced="max(_written)")
+    def _compare(self, commit: Commit, earlier: int) -> DataFrame:
+        rows = self._written_rows(commit)
+        if not commit.patches:
+            return rows.selectExpr(*commit.columns, "false AS added", "false AS removed")
+        # A row is in a version if the last upsert of its key up to then is the one that wrote it.
+        last_upserts = summarize(
+            self._scan(commit, *(patch.replaces for patch in commit.patches), stamped=True),
+            commit.keys,
+            _now="max(_written)",
+            _then=f"max(IF(_written <= {earlier}, _written, 0))",
+        )
+        return (
+            join_groups(rows, last_upserts, commit.keys)
+            .where("_now IS NULL OR _written IN (_now, _then)")
+            .selectExpr(
+                *commit.columns,
+                f"_written > {earlier} AS added",
+                "(_written < _now) IS TRUE AS removed",
+            )
+        )

@@ -2,19 +2,23 @@
 
 Each published table notes the versions of the canonical tables that it was made from. That is
 all the state a refresh needs, so one that stopped halfway is finished by the next.
+
+Every set of touched keys is written before it is joined to a table. Spark then knows its size,
+and as long as it is small, filters the history without shuffling it.
 """
 
 from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lotbook.domain import grains
-from lotbook.operators.groups import rows_in
+from lotbook.operators.groups import join_groups, rows_in
 from lotbook.plans.admission import with_holding_key
 from lotbook.plans.dimension import security_dimension
-from lotbook.plans.holdings import has_long_timelines, holding_facts
-from lotbook.plans.movements import movement_facts, with_holding
+from lotbook.plans.holdings import holding_facts
+from lotbook.plans.movements import EVIDENCE, movement_facts, with_holding
 from lotbook.session import run_together
 from lotbook.sources.scratch import materialize, scratch_scope
 from lotbook.warehouse.layout import DIMENSION, HOLDINGS, LOTS, MOVEMENTS, TRANSACTIONS, Warehouse
@@ -23,47 +27,43 @@ from lotbook.warehouse.publish import PUBLISHED_TABLES, publish
 _ID_IN_ACCOUNT = (*grains.INVESTMENT, "account_id")
 
 
-class Changes(NamedTuple):
-    """Where changed lots and transactions lay before and lie now, and all lots as they were."""
-
-    lots: DataFrame
-    transactions: DataFrame
-    earlier_lots: DataFrame
+class Touched(NamedTuple):
+    """The keys of the holdings and of the securities whose published rows can differ."""
 
+    holdings: DataFrame
+    securities: DataFrame
 
-def _changes_since(warehouse: Warehouse, versions: Mapping[str, int]) -> Changes | None:
-    """The changes of the canonical tables after ``versions``; None if they are not known."""
-    lots = warehouse.table(LOTS).changed_since(versions[LOTS])
-    transactions = warehouse.table(TRANSACTIONS).changed_since(versions[TRANSACTIONS])
-    if lots is None or transactions is None:
-        return None
-    places = run_together(
-        warehouse.spark,
-        lambda: materialize(lots.select(*_ID_IN_ACCOUNT, "natural_key").distinct(), "changed"),
-        lambda: materialize(transactions.select(*_ID_IN_ACCOUNT).distinct(), "changed"),
-    )
-    return Changes(*places, warehouse.table(LOTS).read(versions[LOTS]))
 
-
-def touched_holdings(changes: Changes, lots: DataFrame, transactions: DataFrame) -> DataFrame:
-    """The holdings whose published rows can differ after ``changes``.
+def touched_by(lots: DataFrame, transactions: DataFrame) -> Touched:
+    """What the changes reach, given both canonical tables as ``Table.compared_with`` marks them.
 
     A changed lot touches its own holding. It can also re-key its id or prove it a separate lot,
     which touches the holdings of that id's movements, in whatever account, as keyed before and
     as keyed now. A changed transaction touches the holdings that it left and joined.
     """
+    # Lots are replaced but never deleted, so the added ones name every changed id.
+    judged_again = materialize(lots.where("added").select(*grains.INVESTMENT).distinct(), "ids")
     carriers = materialize(
-        rows_in(transactions, changes.lots, grains.INVESTMENT)
+        join_groups(transactions, judged_again.withColumn("judged", F.lit(True)), grains.INVESTMENT)
+        .where("judged OR added OR removed")
         .select(*_ID_IN_ACCOUNT)
-        .unionByName(changes.transactions)
         .distinct(),
         "carriers",
     )
-    touched = with_holding_key(changes.lots).select(*grains.HOLDING)
-    for keyed_by in (changes.earlier_lots, lots):
-        placed = with_holding(carriers, rows_in(keyed_by, carriers, grains.INVESTMENT))
-        touched = touched.unionByName(placed.select(*grains.HOLDING))
-    return touched.distinct()
+    ids = judged_again.unionByName(carriers.select(*grains.INVESTMENT))
+    keys = materialize(
+        rows_in(lots, ids, grains.INVESTMENT)
+        .select(*_ID_IN_ACCOUNT, "natural_key", "added", "removed")
+        .distinct(),
+        "keys",
+    )
+    changed = with_holding_key(keys.where("added OR removed"))
+    holdings = changed.select(*grains.HOLDING)
+    for keyed_by in (keys.where("NOT added"), keys.where("NOT removed")):
+        holdings = holdings.unionByName(with_holding(carriers, keyed_by).select(*grains.HOLDING))
+    return Touched(
+        materialize(holdings.distinct(), "touched"), changed.select(*grains.SECURITY).distinct()
+    )
 
 
 def _lots_of(lots: DataFrame, touched: DataFrame) -> DataFrame:
@@ -71,30 +71,23 @@ def _lots_of(lots: DataFrame, touched: DataFrame) -> DataFrame:
     return rows_in(with_holding_key(lots), touched, touched.columns).drop("holding_key")
 
 
-def _refresh_facts(warehouse: Warehouse, changes: Changes, sources: Mapping[str, int]) -> None:
+def _refresh_facts(warehouse: Warehouse, touched: DataFrame, sources: Mapping[str, int]) -> None:
     """Recompute both facts for the touched holdings, each over its whole history."""
-    lots, transactions = warehouse.read(LOTS), warehouse.read(TRANSACTIONS)
-    touched = materialize(touched_holdings(changes, lots, transactions), "touched")
-    timelines = _lots_of(lots, touched)
 
     def replace_touched(name: str, rows: DataFrame) -> DataFrame:
         return warehouse.table(name).upsert(rows, grains.HOLDING, scope=touched, notes=sources)
 
-    def refresh_movements() -> DataFrame:
-        nearby = rows_in(transactions, touched, grains.PORTFOLIO)
-        ids = materialize(nearby.select(*grains.INVESTMENT).distinct(), "ids")
-        evidence = rows_in(lots, ids, grains.INVESTMENT)
-        return replace_touched(MOVEMENTS, movement_facts(nearby, evidence, touched))
-
-    movements, split = run_together(
-        warehouse.spark, refresh_movements, lambda: has_long_timelines(timelines)
-    )
-    replace_touched(HOLDINGS, holding_facts(timelines, movements, split))
+    lots = warehouse.read(LOTS)
+    nearby = materialize(rows_in(warehouse.read(TRANSACTIONS), touched, grains.PORTFOLIO), "nearby")
+    evidence = materialize(rows_in(lots.select(*EVIDENCE), nearby, grains.INVESTMENT), "evidence")
+    movements = replace_touched(MOVEMENTS, movement_facts(nearby, evidence, touched))
+    replace_touched(HOLDINGS, holding_facts(_lots_of(lots, touched), movements))
 
 
-def _refresh_dimension(warehouse: Warehouse, changes: Changes, sources: Mapping[str, int]) -> None:
-    """Recompute the securities that a changed lot had or has."""
-    touched = with_holding_key(changes.lots).select(*grains.SECURITY).distinct()
+def _refresh_dimension(
+    warehouse: Warehouse, touched: DataFrame, sources: Mapping[str, int]
+) -> None:
+    """Recompute the touched securities from all their lots."""
     rows = security_dimension(_lots_of(warehouse.read(LOTS), touched))
     warehouse.table(DIMENSION).upsert(rows, grains.SECURITY, scope=touched, notes=sources)
 
@@ -110,13 +103,16 @@ def refresh_published(warehouse: Warehouse) -> None:
     in_step = earlier and all(notes == earlier for notes in others)
     if in_step and earlier == sources:
         return
+    lots, transactions = (
+        warehouse.table(name).compared_with(earlier[name]) if in_step else None for name in sources
+    )
+    if lots is None or transactions is None:
+        publish(warehouse)
+        return
     with scratch_scope(warehouse.spark):
-        changes = _changes_since(warehouse, earlier) if in_step else None
-        if changes is None:
-            publish(warehouse)
-        else:
-            run_together(
-                warehouse.spark,
-                lambda: _refresh_facts(warehouse, changes, sources),
-                lambda: _refresh_dimension(warehouse, changes, sources),
-            )
+        touched = touched_by(lots, transactions)
+        run_together(
+            warehouse.spark,
+            lambda: _refresh_facts(warehouse, touched.holdings, sources),
+            lambda: _refresh_dimension(warehouse, touched.securities, sources),
+        )
