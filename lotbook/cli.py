@@ -126,7 +126,7 @@ def _cluster(spark: SparkSession, args: argparse.Namespace) -> int:
 def _superseded(spark: SparkSession, args: argparse.Namespace) -> int:
     """List the folders that no current table version reads."""
     warehouse = Warehouse(spark, args.warehouse)
-    for name in warehouse.stored_tables():
+    for name in warehouse.written_tables():
         for folder in warehouse.table(name).superseded():
             print(folder)
     return OK

@@ -1,8 +1,8 @@
 """Decimal arithmetic on quantities and money, and the tolerances that amounts are judged by.
 
-Spark cuts the result of a wide decimal product or quotient down to as few as six places. The
-operands are narrowed here so that the places survive. Sums of decimals do not depend on row
-order, so a retried task or a repeated build gives the same digits.
+Spark cuts the result of wide decimal arithmetic down to as few as six places. The operands are
+narrowed here so that the places survive. Sums of decimals do not depend on row order,
+so a retried task or a repeated build gives the same digits.
 """
 
 MEASURE = "DECIMAL(38, 10)"
@@ -34,6 +34,22 @@ def quotient(amount: str, divisor: str) -> str:
     return f"try_divide(try_cast({amount} AS DECIMAL(38, 20)), CAST({divisor} AS {MEASURE}))"
 
 
+def with_headroom(measure: str) -> str:
+    """A ten-place measure in a type that keeps its last place when added or subtracted."""
+    return f"try_cast({measure} AS DECIMAL(37, 10))"
+
+
+def weighted_price(quantity: str, price: str) -> str:
+    """The SQL aggregate for total value over total quantity, or else the plain mean price."""
+    value, weight = product(quantity, price), f"sum({quantity})"
+    oversized = f"sum(IF({value} IS NULL, double({quantity}) * double({price}), NULL))"
+    rough = f"try_divide({oversized} + coalesce(try_sum({value}), 0), {weight})"
+    return f"""coalesce(
+        try_cast({rough} AS {MEASURE}),
+        {quotient(f"try_sum({value})", weight)},
+        {quotient(f"try_sum({price})", f"count({price})")})"""
+
+
 def unit_price(price: str, price_factor: str) -> str:
     """The price of one unit, from a price quoted for ``price_factor`` units (one if null)."""
     return f"IF({price_factor} <> 1, try_divide({price}, {price_factor}), {price})"

@@ -1,6 +1,6 @@
 """How a movement acts on a ledger, and how a value behaves along a timeline of syncs."""
 
-from lotbook.functions.amounts import QUANTITY_TOLERANCE
+from lotbook.functions.amounts import QUANTITY_TOLERANCE, with_headroom
 from lotbook.functions.repairs import EPOCH_DATE
 
 # The two directions of a movement, as SQL literals.
@@ -30,7 +30,7 @@ def is_overdrawn(total: str) -> str:
 
 def quantities_differ(left: str, right: str) -> str:
     """Whether two quantities differ by more than rounding."""
-    return f"abs({left} - {right}) >= {QUANTITY_TOLERANCE}"
+    return f"abs({with_headroom(left)} - {with_headroom(right)}) >= {QUANTITY_TOLERANCE}"
 
 
 def is_zero_transient(gross: str, quantity: str) -> str:

@@ -92,11 +92,15 @@ def with_running(
         [*keys, "_range"],
         **{f"_{name}": f"{function}({value})" for name, (function, value) in measures.items()},
     )
-    earlier = over(keys, ["_range"], _BEFORE_HERE)
+    # A sum of decimal sums gets a type so wide that adding to it would cost a place.
+    earlier, types = over(keys, ["_range"], _BEFORE_HERE), dict(range_totals.dtypes)
     carried_in = range_totals.selectExpr(
         *keys,
         "_range",
-        *(f"{function}(_{name}) {earlier} AS _{name}" for name, (function, _) in measures.items()),
+        *(
+            f"CAST({function}(_{name}) {earlier} AS {types[f'_{name}']}) AS _{name}"
+            for name, (function, _) in measures.items()
+        ),
     ).dropna(how="all", subset=[f"_{name}" for name in measures])
 
     so_far = over([*keys, "_range"], [f"{column} NULLS LAST" for column in order], _UP_TO_HERE)

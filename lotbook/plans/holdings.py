@@ -7,7 +7,7 @@ A plain column (``quantity``, ``gross_amount``) is the best value that both feed
 from pyspark.sql import DataFrame
 
 from lotbook.domain import flags, grains
-from lotbook.functions.amounts import MEASURE, product, quotient
+from lotbook.functions.amounts import MEASURE, product, quotient, weighted_price
 from lotbook.functions.ledger import is_zero_transient, quantities_differ
 from lotbook.functions.sql import case_by, labels_where
 from lotbook.operators.groups import finest_first, join_groups, summarize
@@ -66,7 +66,6 @@ def valuation(lots: DataFrame) -> DataFrame:
     The unit price is weighted by quantity; without weights it is the plain mean.
     """
     priced = admitted(lots).selectExpr("*", f"{UNIT_PRICE} AS lot_price")
-    weighted = quotient(f"try_sum({product('quantity', 'lot_price')})", "sum(quantity)")
     return summarize(
         priced,
         grains.HOLDING_IN_SYNC,
@@ -74,7 +73,7 @@ def valuation(lots: DataFrame) -> DataFrame:
         quantity_reported=f"CAST(sum(quantity) AS {MEASURE})",
         gross_amount_reported=f"CAST(sum(gross_amount) AS {MEASURE})",
         net_amount_reported=f"CAST(sum(net_amount) AS {MEASURE})",
-        unit_price=f"coalesce({weighted}, {quotient('try_sum(lot_price)', 'count(lot_price)')})",
+        unit_price=weighted_price("quantity", "lot_price"),
         n_investment_ids="count(*)",
         investment_ids="sort_array(collect_list(investment_id))",
         has_zero_lot="bool_or(gross_amount IS NULL OR gross_amount = 0)",

@@ -9,7 +9,7 @@ import uuid
 from collections.abc import Callable, Iterator, Sequence
 from urllib.parse import quote
 
-import pandas as pd
+import pyarrow as pa
 from pyarrow import csv, fs
 from pyspark.sql import Column, DataFrame
 
@@ -56,19 +56,23 @@ def _assembler(parts_uri: str, target_uri: str, file_name: str, header: Sequence
         )
         return sum(batch.num_rows for batch in reader)
 
-    def assemble(groups: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def in_task_order(files: list[fs.FileInfo]) -> list[fs.FileInfo]:
+        parts = (file for file in files if file.base_name.startswith("part-"))
+        return sorted(parts, key=lambda part: (int(part.base_name.split("-")[1]), part.base_name))
+
+    def assemble(groups: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         source, parts_root = fs.FileSystem.from_uri(parts_uri)
         target, target_root = fs.FileSystem.from_uri(target_uri)
 
         def write_file(folder: str, expected: int) -> int:
-            parts = source.get_file_info(fs.FileSelector(f"{parts_root}/folder={folder}"))
+            parts = source.get_file_info(fs.FileSelector(f"{parts_root}/_folder={folder}"))
             draft = f"{target_root}/{folder}/.{file_name}.{uuid.uuid4().hex}"
             target.create_dir(f"{target_root}/{folder}")
             with target.open_output_stream(draft) as output:
                 output.write(f"{','.join(header)}\n".encode())
-                for path in sorted(p.path for p in parts if p.base_name.startswith("part-")):
-                    with source.open_input_stream(path) as part:
-                        shutil.copyfileobj(part, output)
+                for part in in_task_order(parts):
+                    with source.open_input_stream(part.path) as lines:
+                        shutil.copyfileobj(lines, output)
             with target.open_input_stream(draft) as written:
                 records = count_records(written)
             if records != expected:
@@ -78,7 +82,11 @@ def _assembler(parts_uri: str, target_uri: str, file_name: str, header: Sequence
             return records
 
         for batch in groups:
-            yield batch.assign(row_count=list(map(write_file, batch["folder"], batch["row_count"])))
+            files = [
+                {**group, "row_count": write_file(group["_folder"], group["row_count"])}
+                for group in batch.to_pylist()
+            ]
+            yield pa.RecordBatch.from_pylist(files, batch.schema)
 
     return assemble
 
@@ -99,21 +107,21 @@ def write_csv_per_group(
     spark = rows.sparkSession
     line = f"concat_ws(',', {', '.join(map(_csv_field, columns))})"
     lines = materialize(
-        rows.selectExpr("*", f"{_folder_name(group)} AS folder", f"{line} AS line"), "lines"
+        rows.selectExpr("*", f"{_folder_name(group)} AS _folder", f"{line} AS _line"), "lines"
     )
     parts = f"{scratch_folder(spark, 'csv')}/parts"
     (
-        lines.repartitionByRange("folder", *order)
-        .sortWithinPartitions("folder", *order)
-        .select("folder", "line")
-        .write.partitionBy("folder")
+        lines.repartitionByRange("_folder", *order)
+        .sortWithinPartitions("_folder", *order)
+        .select("_folder", "_line")
+        .write.partitionBy("_folder")
         .text(parts, compression="none")
     )
     assemble = _assembler(
         _arrow_uri(parts), _arrow_uri(Folder(spark, target).uri), file_name, list(columns)
     )
     # The list of files is tiny next to the work it stands for, so it is spread explicitly.
-    files = summarize(lines, [group, "folder"], row_count="count(*)").repartition(
-        spark.sparkContext.defaultParallelism, "folder"
+    files = summarize(lines, [group, "_folder"], row_count="count(*)").repartition(
+        spark.sparkContext.defaultParallelism, "_folder"
     )
-    return materialize(files.mapInPandas(assemble, files.schema).drop("folder"), "exported")
+    return materialize(files.mapInArrow(assemble, files.schema).drop("_folder"), "exported")

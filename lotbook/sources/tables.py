@@ -213,7 +213,8 @@ class Table:
             self._folder.remove_own(name)
 
     def _unread_folders(self) -> list[str]:
-        return sorted(set(self._folder.names(f"{_DATA}-*")) - self._commit_at().folders)
+        in_use = self._head.folders if self._head else set()
+        return [name for name in self._folder.names(f"{_DATA}-*") if name not in in_use]
 
     def _load(self, name: str) -> Commit:
         stored = json.loads(self._folder.read_text(name))

@@ -43,13 +43,13 @@ def _customer_column(rows: DataFrame) -> str | None:
     return None
 
 
-def _erase_from(warehouse: Warehouse, name: str, erased: DataFrame) -> Erasure:
-    table = warehouse.table(name)
-    rows = table.read()
+def _erase_from(warehouse: Warehouse, name: str, erased: DataFrame) -> DataFrame:
+    """Rewrite one table, and return its row of the report."""
+    rows = warehouse.read(name)
     customer, rows_before = _customer_column(rows), rows.count()
-    kept = table.replace(rows.join(erased, F.expr(f"{customer} = erased_id"), "left_anti"))
-    report = summarize(
-        kept,
+    remaining = rows.join(erased, F.expr(f"{customer} = erased_id"), "left_anti")
+    return summarize(
+        warehouse.table(name).replace(remaining),
         [],
         table_name=literal(name),
         rows_before=f"{rows_before}L",
@@ -57,25 +57,27 @@ def _erase_from(warehouse: Warehouse, name: str, erased: DataFrame) -> Erasure:
         rows_after="count(*)",
         customers_after=f"count(DISTINCT {customer})",
     )
-    table.purge()
-    return Erasure(report, table.superseded())
 
 
 def erase_customers(warehouse: Warehouse, customers: DataFrame) -> Erasure:
     """Rewrite every table that names customers without the rows of ``customers``.
 
-    Nothing is recomputed, and the input feeds are not touched. The superseded files that this
-    ``warehouse`` object wrote are removed.
+    Nothing is recomputed, and the input feeds are not touched. Of the superseded and the never
+    committed files, those that this ``warehouse`` object wrote are removed.
     """
     names = [name for name in warehouse.stored_tables() if _customer_column(warehouse.read(name))]
     if not names:
         raise FileNotFoundError(f"no table under {warehouse.root} names customers")
     with scratch_scope(warehouse.spark):
         erased = materialize(customers.selectExpr("party_id AS erased_id"), "erased")
-        results = run_together(
+        reports = run_together(
             warehouse.spark, *(partial(_erase_from, warehouse, name, erased) for name in names)
         )
-    return Erasure(
-        reduce(DataFrame.unionByName, (result.report for result in results)),
-        [folder for result in results for folder in result.left_to_expire],
-    )
+
+    left_to_expire = []
+    for name in warehouse.written_tables():
+        table = warehouse.table(name)
+        if name in names or not table.exists:
+            table.purge()
+            left_to_expire += table.superseded()
+    return Erasure(reduce(DataFrame.unionByName, reports), left_to_expire)

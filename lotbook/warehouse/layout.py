@@ -1,5 +1,6 @@
 """Where each table lives. A layer is a folder, so access can be granted layer by layer."""
 
+import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from lotbook.domain.published import (
 )
 from lotbook.session import configure
 from lotbook.sources.feeds import Feeds
+from lotbook.sources.files import Folder
 from lotbook.sources.scratch import scratch_folder, scratch_scope
 from lotbook.sources.tables import ConcurrentCommit, Table
 
@@ -73,14 +75,23 @@ class Warehouse:
         return cls(spark, scratch_folder(spark, "warehouse"))
 
     def table(self, name: str) -> Table:
-        """The handle on a table, which need not exist yet."""
+        """The handle on a table, which need not exist yet. ``NAME_v2`` lies beside ``NAME``."""
         if name not in self._tables:
             declared = self.declarations[name].columns if name in self.declarations else None
-            path = f"{self.root}/{_LAYER_OF[name]}/{name}"
+            layer = _LAYER_OF[re.sub(r"_v[0-9]+$", "", name)]
+            path = f"{self.root}/{layer}/{name}"
             table = Table(self.spark, path, declared, _PARTITIONED_BY.get(name, ()))
             self._tables.setdefault(name, table)
         return self._tables[name]
 
+    def table_of(self, declaration: Declaration) -> Table:
+        """The table that holds the declared version of a published table."""
+        if declaration.schema_version == self.declarations[declaration.name].schema_version:
+            return self.table(declaration.name)
+        table = self.table(f"{declaration.name}_v{declaration.schema_version}")
+        table.declared = declaration.columns
+        return table
+
     def read(self, name: str) -> DataFrame:
         """The rows of a table."""
         return self.table(name).read()
@@ -89,9 +100,14 @@ class Warehouse:
         """The loaded raw tables, to build from."""
         return Feeds(*map(self.read, RAW_TABLES))
 
+    def written_tables(self) -> list[str]:
+        """The names of the tables that have any files, committed or not."""
+        root = Folder(self.spark, self.root)
+        return [name for layer in LAYERS for name in root.names(f"{layer}/*")]
+
     def stored_tables(self) -> list[str]:
-        """The names of the tables that exist."""
-        return [name for name in _LAYER_OF if self.table(name).exists]
+        """The names of the tables that can be read."""
+        return [name for name in self.written_tables() if self.table(name).exists]
 
     def versions(self, *names: str) -> dict[str, int]:
         """The current versions of tables, for a table derived from them to note."""

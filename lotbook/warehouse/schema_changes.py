@@ -15,7 +15,6 @@ from lotbook.functions.sql import literal
 from lotbook.operators.groups import summarize
 from lotbook.plans.holdings import QUANTITY_SOURCE, holding_facts
 from lotbook.quality.gates import check_published
-from lotbook.sources.tables import Table
 from lotbook.warehouse.layout import LOTS, MOVEMENTS, Warehouse
 
 
@@ -35,15 +34,6 @@ def _holdings_with_quantity_source(warehouse: Warehouse) -> DataFrame:
 ADD_QUANTITY_SOURCE = SchemaChange(FCT_HOLDINGS_V2, _holdings_with_quantity_source)
 
 
-def versioned_table(warehouse: Warehouse, declaration: Declaration) -> Table:
-    """The table that holds the given version of a published table."""
-    current = warehouse.table(declaration.name)
-    if declaration.schema_version == warehouse.declarations[declaration.name].schema_version:
-        return current
-    path = f"{current.path}_v{declaration.schema_version}"
-    return Table(warehouse.spark, path, declaration.columns)
-
-
 def replay_change(warehouse: Warehouse, change: SchemaChange, strict: bool = False) -> DataFrame:
     """Build the new version over all history, store it and return its rows.
 
@@ -54,7 +44,7 @@ def replay_change(warehouse: Warehouse, change: SchemaChange, strict: bool = Fal
     in_use = warehouse.declarations[declared.name].schema_version
     if declared.schema_version <= in_use:
         raise ValueError(f"a change of {declared.name} needs a schema version above {in_use}")
-    draft = versioned_table(warehouse, declared).draft(change.rows(warehouse))
+    draft = warehouse.table_of(declared).draft(change.rows(warehouse))
     if strict:
         check_published({declared.name: draft.rows}, [declared], strict=True)
     draft.commit()
@@ -69,7 +59,7 @@ def compare_versions(warehouse: Warehouse, new: Declaration) -> DataFrame:
     old = warehouse.declarations[new.name]
     shared = [column for column, kind in old.columns.items() if new.columns.get(column) == kind]
     before, after = (
-        versioned_table(warehouse, declared).read().selectExpr(*shared, f"{is_new} AS is_new")
+        warehouse.table_of(declared).read().selectExpr(*shared, f"{is_new} AS is_new")
         for declared, is_new in ((old, False), (new, True))
     )
     matched = summarize(

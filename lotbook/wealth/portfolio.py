@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from lotbook.domain import flags, grains
 from lotbook.domain.families import FIXED_INCOME, in_families
 from lotbook.domain.flags import has_flag
-from lotbook.functions.amounts import product, values_disagree
+from lotbook.functions.amounts import product, values_disagree, with_headroom
 from lotbook.functions.ledger import INFLOW, OUTFLOW
 from lotbook.functions.sql import time_literal
 from lotbook.operators.groups import summarize
@@ -110,12 +110,13 @@ def reconciliation(holdings: DataFrame) -> DataFrame:
             ELSE 'confirmed'
         END"""
     comparable = "gross_amount IS NOT NULL AND gross_amount_reported IS NOT NULL"
+    differing = values_disagree("gross_amount_reported", with_headroom("gross_amount"))
     return summarize(
         current_holdings(holdings),
         ["institution_id", "product_family", "currency", f"{verdict} AS verdict"],
         holding_count="count(*)",
         compared_count=f"count_if({comparable})",
-        differing_count=f"count_if({values_disagree('gross_amount_reported', 'gross_amount')})",
+        differing_count=f"count_if({differing})",
         gross_amount=f"double(sum(gross_amount) FILTER (WHERE {comparable}))",
         gross_amount_reported=f"sum(gross_amount_reported) FILTER (WHERE {comparable})",
     )

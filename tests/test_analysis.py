@@ -1,6 +1,7 @@
 """Worked examples of the investigations that follow ids and holdings over time."""
 
 from datetime import date
+from decimal import Decimal
 
 from lotbook.analysis import queries
 from lotbook.domain.families import TREASURE
@@ -156,3 +157,13 @@ def test_a_treasury_name_decides_by_its_first_listed_ascii_keyword(spark, made_u
     stated = queries.treasury_indexer_from_name(spark, made_up.deliver())
 
     assert by("product_name", stated, "name_indexer") == names
+
+
+def test_a_running_ledger_keeps_all_ten_places(spark, made_up):
+    made_up.trade("a", "buy", "1.0000000004")
+    made_up.trade("a", "sell", "-0.0000000001")
+
+    ledger = queries.lot_running_ledger(spark, made_up.deliver())
+
+    totals = {1: Decimal("1.0000000004"), 2: Decimal("1.0000000003")}
+    assert by("line_number", ledger, "running_total") == totals

@@ -18,6 +18,7 @@ def test_the_unit_price_is_weighted_by_quantity_where_it_can_be(spark, made_up):
         "no quantity": ([(None, 10)], 10),
         "tiny quantity": ([("0.0000000003", "7.1234567891")], 7.1234567891),
         "no price": ([(1, None)], None),
+        "absurd quantity": ([(10**15 - 1, 5000), (1, 5000)], 5000),
     }
     for ticker, (lots, _) in holdings.items():
         for quantity, price in lots:
@@ -43,6 +44,7 @@ def test_flags_from_neighbouring_syncs_and_from_the_ledger(spark, made_up):
         "replaced": [[("a", 10, 100)], [("b", 10, 100)]],
         "joined": [[("a", 10, 100)], [("a", 10, 100), ("b", 0, 0)], [("a", 10, 100)]],
         "just stale": [[("a", "10.001", 100)], [("a", "10.0009", 100)]],
+        "all but stale": [[("a", "10.0009999999", 100)]],
     }
     for ticker, syncs in timelines.items():
         made_up.trade(f"{ticker} a", ticker, 10)

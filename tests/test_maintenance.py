@@ -13,10 +13,11 @@ from lotbook.operators.groups import constant_rows
 from lotbook.sources.feeds import read_feeds, read_input
 from lotbook.streaming.wealth import absorb_feeds
 from lotbook.warehouse import intake
-from lotbook.warehouse.build import BuildOptions, build
+from lotbook.warehouse.build import BuildOptions, build, build_canonical
 from lotbook.warehouse.clustering import cluster_table, customer_footprint
 from lotbook.warehouse.erasure import erase_customers
 from lotbook.warehouse.layout import HOLDINGS, MOVEMENTS, Warehouse
+from lotbook.warehouse.publish import draft_published
 from lotbook.warehouse.schema_changes import ADD_QUANTITY_SOURCE, replay_change
 from tests.comparing import assert_same_frames, assert_same_rows, by, specified
 from tests.hostile import write_hostile_data
@@ -69,6 +70,19 @@ def test_erasure_leaves_no_file_that_names_the_customer(spark, made_up, warehous
     assert files_naming(warehouse, "customer leaver") == []
 
 
+def test_erasure_reaches_later_schema_versions_and_uncommitted_drafts(spark, made_up, warehouse):
+    made_up.equity("a", "AAA3", 5, 50, party_id="leaver")
+    build_canonical(warehouse, made_up.read(spark))
+    draft_published(warehouse)[MOVEMENTS].commit()
+    replay_change(warehouse, ADD_QUANTITY_SOURCE)
+    tables = {file.parent.parent.name for file in files_naming(warehouse, "leaver")}
+    assert {HOLDINGS, f"{HOLDINGS}_v2"} <= tables
+
+    erase_customers(warehouse, constant_rows(spark, [["leaver"]], party_id="STRING"))
+
+    assert files_naming(warehouse, "leaver") == []
+
+
 def test_erasure_names_the_folders_of_earlier_runs_that_still_hold_rows(spark, made_up, warehouse):
     made_up.equity("a", "AAA3", 5, 50, party_id="leaver")
     intake.load_raw(Warehouse(spark, warehouse.root), made_up.read(spark))

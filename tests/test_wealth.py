@@ -101,6 +101,17 @@ def test_allocation_takes_the_latest_sync_from_the_start_until_before_the_end(sp
     }
 
 
+def test_reconciliation_sees_a_difference_in_the_tenth_place(spark, made_up):
+    made_up.equity("a", "within", 1, 1, price="1.02")
+    made_up.equity("b", "beyond", 1, 1, price="1.0200000001")
+    for name in "ab":
+        made_up.trade(name, name, 1)
+
+    (row,) = queries.reported_value_reconciliation(spark, made_up.deliver()).collect()
+
+    assert (row.verdict, row.compared_count, row.differing_count) == ("confirmed", 2, 1)
+
+
 def test_a_group_spread_over_many_tasks_becomes_one_ordered_file(spark, settings, tmp_path):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rows = spark.range(3000).selectExpr("IF(id % 10 = 0, 'small', 'large') AS owner", "id")
