@@ -21,11 +21,12 @@ from lotbook.domain.fields import DETAIL
 from lotbook.plans.admission import judged_lots
 from lotbook.plans.holdings import valuation
 from lotbook.plans.lots import keyed_lots, merged_lots
+from lotbook.plans.movements import movement_facts
 from lotbook.plans.transactions import latest_transactions
 from lotbook.sources.feeds import read_feeds, read_positions, read_transactions
 from lotbook.sources.scratch import materialize
-from lotbook.warehouse.build import temporary_build
-from lotbook.warehouse.layout import HOLDINGS, LOTS, MOVEMENTS
+from lotbook.warehouse.layout import HOLDINGS
+from lotbook.warehouse.temporary import ledger_inputs, temporary_build, temporary_movements
 
 
 def _positions_of(spark: SparkSession, data_dir: str, families: Sequence[str]) -> DataFrame:
@@ -159,8 +160,8 @@ def movement_carriers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_triage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every quarantined lot with its rivals, its redemptions and its fate in the next sync."""
-    warehouse = temporary_build(spark, data_dir, [MOVEMENTS])
-    return conflicts.quarantine_evidence(warehouse.read(LOTS), warehouse.read(MOVEMENTS))
+    transactions, lots = ledger_inputs(spark, data_dir)
+    return conflicts.quarantine_evidence(lots, movement_facts(transactions, lots))
 
 
 def holding_zero_flaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -270,18 +271,17 @@ def treasury_indexer_from_name(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incomplete_rate_by_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the share of unprovable ledgers rises with the number of visible movements."""
-    warehouse = temporary_build(spark, data_dir, [MOVEMENTS])
-    return ledger_risk.incomplete_rates(warehouse.read(LOTS), warehouse.read(MOVEMENTS))
+    transactions, lots = ledger_inputs(spark, data_dir)
+    return ledger_risk.incomplete_rates(lots, movement_facts(transactions, lots))
 
 
 def ledger_history_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far back the feeds serve a holding's first, second and later days of movements."""
-    return ledger_risk.served_history(temporary_build(spark, data_dir, [MOVEMENTS]).read(MOVEMENTS))
+    return ledger_risk.served_history(temporary_movements(spark, data_dir))
 
 
 def incomplete_ledger_risk(
     spark: SparkSession, data_dir: str, as_of: date = date(2025, 11, 1)
 ) -> DataFrame:
     """The learned probability that a ledger misses a buy, from its size and age at ``as_of``."""
-    movements = temporary_build(spark, data_dir, [MOVEMENTS]).read(MOVEMENTS)
-    return ledger_risk.scored_ledgers(movements, as_of)
+    return ledger_risk.scored_ledgers(temporary_movements(spark, data_dir), as_of)

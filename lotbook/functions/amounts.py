@@ -1,8 +1,8 @@
 """Decimal arithmetic on quantities and money, and the tolerances that amounts are judged by.
 
 Spark cuts the result of wide decimal arithmetic down to as few as six places. The operands are
-narrowed here so that the places survive. Sums of decimals do not depend on row order,
-so a retried task or a repeated build gives the same digits.
+narrowed here so that the places survive. Sums of decimals do not depend on row order, so a
+retried task or a repeated build gives the same digits.
 """
 
 MEASURE = "DECIMAL(38, 10)"

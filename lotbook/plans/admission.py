@@ -19,7 +19,7 @@ from lotbook.domain.families import EXPECTED_FIELDS, per_family
 from lotbook.functions import amounts
 from lotbook.functions.sql import labels_where
 from lotbook.operators.groups import join_groups, summarize
-from lotbook.plans.lots import REPAIRS, merged_lots
+from lotbook.plans.lots import REPAIRS, keyed_lots, merged_lots
 
 UNIT_PRICE = amounts.unit_price("price", "price_factor")
 NET_ABOVE_GROSS = amounts.net_exceeds_gross("net_amount", "gross_amount")
@@ -103,6 +103,20 @@ def judged_lots(raw_positions: DataFrame, repairs: Mapping[str, str] = REPAIRS)
     return judge(merged_lots(raw_positions, repairs))
 
 
+def lot_verdicts(raw_positions: DataFrame) -> DataFrame:
+    """The same lots, more cheaply, with only their identity, quantity, value and admission."""
+    return with_admission(keyed_lots(raw_positions, ["quantity", "gross_amount"])).select(
+        *grains.LOT,
+        "snapshot_created_at",
+        "account_id",
+        "natural_key",
+        "quantity",
+        "gross_amount",
+        "admission",
+        "zero_copy_dropped",
+    )
+
+
 def with_holding_key(lots: DataFrame) -> DataFrame:
     """Add ``holding_key``. A lot that cannot be identified is a holding of its own."""
     return lots.selectExpr("*", "coalesce(natural_key, investment_id) AS holding_key")

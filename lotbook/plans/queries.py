@@ -6,8 +6,8 @@ from lotbook.domain import grains
 from lotbook.plans import admission, dimension, holdings, lots, movements, staging, transactions
 from lotbook.plans.replay import replay
 from lotbook.sources.feeds import read_positions, read_transactions
-from lotbook.warehouse.build import temporary_build
-from lotbook.warehouse.layout import DIMENSION, HOLDINGS, LOTS, MOVEMENTS, TRANSACTIONS, Warehouse
+from lotbook.warehouse.layout import DIMENSION, HOLDINGS, LOTS, MOVEMENTS, Warehouse
+from lotbook.warehouse.temporary import ledger_inputs, temporary_build, temporary_movements
 
 
 def _routed(name: str, staged: DataFrame) -> DataFrame:
@@ -38,7 +38,7 @@ def canonical_lots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lot_admission(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each lot's verdict: admitted, rejected as a copy or a leftover, or quarantined."""
-    judged = admission.with_holding_key(admission.with_admission(canonical_lots(spark, data_dir)))
+    judged = admission.with_holding_key(admission.lot_verdicts(read_positions(spark, data_dir)))
     return judged.select(
         *grains.LOT,
         "account_id",
@@ -64,13 +64,12 @@ def canonical_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fct_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the movement ledger, without reissued copies, and read it back."""
-    return temporary_build(spark, data_dir, [MOVEMENTS]).read(MOVEMENTS)
+    return temporary_movements(spark, data_dir)
 
 
 def dropped_movement_twins(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reissued copies that the ledger leaves out, each with its survivor."""
-    warehouse = temporary_build(spark, data_dir, [])
-    return movements.dropped_copies(warehouse.read(TRANSACTIONS), warehouse.read(LOTS))
+    return movements.dropped_copies(*ledger_inputs(spark, data_dir))
 
 
 def holding_replay(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,9 +8,10 @@ from lotbook.plans.admission import judged_lots
 from lotbook.quality import defects, gates, probes, published_flags, resolution
 from lotbook.quality.freshness import DEFAULT_LIMITS, FreshnessLimits, feed_freshness
 from lotbook.sources.feeds import read_feeds, read_positions
-from lotbook.warehouse.build import store_defect_ledger, store_redelivery_ledger, temporary_build
+from lotbook.warehouse.build import store_defect_ledger, store_redelivery_ledger
 from lotbook.warehouse.layout import HOLDINGS, LOTS, MOVEMENTS, TRANSACTIONS, Warehouse
 from lotbook.warehouse.publish import PUBLISHED_TABLES
+from lotbook.warehouse.temporary import temporary_build
 
 
 def source_freshness(

@@ -18,6 +18,9 @@ REQUIRED_SETTINGS = {
 TUNING = {
     # A hot join key is split over tasks even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Spark judges skew by compressed size, and the rows of one hot key compress unusually well.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64MB",
     # Most joins hand narrow results to wide rows. Where the narrow side's partitions measure
     # less than this, they are hashed and the wide side need not be sorted.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",

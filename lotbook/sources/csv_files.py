@@ -106,14 +106,12 @@ def write_csv_per_group(
     """
     spark = rows.sparkSession
     line = f"concat_ws(',', {', '.join(map(_csv_field, columns))})"
-    lines = materialize(
-        rows.selectExpr("*", f"{_folder_name(group)} AS _folder", f"{line} AS _line"), "lines"
-    )
+    records = materialize(rows.selectExpr("*", f"{_folder_name(group)} AS _folder"), "records")
     parts = f"{scratch_folder(spark, 'csv')}/parts"
     (
-        lines.repartitionByRange("_folder", *order)
+        records.repartitionByRange("_folder", *order)
         .sortWithinPartitions("_folder", *order)
-        .select("_folder", "_line")
+        .selectExpr("_folder", f"{line} AS line")
         .write.partitionBy("_folder")
         .text(parts, compression="none")
     )
@@ -121,7 +119,7 @@ def write_csv_per_group(
         _arrow_uri(parts), _arrow_uri(Folder(spark, target).uri), file_name, list(columns)
     )
     # The list of files is tiny next to the work it stands for, so it is spread explicitly.
-    files = summarize(lines, [group, "_folder"], row_count="count(*)").repartition(
+    files = summarize(records, [group, "_folder"], row_count="count(*)").repartition(
         spark.sparkContext.defaultParallelism, "_folder"
     )
     return materialize(files.mapInArrow(assemble, files.schema).drop("_folder"), "exported")

@@ -1,11 +1,10 @@
 """The build: raw feeds to canonical tables to published tables, with a gate after each layer."""
 
-from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from lotbook.functions.amounts import MEASURE
 from lotbook.functions.sql import literal
@@ -15,7 +14,7 @@ from lotbook.plans.admission import judged_lots
 from lotbook.plans.transactions import latest_transactions
 from lotbook.quality import defects, gates
 from lotbook.session import run_together
-from lotbook.sources.feeds import Feeds, read_feeds
+from lotbook.sources.feeds import Feeds
 from lotbook.warehouse.canonical import store_run, upsert_lots, upsert_transactions
 from lotbook.warehouse.layout import (
     CANONICAL_GATE,
@@ -30,7 +29,7 @@ from lotbook.warehouse.layout import (
     TRANSACTIONS,
     Warehouse,
 )
-from lotbook.warehouse.publish import PUBLISHED_TABLES, draft_published, publish
+from lotbook.warehouse.publish import PUBLISHED_TABLES, draft_published
 from lotbook.warehouse.refresh import refresh_published
 
 # The column whose total stands for each table in a summary.
@@ -172,12 +171,3 @@ def table_summary(warehouse: Warehouse) -> DataFrame:
         flagged_rows="count_if(flagged)",
         gross_total="sum(gross)",
     )
-
-
-def temporary_build(spark: SparkSession, data_dir: str, published: Collection[str]) -> Warehouse:
-    """A scratch warehouse with the canonical and the named published tables, for one report."""
-    warehouse = Warehouse.temporary(spark)
-    build_canonical(warehouse, read_feeds(spark, data_dir))
-    if published:
-        publish(warehouse, published)
-    return warehouse

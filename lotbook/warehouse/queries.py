@@ -5,9 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from lotbook.session import run_together
 from lotbook.sources.feeds import read_feeds, read_input
 from lotbook.warehouse import erasure, intake, schema_changes
-from lotbook.warehouse.build import build, build_canonical, table_summary, temporary_build
+from lotbook.warehouse.build import build, build_canonical, table_summary
 from lotbook.warehouse.layout import HOLDINGS, MOVEMENTS, Warehouse
 from lotbook.warehouse.publish import publish
+from lotbook.warehouse.temporary import temporary_build
 
 
 def warehouse_full_build(spark: SparkSession, data_dir: str) -> DataFrame:

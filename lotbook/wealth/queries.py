@@ -13,8 +13,8 @@ from lotbook.domain.families import FIXED_INCOME, delivered_as
 from lotbook.plans.admission import judged_lots
 from lotbook.sources.feeds import read_input, read_positions
 from lotbook.sources.scratch import scratch_folder
-from lotbook.warehouse.build import temporary_build
 from lotbook.warehouse.layout import DIMENSION, HOLDINGS, MOVEMENTS
+from lotbook.warehouse.temporary import temporary_build, temporary_movements
 from lotbook.wealth import export, net_worth, page, portfolio
 
 
@@ -77,7 +77,7 @@ def maturity_ladder(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_cashflow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's monthly buys, sells, income, transfers and taxes."""
     categories = read_input(spark, data_dir, "movement_categories")
-    return portfolio.cashflow(*_published(spark, data_dir, MOVEMENTS), categories)
+    return portfolio.cashflow(temporary_movements(spark, data_dir), categories)
 
 
 def unrealized_gain(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,8 +3,8 @@
 from lotbook.domain.families import CREDIT, TREASURE
 from lotbook.plans import queries
 from lotbook.plans.holdings import flagged_holdings, has_long_timelines
-from lotbook.warehouse.build import temporary_build
 from lotbook.warehouse.layout import LOTS, MOVEMENTS
+from lotbook.warehouse.temporary import temporary_build
 from tests.comparing import assert_same_frames, by
 from tests.hostile import write_hostile_data
 from tests.made_up import stamp

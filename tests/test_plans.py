@@ -6,15 +6,16 @@ import pytest
 
 from lotbook.domain.families import FAMILIES
 from lotbook.plans.admission import judged_lots, with_admission
-from lotbook.plans.movements import movement_facts
+from lotbook.plans.holdings import holding_facts
+from lotbook.plans.movements import movement_facts, with_holding
 from lotbook.plans.staging import spread_if_small
 from lotbook.quality import defects
 from lotbook.reports import REPORTS
 from lotbook.sources.feeds import read_feeds, read_positions
 from lotbook.sources.scratch import materialize
-from lotbook.warehouse.build import temporary_build
 from lotbook.warehouse.canonical import arrived_since, reopened_rows
-from lotbook.warehouse.layout import DIMENSION, HOLDINGS, LOTS, TRANSACTIONS
+from lotbook.warehouse.layout import DIMENSION, HOLDINGS, LOTS, MOVEMENTS, TRANSACTIONS
+from lotbook.warehouse.temporary import temporary_build
 from lotbook.wealth.page import holdings_page
 from tests.comparing import by
 
@@ -95,15 +96,21 @@ def test_a_lookup_pushes_the_customer_to_every_scan_of_the_holdings(spark, small
     assert scans and all(f"EqualTo(party_id,{party})" in scan for scan in scans)
 
 
-def test_a_lot_group_with_a_third_of_all_rows_is_split_over_tasks(spark, settings):
+@pytest.fixture
+def as_if_large(settings):
+    """Scales Spark's size limits down, so that a few thousand rows are planned like billions."""
     settings(
         {
             "spark.sql.shuffle.partitions": "40",
             "spark.sql.autoBroadcastJoinThreshold": "-1",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
         }
     )
+
+
+def test_a_lot_group_with_a_third_of_all_rows_is_split_over_tasks(spark, as_if_large):
     lots = spark.range(30_000, numPartitions=8).selectExpr(
         "'funds' AS product_family",
         "'S1' AS snapshot_id",
@@ -120,6 +127,21 @@ def test_a_lot_group_with_a_third_of_all_rows_is_split_over_tasks(spark, setting
     assert by("admission", verdicts, "count") == {"admit": 20_001, "reject_duplicate": 9_999}
 
 
+def test_a_holding_with_a_third_of_all_syncs_is_split_over_tasks(spark, made_up, as_if_large):
+    for number in range(9_000):
+        name = "hot" if number % 3 == 0 else str(number)
+        made_up.equity(name, name, 1, number, sync=number / 100)
+        made_up.trade(name, str(number), number)
+    warehouse = temporary_build(spark, made_up.deliver(), [MOVEMENTS])
+    lots = warehouse.read(LOTS)
+
+    placed = with_holding(warehouse.read(TRANSACTIONS), lots)
+    holdings = holding_facts(lots, warehouse.read(MOVEMENTS), split=True)
+
+    assert "skew=true" in final_plan(placed)
+    assert "skew=true" in final_plan(holdings)
+
+
 def test_one_event_under_thousands_of_ids_is_judged_without_pairing_them(spark, made_up):
     ids = [f"{number:05}" for number in range(20_000)]
     for name in ids:

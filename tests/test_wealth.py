@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from lotbook.domain.families import FUNDS, VARIABLE
 from lotbook.operators.groups import constant_rows
 from lotbook.sources.csv_files import write_csv_per_group
-from lotbook.warehouse.build import temporary_build
 from lotbook.warehouse.layout import DIMENSION, HOLDINGS, MOVEMENTS
+from lotbook.warehouse.temporary import temporary_build
 from lotbook.wealth import page, queries
 from lotbook.wealth.export import export_customers
 from tests.comparing import by
