@@ -143,14 +143,15 @@ def _replay_schema(spark: SparkSession, args: argparse.Namespace) -> int:
 def _stream(spark: SparkSession, args: argparse.Namespace) -> int:
     """Keep the tables, the wealth page and the monitors current as feed files arrive."""
     streams = stream_feeds(spark, args.data, args.files_per_batch)
+    monitored = stream_feeds(monitors.monitor_session(spark), args.data, args.files_per_batch)
 
     def warehouse() -> Warehouse:
         return Warehouse(spark, args.warehouse)
 
     await_all(
         wealth.maintain_wealth_page(warehouse(), streams, args.every),
-        monitors.maintain_defect_counts(warehouse(), streams.positions, args.every),
-        monitors.maintain_feed_stalls(warehouse(), streams, args.every),
+        monitors.maintain_defect_counts(warehouse(), monitored.positions, args.every),
+        monitors.maintain_feed_stalls(warehouse(), monitored, args.every),
     )
     return OK
 

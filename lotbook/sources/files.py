@@ -66,6 +66,7 @@ class Folder:
         finally:
             stream.close()
         context = self._hadoop.FileContext.getFileContext(self._fs.getUri(), self._settings)
+        # The options must be a Java array; this one holds only Rename.NONE.
         no_overwrite = getattr(self._hadoop, "Options$Rename").values()[:1]
         try:
             context.rename(self._locate(draft), self._locate(name), no_overwrite)

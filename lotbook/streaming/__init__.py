@@ -1,5 +1,5 @@
 """The same tables kept current from streams of feed files.
 
-No stream sets a watermark: a row counts however late it comes. Unbounded state, such as the
+No stream sets a watermark: a row counts however late it comes. State without a bound, such as the
 newest delivery of every lot, lives in warehouse tables and not in the executors.
 """

@@ -1,6 +1,6 @@
 """Continuous monitors of the feeds. Their state grows with the calendar, not with the rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from lotbook.operators.groups import summarize
@@ -12,6 +12,19 @@ from lotbook.sources.feeds import Feeds
 from lotbook.streaming.running import start_into
 from lotbook.warehouse.layout import DEFECT_COUNTS, FEED_STALLS, Warehouse
 
+STATE_PARTITIONS = 4
+
+
+def monitor_session(spark: SparkSession) -> SparkSession:
+    """A session from which to read the monitors' streams.
+
+    A stream keeps one state store per shuffle partition and commits each in every batch. A
+    session sized for builds would give the monitors thousands, for a few thousand rows of state.
+    """
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", STATE_PARTITIONS)
+    return session
+
 
 def maintain_defect_counts(
     warehouse: Warehouse, positions: DataFrame, interval: str | None = None
@@ -65,7 +78,10 @@ def maintain_feed_stalls(
     interval: str | None = None,
     limits: FreshnessLimits = DEFAULT_LIMITS,
 ) -> StreamingQuery:
-    """Start keeping the history of quiet spells; a late row splits or removes the one it hits."""
+    """Start keeping the history of quiet spells; a late row splits or removes the one it hits.
+
+    The stored slots are as long as the warning limit, so another limit needs fresh progress.
+    """
 
     def store(slots: DataFrame) -> None:
         warehouse.table(FEED_STALLS).replace(quiet_spells(slots, limits))

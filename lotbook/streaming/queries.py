@@ -7,7 +7,14 @@ from lotbook.sources import feeds
 from lotbook.sources.scratch import scratch_folder
 from lotbook.streaming import canonical, landing, monitors, wealth
 from lotbook.streaming.running import await_all
-from lotbook.warehouse.layout import LOTS, TRANSACTIONS, WEALTH_PAGE, Warehouse
+from lotbook.warehouse.layout import (
+    DEFECT_COUNTS,
+    FEED_STALLS,
+    LOTS,
+    TRANSACTIONS,
+    WEALTH_PAGE,
+    Warehouse,
+)
 
 
 def stream_raw_landing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,13 +72,14 @@ def stream_wealth_holdings(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_defect_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running counts of provider defects per institution, sync day and check."""
     warehouse = Warehouse.temporary(spark)
-    positions = feeds.stream_feed(spark, data_dir, feeds.POSITIONS)
+    positions = feeds.stream_feed(monitors.monitor_session(spark), data_dir, feeds.POSITIONS)
     monitors.maintain_defect_counts(warehouse, positions).awaitTermination()
-    return warehouse.read(monitors.DEFECT_COUNTS)
+    return warehouse.read(DEFECT_COUNTS)
 
 
 def stream_feed_stalls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history of the quiet spells in which a feed broke its freshness limits."""
     warehouse = Warehouse.temporary(spark)
-    monitors.maintain_feed_stalls(warehouse, feeds.stream_feeds(spark, data_dir)).awaitTermination()
-    return warehouse.read(monitors.FEED_STALLS)
+    streams = feeds.stream_feeds(monitors.monitor_session(spark), data_dir)
+    monitors.maintain_feed_stalls(warehouse, streams).awaitTermination()
+    return warehouse.read(FEED_STALLS)

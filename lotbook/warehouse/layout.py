@@ -1,6 +1,8 @@
 """Where each table lives. A layer is a folder, so access can be granted layer by layer."""
 
+import random
 import re
+import time
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,8 +54,9 @@ _PARTITIONED_BY = {
     DEFECT_LEDGER: ("check_name",),
 }
 
-# How often a job starts over when an overlapping one commits first.
+# How often a job is tried while overlapping ones commit first, and its longest wait in between.
 MAX_ATTEMPTS = 5
+MAX_WAIT_SECONDS = 600
 
 _LAYER_OF = {name: layer for layer, names in LAYERS.items() for name in names}
 
@@ -114,8 +117,13 @@ class Warehouse:
         return {name: self.table(name).version for name in names}
 
     def run_job(self, job: Callable[[], object]) -> None:
-        """Run an idempotent job from the stored state, and again if another job commits first."""
+        """Run an idempotent job from the stored state, and again if another job commits first.
+
+        Two jobs that run in step can each win one table and lose another. So a job waits a
+        random, growing multiple of its lost attempt before the next.
+        """
         for attempt in range(1, MAX_ATTEMPTS + 1):
+            started = time.monotonic()
             for table in self._tables.values():
                 table.reload()
             try:
@@ -125,6 +133,8 @@ class Warehouse:
             except ConcurrentCommit:
                 if attempt == MAX_ATTEMPTS:
                     raise
+            lost_seconds = time.monotonic() - started
+            time.sleep(random.uniform(0, min(2**attempt * lost_seconds, MAX_WAIT_SECONDS)))
 
     def progress_folder(self, stream_name: str) -> str:
         """Where a stream that writes to this warehouse keeps its progress."""

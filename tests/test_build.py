@@ -1,6 +1,8 @@
 """The build's modes, its gates, and overlapping runs."""
 
+from itertools import count
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark import TaskContext
@@ -10,6 +12,8 @@ from lotbook.domain.families import TREASURE, VARIABLE
 from lotbook.operators.checks import GateFailed
 from lotbook.quality import gates
 from lotbook.sources.feeds import read_feeds
+from lotbook.sources.tables import ConcurrentCommit
+from lotbook.warehouse import layout
 from lotbook.warehouse.build import BuildOptions, build, table_summary
 from lotbook.warehouse.layout import (
     DEFECT_LEDGER,
@@ -135,3 +139,18 @@ def test_the_gates_notice_tables_that_were_built_wrongly(spark, sound, warehouse
         "family_enum": 1,
         "not_null:party_id": 1,
     }
+
+
+def test_a_job_that_keeps_losing_waits_ever_longer_and_then_gives_up(warehouse, monkeypatch):
+    def lose():
+        raise ConcurrentCommit
+
+    waits = []
+    clock = SimpleNamespace(monotonic=count(step=50).__next__, sleep=waits.append)
+    monkeypatch.setattr(layout, "time", clock)
+    monkeypatch.setattr(layout, "random", SimpleNamespace(uniform=max))
+
+    with pytest.raises(ConcurrentCommit):
+        warehouse.run_job(lose)
+
+    assert waits == [100, 200, 400, layout.MAX_WAIT_SECONDS]

@@ -7,7 +7,8 @@ from pathlib import Path
 from lotbook.cli import NEEDS_ATTENTION, OK, main
 from lotbook.quality.freshness import feed_freshness
 from lotbook.reports import REPORTS
-from lotbook.warehouse.layout import WEALTH_PAGE
+from lotbook.streaming.monitors import STATE_PARTITIONS
+from lotbook.warehouse.layout import DEFECT_COUNTS, WEALTH_PAGE
 from tests.comparing import assert_as_specified, by, specified
 from tests.made_up import stamp
 
@@ -43,6 +44,9 @@ def test_landed_files_feed_the_streams(spark, warehouse, small_dir, tmp_path):
     assert main(["stream", "--data", landed, "--warehouse", warehouse.root]) == OK
 
     assert_as_specified(warehouse.read(WEALTH_PAGE), "wealth_holdings", small_dir)
+    assert_as_specified(warehouse.read(DEFECT_COUNTS), "stream_defect_counts", small_dir)
+    state_stores = Path(warehouse.progress_folder(DEFECT_COUNTS)).glob("state/0/[0-9]*")
+    assert len(list(state_stores)) == STATE_PARTITIONS
 
 
 def test_a_failed_gate_fails_a_strict_build(spark, made_up, warehouse, capsys):
