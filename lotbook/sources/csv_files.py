@@ -7,7 +7,6 @@ over many tasks. Executors then only join each group's parts, which is a streami
 import shutil
 import uuid
 from collections.abc import Callable, Iterator, Sequence
-from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import csv, fs
@@ -16,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from lotbook.functions.parsing import matches_whole
 from lotbook.functions.sql import literal
 from lotbook.operators.groups import summarize
-from lotbook.sources.files import Folder
+from lotbook.sources.files import Folder, arrow_uri
 from lotbook.sources.scratch import materialize, scratch_folder
 
 NULL_TEXT = "NULL"
@@ -38,11 +37,6 @@ def _folder_name(group: str) -> str:
     return f"IF({matches_whole(group, _SAFE_NAME)}, {group}, concat('id~', sha2({group}, 256)))"
 
 
-def _arrow_uri(hadoop_uri: str) -> str:
-    scheme, _, rest = hadoop_uri.partition(":")
-    return f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}"
-
-
 def _assembler(parts_uri: str, target_uri: str, file_name: str, header: Sequence[str]) -> Callable:
     """The task that joins parts into files: a closure, so that it ships without the package."""
     first_column = header[0]
@@ -116,7 +110,7 @@ def write_csv_per_group(
         .text(parts, compression="none")
     )
     assemble = _assembler(
-        _arrow_uri(parts), _arrow_uri(Folder(spark, target).uri), file_name, list(columns)
+        arrow_uri(parts), arrow_uri(Folder(spark, target).uri), file_name, list(columns)
     )
     # The list of files is tiny next to the work it stands for, so it is spread explicitly.
     files = summarize(records, [group, "_folder"], row_count="count(*)").repartition(

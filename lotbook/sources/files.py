@@ -1,11 +1,18 @@
 """The few file operations that DataFrames do not offer, on any file system Spark can reach."""
 
 import uuid
+from urllib.parse import quote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
+def arrow_uri(hadoop_uri: str) -> str:
+    """A location as PyArrow spells it, for tasks that open files themselves."""
+    scheme, _, rest = hadoop_uri.partition(":")
+    return f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}"
+
+
 class Folder:
     """A folder of the shared file system. Methods take names relative to it."""
 
@@ -59,10 +66,14 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> bool:
         """Make a small text file appear whole; false, changing nothing, if the name is taken."""
+        return self.create_file(name, text.encode())
+
+    def create_file(self, name: str, content: bytes) -> bool:
+        """Like ``create_text``, for any bytes."""
         draft = self.new_name("_draft")
         stream = self._fs.create(self._locate(draft), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         context = self._hadoop.FileContext.getFileContext(self._fs.getUri(), self._settings)

@@ -41,6 +41,11 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         root.remove_own(name)
 
 
+def application_folder(spark: SparkSession, label: str) -> str:
+    """A new folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
+    return _shared_root(spark).new_temporary_folder(f"lotbook-{label}")
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new folder under ``spark.checkpoint.dir``.
 
@@ -48,16 +53,16 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     """
     if scope := _scope.get():
         return scope.uri_of(scope.new_name(label))
-    return _shared_root(spark).new_temporary_folder(f"lotbook-{label}")
+    return application_folder(spark, label)
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, **options: str) -> DataFrame:
     """Compute ``rows`` once, for a plan that reads them several times.
 
     They are written as Parquet, so each reader gets only its own columns and the planner gets
-    their true size.
+    their true size. ``options`` go to the Parquet writer.
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, label)}/rows"
-    rows.write.parquet(path)
+    rows.write.options(**options).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
