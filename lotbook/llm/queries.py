@@ -1,13 +1,25 @@
 """Each operator on the whole of its table in a data folder, with its production settings."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import UTC, datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotbook.llm.corpus import in_fold, read_table
+from lotbook.llm.decontamination import contamination_report
 from lotbook.llm.language import identify_languages, train_language_model
+from lotbook.llm.lines import deduplicate_lines
 from lotbook.llm.packing import pack_pieces, token_pieces
+from lotbook.llm.pii.candidates import KINDS
+from lotbook.llm.pii.examples import weak_examples
+from lotbook.llm.pii.model import train_pii_model
+from lotbook.llm.pii.redaction import find_personal_data
+from lotbook.llm.quality import assess_quality, train_quality_model
 from lotbook.llm.sharding import assign_shards
 from lotbook.llm.simhash import near_duplicate_groups
+from lotbook.llm.toxicity import score_toxicity, train_toxicity_model
+from lotbook.llm.warc.archive import read_captures, write_archive
+from lotbook.sources.scratch import scratch_folder
 
 SHARDS = 40
 
@@ -28,12 +40,64 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _span_list(spans: str) -> Column:
+    """Spans as ``kind:start:end``, joined by commas, by kind and then by start."""
+    by_kind = ", ".join(f"filter({spans}, s -> s.kind = '{kind}')" for kind in KINDS)
+    texts = f"transform(concat({by_kind}), s -> concat(s.kind, ':', s.start, ':', s.end))"
+    return F.array_join(F.expr(texts), ",")
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's spans of personal data, and the counts and digest of the validated ones."""
+    documents = read_table(spark, data_dir, "documents")
+    found = find_personal_data(documents, train_pii_model(weak_examples(documents)))
+    counts = (f"bigint(size(filter(base, s -> s.kind = '{kind}'))) AS n_{kind}" for kind in KINDS)
+    return found.withColumn("base", F.expr("filter(pii_spans, s -> s.is_base)")).select(
+        "doc_id",
+        *map(F.expr, counts),
+        F.sha2(_span_list("base"), 256).alias("base_sha256"),
+        _span_list("pii_spans").alias("spans"),
+    )
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every piece of every document lies in the training sequences, with its checksum."""
     pieces = token_pieces(read_table(spark, data_dir, "documents"))
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page as it comes back, by its URL, from a WARC archive that all were written to."""
+    pages, folder = read_table(spark, data_dir, "pages"), scratch_folder(spark, "archive")
+    write_archive(pages, folder, captured_at=datetime.now(UTC))
+    return read_captures(pages, folder).selectExpr(
+        "page_id",
+        "bigint(length(payload)) AS payload_bytes",
+        "payload_digest",
+        "record_type",
+        "refers_to",
+    )
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, whether it contains benchmark items, and which."""
+    documents, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return contamination_report(documents, benchmark)
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality measures, its calibrated score and whether it is kept."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    model = train_quality_model(documents, read_table(spark, data_dir, "labels"))
+    return assess_quality(documents, model).drop("text")
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text without the lines that repeat, exactly or nearly, an earlier line."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return deduplicate_lines(documents).withColumn("n_dropped", F.size("dropped_lines"))
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place in 40 shards of near-equal bytes, cut by language, source and length.
 
@@ -44,3 +108,12 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return placed.selectExpr(
         "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
     )
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, by a model that has not seen the labels of the held-out fifth."""
+    documents = read_table(spark, data_dir, "documents").withColumn("held_out", in_fold(0, 5))
+    labels = read_table(spark, data_dir, "labels").where(~in_fold(0, 5))
+    return score_toxicity(documents, train_toxicity_model(documents, labels)).selectExpr(
+        "doc_id", "held_out", "score", "int(score >= 0.5) AS predicted", "n_clauses"
+    )
