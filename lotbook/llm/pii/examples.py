@@ -23,7 +23,12 @@ UNMISTAKABLE = {
         "~~~~~ at ~~~~~~ dot com",
         "~~~## @ ~~~~~.fr",
     ),
-    "ip": ("2001:%%%:%%%%:%%:%%%%:%%%:%%%%:%%%%", "2a0%:%%%::%%:%%%#", "^[.]^[.]^[.]^"),
+    "ip": (
+        "2001:%%%:%%%%:%%:%%%%:%%%:%%%%:%%%%",
+        "fe80::%%%%:%%%%:%%%%:%%%%",
+        "2a0%:%%%::%%:%%%#",
+        "^[.]^[.]^[.]^",
+    ),
     "card": ("4##############$", "5### #### #### ###$", "4###.####.####.###$", "37## ###### ####$"),
     "phone": ("+1 (###) ###-####", "+## ## #######", "(###) ###-####", "(0##) #### ####"),
 }
@@ -48,6 +53,8 @@ NEVER_PERSONAL = (
     "#.##.3###.###",
     "978-#-###-#####-#",
     "######################",
+    "# # # # # # # # # # # # # # # # #",
+    "### ## #### # ### ## ### #### ## ###",
     "#.##############",
     "%%a##########f%%%%%%",
     "%%%%%%%%%%%%%%%%%%%%%%%%%%%%%%%%%%%%%%%%",

@@ -5,12 +5,13 @@ and as stems, so it follows a corpus into languages and slang that no list antic
 """
 
 import re
+from collections import defaultdict
 from dataclasses import dataclass
 from functools import cached_property
 from math import prod
 
 import ahocorasick
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from lotbook.llm.batches import Columns, annotate
@@ -42,7 +43,6 @@ _HARM_STRENGTH = 0.9
 # So many of a term's toxic documents are put down to chance.
 _DISCOUNT = 1.5
 _LEAST_STRENGTH = 0.35
-_TERMS_BLAMED = 2
 
 _CLAUSE = re.compile(r'(?:[^.!?;\n"“„«]+|["“„«][^"“”„«»\n]*["“”»]?)+')
 _TOKEN = re.compile(r"""[^\W_]+?(?=n't)|n't|'(?:ll|m)\b|[^\W_]+|["“”„«»,:]""")
@@ -112,15 +112,28 @@ def _terms(examples: DataFrame) -> DataFrame:
     )
 
 
+def _blamed(nominations: list[list[Row]]) -> dict[str, float]:
+    """The nominated terms that are not explained away, with their strengths.
+
+    A term that only ever comes second to one and the same term is, like the innocent words of a
+    toxic text with many near copies.
+    """
+    blamed, outranked_by = {}, defaultdict(set)
+    for first, *others in nominations:
+        blamed[first.term] = first.strength
+        for second in others:
+            outranked_by[second].add(first.term)
+    return blamed | {term: strength for (strength, term), by in outranked_by.items() if len(by) > 1}
+
+
 def train_toxicity_model(
     documents: DataFrame, labels: DataFrame, max_examples: int = 8000
 ) -> ToxicityModel:
     """Learn the insults behind ``labels.toxic`` from about ``max_examples`` documents at most.
 
     A term's strength is the discounted share of toxic documents among those that have it. Each
-    toxic document is blamed on its two strongest terms, and only blamed terms are kept. That
-    leaves out the innocent words of a toxic text with many near copies, and bounds the model by
-    twice the sample. Null ids and labels teach nothing; without labels only the seeds remain.
+    toxic document nominates its two strongest terms, which bounds the model by twice the sample.
+    Null ids and labels teach nothing; without labels only the seeds remain.
     """
     examples = materialize(labelled_sample(documents, labels, "toxic", max_examples), "examples")
     uses = _terms(examples).select("example", "label", "term").distinct()
@@ -132,17 +145,15 @@ def train_toxicity_model(
 
     suspects = _terms(examples.where("label = 1")).join(counts.where(is_strong), "term")
     by_word = summarize(suspects, ["example", "word"], best="max(struct(strength, term))")
-    blamed = summarize(
-        by_word, ["example"], terms=f"slice(sort_array(collect_set(best), false), 1, {_TERMS_BLAMED})"
-    ).collect()
+    strongest_two = "slice(sort_array(collect_set(best), false), 1, 2)"
+    nominations = [row.terms for row in summarize(by_word, ["example"], terms=strongest_two).collect()]
 
-    insults = dict.fromkeys(SEED_INSULTS, _SEED_STRENGTH)
-    insults.update((term, strength) for example in blamed for strength, term in example.terms)
+    insults = dict.fromkeys(SEED_INSULTS, _SEED_STRENGTH) | _blamed(nominations)
     for seed in counts.where(is_seed).collect():
         assumed = _SEED_STRENGTH * _SEED_DOCUMENTS
         insults[seed.term] = (seed.toxic + assumed) / (seed.uses + _SEED_DOCUMENTS)
     toxic, clean = examples.selectExpr("count_if(label = 1)", "count_if(label = 0)").first()
-    unexplained = toxic - len(blamed)
+    unexplained = toxic - len(nominations)
     # Halved, so that a text without a matched clause is never called toxic.
     return ToxicityModel(insults, 0.5 * unexplained / (unexplained + clean + 1))
 
