@@ -113,7 +113,7 @@ def pairing_histogram(raw_positions: DataFrame) -> DataFrame:
 
 def movement_types(raw_transactions: DataFrame) -> DataFrame:
     """How often each transaction type is delivered, per investment type, known or not."""
-    payload = json_object("transaction_json", "", "STRUCT<transactionType: STRING>")
+    payload = json_object("transaction_json", "STRUCT<transactionType: STRING>")
     return summarize(
         raw_transactions,
         ["investment_type", f"{payload}.transactionType AS transaction_type"],

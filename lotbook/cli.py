@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from lotbook.operators.checks import GateFailed
-from lotbook.operators.groups import constant_rows, summarize
+from lotbook.operators.groups import summarize
 from lotbook.plans.staging import family_datasets
 from lotbook.quality.freshness import DEFAULT_LIMITS, FreshnessLimits, feed_freshness
 from lotbook.reports import REPORTS
@@ -17,10 +17,11 @@ from lotbook.session import start_session
 from lotbook.sources.feeds import FILES_PER_BATCH, Feeds, read_feeds, read_input, stream_feeds
 from lotbook.streaming import landing, monitors, wealth
 from lotbook.streaming.running import await_all
-from lotbook.warehouse import erasure, intake, schema_changes
+from lotbook.warehouse import audit, erasure, intake, retention, schema_changes
 from lotbook.warehouse.build import BuildOptions, build, refresh, table_summary
 from lotbook.warehouse.clustering import cluster_table
 from lotbook.warehouse.layout import DIMENSION, GATES, HOLDINGS, MOVEMENTS, RAW_TABLES, Warehouse
+from lotbook.warehouse.publish import catalog
 from lotbook.wealth import export
 
 OK = 0
@@ -45,21 +46,27 @@ def _feeds_to_build_from(warehouse: Warehouse, args: argparse.Namespace) -> Feed
     return read_feeds(warehouse.spark, args.data) if args.data else warehouse.raw_feeds()
 
 
+def _under_consent(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
+    """The warehouse for a command that takes rows in."""
+    if args.consented_only and not args.data:
+        raise SystemExit("--consented-only reads the consents from the folder given as --data")
+    consents = partial(read_input, spark, args.data, "consents") if args.consented_only else None
+    return Warehouse(spark, args.warehouse, consents=consents)
+
+
 def _load(spark: SparkSession, args: argparse.Namespace) -> int:
-    """Replace the raw tables with the feeds."""
-    feeds, warehouse = read_feeds(spark, args.data), Warehouse(spark, args.warehouse)
-    if args.consented_only:
-        consents = read_input(spark, args.data, "consents")
-        _show(intake.consent_verdicts(feeds, consents))
-        feeds = intake.consented(feeds, consents)
-    intake.load_raw(warehouse, feeds)
+    """Replace the raw tables with the feeds, or add the feeds to them."""
+    feeds, warehouse = read_feeds(spark, args.data), _under_consent(spark, args)
+    if warehouse.consents:
+        _show(intake.consent_verdicts(feeds, warehouse.consents()))
+    (intake.append_raw if args.append else intake.load_raw)(warehouse, feeds)
     _show(intake.raw_inventory(warehouse.raw_feeds()))
     return OK
 
 
 def _build(spark: SparkSession, args: argparse.Namespace) -> int:
     """Build the tables, run the checks, or both."""
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse = _under_consent(spark, args)
     options = BuildOptions(
         tables=args.only != "checks",
         checks=args.only != "tables",
@@ -76,9 +83,9 @@ def _build(spark: SparkSession, args: argparse.Namespace) -> int:
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> int:
-    """Take in new arrivals, recomputing only the holdings that they touch."""
-    warehouse = Warehouse(spark, args.warehouse)
-    refresh(warehouse, _feeds_to_build_from(warehouse, args))
+    """Check and take in new arrivals, recomputing only the holdings that they touch."""
+    warehouse = _under_consent(spark, args)
+    refresh(warehouse, _feeds_to_build_from(warehouse, args), strict=args.strict)
     return OK
 
 
@@ -93,10 +100,9 @@ def _freshness(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> int:
     """Write customers' holdings and movements as CSV files."""
-    if args.party:
-        customers = constant_rows(spark, zip(args.party), party_id="STRING")
-    else:
-        customers = export.requesting_customers(read_input(spark, args.data, "party_requests"))
+    customers = args.party or export.requesting_customers(
+        read_input(spark, args.data, "party_requests")
+    )
     tables = map(Warehouse(spark, args.warehouse).read, (HOLDINGS, MOVEMENTS, DIMENSION))
     files = export.export_customers(*tables, customers, args.target)
     counts = dict(summarize(files, ["status"], files="count(*)").collect())
@@ -104,25 +110,45 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> int:
     return NEEDS_ATTENTION if export.EMPTY in counts else OK
 
 
+def _report_removal(removal: erasure.Removal) -> int:
+    _show(removal.report)
+    for folder in removal.left_to_expire:
+        print(f"left to expire: {folder}")
+    return NEEDS_ATTENTION if removal.left_to_expire else OK
+
+
 def _erase(spark: SparkSession, args: argparse.Namespace) -> int:
     """Erase the customers who asked for it or withdrew all consent."""
     inputs = (read_input(spark, args.data, name) for name in ("party_requests", "consents"))
     customers = erasure.customers_to_erase(*inputs)
-    result = erasure.erase_customers(Warehouse(spark, args.warehouse), customers)
-    _show(result.report)
-    for folder in result.left_to_expire:
-        print(f"left to expire: {folder}")
-    return NEEDS_ATTENTION if result.left_to_expire else OK
+    return _report_removal(erasure.erase_customers(Warehouse(spark, args.warehouse), customers))
+
+
+def _purge(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Remove old raw deliveries that later ones have superseded."""
+    return _report_removal(retention.purge_raw(Warehouse(spark, args.warehouse), args.before))
 
 
 def _cluster(spark: SparkSession, args: argparse.Namespace) -> int:
-    """Compact the published tables into large, sorted files."""
+    """Compact the published tables, and all that have patches, into large, sorted files."""
     warehouse = Warehouse(spark, args.warehouse)
-    for name in warehouse.declarations:
-        warehouse.run_job(partial(cluster_table, warehouse, name))
+    for name in warehouse.stored_tables():
+        if name in warehouse.declarations or warehouse.table(name).head.patches:
+            warehouse.run_job(partial(cluster_table, warehouse, name))
     return OK
 
 
+def _catalog(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Describe every column of the published tables."""
+    return _deliver(catalog(Warehouse(spark, args.warehouse)), args)
+
+
+def _history(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Show what each refresh newly found, the latest first."""
+    runs = audit.run_history(Warehouse(spark, args.warehouse))
+    return _deliver(runs.orderBy("run_number", ascending=False), args)
+
+
 def _superseded(spark: SparkSession, args: argparse.Namespace) -> int:
     """List the folders that no current table version reads."""
     warehouse = Warehouse(spark, args.warehouse)
@@ -144,10 +170,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> int:
     """Keep the tables, the wealth page and the monitors current as feed files arrive."""
     streams = stream_feeds(spark, args.data, args.files_per_batch)
     monitored = stream_feeds(monitors.monitor_session(spark), args.data, args.files_per_batch)
-
-    def warehouse() -> Warehouse:
-        return Warehouse(spark, args.warehouse)
-
+    warehouse = partial(_under_consent, spark, args)
     await_all(
         wealth.maintain_wealth_page(warehouse(), streams, args.every),
         monitors.maintain_defect_counts(warehouse(), monitored.positions, args.every),
@@ -159,6 +182,10 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> int:
 def _land(spark: SparkSession, args: argparse.Namespace) -> int:
     """Append newly dropped feed files to a landing folder, each exactly once."""
     streams = stream_feeds(spark, args.data, args.files_per_batch)
+    if args.consented_only:
+        streams = intake.consented(streams, read_input(spark, args.data, "consents"))
+    if args.warehouse:
+        streams = intake.admissible_feeds(Warehouse(spark, args.warehouse), streams)
     await_all(*landing.land_feeds(streams, args.target, args.every))
     return OK
 
@@ -195,6 +222,8 @@ _OPTIONS = {
     "--incremental": {"action": "store_true", "help": "read only from the stored marks"},
     "--consented-only": {"action": "store_true", "help": "refuse rows without a live consent"},
     "--backfill-from": {"type": datetime.fromisoformat, "help": "read again from this UTC time"},
+    "--append": {"action": "store_true", "help": "keep the rows that are stored already"},
+    "--before": {"type": datetime.fromisoformat, "help": "keep all from this UTC time on"},
     "--as-of": {"type": datetime.fromisoformat, "help": "a UTC time; by default now"},
     "--warn-after": {"type": _minutes, "default": DEFAULT_LIMITS.warn_after, "help": "minutes"},
     "--error-after": {"type": _minutes, "default": DEFAULT_LIMITS.error_after, "help": "minutes"},
@@ -216,9 +245,12 @@ def _parser() -> argparse.ArgumentParser:
             sub.add_argument(option, **_OPTIONS[option])
         return sub
 
-    command("load", _load, "--warehouse --data", "--consented-only")
-    command("build", _build, "--warehouse", "--data --only --strict --incremental --backfill-from")
-    command("refresh", _refresh, "--warehouse", "--data")
+    command("load", _load, "--warehouse --data", "--consented-only --append")
+    taking_in = "--data --consented-only --strict"
+    command("build", _build, "--warehouse", f"{taking_in} --only --incremental --backfill-from")
+    command("refresh", _refresh, "--warehouse", taking_in)
+    command("history", _history, "--warehouse", "--output")
+    command("catalog", _catalog, "--warehouse", "--output")
     command("freshness", _freshness, "--data", "--as-of --warn-after --error-after").set_defaults(
         as_of=datetime.now(UTC)
     )
@@ -228,11 +260,13 @@ def _parser() -> argparse.ArgumentParser:
     whom.add_argument("--party", action="append", help="a customer id; may be repeated")
     whom.add_argument("--data", help="export for the requests in this folder's party_requests")
     command("erase", _erase, "--warehouse --data")
+    command("purge", _purge, "--warehouse --before")
     command("cluster", _cluster, "--warehouse")
     command("superseded", _superseded, "--warehouse")
     command("replay-schema", _replay_schema, "--warehouse", "--strict")
-    command("land", _land, "--data --target", "--every --files-per-batch")
-    command("stream", _stream, "--warehouse --data", "--every --files-per-batch")
+    streaming = "--consented-only --every --files-per-batch"
+    command("land", _land, "--data --target", f"--warehouse {streaming}")
+    command("stream", _stream, "--warehouse --data", streaming)
     command("sql", _sql, "", "--warehouse --data --output").add_argument("statement")
     command("report", _report, "--data", "--output").add_argument("name", choices=REPORTS)
     return parser

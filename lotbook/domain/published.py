@@ -1,4 +1,4 @@
-"""The promise made to consumers: columns, types, keys and required values of published tables.
+"""The promise made to consumers: the columns, types, keys and meanings of published tables.
 
 The declarations are written out here, apart from the code that builds the tables, so that a
 change which consumers would notice cannot be shipped without also changing this file.
@@ -17,9 +17,26 @@ class Declaration:
     unique: Sequence[str]
     not_null: Sequence[str]
     clustered_by: Sequence[str]
+    description: str
+    meanings: Mapping[str, str]
     schema_version: int = 1
 
 
+_SECURITY_MEANINGS = {
+    "product_family": "Bank or credit fixed income, funds, treasury titles or variable income.",
+    "holding_key": "The security's natural key, or the provider's id if the security is unknown.",
+}
+
+_FACT_MEANINGS = {
+    **_SECURITY_MEANINGS,
+    "party_id": "The customer.",
+    "account_id": "The customer's account at the institution.",
+    "institution_id": "The provider; group by this rather than by its name.",
+    "institution_name": "The provider's name as delivered, which drifts over time.",
+    "currency": "The currency of the row's amounts, which are never converted.",
+    "data_quality_flags": "What is doubtful about the row; empty if nothing is.",
+}
+
 FCT_HOLDINGS = Declaration(
     name="fct_holdings",
     columns={
@@ -56,6 +73,22 @@ FCT_HOLDINGS = Declaration(
         "data_quality_flags",
     ),
     clustered_by=("party_id", "snapshot_created_at"),
+    description="One security in one account at one sync. Every sync repeats all its holdings.",
+    meanings={
+        **_FACT_MEANINGS,
+        "reference_date": "The day for which the provider valued the holding.",
+        "snapshot_created_at": "When the sync started, in UTC.",
+        "snapshot_id": "The sync that delivered the holding.",
+        "unit_price": "The price of one unit, weighted over the lots by quantity.",
+        "quantity": "The best supported quantity: the replayed one unless movements are missing.",
+        "gross_amount": "The quantity times the unit price.",
+        "quantity_derived": "The sum of all the holding's movements; null without any.",
+        "quantity_reported": "The provider's quantity, summed over the admitted lots.",
+        "gross_amount_reported": "The provider's value before taxes, summed over those lots.",
+        "net_amount_reported": "The provider's value after taxes; equities have none.",
+        "n_investment_ids": "The number of admitted lots.",
+        "investment_ids": "The provider's ids of the admitted lots, ascending.",
+    },
 )
 
 FCT_MOVEMENTS = Declaration(
@@ -90,6 +123,20 @@ FCT_MOVEMENTS = Declaration(
         "data_quality_flags",
     ),
     clustered_by=("party_id", "transaction_date"),
+    description="One movement, from its latest delivery, without reissued copies.",
+    meanings={
+        **_FACT_MEANINGS,
+        "transaction_date": "When the movement happened; null if the provider lost the date.",
+        "ingested_at": "When its latest delivery arrived, in UTC.",
+        "transaction_id": "The provider's id of the movement.",
+        "investment_id": "The provider's id of the lot that it moved.",
+        "movement_type": "ENTRADA (into the holding) or SAIDA (out of it).",
+        "transaction_type": "The provider's kind of movement, such as COMPRA or DIVIDENDOS.",
+        "transaction_type_additional_info": "The provider's free text on the movement.",
+        "quantity": "The units moved; null for a movement of cash only.",
+        "gross_amount": "The amount before taxes.",
+        "net_amount": "The amount after taxes.",
+    },
 )
 
 DIM_HOLDING = Declaration(
@@ -114,7 +161,25 @@ DIM_HOLDING = Declaration(
     },
     unique=("product_family", "holding_key"),
     not_null=("product_family", "holding_key"),
-    clustered_by=("product_family", "holding_key"),
+    clustered_by=(),
+    description="One security, with the latest attributes that any admitted lot stated.",
+    meanings={
+        **_SECURITY_MEANINGS,
+        "holding_name": "What the page calls it: product type, debtor, fund name, title or ticker.",
+        "isin_code": "The international securities number.",
+        "issuer_cnpj": "The tax id of the issuer.",
+        "debtor_cnpj": "The tax id of a credit bond's debtor.",
+        "debtor_name": "The name of a credit bond's debtor.",
+        "fund_cnpj": "The tax id of a fund.",
+        "ticker": "The exchange symbol of an equity.",
+        "investment_type": "The kind of bond, such as CDB or DEBENTURES.",
+        "indexer": "The index that a bond's return follows.",
+        "pre_fixed_rate": "The fixed part of a bond's rate.",
+        "post_fixed_indexer_percentage": "The share of the index that a bond pays.",
+        "issue_date": "When a bond was issued.",
+        "due_date": "When a bond falls due.",
+        "purchase_date": "The purchase date on the latest lot of anybody, not a given customer's.",
+    },
 )
 
 PUBLISHED = (FCT_HOLDINGS, FCT_MOVEMENTS, DIM_HOLDING)
@@ -124,5 +189,6 @@ FCT_HOLDINGS_V2 = replace(
     FCT_HOLDINGS,
     columns={**FCT_HOLDINGS.columns, "quantity_source": "string"},
     not_null=(*FCT_HOLDINGS.not_null, "quantity_source"),
+    meanings={**FCT_HOLDINGS.meanings, "quantity_source": "Which witness gave the quantity."},
     schema_version=2,
 )

@@ -1,10 +1,12 @@
 """Decimal arithmetic on quantities and money, and the tolerances that amounts are judged by.
 
 Spark cuts the result of wide decimal arithmetic down to as few as six places. The operands are
-narrowed here so that the places survive. Sums of decimals do not depend on row order, so a
-retried task or a repeated build gives the same digits.
+narrowed or split here so that the places survive. Sums of decimals do not depend on row order, so
+a retried task or a repeated build gives the same digits.
 """
 
+from functools import reduce
+
 MEASURE = "DECIMAL(38, 10)"
 
 # Quantities closer than this are the same quantity.
@@ -18,15 +20,45 @@ RELATIVE_TOLERANCE = "0.005"
 NET_TOLERANCE = "0.01"
 
 
-def product(quantity: str, price: str, result_type: str = "DECIMAL(38, 20)") -> str:
-    """Quantity times price; null if it does not fit ``result_type``.
+def _whole_and_fraction(value: str, digits: int, places: int) -> tuple[str, str]:
+    """A value's two parts, both with its sign."""
+    narrow = f"try_cast({value} AS DECIMAL({digits + places - 1}, {places}))"
+    fraction = f"({narrow} % 1)"
+    return (
+        f"CAST({narrow} - {fraction} AS DECIMAL({digits}, 0))",
+        f"CAST({fraction} AS DECIMAL({places}, {places}))",
+    )
+
+
+def _partial_products(quantity: str, price: str) -> tuple[str, str, str]:
+    """Three exact terms of one sign that add up to the product, with 10, 13 and 23 places."""
+    units, part_unit = _whole_and_fraction(quantity, 23, 10)
+    whole_price, cents = _whole_and_fraction(price, 23, 13)
+    whole = f"try_cast(try_multiply({units}, {whole_price}) AS DECIMAL(27, 0))"
+    return (
+        f"({whole} + {part_unit} * {whole_price})",
+        f"({units} * {cents})",
+        f"({part_unit} * {cents})",
+    )
 
-    Exact to twenty places for quantities under a billion and prices under a hundred million,
-    and of double precision beyond.
+
+def _added(places: int, *terms: str) -> str:
+    """A sum that keeps ``places``; null if it has more than 37 digits."""
+    narrowed = [f"try_cast({term} AS DECIMAL(37, {places}))" for term in terms]
+    return reduce(lambda a, b: f"try_cast({a} + {b} AS DECIMAL(37, {places}))", narrowed)
+
+
+def product(quantity: str, price: str, places: int = 20) -> str:
+    """Quantity times price, rounded once, half up, to ten or more ``places``.
+
+    It is null if it has more than 37 digits, or an operand more than 22 before the point.
     """
-    exact = f"try_cast({quantity} AS DECIMAL(19, 10)) * try_cast({price} AS DECIMAL(21, 13))"
-    rough = f"double({quantity}) * double({price})"
-    return f"coalesce(try_cast({exact} AS {result_type}), try_cast({rough} AS {result_type}))"
+    coarse, medium, fine = _partial_products(quantity, price)
+    if places >= 13:
+        return _added(places, coarse, medium, fine)
+    # Digits beyond the thirteenth place cannot change how an earlier place rounds.
+    cut = f"CAST({fine} - {fine} % 1E-13BD AS DECIMAL(13, 13))"
+    return f"CAST({_added(places, coarse, f'{medium} + {cut}')} AS DECIMAL(38, {places}))"
 
 
 def quotient(amount: str, divisor: str) -> str:
@@ -40,14 +72,17 @@ def with_headroom(measure: str) -> str:
 
 
 def weighted_price(quantity: str, price: str) -> str:
-    """The SQL aggregate for total value over total quantity, or else the plain mean price."""
-    value, weight = product(quantity, price), f"sum({quantity})"
-    oversized = f"sum(IF({value} IS NULL, double({quantity}) * double({price}), NULL))"
-    rough = f"try_divide({oversized} + coalesce(try_sum({value}), 0), {weight})"
-    return f"""coalesce(
-        try_cast({rough} AS {MEASURE}),
-        {quotient(f"try_sum({value})", weight)},
-        {quotient(f"try_sum({price})", f"count({price})")})"""
+    """The SQL aggregate for total value over total quantity, or else the plain mean price.
+
+    The total can have more digits than a decimal holds, so it is divided in two steps: first the
+    value at whole prices, then what that leaves together with the rest of the value.
+    """
+    coarse, medium, fine = _partial_products(quantity, price)
+    weight, whole = with_headroom(f"sum({quantity})"), with_headroom(f"try_sum({coarse})")
+    remainder = f"try_mod({whole}, {weight})"
+    rest = _added(20, remainder, f"try_sum({_added(20, medium, fine)})")
+    weighted = _added(10, f"try_divide({whole} - {remainder}, {weight})", quotient(rest, weight))
+    return f"coalesce({weighted}, {quotient(f'try_sum({price})', f'count({price})')})"
 
 
 def unit_price(price: str, price_factor: str) -> str:

@@ -52,11 +52,24 @@ def as_envelope_time(text: str) -> str:
     return _cast_if_formed(text, f"{_DAY} {_CLOCK}", "TIMESTAMP")
 
 
-def json_object(text: str, path: str, struct_type: str) -> str:
-    """The object at ``path`` (such as ``.data``) of a JSON document, as ``struct_type``.
+def parsed_values(text: str, struct_type: str) -> str:
+    """The JSON values in ``text``, each as ``struct_type``, for ``sole_value`` to choose from.
 
-    The variant parser is used because ``from_json`` passes bare numbers through a double and
-    so loses digits. The brackets make it reject text that follows the document.
+    The variant parser is used because ``from_json`` passes bare numbers through a double and so
+    loses digits. It ignores what follows a complete value, so the text is put in a list, and a
+    member after the list shows that the parser got there.
     """
-    document = f"try_parse_json(concat('[', {text}, ']'))"
-    return f"try_variant_get({document}, '$[0]{path}', {literal(struct_type)})"
+    wrapped = f"""try_parse_json(concat('{{"values":[', {text}, '],"ended":true}}'))"""
+    wrapper_type = f"STRUCT<values: ARRAY<{struct_type}>, ended: BOOLEAN>"
+    return f"try_variant_get({wrapped}, '$', {literal(wrapper_type)})"
+
+
+def sole_value(parsed: str) -> str:
+    """The value of ``parsed_values`` if the text was one JSON document, and else null."""
+    return f"IF({parsed}.ended AND size({parsed}.values) = 1, {parsed}.values[0], NULL)"
+
+
+def json_object(text: str, struct_type: str) -> str:
+    """A JSON document as ``struct_type``, in one expression; null if it is not valid."""
+    parsed = parsed_values(text, struct_type)
+    return f"transform(array({parsed}), parsed -> {sole_value('parsed')})[0]"

@@ -32,6 +32,11 @@ def latest_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
     return join_groups(rows, newest.selectExpr(*keys, "_newest.*"), [*keys, *order], "left_semi")
 
 
+def latest_dated(value: str, time: str) -> str:
+    """The SQL aggregate for the greatest pair of a ``time`` and a non-null ``value``."""
+    return f"max(IF({value} IS NULL, NULL, struct({time} AS time, {value} AS value)))"
+
+
 def latest_known(value: str, time: str) -> str:
     """The SQL aggregate for the latest non-null value; the greatest one wins a tie in time."""
-    return f"max(IF({value} IS NULL, NULL, struct({time} AS time, {value} AS value))).value"
+    return f"{latest_dated(value, time)}.value"

@@ -25,26 +25,15 @@ def running_sum(value: str, keys: Sequence[str], order: Sequence[str]) -> str:
 
 
 def with_neighbours(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    values: Sequence[str],
-    split: bool = True,
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str]
 ) -> DataFrame:
     """Add ``prev`` and ``next``: the ``values`` of the adjacent rows of the group, or null.
 
-    ``order`` starts with a timestamp and must be unique within a group. With ``split``, rows
-    first meet the neighbours within their own hour, and then only the first and last row of
-    each hour meet those of the other hours. Without it one shuffle is saved, for groups that
-    are known to be short.
+    ``order`` starts with a timestamp and must be unique within a group. Rows first meet the
+    neighbours within their own hour. Then only the first and last row of each hour meet those of
+    the other hours, so the calendar bounds what one task gets of a group.
     """
     carried = struct_of(values)
-    if not split:
-        whole = over(keys, order)
-        return rows.selectExpr(
-            "*", f"lag({carried}) {whole} AS prev", f"lead({carried}) {whole} AS next"
-        )
-
     within_hour = over([*keys, "_hour"], order)
     across_hours = over([*keys, "_inner_hour"], order)
     return (

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from lotbook.domain import grains
 from lotbook.domain.families import DISPLAY_NAME, per_family
 from lotbook.operators.groups import summarize
-from lotbook.operators.latest import latest_known
+from lotbook.operators.latest import latest_dated
 from lotbook.plans.admission import admitted
 
 ATTRIBUTES = (
@@ -26,20 +26,45 @@ ATTRIBUTES = (
 )
 
 
-def security_dimension(lots: DataFrame) -> DataFrame:
-    """The rows of ``dim_holding``.
+def descriptions(lots: DataFrame) -> DataFrame:
+    """What each admitted lot says of its security, and when."""
+    named = admitted(lots).selectExpr(
+        "*", f"{per_family(DISPLAY_NAME)} AS holding_name", "product_type AS investment_type"
+    )
+    return named.select(*grains.SECURITY, *ATTRIBUTES, "snapshot_created_at")
+
+
+def latest_attributes(described: DataFrame) -> DataFrame:
+    """One row per security of ``descriptions``, with each attribute as its ``latest_dated`` pair.
 
-    Each attribute is the latest one known, so a sync that omits a field does not erase it.
     Nearly all lots of a security describe it alike, so equal descriptions are folded first.
     """
-    described = admitted(lots).selectExpr(
-        "*", f"{per_family(DISPLAY_NAME)} AS holding_name", "product_type AS investment_type"
-    )
-    descriptions = summarize(
+    folded = summarize(
         described, [*grains.SECURITY, *ATTRIBUTES], last_seen="max(snapshot_created_at)"
     )
     return summarize(
-        descriptions,
-        grains.SECURITY,
-        **{name: latest_known(name, "last_seen") for name in ATTRIBUTES},
+        folded, grains.SECURITY, **{name: latest_dated(name, "last_seen") for name in ATTRIBUTES}
     )
+
+
+def dated_attributes(lots: DataFrame) -> DataFrame:
+    """The ``latest_attributes`` of all that the lots say."""
+    return latest_attributes(descriptions(lots))
+
+
+def merged_attributes(dated: DataFrame) -> DataFrame:
+    """One row per security from several rows of ``dated_attributes``."""
+    return summarize(dated, grains.SECURITY, **{name: f"max({name})" for name in ATTRIBUTES})
+
+
+def undated(dated: DataFrame) -> DataFrame:
+    """The rows of ``dim_holding`` for rows of ``dated_attributes``."""
+    return dated.selectExpr(*grains.SECURITY, *(f"{name}.value AS {name}" for name in ATTRIBUTES))
+
+
+def security_dimension(lots: DataFrame) -> DataFrame:
+    """The rows of ``dim_holding``.
+
+    Each attribute is the latest one known, so a sync that omits a field does not erase it.
+    """
+    return undated(dated_attributes(lots))

@@ -10,13 +10,11 @@ from lotbook.domain import flags, grains
 from lotbook.functions.amounts import MEASURE, product, quotient, weighted_price
 from lotbook.functions.ledger import is_zero_transient, quantities_differ
 from lotbook.functions.sql import case_by, labels_where
-from lotbook.operators.groups import finest_first, join_groups, summarize
+from lotbook.operators.groups import join_groups, summarize
 from lotbook.operators.sequences import with_neighbours
 from lotbook.plans.admission import UNIT_PRICE, admitted
 from lotbook.plans.replay import replay
-
-# The longest timeline that one task is given whole: a year of syncs every five minutes.
-MAX_UNSPLIT_TIMELINE = 100_000
+from lotbook.sources.scratch import materialize
 
 _SHARED_BY_LOTS = (
     "party_id",
@@ -31,11 +29,11 @@ _SHARED_BY_LOTS = (
 _HOLDING_FLAGS = {
     "investment_id:multiple": "n_investment_ids > 1",
     "lot:zero_kept": "n_investment_ids > 1 AND has_zero_lot",
-    flags.ZERO_TRANSIENT: is_zero_transient("gross_amount_reported", "quantity_reported"),
+    flags.ZERO_TRANSIENT: "zero_transient",
     "investment_id:replaced": """
-        investment_ids <> prev.investment_ids
-        AND size(array_intersect(investment_ids, prev.investment_ids))
-            < least(size(investment_ids), size(prev.investment_ids))""",
+        earlier_ids IS NOT NULL
+        AND size(array_intersect(investment_ids, earlier_ids))
+            < least(size(investment_ids), size(earlier_ids))""",
     flags.INCOMPLETE_MOVEMENTS: "incomplete IS NOT FALSE",
     flags.STALE_QUANTITY: (
         f"NOT incomplete AND {quantities_differ('quantity_reported', 'replay_quantity')}"
@@ -81,40 +79,52 @@ def valuation(lots: DataFrame) -> DataFrame:
     )
 
 
-def has_long_timelines(lots: DataFrame, limit: int = MAX_UNSPLIT_TIMELINE) -> bool:
-    """Whether an account has more than ``limit`` syncs; if not, no holding has more rows."""
-    syncs = summarize(lots, ["account_id"], syncs="count(DISTINCT snapshot_id)")
-    return not syncs.where(f"syncs > {limit}").isEmpty()
-
-
-def flagged_holdings(lots: DataFrame, movements: DataFrame, split: bool = True) -> DataFrame:
-    """The valuation with each holding's replay and its sorted ``data_quality_flags``.
+def _timeline_events(valued: DataFrame) -> DataFrame:
+    """The few rows with a ``zero_transient``, or with other ids than the ``earlier_ids`` before.
 
-    With ``split``, no task gets the whole of one holding's timeline. Where
-    ``has_long_timelines`` shows that to be needless, turning it off saves two shuffles: one
-    shuffle by holding then serves both the neighbouring syncs and the join to the replay.
+    Only narrow rows are put in order. The id lists are joined to those that turn out to need them.
     """
+    measures = ["quantity_reported", "gross_amount_reported"]
+    narrow = valued.selectExpr(
+        *grains.HOLDING, *grains.SYNC_ORDER, *measures, "xxhash64(investment_ids) AS ids_hash"
+    )
     timeline = with_neighbours(
-        valuation(lots),
-        grains.HOLDING,
-        grains.SYNC_ORDER,
-        ["quantity_reported", "gross_amount_reported", "investment_ids"],
-        split=split,
+        narrow, grains.HOLDING, grains.SYNC_ORDER, [*measures, "ids_hash", "snapshot_id"]
     )
+    events = timeline.selectExpr(
+        *grains.HOLDING_IN_SYNC,
+        f"{is_zero_transient('gross_amount_reported', 'quantity_reported')} AS zero_transient",
+        "IF(ids_hash <> prev.ids_hash, prev.snapshot_id, NULL) AS earlier_sync",
+    ).where("zero_transient OR earlier_sync IS NOT NULL")
+    id_lists = valued.selectExpr(
+        *grains.HOLDING, "snapshot_id AS earlier_sync", "investment_ids AS earlier_ids"
+    ).where("earlier_sync IS NOT NULL")
+    return join_groups(events, id_lists, [*grains.HOLDING, "earlier_sync"]).drop("earlier_sync")
+
+
+def _flagged(valued: DataFrame, movements: DataFrame) -> DataFrame:
     ledgers = replay(movements)
-    if split:
-        witnessed = join_groups(timeline, ledgers, grains.HOLDING)
-    else:
-        witnessed = timeline.join(ledgers, finest_first(grains.HOLDING), "left")
+    witnessed = join_groups(valued, _timeline_events(valued), grains.HOLDING_IN_SYNC)
     all_flags = f"sort_array(array_union(lot_flags, {labels_where(_HOLDING_FLAGS)}))"
-    return witnessed.selectExpr(
-        *dict.fromkeys(timeline.columns + ledgers.columns), f"{all_flags} AS data_quality_flags"
-    ).drop("prev", "next", "lot_flags")
+    columns = dict.fromkeys(valued.drop("lot_flags").columns + ledgers.columns)
+    return join_groups(witnessed, ledgers, grains.HOLDING).selectExpr(
+        *columns, f"{all_flags} AS data_quality_flags"
+    )
 
 
-def holding_facts(lots: DataFrame, movements: DataFrame, split: bool = True) -> DataFrame:
+def flagged_holdings(lots: DataFrame, movements: DataFrame) -> DataFrame:
+    """The valuation with each holding's replay and its sorted ``data_quality_flags``."""
+    return _flagged(materialize(valuation(lots), "valued"), movements)
+
+
+def holding_facts(lots: DataFrame, movements: DataFrame) -> DataFrame:
     """The rows of ``fct_holdings``, from canonical lots and the rows of ``fct_movements``."""
-    resolved = flagged_holdings(lots, movements, split).selectExpr(
+    return holding_facts_of(materialize(valuation(lots), "valued"), movements)
+
+
+def holding_facts_of(valued: DataFrame, movements: DataFrame) -> DataFrame:
+    """The same from a stored ``valuation``, which is read several times."""
+    resolved = _flagged(valued, movements).selectExpr(
         "*", f"{case_by(QUANTITY_SOURCE, _QUANTITY_FROM)} AS quantity"
     )
     return resolved.selectExpr(
@@ -129,7 +139,7 @@ def holding_facts(lots: DataFrame, movements: DataFrame, split: bool = True) ->
         "holding_key",
         "unit_price",
         "quantity",
-        f"{product('quantity', 'unit_price', MEASURE)} AS gross_amount",
+        f"{product('quantity', 'unit_price', places=10)} AS gross_amount",
         "replay_quantity AS quantity_derived",
         "quantity_reported",
         "gross_amount_reported",

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 
 from lotbook.domain import grains
 from lotbook.domain.families import FUNDS, KEY_FIELDS, NATURAL_KEY_FIELDS, in_families, per_family
-from lotbook.domain.fields import BALANCES, DETAIL
+from lotbook.domain.fields import BALANCES, DETAIL, fields_of
 from lotbook.functions.parsing import as_text
 from lotbook.functions.repairs import known_date, repair_cnpj, repair_indexer, trim_to_null
 from lotbook.functions.sql import struct_of
 from lotbook.operators.groups import summarize
-from lotbook.plans.staging import spread_if_small, staged_positions
+from lotbook.plans.staging import staged_positions
 
 OWNER_COLUMNS = (
     "snapshot_created_at",
@@ -67,23 +67,34 @@ REPAIRS = {
 }
 
 
-def lot_sides(
-    raw_positions: DataFrame,
+def sides_of(
+    staged: DataFrame,
     detail_columns: Sequence[str] | None = DETAIL_COLUMNS,
     balance_columns: Sequence[str] | None = BALANCE_COLUMNS,
 ) -> DataFrame:
-    """What each record offers its lot: an ``owner``, and a ``detail`` or a ``balances``.
+    """What each typed record offers its lot: an ``owner``, and a ``detail`` or a ``balances``.
 
     Each struct starts with what ranks it, so the greatest is the one to keep.
     """
-    staged = staged_positions(spread_if_small(raw_positions), detail_columns, balance_columns)
 
-    def side(kind: str) -> str:
-        members = ["ingested_at", *([f"{kind} AS fields"] if kind in staged.columns else [])]
+    def side(kind: str, columns: Sequence[str] | None) -> str:
+        fields = [f"{kind}.{field.name}" for field in fields_of(kind, columns)]
+        members = ["ingested_at", *([f"{struct_of(fields)} AS fields"] if fields else [])]
         return f"IF(record_kind = '{kind}', {struct_of(members)}, NULL) AS {kind}"
 
     owner = struct_of([f"record_kind = '{DETAIL}' AS preferred", "ingested_at", *OWNER_COLUMNS])
-    return staged.selectExpr(*grains.LOT, f"{owner} AS owner", side(DETAIL), side(BALANCES))
+    sides = side(DETAIL, detail_columns), side(BALANCES, balance_columns)
+    return staged.selectExpr(*grains.LOT, f"{owner} AS owner", *sides)
+
+
+def lot_sides(
+    raw_positions: DataFrame,
+    detail_columns: Sequence[str] | None = DETAIL_COLUMNS,
+    balance_columns: Sequence[str] | None = BALANCE_COLUMNS,
+) -> DataFrame:
+    """The ``sides_of`` the records of a feed."""
+    staged = staged_positions(raw_positions, detail_columns, balance_columns)
+    return sides_of(staged, detail_columns, balance_columns)
 
 
 def newest_sides(sides: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from lotbook.domain import flags, grains
 from lotbook.functions.amounts import MEASURE
-from lotbook.functions.sql import labels_where
+from lotbook.functions.sql import labels_where, struct_of
 from lotbook.operators.groups import finest_first, join_groups, rows_in, summarize, varies
 from lotbook.sources.scratch import materialize
 
@@ -44,6 +44,11 @@ _ID_SET = ("product_family", "id_set")
 _KEPT = "NOT reissued OR investment_id = kept_investment_id"
 
 
+def _digest_of(value: str) -> str:
+    """The SQL aggregate that names a group's values, in whatever order, without listing them."""
+    return f"sum(CAST(xxhash64({value}) AS DECIMAL(19, 0)))"
+
+
 def with_holding(transactions: DataFrame, lots: DataFrame) -> DataFrame:
     """Add ``holding_key``: the greatest natural key the id has had, else the id itself."""
     keys = summarize(
@@ -64,28 +69,68 @@ def _shared_events(movements: DataFrame) -> DataFrame:
         movements,
         EVENT,
         kept_investment_id="min(struct(ingested_at, investment_id)).investment_id",
-        id_set="""struct(
+        id_set=f"""struct(
             min(investment_id) AS lowest,
             max(investment_id) AS highest,
-            sum(CAST(xxhash64(investment_id) AS DECIMAL(19, 0))) AS digest)""",
+            {_digest_of("investment_id")} AS digest)""",
     )
     return events.where("id_set.lowest < id_set.highest")
 
 
+def _telling_sightings(members: DataFrame, lots: DataFrame) -> DataFrame:
+    """The members' admitted lots in the lot groups where their values differ.
+
+    Groups that show the same ids with the same ``pattern`` of equal values prove the same, so one
+    of them stands for all. Most syncs of a holding repeat the pattern of the sync before.
+    """
+    admitted = lots.where(f"admission = '{flags.ADMIT}' AND natural_key IS NOT NULL")
+    sightings = rows_in(admitted.select(*EVIDENCE), members, grains.INVESTMENT)
+    equal_values = summarize(
+        sightings, [*grains.LOT_GROUP, "gross_amount"], ids=_digest_of("investment_id")
+    )
+    groups = summarize(equal_values, grains.LOT_GROUP, pattern=_digest_of("ids"), n="count(*)")
+    examples = summarize(
+        groups.where("n > 1"),
+        ["product_family", "pattern"],
+        example=f"min({struct_of(grains.LOT_GROUP)})",
+    ).select("pattern", "example.*")
+    shown = join_groups(sightings, examples, grains.LOT_GROUP, "inner")
+    return materialize(shown.select(*grains.INVESTMENT, "pattern", "gross_amount"), "sightings")
+
+
+def side_by_side(shared: DataFrame, lots: DataFrame) -> DataFrame:
+    """The sightings of each id set's members, each beside the ``anchor_value`` in its lot group.
+
+    A set's anchor is its most sighted member. The anchor's sightings are looked up from the
+    others', so an id that is in many sets and many syncs is not joined to every pair of them.
+    """
+    members = shared.select(*_ID_SET, "investment_id").distinct()
+    sightings = _telling_sightings(members, lots)
+    counts = summarize(sightings, grains.INVESTMENT, n="count(*)")
+    sighted = join_groups(members, counts, grains.INVESTMENT, "inner")
+    anchors = summarize(sighted, _ID_SET, anchor="max(struct(n, investment_id)).investment_id")
+    others = join_groups(sighted, anchors, _ID_SET, "inner").where("investment_id <> anchor")
+    anchor_values = sightings.selectExpr(
+        "product_family", "pattern", "investment_id AS anchor", "struct(gross_amount) AS anchor_value"
+    )
+    return others.join(sightings, finest_first(grains.INVESTMENT)).join(
+        anchor_values, ["anchor", "pattern", "product_family"], "left"
+    )
+
+
 def _sets_with_separate_lots(shared: DataFrame, lots: DataFrame) -> DataFrame:
     """The id sets of which some sync admitted two members together at different values.
 
     No pairs are formed: two members differ exactly if the values in their lot group are not
     all the same, which an aggregate can tell.
     """
-    members = shared.select(*_ID_SET, "investment_id").distinct()
-    sightings = lots.where(f"admission = '{flags.ADMIT}' AND natural_key IS NOT NULL")
-    side_by_side = summarize(
-        sightings.select(*EVIDENCE).join(members, finest_first(grains.INVESTMENT)),
-        [*grains.LOT_GROUP, "id_set"],
-        separate_lots=varies("gross_amount"),
+    unlike_anchor = "anchor_value IS NOT NULL AND NOT anchor_value.gross_amount <=> gross_amount"
+    verdicts = summarize(
+        side_by_side(shared, lots),
+        [*_ID_SET, "pattern"],
+        separate_lots=f"{varies('gross_amount')} OR bool_or({unlike_anchor})",
     )
-    return side_by_side.where("separate_lots").select(*_ID_SET, "separate_lots").distinct()
+    return verdicts.where("separate_lots").select(*_ID_SET, "separate_lots").distinct()
 
 
 def judged_movements(

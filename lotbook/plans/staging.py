@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lotbook.domain.families import FAMILIES, delivered_as, in_families, per_family
 from lotbook.domain.fields import BALANCES, DETAIL, FIELDS, TRANSACTION, Field, fields_of
-from lotbook.functions.parsing import as_envelope_time, json_object
+from lotbook.functions.parsing import as_envelope_time, parsed_values, sole_value
 from lotbook.functions.sql import one_of, struct_of
 from lotbook.sources.feeds import Feeds
 
@@ -29,23 +29,17 @@ ENVELOPE = (
     "ingested_at",
 )
 
-# By default Spark cuts files into splits no smaller than this.
-_LEAST_SPLIT_BYTES = 4 * 1024 * 1024
+# A session may name a number of tasks to parse in, for input that Spark cannot split: a file with
+# one row group, or a micro-batch of a few files. Otherwise payloads are parsed where they are read.
+PARSE_TASKS_SETTING = "spark.lotbook.parseTasks"
 
 _FAMILY = "lower(investment_type) AS product_family"
 
 
-def spread_if_small(raw: DataFrame) -> DataFrame:
-    """A batch of raw rows, spread over all cores if its files would leave half of them idle.
-
-    Payloads compress tenfold and are slow to parse, so even a few megabytes are too much for
-    one task. Larger inputs are read as they lie, without this shuffle.
-    """
-    cores = raw.sparkSession.sparkContext.defaultParallelism
-    stored_bytes = int(raw._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    if 2 * stored_bytes > cores * _LEAST_SPLIT_BYTES:
-        return raw
-    return raw.repartition(cores, F.xxhash64("investment_id"))
+def _spread(records: DataFrame) -> DataFrame:
+    tasks = records.sparkSession.conf.get(PARSE_TASKS_SETTING, None)
+    lot = F.xxhash64("snapshot_id", "investment_id")
+    return records.repartition(int(tasks), lot) if tasks else records
 
 
 def with_typed_times(raw: DataFrame) -> DataFrame:
@@ -98,12 +92,14 @@ def _text_struct_type(paths: Iterable[str]) -> str:
 
 def _with_payload(records: DataFrame, kind: str, fields: Sequence[Field]) -> DataFrame:
     """Add ``payload``, a struct of the texts that ``fields`` are read from."""
-    column, root = ("transaction_json", "") if kind == TRANSACTION else ("payload_json", ".data")
-    paths = (source.path for field in fields for source in field.sources.values())
-    parsed = json_object(column, root, _text_struct_type(paths))
+    column, root = ("transaction_json", "") if kind == TRANSACTION else ("payload_json", "data.")
+    paths = (root + source.path for field in fields for source in field.sources.values())
+    parsed = parsed_values(column, _text_struct_type(paths))
     # A filter pushed through a projection would parse the JSON again for each field it tests.
     # Filters are not pushed through a generator.
-    return records.selectExpr("*", f"explode(array({parsed})) AS payload")
+    return records.selectExpr("*", f"explode(array({parsed})) AS parsed").selectExpr(
+        *records.columns, f"{sole_value('parsed')}{'.data' if root else ''} AS payload"
+    )
 
 
 def _typed(field: Field) -> str:
@@ -120,7 +116,7 @@ def with_fields(records: DataFrame, kind: str, columns: Sequence[str] | None = N
 
 
 def _stage_kind(raw_positions: DataFrame, kind: str, columns: Sequence[str] | None) -> DataFrame:
-    records = position_records(raw_positions).where(f"record_kind = '{kind}'")
+    records = _spread(position_records(raw_positions).where(f"record_kind = '{kind}'"))
     return with_fields(records, kind, columns).drop("record_kind", "payload_json")
 
 
@@ -138,16 +134,21 @@ def staged_transactions(
     raw_transactions: DataFrame, columns: Sequence[str] | None = None
 ) -> DataFrame:
     """One typed row per delivered movement."""
-    records = transaction_records(raw_transactions)
-    return with_fields(records, TRANSACTION, columns).drop("record_kind", "transaction_json")
+    typed = typed_deliveries(transaction_records(raw_transactions), columns)
+    return typed.drop("record_kind", "transaction_json")
 
 
-def staged_positions(
-    raw_positions: DataFrame,
+def typed_deliveries(records: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Add the typed ``columns`` to transaction records as they come from the feed."""
+    return with_fields(_spread(records), TRANSACTION, columns)
+
+
+def typed_positions(
+    records: DataFrame,
     detail_columns: Sequence[str] | None = None,
     balance_columns: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Both kinds of position record from one scan.
+    """Position records of both kinds, with typed columns in the place of their payload.
 
     The typed columns come in the structs ``detail`` and ``balances``, of which the one for the
     other kind is null. A kind with no wanted columns gets no struct.
@@ -161,9 +162,17 @@ def staged_positions(
         for kind, fields in wanted.items()
         if fields
     )
-    records = position_records(raw_positions)
-    parsed = _with_payload(records, DETAIL, wanted[DETAIL] + wanted[BALANCES])
-    return parsed.selectExpr("product_family", *ENVELOPE, "record_kind", *sides)
+    parsed = _with_payload(_spread(records), DETAIL, wanted[DETAIL] + wanted[BALANCES])
+    return parsed.selectExpr(*records.columns, *sides).drop("payload_json")
+
+
+def staged_positions(
+    raw_positions: DataFrame,
+    detail_columns: Sequence[str] | None = None,
+    balance_columns: Sequence[str] | None = None,
+) -> DataFrame:
+    """The ``typed_positions`` of a feed's records, from one scan."""
+    return typed_positions(position_records(raw_positions), detail_columns, balance_columns)
 
 
 def family_datasets(feeds: Feeds) -> dict[tuple[str, str], DataFrame]:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lotbook.domain import fields, grains
 from lotbook.functions.repairs import known_date
 from lotbook.operators.latest import latest_row
-from lotbook.plans.staging import ENVELOPE, spread_if_small, transaction_records, with_fields
+from lotbook.plans.staging import ENVELOPE, transaction_records, typed_deliveries, with_fields
 
 # The latest arrival wins. The other columns settle ties, so that a rebuild picks the same copy.
 DELIVERY_ORDER = (
@@ -31,14 +31,14 @@ MOVEMENT_COLUMNS = (
     "income_tax_amount",
     "financial_transaction_tax_amount",
 )
+TYPED_COLUMNS = (*MOVEMENT_COLUMNS, "gross_amount_currency")
 
 
 def identified_deliveries(raw_transactions: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
     """The records that carry a ``transaction_id``, with only that and ``columns`` typed yet."""
-    records = transaction_records(spread_if_small(raw_transactions)).drop("record_kind")
-    return with_fields(records, fields.TRANSACTION, ["transaction_id", *columns]).where(
-        "transaction_id IS NOT NULL"
-    )
+    records = transaction_records(raw_transactions).drop("record_kind")
+    typed = typed_deliveries(records, ["transaction_id", *columns])
+    return typed.where("transaction_id IS NOT NULL")
 
 
 def latest_deliveries(deliveries: DataFrame) -> DataFrame:
@@ -46,9 +46,8 @@ def latest_deliveries(deliveries: DataFrame) -> DataFrame:
     return latest_row(deliveries, grains.TRANSACTION, DELIVERY_ORDER)
 
 
-def typed_transactions(latest: DataFrame) -> DataFrame:
-    """Canonical rows from winning deliveries; superseded copies are never typed."""
-    typed = with_fields(latest, fields.TRANSACTION, [*MOVEMENT_COLUMNS, "gross_amount_currency"])
+def as_canonical(typed: DataFrame) -> DataFrame:
+    """Canonical rows from winning deliveries that have their ``TYPED_COLUMNS``."""
     return typed.withColumn("transaction_date", F.expr(known_date("transaction_date"))).selectExpr(
         *grains.TRANSACTION,
         *ENVELOPE,
@@ -58,6 +57,11 @@ def typed_transactions(latest: DataFrame) -> DataFrame:
     )
 
 
+def typed_transactions(latest: DataFrame) -> DataFrame:
+    """Canonical rows from winning deliveries; superseded copies are never typed."""
+    return as_canonical(with_fields(latest, fields.TRANSACTION, TYPED_COLUMNS))
+
+
 def latest_transactions(raw_transactions: DataFrame) -> DataFrame:
     """The canonical transaction table of a feed: one row per family and transaction id."""
     return typed_transactions(latest_deliveries(identified_deliveries(raw_transactions)))

@@ -21,7 +21,7 @@ from lotbook.plans.staging import (
     position_records,
     staged_positions,
     transaction_records,
-    with_fields,
+    typed_deliveries,
 )
 from lotbook.sources.feeds import Feeds
 
@@ -99,7 +99,8 @@ def rules_named(*checks: str) -> list[Rule]:
     return [rule for rule in RULES if rule.check in checks]
 
 
-def _columns_read(rules: Sequence[Rule], kind: str) -> list[str]:
+def columns_read(rules: Sequence[Rule], kind: str) -> list[str]:
+    """The payload fields of one record kind that the rules need."""
     names = (name for r in rules if r.kind == kind for name in (r.field, *r.also_reads))
     return list(dict.fromkeys(names))
 
@@ -131,6 +132,16 @@ def _failures(records: DataFrame, rules: Sequence[Rule], keep_clean: bool) -> Da
     )
 
 
+def _failed_positions(staged: DataFrame, rules: Sequence[Rule], keep_clean: bool) -> DataFrame:
+    fields = (f"{kind}.*" for kind in (DETAIL, BALANCES) if kind in staged.columns)
+    records = staged.selectExpr("*", *fields, "string(NULL) AS transaction_id")
+    return _failures(records, [rule for rule in rules if rule.kind != TRANSACTION], keep_clean)
+
+
+def _failed_deliveries(staged: DataFrame, rules: Sequence[Rule], keep_clean: bool) -> DataFrame:
+    return _failures(staged, [rule for rule in rules if rule.kind == TRANSACTION], keep_clean)
+
+
 def position_failures(
     raw_positions: DataFrame, rules: Sequence[Rule] = RULES, keep_clean: bool = False
 ) -> DataFrame:
@@ -140,20 +151,18 @@ def position_failures(
     gives one row with a null check.
     """
     staged = staged_positions(
-        raw_positions, _columns_read(rules, DETAIL), _columns_read(rules, BALANCES)
+        raw_positions, columns_read(rules, DETAIL), columns_read(rules, BALANCES)
     )
-    fields = (f"{kind}.*" for kind in (DETAIL, BALANCES) if kind in staged.columns)
-    records = staged.selectExpr("*", *fields, "string(NULL) AS transaction_id")
-    return _failures(records, [rule for rule in rules if rule.kind != TRANSACTION], keep_clean)
+    return _failed_positions(staged, rules, keep_clean)
 
 
 def transaction_failures(
     raw_transactions: DataFrame, rules: Sequence[Rule] = RULES, keep_clean: bool = False
 ) -> DataFrame:
     """The same for transaction records."""
-    columns = ["transaction_id", *_columns_read(rules, TRANSACTION)]
-    records = with_fields(transaction_records(raw_transactions), TRANSACTION, columns)
-    return _failures(records, [rule for rule in rules if rule.kind == TRANSACTION], keep_clean)
+    columns = ["transaction_id", *columns_read(rules, TRANSACTION)]
+    staged = typed_deliveries(transaction_records(raw_transactions), columns)
+    return _failed_deliveries(staged, rules, keep_clean)
 
 
 def _feed_failures(feeds: Feeds, rules: Sequence[Rule], keep_clean: bool = False) -> DataFrame:
@@ -167,6 +176,14 @@ def ledger(feeds: Feeds) -> DataFrame:
     return _feed_failures(feeds, RULES).selectExpr(*DEFECT, *_RECORD_COLUMNS)
 
 
+def typed_ledger(positions: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """The ``ledger`` of records that have their ``columns_read`` already."""
+    failures = _failed_positions(positions, RULES, keep_clean=False).unionByName(
+        _failed_deliveries(deliveries, RULES, keep_clean=False)
+    )
+    return failures.selectExpr(*DEFECT, *_RECORD_COLUMNS)
+
+
 def failure_rates(feeds: Feeds) -> DataFrame:
     """Per failing check and field, how many records fail it out of how many of that shape."""
     counts = summarize(
@@ -217,7 +234,17 @@ def commonest_malformed(raw_positions: DataFrame, count: int = 3) -> DataFrame:
     )
 
 
+def with_payload_digest(positions: DataFrame) -> DataFrame:
+    """Add ``payload_digest``, by which position payloads are compared."""
+    return positions.selectExpr("*", "unhex(sha2(payload_json, 256)) AS payload_digest")
+
+
 def redeliveries(raw_positions: DataFrame) -> DataFrame:
+    """The ``redelivered_lots`` of a feed."""
+    return redelivered_lots(with_payload_digest(position_records(raw_positions)))
+
+
+def redelivered_lots(records: DataFrame) -> DataFrame:
     """The lots whose payload of one kind came more than once within a sync.
 
     Rows that share their key and arrival are copies, so they are folded first. Payloads are
@@ -225,10 +252,7 @@ def redeliveries(raw_positions: DataFrame) -> DataFrame:
     """
     key = [*SHAPE, "snapshot_id", "investment_id"]
     arrivals = summarize(
-        position_records(raw_positions).selectExpr("*", "unhex(sha2(payload_json, 256)) AS digest"),
-        ["ingested_at", *key],
-        copies="count(*)",
-        payload="max(digest)",
+        records, ["ingested_at", *key], copies="count(*)", payload="max(payload_digest)"
     )
     return summarize(
         arrivals,

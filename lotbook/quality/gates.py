@@ -19,9 +19,18 @@ from lotbook.functions.sql import literal, one_of
 from lotbook.operators.checks import column_differences, not_null, require_pass, run_checks
 from lotbook.plans.holdings import valuation
 from lotbook.plans.lots import CNPJ_COLUMNS
-from lotbook.plans.staging import ENVELOPE, position_envelopes, transaction_envelopes, with_fields
+from lotbook.plans.staging import (
+    ENVELOPE,
+    position_envelopes,
+    transaction_envelopes,
+    typed_deliveries,
+)
 from lotbook.sources.feeds import Feeds
 
+# What tells one delivery from another, within a family and record kind.
+POSITION_GRAIN = ("snapshot_id", "investment_id", "ingested_at")
+DELIVERY_GRAIN = ("snapshot_id", "payload_source", "investment_id", "transaction_id")
+
 _LOT_REQUIRED = ("snapshot_id", "investment_id", "ingested_at", "admission", "data_quality_flags")
 
 _LOT_CHECKS = {
@@ -42,19 +51,29 @@ def _gate(name: str, reports: Sequence[DataFrame], strict: bool) -> DataFrame:
 
 def check_envelopes(feeds: Feeds, strict: bool = False) -> DataFrame:
     """Per family and record kind: is the delivery metadata complete, and each delivery unique?"""
-    positions = run_checks(
-        position_envelopes(feeds.positions),
-        unique=("grain", ["snapshot_id", "investment_id", "ingested_at"]),
-        failing=not_null(ENVELOPE),
-        per={"product_family": FAMILIES, "record_kind": [DETAIL, BALANCES]},
-    )
-    transactions = run_checks(
-        with_fields(transaction_envelopes(feeds.transactions), TRANSACTION, ["transaction_id"]),
-        unique=("grain", ["snapshot_id", "payload_source", "investment_id", "transaction_id"]),
-        failing=not_null([*ENVELOPE, "transaction_id"]),
-        per={"product_family": FAMILIES, "record_kind": [TRANSACTION]},
-    )
-    return _gate("envelope_gate", [positions, transactions], strict)
+    deliveries = typed_deliveries(transaction_envelopes(feeds.transactions), ["transaction_id"])
+    return check_typed_envelopes(position_envelopes(feeds.positions), deliveries, strict)
+
+
+def check_typed_envelopes(
+    positions: DataFrame, deliveries: DataFrame, strict: bool = False
+) -> DataFrame:
+    """The same for envelopes whose times, and whose ``transaction_id``, have been read already."""
+    reports = [
+        run_checks(
+            positions,
+            unique=("grain", POSITION_GRAIN),
+            failing=not_null(ENVELOPE),
+            per={"product_family": FAMILIES, "record_kind": [DETAIL, BALANCES]},
+        ),
+        run_checks(
+            deliveries,
+            unique=("grain", DELIVERY_GRAIN),
+            failing=not_null([*ENVELOPE, "transaction_id"]),
+            per={"product_family": FAMILIES, "record_kind": [TRANSACTION]},
+        ),
+    ]
+    return _gate("envelope_gate", reports, strict)
 
 
 def check_canonical(lots: DataFrame, transactions: DataFrame, strict: bool = False) -> DataFrame:

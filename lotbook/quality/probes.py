@@ -6,7 +6,7 @@ from lotbook.domain import grains
 from lotbook.domain.fields import BALANCES, DETAIL, TRANSACTION
 from lotbook.functions.amounts import product
 from lotbook.functions.parsing import json_object
-from lotbook.functions.sql import labels_where
+from lotbook.functions.sql import labels_where, literal
 from lotbook.operators.groups import summarize
 from lotbook.plans.admission import FILLER_TAX, GROSS_MISMATCH, UNIT_PRICE
 from lotbook.plans.staging import staged_balances, staged_transactions
@@ -70,43 +70,54 @@ def balance_arithmetic(raw_positions: DataFrame) -> DataFrame:
     )
 
 
-def filler_values(raw_positions: DataFrame, min_investments: int = 3) -> DataFrame:
-    """The values that contradict their own balance in at least ``min_investments`` investments.
+def filler_values(
+    raw_positions: DataFrame, min_investments: int = 3, min_share: float = 0.5
+) -> DataFrame:
+    """The values that usually contradict their own balance, and do so in several investments.
 
-    A real quantity or tax that is merely wrong differs from one investment to the next. One that
-    repeats to the last digit is a filler.
+    A real quantity or tax that is merely wrong differs from one investment to the next, and one
+    that is merely common agrees with most balances that carry it. So a filler must contradict in
+    ``min_investments`` investments, and in ``min_share`` of all its balances.
     """
     taxes = ["income_tax_amount", "financial_transaction_tax_amount"]
     balances = staged_balances(
         raw_positions, ["quantity", "price", "price_factor", "gross_amount", "net_amount", *taxes]
     )
-    suspects = balances.selectExpr(
+    values = balances.selectExpr(
         "investment_id",
         "institution_id",
         f"""stack(2,
-            'quantity', IF(gross_amount <> 0 AND {GROSS_MISMATCH}, quantity, NULL),
-            'financial_transaction_tax_amount',
-            IF({FILLER_TAX}, financial_transaction_tax_amount, NULL)) AS (field, value)""",
+            'quantity', quantity, gross_amount <> 0 AND {GROSS_MISMATCH},
+            'financial_transaction_tax_amount', financial_transaction_tax_amount, {FILLER_TAX})
+            AS (field, value, contradicts)""",
     )
     return summarize(
-        suspects.where("value IS NOT NULL"),
+        values.where("value IS NOT NULL"),
         ["field", "value"],
-        records="count(*)",
-        investment_count="count(DISTINCT investment_id)",
-        institution_count="count(DISTINCT institution_id)",
-    ).where(f"investment_count >= {min_investments}")
+        records="count_if(contradicts)",
+        investment_count="count(DISTINCT IF(contradicts, investment_id, NULL))",
+        institution_count="count(DISTINCT IF(contradicts, institution_id, NULL))",
+        contradicting_share="count_if(contradicts) / count(*)",
+    ).where(f"investment_count >= {min_investments} AND contradicting_share >= {min_share}")
 
 
 def dotted_tax_ids(raw_positions: DataFrame) -> DataFrame:
     """Per delivered investment type, known or not, how many tax ids contain a dot."""
-    tax_ids = "STRUCT<issuerInstitutionCnpjNumber: STRING, debtorCnpjNumber: STRING>"
+
+    def count_dotted(member: str) -> str:
+        # Parsing drops the zeros, and with them the dot, from a bare number such as 12.00.
+        bare_with_dot = literal(rf'"{member}"\s*:\s*-?[0-9]+\.')
+        written = f"ids.{member} IS NOT NULL AND payload_json RLIKE {bare_with_dot}"
+        return f"count_if(contains(ids.{member}, '.') OR {written})"
+
+    tax_ids = "STRUCT<data: STRUCT<issuerInstitutionCnpjNumber: STRING, debtorCnpjNumber: STRING>>"
     details = raw_positions.where(f"payload_kind = '{DETAIL}'").selectExpr(
-        "investment_type", f"{json_object('payload_json', '.data', tax_ids)} AS ids"
+        "investment_type", "payload_json", f"{json_object('payload_json', tax_ids)}.data AS ids"
     )
     return summarize(
         details,
         ["investment_type"],
-        issuer_tail_count="count_if(contains(ids.issuerInstitutionCnpjNumber, '.'))",
-        debtor_tail_count="count_if(contains(ids.debtorCnpjNumber, '.'))",
+        issuer_tail_count=count_dotted("issuerInstitutionCnpjNumber"),
+        debtor_tail_count=count_dotted("debtorCnpjNumber"),
         record_count="count(*)",
     )

@@ -1,4 +1,4 @@
--- Values that contradict their own balance in three investments or more.
+-- Values that contradict half of their balances or more, in at least three investments.
 -- uses: stage_position_balances
 WITH balances AS (
     SELECT
@@ -6,23 +6,26 @@ WITH balances AS (
         nullif(abs(ifnull(price_factor, 1)), 0) AS shares,
         abs(gross_amount * ifnull(price_factor, 1) - quantity * price) AS gap
     FROM stage_position_balances
-), suspects (field, value, investment_id, institution_id) AS (
-    SELECT 'quantity', quantity, investment_id, institution_id
+), carried (field, value, investment_id, institution_id, contradicts) AS (
+    SELECT
+        'quantity', quantity, investment_id, institution_id,
+        gross_amount <> 0 AND gap > 0.02 * shares AND 200 * gap > abs(gross_amount) * shares
     FROM balances
-    WHERE gross_amount <> 0 AND gap > 0.02 * shares AND 200 * gap > abs(gross_amount) * shares
     UNION ALL
     SELECT
         'financial_transaction_tax_amount', financial_transaction_tax_amount, investment_id,
-        institution_id
+        institution_id,
+        financial_transaction_tax_amount <> 0
+            AND gross_amount - net_amount - ifnull(income_tax_amount, 0) BETWEEN -0.02 AND 0.02
     FROM balances
-    WHERE financial_transaction_tax_amount <> 0
-        AND gross_amount - net_amount - ifnull(income_tax_amount, 0) BETWEEN -0.02 AND 0.02
 )
 SELECT
     field, value,
-    count(*) AS records,
-    count(DISTINCT investment_id) AS investment_count,
-    count(DISTINCT institution_id) AS institution_count
-FROM suspects
+    count(*) FILTER (contradicts) AS records,
+    count(DISTINCT investment_id) FILTER (contradicts) AS investment_count,
+    count(DISTINCT institution_id) FILTER (contradicts) AS institution_count,
+    count(*) FILTER (contradicts) / count(*) AS contradicting_share
+FROM carried
+WHERE value IS NOT NULL
 GROUP BY ALL
-HAVING investment_count >= 3
+HAVING investment_count >= 3 AND contradicting_share >= 0.5

@@ -1,7 +1,7 @@
 """The input tables, read with their declared schemas from a folder of ``NAME.parquet`` entries."""
 
-from collections.abc import Callable
-from typing import NamedTuple
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,15 +52,26 @@ SCHEMAS = {
 }
 
 
-class Feeds(NamedTuple):
+@dataclass(frozen=True)
+class Feeds:
     """The raw rows of both feeds, as batches or as streams."""
 
     positions: DataFrame
     transactions: DataFrame
+    # Lists the input again; a DataFrame keeps the files that were there when it was made.
+    reread: Callable[[], "Feeds"] | None = None
+
+    def __iter__(self) -> Iterator[DataFrame]:
+        return iter((self.positions, self.transactions))
+
+    def current(self) -> "Feeds":
+        """The feeds with whatever has arrived since they were opened."""
+        return self.reread() if self.reread else self
 
     def each(self, step: Callable[[DataFrame], DataFrame]) -> "Feeds":
         """Both feeds after the same step."""
-        return Feeds(step(self.positions), step(self.transactions))
+        reread = self.reread and (lambda: self.current().each(step))
+        return Feeds(step(self.positions), step(self.transactions), reread)
 
     def combined(self) -> DataFrame:
         """The rows of both feeds, told apart by ``feed``; the other feed's columns are null."""
@@ -93,7 +104,11 @@ def read_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_feeds(spark: SparkSession, data_dir: str) -> Feeds:
     """Both raw feeds."""
-    return Feeds(read_positions(spark, data_dir), read_transactions(spark, data_dir))
+    return Feeds(
+        read_positions(spark, data_dir),
+        read_transactions(spark, data_dir),
+        reread=lambda: read_feeds(spark, data_dir),
+    )
 
 
 def stream_feed(

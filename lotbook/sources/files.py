@@ -43,11 +43,6 @@ class Folder:
         found = self._fs.globStatus(self._locate(pattern)) or []
         return [status.getPath().getName() for status in found]
 
-    def last_name(self, pattern: str) -> str | None:
-        """The last of ``names``, without fetching the others."""
-        found = self._fs.globStatus(self._locate(pattern))
-        return found[len(found) - 1].getPath().getName() if found else None
-
     def is_file(self, name: str) -> bool:
         """Whether an entry exists and is not a folder."""
         return self._fs.isFile(self._locate(name))

@@ -5,8 +5,8 @@ takes effect only when a numbered commit file, listing the folders to read, appe
 
 * A job that stops before its commit leaves the table as it was.
 * Of two jobs that start from the same version only one can commit the next.
-* An upsert writes just its own rows, and readers leave out the older rows that it replaces. A
-  run therefore writes in proportion to what arrived, not to the size of the table.
+* An upsert writes its own rows as a patch, and readers leave out the older rows that it replaces.
+  Patches are folded into each other now and then. Only ``replace`` and ``compact`` write the base.
 
 Commits rely on a rename that refuses to overwrite, as HDFS has. On an object store without one,
 give each table a single writer.
@@ -19,27 +19,36 @@ from dataclasses import asdict, dataclass, field, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lotbook.functions.sql import literal
 from lotbook.operators.checks import require_columns
 from lotbook.operators.groups import join_groups, summarize
 from lotbook.sources.files import Folder
 
-# Upserts are folded into one folder when there are more than this, to keep reads simple.
+# A read opens the folders of at most this many patches.
 MAX_PATCHES = 24
 
 _DATA = "data"
 
+# Bookkeeping that is committed together with rows, or a function that gives it from those rows.
+Notes = Mapping[str, object] | Callable[[DataFrame], Mapping[str, object]] | None
+
 
 class ConcurrentCommit(RuntimeError):
     """Another job changed the table first. Reload it and redo the work."""
 
 
+class VersionWithdrawn(LookupError):
+    """The version held rows that have since been erased or purged."""
+
+
 @dataclass(frozen=True)
 class Patch:
-    """One upsert: the folder of its rows and the folder of the key values that it replaces."""
+    """The folder of the rows of some ``upserts``, and that of the key values which they replace."""
 
     version: int
     rows: str
     replaces: str
+    upserts: int = 1
 
 
 @dataclass(frozen=True)
@@ -49,10 +58,15 @@ class Commit:
     version: int
     columns: Mapping[str, str]
     base: str
+    # The oldest version from which the changes can still be told, and the oldest that may be read.
     base_version: int
+    readable_from: int = 0
     keys: Sequence[str] = ()
     patches: Sequence[Patch] = ()
-    notes: Mapping[str, int] = field(default_factory=dict)
+    notes: Mapping[str, object] = field(default_factory=dict)
+    clustered_by: Sequence[str] = ()
+    description: str = ""
+    meanings: Mapping[str, str] = field(default_factory=dict)
 
     @property
     def folders(self) -> set[str]:
@@ -61,9 +75,30 @@ class Commit:
         return {self.base, *patched}
 
 
+@dataclass(frozen=True)
+class Layout:
+    """How a table's files are arranged, and what is stored with them for its readers."""
+
+    partition_by: Sequence[str] = ()  # a full write makes one folder per value
+    clustered_by: Sequence[str] = ()  # each file holds one range of these
+    sorted_by: Sequence[str] = ()  # the further order within files
+    description: str = ""
+    meanings: Mapping[str, str] = field(default_factory=dict)
+
+    @property
+    def order(self) -> list[str]:
+        """All columns that the rows are ordered by."""
+        return list(dict.fromkeys([*self.clustered_by, *self.sorted_by]))
+
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """The rows as they are to be written."""
+        ranged = rows.repartitionByRange(*self.order) if self.clustered_by else rows
+        return ranged.sortWithinPartitions(*self.order) if self.order else ranged
+
+
 @dataclass(frozen=True)
 class Draft:
-    """Replacement rows that are written and can be checked, but that no reader sees yet."""
+    """New rows that are written and can be checked, but that no reader sees yet."""
 
     rows: DataFrame
     commit: Callable[[], None]
@@ -76,8 +111,8 @@ def _commit_name(version: int) -> str:
 class Table:
     """A handle on one table. It stays on the version it opened or committed until ``reload``.
 
-    With ``declared`` column types, a write of anything else is refused. With ``partition_by``,
-    a full write makes one folder per value of those columns.
+    With ``declared`` column types, a write of anything else is refused. ``before_commit`` may
+    raise to stop a commit.
     """
 
     def __init__(
@@ -85,19 +120,25 @@ class Table:
         spark: SparkSession,
         path: str,
         declared: Mapping[str, str] | None = None,
-        partition_by: Sequence[str] = (),
+        layout: Layout = Layout(),
+        before_commit: Callable[[], None] = lambda: None,
     ):
         self.spark = spark
         self.path = path
         self.declared = declared
-        self.partition_by = partition_by
+        self.layout = layout
+        self._before_commit = before_commit
         self._folder = Folder(spark, path)
+        self._head: Commit | None = None
         self.reload()
 
     def reload(self) -> None:
         """Move to the newest version."""
-        newest = self._folder.last_name("_commit-*.json")
-        self._head = self._load(newest) if newest else None
+        self._head = self._newest()
+
+    def is_current(self) -> bool:
+        """Whether nobody else has committed since this handle's version."""
+        return not self._folder.is_file(_commit_name(self.version + 1))
 
     @property
     def exists(self) -> bool:
@@ -110,32 +151,42 @@ class Table:
         return self._head.version if self._head else 0
 
     @property
-    def notes(self) -> Mapping[str, int]:
+    def head(self) -> Commit:
+        """What is stored about this handle's version."""
+        if self._head is None:
+            raise FileNotFoundError(f"no table has been committed at {self.path}")
+        return self._head
+
+    @property
+    def notes(self) -> Mapping[str, object]:
         """The bookkeeping that writers committed together with their rows."""
         return self._head.notes if self._head else {}
 
     def stored_bytes(self) -> int:
         """The size of the files behind the current version."""
-        return sum(self._folder.size_of(name) for name in self._commit_at().folders)
+        return sum(self._folder.size_of(name) for name in self.head.folders)
 
     def read(self, version: int | None = None) -> DataFrame:
-        """The rows of the current version, or of an earlier one."""
-        commit = self._commit_at(version)
+        """The rows of this handle's version, or of an earlier one that was not withdrawn.
+
+        If the handle's own version was withdrawn, the newest is read in its place.
+        """
+        commit = self._readable(version)
         if not commit.patches:
             return self._scan(commit, commit.base)
         return self._compare(commit, commit.version).drop("added", "removed")
 
     def read_with_replaced(self) -> DataFrame:
         """The current rows and some that they replaced, for readers who can save the join."""
-        return self._written_rows(self._commit_at()).drop("_written")
+        return self._written_rows(self._readable()).drop("_written")
 
     def compared_with(self, version: int) -> DataFrame | None:
         """The rows of an earlier ``version`` and of the current one, from a single scan.
 
         Those only in the current one are marked ``added``, those only in the earlier one
-        ``removed``. None if the whole table was rewritten since, so that any row may differ.
+        ``removed``. None if rewriting has since made the changes unknown.
         """
-        commit = self._commit_at()
+        commit = self._readable()
         return None if version < commit.base_version else self._compare(commit, version)
 
     def changed_since(self, version: int) -> DataFrame | None:
@@ -143,59 +194,77 @@ class Table:
         rows = self.compared_with(version)
         return None if rows is None else rows.where("added OR removed").drop("added", "removed")
 
-    def draft(self, rows: DataFrame, notes: Mapping[str, int] | None = None) -> Draft:
-        """Write a replacement for all rows, to be committed once the caller has checked it."""
+    def draft(self, rows: DataFrame, notes: Notes = None, withdraw: bool = False) -> Draft:
+        """Write a replacement for all rows, to be committed once the caller has checked it.
+
+        With ``withdraw``, no earlier version can be read after the commit.
+        """
         columns = dict(rows.dtypes)
         require_columns(self.path, columns, self.declared or columns)
-        version = self.version + 1
-        base = self._write(rows, self.partition_by)
-        commit = Commit(version, columns, base, version, notes={**self.notes, **(notes or {})})
-        return Draft(self._scan(commit, base), lambda: self._commit(commit))
-
-    def replace(self, rows: DataFrame, notes: Mapping[str, int] | None = None) -> DataFrame:
-        """Replace all rows, and return them as read back."""
-        draft = self.draft(rows, notes)
-        draft.commit()
-        return draft.rows
+        version, layout = self.version + 1, self.layout
+        commit = Commit(
+            version,
+            columns,
+            base=self._write(layout.arrange(rows), layout.partition_by),
+            base_version=version,
+            readable_from=self._head.readable_from if self._head and not withdraw else version,
+            clustered_by=layout.clustered_by,
+            description=layout.description,
+            meanings=layout.meanings,
+        )
+        return self._draft_of(commit, commit.base, notes)
 
-    def upsert(
+    def draft_upsert(
         self,
         rows: DataFrame,
         keys: Sequence[str],
         scope: DataFrame | None = None,
-        notes: Mapping[str, int] | None = None,
-    ) -> DataFrame:
-        """Put ``rows`` in the place of the stored rows with the same ``keys``, and read them back.
+        notes: Notes = None,
+    ) -> Draft:
+        """Write ``rows`` to take the place of the stored rows with the same ``keys``.
 
         With a ``scope`` of key values, which must cover ``rows``, all stored rows in the scope
         go, so those without a successor are deleted.
         """
         if not self.exists:
-            return self.replace(rows, notes=notes)
-        require_columns(self.path, dict(rows.dtypes), self._head.columns)
-        patches = self._head.patches
-        if len(patches) >= MAX_PATCHES or (patches and list(self._head.keys) != list(keys)):
-            self.compact()
-        version = self.version + 1
+            return self.draft(rows, notes)
+        head = self.head
+        require_columns(self.path, dict(rows.dtypes), head.columns)
+        if head.patches and list(head.keys) != list(keys):
+            raise ValueError(f"{self.path} has upserts by {list(head.keys)}; compact it first")
+        if len(head.patches) >= MAX_PATCHES:
+            head = self._with_folded_patches(head)
+        version = head.version + 1
         stamp = f"{version} AS _written"
-        written = self._write(rows.selectExpr("*", stamp))
+        written = self._write(self.layout.arrange(rows.selectExpr("*", stamp)))
         replaces = written if scope is None else self._write(scope.selectExpr(*keys, stamp))
-        self._commit(
-            replace(
-                self._head,
-                version=version,
-                keys=list(keys),
-                patches=[*self._head.patches, Patch(version, written, replaces)],
-                notes={**self.notes, **(notes or {})},
-            )
-        )
-        return self._scan(self._head, written)
+        patches = [*head.patches, Patch(version, written, replaces)]
+        commit = replace(head, version=version, keys=list(keys), patches=patches)
+        return self._draft_of(commit, written, notes)
+
+    def replace(self, rows: DataFrame, notes: Notes = None, withdraw: bool = False) -> DataFrame:
+        """Commit a ``draft`` at once, and return its rows as read back."""
+        draft = self.draft(rows, notes, withdraw)
+        draft.commit()
+        return draft.rows
+
+    def upsert(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        scope: DataFrame | None = None,
+        notes: Notes = None,
+    ) -> DataFrame:
+        """Commit a ``draft_upsert`` at once, and return its rows as read back."""
+        draft = self.draft_upsert(rows, keys, scope, notes)
+        draft.commit()
+        return draft.rows
 
-    def compact(self, arrange: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
-        """Rewrite the same rows into one folder, in the layout that ``arrange`` gives them."""
-        head = self._commit_at()
+    def compact(self, arrange: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """Rewrite the same rows into one folder, in the table's layout or as ``arrange`` has it."""
+        head = self.head
         last_change = head.patches[-1].version if head.patches else head.base_version
-        base = self._write(arrange(self.read()), self.partition_by)
+        base = self._write((arrange or self.layout.arrange)(self.read()), self.layout.partition_by)
         self._commit(
             replace(head, version=head.version + 1, base=base, base_version=last_change, patches=())
         )
@@ -213,19 +282,39 @@ class Table:
             self._folder.remove_own(name)
 
     def _unread_folders(self) -> list[str]:
-        in_use = self._head.folders if self._head else set()
+        newest = self._newest()
+        in_use = newest.folders if newest else set()
         return [name for name in self._folder.names(f"{_DATA}-*") if name not in in_use]
 
-    def _load(self, name: str) -> Commit:
-        stored = json.loads(self._folder.read_text(name))
+    def _load(self, version: int) -> Commit:
+        stored = json.loads(self._folder.read_text(_commit_name(version)))
         return Commit(**{**stored, "patches": [Patch(**patch) for patch in stored["patches"]]})
 
-    def _commit_at(self, version: int | None = None) -> Commit:
-        if self._head is None:
-            raise FileNotFoundError(f"no table has been committed at {self.path}")
-        return self._head if version in (None, self.version) else self._load(_commit_name(version))
+    def _newest(self) -> Commit | None:
+        """Versions have no gaps, so the last is found by probing and no folder is listed."""
+        newest, step = self.version, 1
+        while step:
+            if self._folder.is_file(_commit_name(newest + step)):
+                newest, step = newest + step, step * 2
+            else:
+                step //= 2
+        return self._head if newest == self.version else self._load(newest)
+
+    def _readable(self, version: int | None = None) -> Commit:
+        head, newest = self.head, self._newest()
+        if (version or head.version) >= newest.readable_from:
+            return head if version in (None, head.version) else self._load(version)
+        if version:
+            raise VersionWithdrawn(f"version {version} of {self.path} can no longer be read")
+        return newest
+
+    def _draft_of(self, commit: Commit, folder: str, notes: Notes) -> Draft:
+        rows = self._scan(commit, folder)
+        noted = {**self.notes, **(notes(rows) if callable(notes) else notes or {})}
+        return Draft(rows, lambda: self._commit(replace(commit, notes=noted)))
 
     def _commit(self, commit: Commit) -> None:
+        self._before_commit()
         if not self._folder.create_text(_commit_name(commit.version), json.dumps(asdict(commit))):
             raise ConcurrentCommit(f"version {commit.version} of {self.path} already exists")
         self._head = commit
@@ -237,8 +326,9 @@ class Table:
 
     def _scan(self, commit: Commit, *names: str, stamped: bool = False) -> DataFrame:
         columns = {**commit.columns, **({"_written": "int"} if stamped else {})}
-        schema = ", ".join(f"{column} {kind}" for column, kind in columns.items())
-        rows = self.spark.read.schema(schema).parquet(*map(self._folder.uri_of, names))
+        comments = {name: f"COMMENT {literal(text)}" for name, text in commit.meanings.items()}
+        schema = (f"{name} {kind} {comments.get(name, '')}" for name, kind in columns.items())
+        rows = self.spark.read.schema(", ".join(schema)).parquet(*map(self._folder.uri_of, names))
         return rows.selectExpr(*columns)
 
     def _written_rows(self, commit: Commit) -> DataFrame:
@@ -247,6 +337,27 @@ class Table:
         upserted = [patch.rows for patch in commit.patches]
         return base.unionByName(self._scan(commit, *upserted, stamped=True)) if upserted else base
 
+    def _with_folded_patches(self, commit: Commit) -> Commit:
+        """The same rows with the newest patches written as one, without what they replaced.
+
+        An older patch joins in only once the newer ones stand for as many upserts as it does, so
+        a row is rewritten a logarithmic number of times.
+        """
+        older, folded = list(commit.patches[:-2]), list(commit.patches[-2:])
+        while older and older[-1].upserts <= sum(patch.upserts for patch in folded):
+            folded.insert(0, older.pop())
+        replaced = self._scan(commit, *(patch.replaces for patch in folded), stamped=True)
+        last_upserts = summarize(replaced, commit.keys, _written="max(_written)")
+        rows = self._scan(commit, *(patch.rows for patch in folded), stamped=True)
+        standing = join_groups(rows, last_upserts, [*commit.keys, "_written"], "left_semi")
+        patch = Patch(
+            folded[-1].version,
+            self._write(self.layout.arrange(standing)),
+            self._write(last_upserts),
+            sum(patch.upserts for patch in folded),
+        )
+        return replace(commit, patches=[*older, patch], base_version=patch.version)
+
     def _compare(self, commit: Commit, earlier: int) -> DataFrame:
         rows = self._written_rows(commit)
         if not commit.patches:

@@ -2,24 +2,25 @@
 
 Beside each table lies the winning delivery of every key. A batch is folded into these winners
 by the rule that the batch build uses. That rule takes a maximum, so neither the order of the
-batches nor a repeated batch changes the outcome.
+batches, nor a repeated batch, nor a former winner changes the outcome.
 """
 
-from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lotbook.domain import grains
 from lotbook.operators.groups import rows_in
+from lotbook.operators.pruning import rows_near
 from lotbook.plans.admission import judge
 from lotbook.plans.lots import lot_sides, newest_sides, repair_and_key
 from lotbook.plans.transactions import identified_deliveries, latest_deliveries, typed_transactions
 from lotbook.sources.scratch import materialize
-from lotbook.sources.tables import Table
 from lotbook.streaming.running import start_into
 from lotbook.warehouse.canonical import store_run
+from lotbook.warehouse.intake import admissible
 from lotbook.warehouse.layout import (
     LOTS,
     NEWEST_DELIVERIES,
@@ -29,35 +30,29 @@ from lotbook.warehouse.layout import (
 )
 
 
-def _fold(
-    winners: Table,
-    arrivals: DataFrame,
-    choose: Callable[[DataFrame], DataFrame],
-    unit: Sequence[str],
-) -> DataFrame:
-    """Let ``arrivals`` compete with the stored winners; return all winners of the touched units."""
-    if winners.exists:
-        arrivals = materialize(arrivals, "arrivals")
-        arrivals = rows_in(winners.read(), arrivals, unit).unionByName(arrivals)
-    return winners.upsert(choose(arrivals), unit)
-
-
 def absorb_positions(warehouse: Warehouse, raw_positions: DataFrame) -> None:
     """Take in a batch of position rows and judge again every sync that it touches."""
-    syncs = _fold(
-        warehouse.table(NEWEST_LOT_SIDES), lot_sides(raw_positions), newest_sides, grains.SYNC
-    )
+    winners, sides = warehouse.table(NEWEST_LOT_SIDES), lot_sides(admissible(warehouse, raw_positions))
+    if winners.exists:
+        sides = materialize(sides, "arrivals")
+        stored = rows_near(winners.read_with_replaced(), sides, grains.SYNC, "ingested_at")
+        sides = stored.drop("ingested_at").unionByName(sides)
+    newest = newest_sides(sides).selectExpr("*", "owner.ingested_at")
+    syncs = winners.upsert(newest, grains.SYNC).drop("ingested_at")
     store_run(warehouse.table(LOTS), judge(repair_and_key(syncs)), grains.LOT)
 
 
 def absorb_transactions(warehouse: Warehouse, raw_transactions: DataFrame) -> None:
     """Take in a batch of deliveries; each replaces the stored one only if it outranks it."""
-    latest = _fold(
-        warehouse.table(NEWEST_DELIVERIES),
-        identified_deliveries(raw_transactions),
-        latest_deliveries,
-        grains.TRANSACTION,
-    )
+    winners = warehouse.table(NEWEST_DELIVERIES)
+    deliveries = identified_deliveries(admissible(warehouse, raw_transactions))
+    if winners.exists:
+        deliveries = materialize(deliveries, "arrivals")
+        # A winner that arrived before the whole batch loses to it, and need not be read.
+        (oldest,) = deliveries.selectExpr("string(min(ingested_at))").first()
+        rivals = winners.read_with_replaced().where(F.col("ingested_at") >= F.lit(oldest))
+        deliveries = rows_in(rivals, deliveries, grains.TRANSACTION).unionByName(deliveries)
+    latest = winners.upsert(latest_deliveries(deliveries), grains.TRANSACTION)
     store_run(warehouse.table(TRANSACTIONS), typed_transactions(latest), grains.TRANSACTION)
 
 

@@ -1,11 +1,14 @@
 """The build: raw feeds to canonical tables to published tables, with a gate after each layer."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame
 
+from lotbook.domain import grains
+from lotbook.domain.families import FAMILIES, per_family
 from lotbook.functions.amounts import MEASURE
 from lotbook.functions.sql import literal
 from lotbook.operators.checks import require_pass
@@ -15,7 +18,9 @@ from lotbook.plans.transactions import latest_transactions
 from lotbook.quality import defects, gates
 from lotbook.session import run_together
 from lotbook.sources.feeds import Feeds
-from lotbook.warehouse.canonical import store_run, upsert_lots, upsert_transactions
+from lotbook.warehouse import audit
+from lotbook.warehouse.canonical import marks, store_run, upsert_lots, upsert_transactions
+from lotbook.warehouse.intake import admissible_feeds
 from lotbook.warehouse.layout import (
     CANONICAL_GATE,
     DEFECT_LEDGER,
@@ -29,11 +34,12 @@ from lotbook.warehouse.layout import (
     TRANSACTIONS,
     Warehouse,
 )
-from lotbook.warehouse.publish import PUBLISHED_TABLES, draft_published
-from lotbook.warehouse.refresh import refresh_published
+from lotbook.warehouse.publish import PUBLISHED_TABLES, commit_published, draft_published, publish
+from lotbook.warehouse.refresh import draft_refresh, refresh_published, unpublished_changes
+from lotbook.warehouse.staged import Staged
 
 # The column whose total stands for each table in a summary.
-_CONTROL_TOTALS = {
+CONTROL_TOTALS = {
     LOTS: "gross_amount",
     TRANSACTIONS: "gross_amount",
     HOLDINGS: "gross_amount_reported",
@@ -58,6 +64,11 @@ class BuildOptions:
     incremental: bool = False
     backfill_from: date | None = None
 
+    @property
+    def upserts(self) -> bool:
+        """Whether the canonical tables are upserted rather than replaced."""
+        return self.incremental or self.backfill_from is not None
+
 
 FULL_BUILD = BuildOptions()
 
@@ -65,7 +76,7 @@ FULL_BUILD = BuildOptions()
 def build_canonical(warehouse: Warehouse, feeds: Feeds, options: BuildOptions = FULL_BUILD) -> None:
     """Write the lots and the transactions."""
     lots, transactions = warehouse.table(LOTS), warehouse.table(TRANSACTIONS)
-    if options.incremental or options.backfill_from:
+    if options.upserts:
         run_together(
             warehouse.spark,
             lambda: upsert_lots(lots, feeds.positions, options.backfill_from),
@@ -89,66 +100,138 @@ def store_redelivery_ledger(warehouse: Warehouse, raw_positions: DataFrame) -> D
     return warehouse.table(REDELIVERY_LEDGER).replace(defects.redeliveries(raw_positions))
 
 
-def _build_once(warehouse: Warehouse, feeds: Feeds, options: BuildOptions) -> None:
-    def gate(name: str, report: DataFrame) -> None:
-        stored = warehouse.table(name).replace(report)
-        if options.strict:
-            require_pass(name, stored)
+def _checked(warehouse: Warehouse, check: Callable, work: Callable, strict: bool) -> None:
+    """Run a check of some input and the work that uses it; if ``strict``, the check goes first."""
+    if strict:
+        check()
+        work()
+    else:
+        run_together(warehouse.spark, work, check)
+
+
+def _store_gate(warehouse: Warehouse, name: str, report: DataFrame, strict: bool) -> None:
+    stored = warehouse.table(name).replace(report)
+    if strict:
+        require_pass(name, stored)
 
-    def check_raw() -> None:
+
+def _take_in(warehouse: Warehouse, offered: Feeds, options: BuildOptions) -> None:
+    """The first half of a build: the checks of the raw rows, and the canonical tables."""
+    spark, feeds = warehouse.spark, admissible_feeds(warehouse, offered)
+    if not options.checks:
+        build_canonical(warehouse, feeds, options)
+        return
+    staged = Staged.of(feeds)
+    positions, deliveries = staged.records()
+
+    def check() -> None:
+        envelopes = gates.check_typed_envelopes(*staged)
         run_together(
-            warehouse.spark,
-            lambda: store_defect_ledger(warehouse, feeds),
-            lambda: store_redelivery_ledger(warehouse, feeds.positions),
-            lambda: gate(ENVELOPE_GATE, gates.check_envelopes(feeds)),
+            spark,
+            lambda: warehouse.table(DEFECT_LEDGER).replace(defects.typed_ledger(positions, deliveries)),
+            lambda: warehouse.table(REDELIVERY_LEDGER).replace(defects.redelivered_lots(positions)),
+            lambda: _store_gate(warehouse, ENVELOPE_GATE, envelopes, options.strict),
         )
 
-    def check_canonical() -> None:
-        lots, transactions = warehouse.read(LOTS), warehouse.read(TRANSACTIONS)
-        gate(CANONICAL_GATE, gates.check_canonical(lots, transactions))
-
-    def canonical_layer() -> None:
-        if options.tables:
+    def store() -> None:
+        if options.tables and options.upserts:
             build_canonical(warehouse, feeds, options)
+        elif options.tables:
+            run_together(
+                spark,
+                lambda: store_run(warehouse.table(LOTS), staged.judged_lots()),
+                lambda: store_run(warehouse.table(TRANSACTIONS), staged.latest_transactions()),
+            )
+
+    _checked(warehouse, check, store, options.strict)
+
+
+def _publish_checked(warehouse: Warehouse, options: BuildOptions) -> None:
+    """The second half of a checked build: the canonical gate, the published tables, their gate."""
 
-    def published_layer() -> None:
+    def check() -> None:
+        report = gates.check_canonical(warehouse.read(LOTS), warehouse.read(TRANSACTIONS))
+        _store_gate(warehouse, CANONICAL_GATE, report, options.strict)
+
+    def store() -> None:
         drafts = draft_published(warehouse) if options.tables else {}
-        if options.checks:
-            rows = {
-                name: drafts[name].rows if drafts else warehouse.read(name)
-                for name in PUBLISHED_TABLES
-            }
-            declarations = list(warehouse.declarations.values())
-            gate(OUTPUT_GATE, gates.check_published(rows, declarations))
-        for draft in drafts.values():
-            draft.commit()
-
-    for check_input, layer in ((check_raw, canonical_layer), (check_canonical, published_layer)):
-        if not options.checks:
-            layer()
-        elif options.strict:
-            check_input()
-            layer()
-        else:
-            run_together(warehouse.spark, layer, check_input)
+        rows = {
+            name: drafts[name].rows if drafts else warehouse.read(name) for name in PUBLISHED_TABLES
+        }
+        report = gates.check_published(rows, list(warehouse.declarations.values()))
+        _store_gate(warehouse, OUTPUT_GATE, report, options.strict)
+        commit_published(warehouse, drafts)
+
+    _checked(warehouse, check, store, options.strict)
 
 
 def build(warehouse: Warehouse, feeds: Feeds, options: BuildOptions = FULL_BUILD) -> None:
-    """Build the warehouse. It is safe to repeat, to overlap with another build, and to stop."""
-    warehouse.run_job(lambda: _build_once(warehouse, feeds, options))
+    """Build the warehouse. It is safe to repeat, to overlap with other jobs, and to stop.
 
+    Each half is a job of its own, so the second publishes whatever the canonical tables hold by
+    then, also if another run has added to them in between.
+    """
+    if not (options.tables or options.checks):
+        return
+    warehouse.run_job(lambda: _take_in(warehouse, feeds, options))
+    if options.checks:
+        warehouse.run_job(lambda: _publish_checked(warehouse, options))
+    else:
+        warehouse.run_job(lambda: publish(warehouse))
 
-def refresh(warehouse: Warehouse, feeds: Feeds) -> None:
-    """Take in new arrivals and recompute only the published rows that they can affect.
 
-    No checks are run. It is meant for the frequent runs between checked builds.
-    """
+def _take_in_arrivals(warehouse: Warehouse, offered: Feeds, strict: bool) -> None:
+    spark, feeds = warehouse.spark, admissible_feeds(warehouse, offered)
+    lots, transactions = warehouse.table(LOTS), warehouse.table(TRANSACTIONS)
+    lot_marks, delivery_marks = run_together(spark, lambda: marks(lots), lambda: marks(transactions))
+    staged = Staged.of(audit.rows_to_examine(warehouse, feeds, [lot_marks, delivery_marks]))
+    # A reopened sync also brings old deliveries, which may have been outranked in another sync.
+    since_mark = per_family({family: literal(delivery_marks.get(family, "")) for family in FAMILIES})
+    delivered = staged.latest_transactions().where(f"string(ingested_at) >= {since_mark}")
+
+    # The findings are stored before the marks move, so a stop in between loses none.
+    audit.record_findings(warehouse, staged, strict)
+    run_together(
+        spark,
+        lambda: store_run(lots, staged.judged_lots(), grains.LOT, lot_marks),
+        lambda: store_run(transactions, delivered, grains.TRANSACTION, delivery_marks),
+    )
 
-    def job() -> None:
-        build_canonical(warehouse, feeds, BuildOptions(incremental=True))
-        refresh_published(warehouse)
 
-    warehouse.run_job(job)
+def _publish_changes(warehouse: Warehouse, strict: bool) -> None:
+    changes = unpublished_changes(warehouse)
+    if changes is None:
+        changed = [warehouse.read(LOTS), warehouse.read(TRANSACTIONS)]
+    else:
+        changed = [rows.where("added") for rows in changes]
+    drafts = {}
+    _checked(
+        warehouse,
+        lambda: audit.record_gate(warehouse, CANONICAL_GATE, gates.check_canonical(*changed), strict),
+        lambda: drafts.update(draft_refresh(warehouse)),
+        strict,
+    )
+    if drafts:
+        rows = {name: drafts[name].rows for name in PUBLISHED_TABLES}
+        report = gates.check_published(rows, list(warehouse.declarations.values()))
+        audit.record_gate(warehouse, OUTPUT_GATE, report, strict)
+        commit_published(warehouse, drafts)
+
+
+def refresh(warehouse: Warehouse, feeds: Feeds, checks: bool = True, strict: bool = False) -> None:
+    """Take in new arrivals and recompute only the published rows that they can affect.
+
+    With ``checks``, the syncs that got rows and the rows that change go through the same checks
+    as in a build, and the results are added to the audit history. With ``strict``, an error
+    raises ``GateFailed`` before any table that depends on the failing rows changes.
+    """
+    if checks or strict:
+        warehouse.run_job(lambda: _take_in_arrivals(warehouse, feeds, strict))
+        warehouse.run_job(lambda: _publish_changes(warehouse, strict))
+    else:
+        unchecked = BuildOptions(checks=False, incremental=True)
+        warehouse.run_job(lambda: _take_in(warehouse, feeds, unchecked))
+        warehouse.run_job(lambda: refresh_published(warehouse))
 
 
 def table_summary(warehouse: Warehouse) -> DataFrame:
@@ -161,11 +244,11 @@ def table_summary(warehouse: Warehouse) -> DataFrame:
             f"{literal(name)} AS table_name",
             "product_family",
             f"{'size(data_quality_flags) > 0' if has_flags else 'false'} AS flagged",
-            f"CAST({_CONTROL_TOTALS[name]} AS {MEASURE}) AS gross",
+            f"CAST({CONTROL_TOTALS[name]} AS {MEASURE}) AS gross",
         )
 
     return summarize(
-        reduce(DataFrame.unionByName, map(measures, _CONTROL_TOTALS)),
+        reduce(DataFrame.unionByName, map(measures, CONTROL_TOTALS)),
         ["table_name", "product_family"],
         row_count="count(*)",
         flagged_rows="count_if(flagged)",

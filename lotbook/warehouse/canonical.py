@@ -1,7 +1,7 @@
 """Writing the two canonical tables, in full or from a mark.
 
-A family's mark is the newest ``ingested_at`` that its table already holds. It is read from the
-table itself, so there is no separate state that could disagree with it. A run reads from the
+A family's mark is the newest ``ingested_at`` that its table already holds. An incremental run
+commits the new marks together with its rows, so the two cannot disagree. A run reads from the
 mark inclusive: the rows of one arrival batch share a stamp, and the last run may have seen only
 part of that batch. Rows that turn up with a stamp before the mark need a backfill.
 """
@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from lotbook.domain import grains
 from lotbook.domain.families import FAMILIES, delivered_as
 from lotbook.functions.sql import literal, time_text
-from lotbook.operators.groups import rows_in, summarize
+from lotbook.operators.groups import summarize
+from lotbook.operators.pruning import rows_near
 from lotbook.plans.admission import judged_lots
 from lotbook.plans.lots import REPAIRS
 from lotbook.plans.staging import position_records
@@ -22,31 +23,54 @@ from lotbook.plans.transactions import latest_transactions
 from lotbook.sources.scratch import materialize, scratch_scope
 from lotbook.sources.tables import Table
 
+Marks = Mapping[str, str]
+
+# The notes of a table whose next incremental run has to read the whole feed.
+WITHOUT_MARKS = {"marks": {}}
+
 _RAW_SYNC = ("investment_type", "snapshot_id")
 
 
-def store_run(table: Table, rows: DataFrame, upsert_keys: Sequence[str] | None = None) -> None:
-    """Replace the table, or upsert into it, stamping the rows with this run's number."""
-    run = table.notes.get("run", 0) + 1
-    stamped = rows.selectExpr("*", f"{run}L AS last_run")
-    if upsert_keys is None:
-        table.replace(stamped, notes={"run": run})
-    else:
-        table.upsert(stamped, upsert_keys, notes={"run": run})
+def _newest_arrivals(rows: DataFrame) -> dict[str, str]:
+    return dict(summarize(rows, ["product_family"], mark="string(max(ingested_at))").collect())
+
 
+def marks(table: Table) -> Marks:
+    """Per family, the stamp from which a run must read. A family without rows has none.
 
-def marks(table: Table, backfill_from: date | None = None) -> dict[str, str]:
-    """Per family, the stamp from which a run must read. A family without rows has none."""
+    Only after a write that was not an incremental run are they worked out from the rows.
+    """
     if not table.exists:
         return {}
-    if backfill_from is not None:
-        return dict.fromkeys(FAMILIES, time_text(backfill_from))
+    if (noted := table.notes.get("marks")) is not None:
+        return noted
     # A row is only ever replaced by a later arrival, so replaced rows cannot move the mark.
-    rows = table.read_with_replaced()
-    return dict(summarize(rows, ["product_family"], mark="string(max(ingested_at))").collect())
+    return _newest_arrivals(table.read_with_replaced())
 
 
-def arrived_since(raw: DataFrame, family_marks: Mapping[str, str]) -> DataFrame:
+def store_run(
+    table: Table,
+    rows: DataFrame,
+    upsert_keys: Sequence[str] | None = None,
+    earlier_marks: Marks | None = None,
+) -> None:
+    """Replace the table, or upsert into it, stamping the rows with this run's number."""
+    run = table.notes.get("run", 0) + 1
+
+    def notes(written: DataFrame) -> dict:
+        if earlier_marks is None:
+            return {"run": run, "marks": None}
+        arrivals = [*earlier_marks.items(), *_newest_arrivals(written).items()]
+        return {"run": run, "marks": dict(sorted(arrivals))}
+
+    stamped = rows.selectExpr("*", f"{run}L AS last_run")
+    if upsert_keys is None:
+        table.replace(stamped, notes=notes)
+    else:
+        table.upsert(stamped, upsert_keys, notes=notes)
+
+
+def arrived_since(raw: DataFrame, family_marks: Marks) -> DataFrame:
     """The raw rows at or after their family's mark.
 
     Readable stamps sort as text, so the filter is put on the raw column, where the statistics
@@ -59,22 +83,23 @@ def arrived_since(raw: DataFrame, family_marks: Mapping[str, str]) -> DataFrame:
     return raw.where(" OR ".join(conditions))
 
 
-def reopened_rows(raw_positions: DataFrame, family_marks: Mapping[str, str]) -> DataFrame:
-    """All raw rows, however old, of the syncs that have a record at or after the mark.
+def rows_of_syncs(raw: DataFrame, syncs: DataFrame) -> DataFrame:
+    """All raw rows, however old, of the given syncs; only their hours of payloads are read."""
+    delivered = syncs.selectExpr("upper(product_family) AS investment_type", "snapshot_id")
+    return rows_near(raw, materialize(delivered.distinct(), "syncs"), _RAW_SYNC, "ingested_at")
+
+
+def reopened_rows(raw_positions: DataFrame, family_marks: Marks) -> DataFrame:
+    """All raw rows of the syncs that have a record at or after the mark.
 
-    Admission compares the lots of a sync, so a late row cannot be judged alone. The envelope
-    columns tell how far back these syncs reach, and no payload from before that is read.
+    Admission compares the lots of a sync, so a late row cannot be judged alone.
     """
     arrivals = position_records(arrived_since(raw_positions, family_marks))
-    syncs = materialize(
-        arrivals.selectExpr("upper(product_family) AS investment_type", "snapshot_id").distinct(),
-        "syncs",
-    )
-    starts = summarize(raw_positions, _RAW_SYNC, start="min(ingested_at)")
-    oldest = summarize(rows_in(starts, syncs, _RAW_SYNC), [], oldest="min(start)").first().oldest
-    if oldest is None:
-        return raw_positions.limit(0)
-    return rows_in(raw_positions.where(f"ingested_at >= {literal(oldest)}"), syncs, _RAW_SYNC)
+    return rows_of_syncs(raw_positions, arrivals)
+
+
+def _starts(stored: Marks, backfill_from: date | None) -> Marks:
+    return dict.fromkeys(FAMILIES, time_text(backfill_from)) if stored and backfill_from else stored
 
 
 def upsert_lots(
@@ -84,10 +109,11 @@ def upsert_lots(
     repairs: Mapping[str, str] = REPAIRS,
 ) -> None:
     """Judge again every sync with an arrival since the mark, or since ``backfill_from``."""
-    family_marks = marks(table, backfill_from)
+    stored = marks(table)
+    starts = _starts(stored, backfill_from)
     with scratch_scope(table.spark):
-        rows = reopened_rows(raw_positions, family_marks) if family_marks else raw_positions
-        store_run(table, judged_lots(rows, repairs), grains.LOT)
+        rows = reopened_rows(raw_positions, starts) if starts else raw_positions
+        store_run(table, judged_lots(rows, repairs), grains.LOT, stored)
 
 
 def upsert_transactions(
@@ -98,5 +124,6 @@ def upsert_transactions(
     The span read has no upper end, so it holds whatever could outrank a row in it, and an
     older delivery never replaces a newer one.
     """
-    arrivals = arrived_since(raw_transactions, marks(table, backfill_from))
-    store_run(table, latest_transactions(arrivals), grains.TRANSACTION)
+    stored = marks(table)
+    arrivals = arrived_since(raw_transactions, _starts(stored, backfill_from))
+    store_run(table, latest_transactions(arrivals), grains.TRANSACTION, stored)

@@ -16,16 +16,15 @@ TARGET_FILE_BYTES = 128 * 1024 * 1024
 
 
 def cluster_table(warehouse: Warehouse, name: str, file_bytes: int = TARGET_FILE_BYTES) -> None:
-    """Rewrite a published table in its declared order, in files of about ``file_bytes``."""
-    table, declared = warehouse.table(name), warehouse.declarations[name]
-    # The unique key comes last so that even one customer's one sync can span several files.
-    order = list(dict.fromkeys([*declared.clustered_by, *declared.unique]))
+    """Rewrite a table and its patches in the table's order, in files of about ``file_bytes``."""
+    table = warehouse.table(name)
+    order = table.layout.order
 
     def arrange(rows: DataFrame) -> DataFrame:
         files = max(1, math.ceil(table.stored_bytes() / file_bytes))
         return rows.repartitionByRange(files, *order).sortWithinPartitions(*order)
 
-    table.compact(arrange)
+    table.compact(arrange if order else None)
 
 
 def customer_footprint(warehouse: Warehouse) -> DataFrame:

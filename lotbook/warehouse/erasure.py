@@ -1,25 +1,40 @@
-"""Erasing customers from every stored table that names them."""
+"""Erasing customers for good: from every stored table, its earlier versions and later arrivals."""
 
-from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lotbook.functions.sql import literal
-from lotbook.operators.groups import summarize
-from lotbook.session import run_together
-from lotbook.sources.scratch import materialize, scratch_scope
-from lotbook.warehouse.layout import Warehouse
-
-
-class Erasure(NamedTuple):
-    """What an erasure did.
-
-    ``report`` has one row per table. ``left_to_expire`` lists the superseded folders that
-    earlier runs wrote. No table reads them, but they may still hold erased rows, and the
-    erasure is complete only once the owner of the storage has expired them.
+from lotbook.operators.groups import constant_rows, summarize
+from lotbook.plans.dimension import dated_attributes, security_dimension
+from lotbook.sources.scratch import materialize
+from lotbook.warehouse.canonical import WITHOUT_MARKS
+from lotbook.warehouse.intake import customer_digest, without_erased
+from lotbook.warehouse.layout import (
+    DIMENSION,
+    ERASED,
+    LEDGERS,
+    LOTS,
+    RAW_TABLES,
+    SECURITY_ATTRIBUTES,
+    TRANSACTIONS,
+    Warehouse,
+)
+
+# The ids by which the audit ledgers, which name no customer, point to one.
+_POINTERS = ("snapshot_id", "investment_id")
+# These draw on everybody's lots, and key an unidentified security by its owner's investment id.
+_FROM_LOTS = {DIMENSION: security_dimension, SECURITY_ATTRIBUTES: dated_attributes}
+
+_COUNTS = dict.fromkeys(("rows_before", "rows_erased", "rows_after", "customers_after"), "BIGINT")
+
+
+class Removal(NamedTuple):
+    """What an erasure or a purge did.
+
+    ``left_to_expire`` lists the superseded folders that earlier runs wrote. The library no longer
+    reads them, but they may still hold removed rows until the owner of the storage expires them.
     """
 
     report: DataFrame
@@ -43,41 +58,81 @@ def _customer_column(rows: DataFrame) -> str | None:
     return None
 
 
-def _erase_from(warehouse: Warehouse, name: str, erased: DataFrame) -> DataFrame:
-    """Rewrite one table, and return its row of the report."""
-    rows = warehouse.read(name)
-    customer, rows_before = _customer_column(rows), rows.count()
-    remaining = rows.join(erased, F.expr(f"{customer} = erased_id"), "left_anti")
-    return summarize(
-        warehouse.table(name).replace(remaining),
-        [],
-        table_name=literal(name),
-        rows_before=f"{rows_before}L",
-        rows_erased=f"{rows_before}L - count(*)",
-        rows_after="count(*)",
-        customers_after=f"count(DISTINCT {customer})",
-    )
-
+def _remember(warehouse: Warehouse, customers: DataFrame) -> None:
+    """Add to the erased customers. Every job that is under way fails its next commit and restarts."""
+    digests = customers.where("party_id IS NOT NULL").select(customer_digest("party_id"))
+    warehouse.table(ERASED).upsert(digests.distinct(), digests.columns)
 
-def erase_customers(warehouse: Warehouse, customers: DataFrame) -> Erasure:
-    """Rewrite every table that names customers without the rows of ``customers``.
 
-    Nothing is recomputed, and the input feeds are not touched. Of the superseded and the never
-    committed files, those that this ``warehouse`` object wrote are removed.
-    """
-    names = [name for name in warehouse.stored_tables() if _customer_column(warehouse.read(name))]
-    if not names:
+def _erase_from_ledgers(warehouse: Warehouse, ledgers: list[str], sources: list[str]) -> None:
+    """Remove the findings on syncs and investments that only erased customers have in ``sources``."""
+    pairs = ", ".join(f"'{pointer}', {pointer}" for pointer in _POINTERS)
+    owned = constant_rows(warehouse.spark, [], party_id="STRING", pointer="STRING", value="STRING")
+    for name in sources:
+        owned = owned.union(warehouse.read(name).selectExpr("party_id", f"stack(2, {pairs})"))
+    marked = owned.distinct().join(
+        warehouse.read(ERASED), customer_digest("party_id") == F.col("party_digest"), "left"
+    )
+    orphans = summarize(marked, ["pointer", "value"], erased="every(party_digest IS NOT NULL)")
+    orphans = materialize(orphans.where("erased"), "orphans")
+    for name in ledgers:
+        rows = warehouse.read(name)
+        for pointer in _POINTERS:
+            ids = orphans.where(f"pointer = '{pointer}'").selectExpr("value AS erased_id")
+            rows = rows.join(ids, F.expr(f"{pointer} = erased_id"), "left_anti")
+        warehouse.table(name).replace(rows, withdraw=True)
+
+
+def _erase_from(warehouse: Warehouse, name: str) -> tuple:
+    """Rewrite one table that names customers, and return its row of the report."""
+    rows = warehouse.read(name)
+    customer, before = _customer_column(rows), rows.count()
+    # An erased delivery may have outranked another customer's, which only a full read brings back.
+    notes = WITHOUT_MARKS if name in (LOTS, TRANSACTIONS) else None
+    kept = warehouse.table(name).replace(without_erased(warehouse, rows, customer), notes, True)
+    after, customers = kept.selectExpr("count(*)", f"count(DISTINCT {customer})").first()
+    return name, before, before - after, after, customers
+
+
+def _erase(warehouse: Warehouse, customers: DataFrame) -> tuple[list[tuple], list[str]]:
+    """The report's rows, and the names of the tables that were rewritten."""
+    stored = warehouse.stored_tables()
+    naming = [name for name in stored if _customer_column(warehouse.read(name))]
+    if not naming:
         raise FileNotFoundError(f"no table under {warehouse.root} names customers")
-    with scratch_scope(warehouse.spark):
-        erased = materialize(customers.selectExpr("party_id AS erased_id"), "erased")
-        reports = run_together(
-            warehouse.spark, *(partial(_erase_from, warehouse, name, erased) for name in names)
-        )
-
-    left_to_expire = []
-    for name in warehouse.written_tables():
-        table = warehouse.table(name)
-        if name in names or not table.exists:
-            table.purge()
-            left_to_expire += table.superseded()
-    return Erasure(reduce(DataFrame.unionByName, reports), left_to_expire)
+    _remember(warehouse, customers)
+    if ledgers := [name for name in stored if name in LEDGERS]:
+        sources = [name for name in stored if name in (*RAW_TABLES, LOTS, TRANSACTIONS)]
+        _erase_from_ledgers(warehouse, ledgers, sources)
+    # Layer by layer, so that no job can refill a clean table from one that is not clean yet.
+    report = [_erase_from(warehouse, name) for name in naming]
+    derived = [name for name in stored if name in _FROM_LOTS and LOTS in stored]
+    for name in derived:
+        warehouse.table(name).replace(_FROM_LOTS[name](warehouse.read(LOTS)), withdraw=True)
+
+    # Jobs that began meanwhile may have read erased rows, and may have made new tables of them.
+    _remember(warehouse, customers.limit(0))
+    warehouse.require_current(*set(warehouse.written_tables()) - set(stored))
+    return report, [*ledgers, *naming, *derived]
+
+
+def discard_superseded(warehouse: Warehouse, names: list[str]) -> list[str]:
+    """Remove the tables' unread folders that this ``warehouse`` object wrote; list the others."""
+    for name in names:
+        warehouse.table(name).purge()
+    return [folder for name in names for folder in warehouse.table(name).superseded()]
+
+
+def erase_customers(warehouse: Warehouse, customers: DataFrame) -> Removal:
+    """Remove the rows of ``customers``, and report on each table that names customers.
+
+    Only a digest of each id is kept, by which loads, builds and streams refuse them from then on.
+    Earlier versions of the tables can no longer be read. Other customers' facts are not
+    recomputed, and the input feeds are not touched.
+    """
+    report, rewritten = warehouse.run_job(lambda: _erase(warehouse, customers))
+    drafted = [name for name in warehouse.written_tables() if not warehouse.table(name).exists]
+    return Removal(
+        constant_rows(warehouse.spark, report, table_name="STRING", **_COUNTS),
+        discard_superseded(warehouse, [*rewritten, *drafted]),
+    )

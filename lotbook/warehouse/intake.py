@@ -1,14 +1,17 @@
-"""Loading the feeds into the raw layer, as they are or as far as consent covers them."""
+"""What may enter the warehouse, and loading it into the raw layer."""
 
+from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from lotbook.functions.parsing import as_envelope_time
 from lotbook.operators.groups import summarize
 from lotbook.session import run_together
 from lotbook.sources.feeds import Feeds
-from lotbook.warehouse.layout import RAW_TABLES, Warehouse
+from lotbook.sources.tables import Table
+from lotbook.warehouse.layout import ERASED, RAW_TABLES, Warehouse
 
 ACCEPTED = "accepted"
 
@@ -23,13 +26,47 @@ _VERDICT = f"""
     END"""
 
 
+def customer_digest(party_id: str) -> Column:
+    """All that is kept of an erased customer: enough to know their id again."""
+    return F.unhex(F.sha2(party_id, 256)).alias("party_digest")
+
+
+def without_erased(warehouse: Warehouse, rows: DataFrame, party_id: str = "party_id") -> DataFrame:
+    """The rows of the customers who have not been erased from the warehouse."""
+    if not warehouse.table(ERASED).exists:
+        return rows
+    erased = warehouse.table(ERASED).read_with_replaced()
+    return rows.join(erased, customer_digest(party_id) == F.col("party_digest"), "left_anti")
+
+
+def admissible(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
+    """The raw rows that may enter the warehouse. Loads, builds and streams all go through this."""
+    covered = _consented_rows(raw, warehouse.consents()) if warehouse.consents else raw
+    return without_erased(warehouse, covered)
+
+
+def admissible_feeds(warehouse: Warehouse, feeds: Feeds) -> Feeds:
+    """The ``admissible`` rows of both feeds, as they are now."""
+    return feeds.current().each(partial(admissible, warehouse))
+
+
+def _store_raw(warehouse: Warehouse, feeds: Feeds, store: Callable) -> None:
+    def job() -> None:
+        offered = zip(RAW_TABLES, admissible_feeds(warehouse, feeds), strict=True)
+        loads = (partial(store, warehouse.table(name), rows) for name, rows in offered)
+        run_together(warehouse.spark, *loads)
+
+    warehouse.run_job(job)
+
+
 def load_raw(warehouse: Warehouse, feeds: Feeds) -> None:
-    """Replace both raw tables with the feeds, every value verbatim."""
-    loads = (
-        partial(warehouse.table(name).replace, rows)
-        for name, rows in zip(RAW_TABLES, feeds, strict=True)
-    )
-    run_together(warehouse.spark, *loads)
+    """Replace both raw tables with the admissible rows of the feeds, every value verbatim."""
+    _store_raw(warehouse, feeds, Table.replace)
+
+
+def append_raw(warehouse: Warehouse, feeds: Feeds) -> None:
+    """Add whole landed objects to the raw tables. One that is offered again replaces itself."""
+    _store_raw(warehouse, feeds, partial(Table.upsert, keys=["ingested_at", "s3_uri"]))
 
 
 def raw_inventory(feeds: Feeds) -> DataFrame:
@@ -54,13 +91,13 @@ def with_consent_verdict(rows: DataFrame, consents: DataFrame) -> DataFrame:
     )
 
 
-def consented(feeds: Feeds, consents: DataFrame) -> Feeds:
-    """The raw rows that may be stored, unchanged."""
+def _consented_rows(raw: DataFrame, consents: DataFrame) -> DataFrame:
+    return with_consent_verdict(raw, consents).where(f"verdict = '{ACCEPTED}'").drop("verdict")
 
-    def accepted(raw: DataFrame) -> DataFrame:
-        return with_consent_verdict(raw, consents).where(f"verdict = '{ACCEPTED}'").drop("verdict")
 
-    return feeds.each(accepted)
+def consented(feeds: Feeds, consents: DataFrame) -> Feeds:
+    """The raw rows that a consent covers, unchanged."""
+    return feeds.each(lambda raw: _consented_rows(raw, consents))
 
 
 def consent_verdicts(feeds: Feeds, consents: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ import random
 import re
 import time
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,12 +19,14 @@ from lotbook.session import configure
 from lotbook.sources.feeds import Feeds
 from lotbook.sources.files import Folder
 from lotbook.sources.scratch import scratch_folder, scratch_scope
-from lotbook.sources.tables import ConcurrentCommit, Table
+from lotbook.sources.tables import ConcurrentCommit, Layout, Table
 
+ERASED = "erased_customers"
 RAW_TABLES = ("raw_positions", "raw_transactions")
 STAGED_TABLES = ("staged_details", "staged_balances", "staged_transactions")
 NEWEST_LOT_SIDES = "newest_lot_sides"
 NEWEST_DELIVERIES = "newest_deliveries"
+SECURITY_ATTRIBUTES = "security_attributes"
 LOTS = "canonical_lots"
 TRANSACTIONS = "canonical_transactions"
 HOLDINGS = FCT_HOLDINGS.name
@@ -36,22 +39,32 @@ OUTPUT_GATE = "output_contract_gate"
 GATES = (ENVELOPE_GATE, CANONICAL_GATE, OUTPUT_GATE)
 DEFECT_LEDGER = "defect_ledger"
 REDELIVERY_LEDGER = "lot_redelivery_ledger"
+RUN_FINDINGS = "run_findings"
+LEDGERS = (DEFECT_LEDGER, REDELIVERY_LEDGER, RUN_FINDINGS)
+RUN_GATES = "run_gates"
 DEFECT_COUNTS = "defect_counts"
 FEED_STALLS = "feed_stalls"
 
+# A table that names customers is made only from tables before it.
 LAYERS = {
+    "consent": (ERASED,),
     "raw": RAW_TABLES,
     "staging": STAGED_TABLES,
-    "state": (NEWEST_LOT_SIDES, NEWEST_DELIVERIES),
+    "state": (NEWEST_LOT_SIDES, NEWEST_DELIVERIES, SECURITY_ATTRIBUTES),
     "canonical": (LOTS, TRANSACTIONS),
-    "consumption": (HOLDINGS, MOVEMENTS, DIMENSION, WEALTH_PAGE),
-    "audit": (*GATES, DEFECT_LEDGER, REDELIVERY_LEDGER, DEFECT_COUNTS, FEED_STALLS),
+    "consumption": (MOVEMENTS, HOLDINGS, DIMENSION, WEALTH_PAGE),
+    "audit": (*GATES, *LEDGERS, RUN_GATES, DEFECT_COUNTS, FEED_STALLS),
 }
 
-# Each family's staged records, and each check's failures, can be read alone.
-_PARTITIONED_BY = {
-    **dict.fromkeys(STAGED_TABLES, ("product_family",)),
-    DEFECT_LEDGER: ("check_name",),
+_LAYOUTS = {
+    # Each family's staged records, and each check's failures, can be read alone.
+    **dict.fromkeys(STAGED_TABLES, Layout(partition_by=["product_family"])),
+    DEFECT_LEDGER: Layout(partition_by=["check_name"]),
+    # A refresh reads the canonical rows of the accounts that it touches.
+    LOTS: Layout(sorted_by=["account_id", "investment_id", "snapshot_id"]),
+    TRANSACTIONS: Layout(sorted_by=["account_id", "investment_id", "transaction_id"]),
+    # A stream reads the stored winners that arrived around the same time as its batch.
+    **dict.fromkeys((NEWEST_LOT_SIDES, NEWEST_DELIVERIES), Layout(sorted_by=["ingested_at"])),
 }
 
 # How often a job is tried while overlapping ones commit first, and its longest wait in between.
@@ -61,30 +74,62 @@ MAX_WAIT_SECONDS = 600
 _LAYER_OF = {name: layer for layer, names in LAYERS.items() for name in names}
 
 
+def _unversioned(name: str) -> str:
+    return re.sub(r"_v[0-9]+$", "", name)
+
+
+def _published_layout(declared: Declaration) -> Layout:
+    # The unique key comes last so that even one customer's one sync can span several files.
+    return Layout(
+        clustered_by=declared.clustered_by,
+        sorted_by=declared.unique,
+        description=declared.description,
+        meanings=declared.meanings,
+    )
+
+
 class Warehouse:
-    """The tables under one root folder. A published table accepts only its declared columns."""
+    """The tables under one root folder. A published table accepts only its declared columns.
+
+    With ``consents``, a function that reads the current ones, only covered rows are taken in.
+    """
 
     def __init__(
-        self, spark: SparkSession, root: str, declarations: Sequence[Declaration] = PUBLISHED
+        self,
+        spark: SparkSession,
+        root: str,
+        declarations: Sequence[Declaration] = PUBLISHED,
+        consents: Callable[[], DataFrame] | None = None,
     ):
         self.spark = configure(spark)
         self.root = root
         self.declarations = {declared.name: declared for declared in declarations}
-        self._tables: dict[str, Table] = {}
+        self.consents = consents
+        self._tables = {ERASED: Table(spark, self._path_of(ERASED))}
+        self._in_job = False
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":
         """An empty warehouse in a new scratch folder."""
         return cls(spark, scratch_folder(spark, "warehouse"))
 
+    def _path_of(self, name: str) -> str:
+        return f"{self.root}/{_LAYER_OF[_unversioned(name)]}/{name}"
+
     def table(self, name: str) -> Table:
         """The handle on a table, which need not exist yet. ``NAME_v2`` lies beside ``NAME``."""
         if name not in self._tables:
-            declared = self.declarations[name].columns if name in self.declarations else None
-            layer = _LAYER_OF[re.sub(r"_v[0-9]+$", "", name)]
-            path = f"{self.root}/{layer}/{name}"
-            table = Table(self.spark, path, declared, _PARTITIONED_BY.get(name, ()))
-            self._tables.setdefault(name, table)
+            declared = self.declarations.get(name)
+            table = Table(
+                self.spark,
+                self._path_of(name),
+                declared and declared.columns,
+                _published_layout(declared) if declared else _LAYOUTS.get(name, Layout()),
+                # What was read before an erasure must not be stored after it.
+                before_commit=partial(self.require_current, ERASED),
+            )
+            if self._tables.setdefault(name, table) is table and self._in_job and table.exists:
+                raise ConcurrentCommit(f"{name} was created by another job")
         return self._tables[name]
 
     def table_of(self, declaration: Declaration) -> Table:
@@ -92,7 +137,7 @@ class Warehouse:
         if declaration.schema_version == self.declarations[declaration.name].schema_version:
             return self.table(declaration.name)
         table = self.table(f"{declaration.name}_v{declaration.schema_version}")
-        table.declared = declaration.columns
+        table.declared, table.layout = declaration.columns, _published_layout(declaration)
         return table
 
     def read(self, name: str) -> DataFrame:
@@ -101,12 +146,12 @@ class Warehouse:
 
     def raw_feeds(self) -> Feeds:
         """The loaded raw tables, to build from."""
-        return Feeds(*map(self.read, RAW_TABLES))
+        return Feeds(*map(self.read, RAW_TABLES), reread=self.raw_feeds)
 
     def written_tables(self) -> list[str]:
-        """The names of the tables that have any files, committed or not."""
-        root = Folder(self.spark, self.root)
-        return [name for layer in LAYERS for name in root.names(f"{layer}/*")]
+        """The names of the tables that have any files, committed or not, in the order of layers."""
+        found = Folder(self.spark, self.root).names(f"{{{','.join(LAYERS)}}}/*")
+        return [name for known in _LAYER_OF for name in found if _unversioned(name) == known]
 
     def stored_tables(self) -> list[str]:
         """The names of the tables that can be read."""
@@ -116,25 +161,38 @@ class Warehouse:
         """The current versions of tables, for a table derived from them to note."""
         return {name: self.table(name).version for name in names}
 
-    def run_job(self, job: Callable[[], object]) -> None:
+    def require_current(self, *names: str) -> None:
+        """Raise ``ConcurrentCommit`` if another job has changed one of the tables."""
+        for name in names:
+            if not self.table(name).is_current():
+                raise ConcurrentCommit(f"{name} was changed by another job")
+
+    def _attempt[Result](self, job: Callable[[], Result]) -> Result:
+        # Every table is opened before any is read, and before those that it is made from. So if
+        # another job's newer input is missed, so is its output, and this job's commit fails.
+        for name in reversed(self.written_tables()):
+            self.table(name).reload()
+        self._in_job = True
+        try:
+            with scratch_scope(self.spark):
+                return job()
+        finally:
+            self._in_job = False
+
+    def run_job[Result](self, job: Callable[[], Result]) -> Result:
         """Run an idempotent job from the stored state, and again if another job commits first.
 
         Two jobs that run in step can each win one table and lose another. So a job waits a
         random, growing multiple of its lost attempt before the next.
         """
-        for attempt in range(1, MAX_ATTEMPTS + 1):
+        for attempt in range(1, MAX_ATTEMPTS):
             started = time.monotonic()
-            for table in self._tables.values():
-                table.reload()
             try:
-                with scratch_scope(self.spark):
-                    job()
-                return
+                return self._attempt(job)
             except ConcurrentCommit:
-                if attempt == MAX_ATTEMPTS:
-                    raise
-            lost_seconds = time.monotonic() - started
+                lost_seconds = time.monotonic() - started
             time.sleep(random.uniform(0, min(2**attempt * lost_seconds, MAX_WAIT_SECONDS)))
+        return self._attempt(job)
 
     def progress_folder(self, stream_name: str) -> str:
         """Where a stream that writes to this warehouse keeps its progress."""

@@ -1,15 +1,17 @@
-"""Rebuilding the published tables from the canonical ones, over all history."""
+"""Rebuilding the published tables from the canonical ones, and the catalog that describes them."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
+from lotbook.functions.sql import literal
 from lotbook.plans.dimension import security_dimension
-from lotbook.plans.holdings import has_long_timelines, holding_facts
+from lotbook.plans.holdings import holding_facts_of, valuation
 from lotbook.plans.movements import movement_facts
 from lotbook.session import run_together
-from lotbook.sources.scratch import scratch_scope
-from lotbook.sources.tables import Draft
+from lotbook.sources.scratch import materialize, scratch_scope
+from lotbook.sources.tables import Draft, Table
 from lotbook.warehouse.layout import DIMENSION, HOLDINGS, LOTS, MOVEMENTS, TRANSACTIONS, Warehouse
 
 PUBLISHED_TABLES = (MOVEMENTS, HOLDINGS, DIMENSION)
@@ -18,7 +20,7 @@ PUBLISHED_TABLES = (MOVEMENTS, HOLDINGS, DIMENSION)
 def draft_published(
     warehouse: Warehouse, names: Collection[str] = PUBLISHED_TABLES
 ) -> dict[str, Draft]:
-    """Write new versions of the named tables without committing them.
+    """Write new versions of the named tables, clustered and described, without committing them.
 
     ``fct_movements`` is always among them, since the holdings are derived from it.
     """
@@ -31,13 +33,13 @@ def draft_published(
         return drafts[name].rows
 
     def facts() -> None:
-        movements, split = run_together(
+        movements, valued = run_together(
             warehouse.spark,
             lambda: draft(MOVEMENTS, movement_facts(transactions, lots)),
-            lambda: HOLDINGS in names and has_long_timelines(lots),
+            lambda: materialize(valuation(lots), "valued") if HOLDINGS in names else None,
         )
         if HOLDINGS in names:
-            draft(HOLDINGS, holding_facts(lots, movements, split))
+            draft(HOLDINGS, holding_facts_of(valued, movements))
 
     def dimension() -> None:
         if DIMENSION in names:
@@ -48,7 +50,39 @@ def draft_published(
     return {name: drafts[name] for name in PUBLISHED_TABLES if name in drafts}
 
 
+def commit_published(warehouse: Warehouse, drafts: Mapping[str, Draft]) -> None:
+    """Commit the drafts, unless the canonical tables that they were made from have moved on."""
+    warehouse.require_current(LOTS, TRANSACTIONS)
+    for draft in drafts.values():
+        draft.commit()
+
+
 def publish(warehouse: Warehouse, names: Collection[str] = PUBLISHED_TABLES) -> None:
     """Rebuild the named tables over all history. None is replaced until all are written."""
-    for draft in draft_published(warehouse, names).values():
-        draft.commit()
+    commit_published(warehouse, draft_published(warehouse, names))
+
+
+def _catalog_of(name: str, table: Table) -> DataFrame:
+    stored = table.head
+    cluster_places = {column: place for place, column in enumerate(stored.clustered_by, 1)}
+    entries = (
+        f"""named_struct(
+            'table_name', {literal(name)},
+            'column_name', {literal(column)},
+            'column_position', {place}L,
+            'data_type', {literal(kind)},
+            'cluster_position', bigint({cluster_places.get(column, "NULL")}),
+            'row_count', count(*),
+            'null_count', count_if({column} IS NULL),
+            'table_description', {literal(stored.description)},
+            'column_description', {literal(stored.meanings.get(column, ""))})"""
+        for place, (column, kind) in enumerate(stored.columns.items(), 1)
+    )
+    counted = table.read().selectExpr(f"array({', '.join(entries)}) AS entries")
+    return counted.selectExpr("inline(entries)")
+
+
+def catalog(warehouse: Warehouse) -> DataFrame:
+    """One row per column of the published tables: what is stored about it, and how full it is."""
+    tables = (_catalog_of(name, warehouse.table(name)) for name in PUBLISHED_TABLES)
+    return reduce(DataFrame.unionByName, tables)

@@ -1,13 +1,14 @@
 """The warehouse jobs run on a data folder into a scratch warehouse, each returning its report."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from lotbook.session import run_together
 from lotbook.sources.feeds import read_feeds, read_input
-from lotbook.warehouse import erasure, intake, schema_changes
+from lotbook.warehouse import erasure, intake, retention, schema_changes
 from lotbook.warehouse.build import build, build_canonical, table_summary
 from lotbook.warehouse.layout import HOLDINGS, MOVEMENTS, Warehouse
-from lotbook.warehouse.publish import publish
+from lotbook.warehouse.publish import PUBLISHED_TABLES, catalog, publish
 from lotbook.warehouse.temporary import temporary_build
 
 
@@ -18,6 +19,11 @@ def warehouse_full_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return table_summary(warehouse)
 
 
+def publish_with_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the three tables, clustered and described, and list every column of them."""
+    return catalog(temporary_build(spark, data_dir, PUBLISHED_TABLES))
+
+
 def raw_feed_load(spark: SparkSession, data_dir: str, loads: int = 2) -> DataFrame:
     """Load both feeds, and again as a retried job would, and report what the tables hold."""
     warehouse = Warehouse.temporary(spark)
@@ -26,6 +32,15 @@ def raw_feed_load(spark: SparkSession, data_dir: str, loads: int = 2) -> DataFra
     return intake.raw_inventory(warehouse.raw_feeds())
 
 
+def raw_retention_purge(
+    spark: SparkSession, data_dir: str, cutoff: date = date(2025, 10, 15)
+) -> DataFrame:
+    """Load both feeds, purge the superseded records from before ``cutoff``, and count the rest."""
+    warehouse = Warehouse.temporary(spark)
+    intake.load_raw(warehouse, read_feeds(spark, data_dir))
+    return retention.purge_raw(warehouse, cutoff).report
+
+
 def consent_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load only the rows that a live consent covers, and count what was refused and why."""
     feeds, consents = read_feeds(spark, data_dir), read_input(spark, data_dir, "consents")
@@ -36,12 +51,9 @@ def consent_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every layer, erase the customers who asked or withdrew consent, and count the rest."""
     warehouse, feeds = Warehouse.temporary(spark), read_feeds(spark, data_dir)
-
-    def build_tables() -> None:
-        build_canonical(warehouse, feeds)
-        publish(warehouse, [HOLDINGS, MOVEMENTS])
-
-    run_together(spark, build_tables, lambda: intake.load_raw(warehouse, feeds))
+    intake.load_raw(warehouse, feeds)
+    build_canonical(warehouse, feeds)
+    publish(warehouse, [HOLDINGS, MOVEMENTS])
     customers = erasure.customers_to_erase(
         read_input(spark, data_dir, "party_requests"), read_input(spark, data_dir, "consents")
     )

@@ -4,38 +4,41 @@ Each published table notes the versions of the canonical tables that it was made
 all the state a refresh needs, so one that stopped halfway is finished by the next.
 
 Every set of touched keys is written before it is joined to a table. Spark then knows its size,
-and as long as it is small, filters the history without shuffling it.
+and as long as it is small, filters the history without shuffling it. Of the history only key
+columns are read in full; whole rows are read for the touched accounts, by which they are sorted.
 """
 
 from collections.abc import Mapping
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotbook.domain import grains
 from lotbook.operators.groups import join_groups, rows_in
+from lotbook.operators.pruning import ID_PREFIX, covering
+from lotbook.plans import dimension
 from lotbook.plans.admission import with_holding_key
-from lotbook.plans.dimension import security_dimension
 from lotbook.plans.holdings import holding_facts
 from lotbook.plans.movements import EVIDENCE, movement_facts, with_holding
 from lotbook.session import run_together
 from lotbook.sources.scratch import materialize, scratch_scope
-from lotbook.warehouse.layout import DIMENSION, HOLDINGS, LOTS, MOVEMENTS, TRANSACTIONS, Warehouse
-from lotbook.warehouse.publish import PUBLISHED_TABLES, publish
+from lotbook.sources.tables import Draft
+from lotbook.warehouse.layout import (
+    DIMENSION,
+    HOLDINGS,
+    LOTS,
+    MOVEMENTS,
+    SECURITY_ATTRIBUTES,
+    TRANSACTIONS,
+    Warehouse,
+)
+from lotbook.warehouse.publish import PUBLISHED_TABLES, commit_published, draft_published
 
 _ID_IN_ACCOUNT = (*grains.INVESTMENT, "account_id")
 
 
-class Touched(NamedTuple):
-    """The keys of the holdings and of the securities whose published rows can differ."""
-
-    holdings: DataFrame
-    securities: DataFrame
-
-
-def touched_by(lots: DataFrame, transactions: DataFrame) -> Touched:
-    """What the changes reach, given both canonical tables as ``Table.compared_with`` marks them.
+def touched_by(lots: DataFrame, transactions: DataFrame) -> DataFrame:
+    """The holdings that the changes reach, given both tables as ``Table.compared_with`` marks them.
 
     A changed lot touches its own holding. It can also re-key its id or prove it a separate lot,
     which touches the holdings of that id's movements, in whatever account, as keyed before and
@@ -61,9 +64,7 @@ def touched_by(lots: DataFrame, transactions: DataFrame) -> Touched:
     holdings = changed.select(*grains.HOLDING)
     for keyed_by in (keys.where("NOT added"), keys.where("NOT removed")):
         holdings = holdings.unionByName(with_holding(carriers, keyed_by).select(*grains.HOLDING))
-    return Touched(
-        materialize(holdings.distinct(), "touched"), changed.select(*grains.SECURITY).distinct()
-    )
+    return materialize(holdings.distinct(), "touched")
 
 
 def _lots_of(lots: DataFrame, touched: DataFrame) -> DataFrame:
@@ -71,48 +72,97 @@ def _lots_of(lots: DataFrame, touched: DataFrame) -> DataFrame:
     return rows_in(with_holding_key(lots), touched, touched.columns).drop("holding_key")
 
 
-def _refresh_facts(warehouse: Warehouse, touched: DataFrame, sources: Mapping[str, int]) -> None:
+def _revised_attributes(
+    stored: DataFrame, changes: DataFrame, lots: DataFrame, touched: DataFrame
+) -> DataFrame:
+    """The dated attributes of the ``touched`` securities, from the stored ones and the new lots.
+
+    A security's own lots are read only if a change takes back a value that it now shows.
+    """
+    stated = dimension.descriptions(changes.where("added"))
+    taken_back = dimension.descriptions(changes.where("removed")).subtract(stated)
+    was_shown = " OR ".join(f"gone.{name} = {name}" for name in dimension.ATTRIBUTES)
+    gone = dimension.latest_attributes(taken_back).selectExpr(*grains.SECURITY, "struct(*) AS gone")
+    unsure = join_groups(stored, gone, grains.SECURITY, "inner").where(was_shown)
+    unsure = materialize(unsure.select(*grains.SECURITY), "unsure")
+
+    standing = join_groups(rows_in(stored, touched, grains.SECURITY), unsure, grains.SECURITY, "anti")
+    known = standing.unionByName(dimension.latest_attributes(stated))
+    if not unsure.isEmpty():
+        known = known.unionByName(dimension.dated_attributes(_lots_of(lots, unsure)))
+    return dimension.merged_attributes(known)
+
+
+def _draft_dimension(
+    warehouse: Warehouse, changes: DataFrame, sources: Mapping[str, int]
+) -> dict[str, Draft]:
+    """Beside the dimension lie its values with their times, so that new lots can be merged in."""
+    state, published = warehouse.table(SECURITY_ATTRIBUTES), warehouse.table(DIMENSION)
+    lots = warehouse.read(LOTS)
+    touched = with_holding_key(changes.where("added OR removed")).select(*grains.SECURITY).distinct()
+    if state.notes == published.notes:
+        revised = _revised_attributes(state.read(), changes, lots, touched)
+        dated = state.draft_upsert(revised, grains.SECURITY, touched, sources)
+    else:
+        dated = state.draft(dimension.dated_attributes(lots), sources)
+    rows = dimension.undated(rows_in(dated.rows, touched, grains.SECURITY))
+    return {
+        DIMENSION: published.draft_upsert(rows, grains.SECURITY, touched, sources),
+        SECURITY_ATTRIBUTES: dated,
+    }
+
+
+def _draft_touched(
+    warehouse: Warehouse, lots: DataFrame, transactions: DataFrame
+) -> dict[str, Draft]:
     """Recompute both facts for the touched holdings, each over its whole history."""
+    sources, touched = warehouse.versions(LOTS, TRANSACTIONS), touched_by(lots, transactions)
+    accounts = covering(touched, "account_id", ID_PREFIX)
 
-    def replace_touched(name: str, rows: DataFrame) -> DataFrame:
-        return warehouse.table(name).upsert(rows, grains.HOLDING, scope=touched, notes=sources)
+    def draft(name: str, rows: DataFrame) -> Draft:
+        return warehouse.table(name).draft_upsert(rows, grains.HOLDING, touched, sources)
 
-    lots = warehouse.read(LOTS)
-    nearby = materialize(rows_in(warehouse.read(TRANSACTIONS), touched, grains.PORTFOLIO), "nearby")
-    evidence = materialize(rows_in(lots.select(*EVIDENCE), nearby, grains.INVESTMENT), "evidence")
-    movements = replace_touched(MOVEMENTS, movement_facts(nearby, evidence, touched))
-    replace_touched(HOLDINGS, holding_facts(_lots_of(lots, touched), movements))
+    def draft_movements() -> Draft:
+        nearby = rows_in(warehouse.read(TRANSACTIONS).where(accounts), touched, grains.PORTFOLIO)
+        nearby = materialize(nearby, "nearby")
+        evidence = rows_in(warehouse.read(LOTS).select(*EVIDENCE), nearby, grains.INVESTMENT)
+        return draft(MOVEMENTS, movement_facts(nearby, materialize(evidence, "evidence"), touched))
 
+    def read_lots_and_draft_dimension() -> tuple[DataFrame, dict[str, Draft]]:
+        own = materialize(_lots_of(lots.where(accounts), touched), "lots")
+        return own, _draft_dimension(warehouse, own, sources)
 
-def _refresh_dimension(
-    warehouse: Warehouse, touched: DataFrame, sources: Mapping[str, int]
-) -> None:
-    """Recompute the touched securities from all their lots."""
-    rows = security_dimension(_lots_of(warehouse.read(LOTS), touched))
-    warehouse.table(DIMENSION).upsert(rows, grains.SECURITY, scope=touched, notes=sources)
+    movements, (own_lots, others) = run_together(
+        warehouse.spark, draft_movements, read_lots_and_draft_dimension
+    )
+    holdings = draft(HOLDINGS, holding_facts(own_lots.where("NOT removed"), movements.rows))
+    return {MOVEMENTS: movements, HOLDINGS: holdings, **others}
 
 
-def refresh_published(warehouse: Warehouse) -> None:
-    """Bring the published tables up to the canonical ones, recomputing only what can differ.
+def unpublished_changes(warehouse: Warehouse) -> list[DataFrame] | None:
+    """The lots and the transactions, compared with the versions that are published.
 
-    Everything is rebuilt instead if the changes are not known: at first, after a canonical
-    table was replaced, or after a stop that left the published tables at different versions.
+    None if the changes are not known: at first, after a canonical table was replaced, or after a
+    stop that left the published tables at different versions.
     """
-    sources = warehouse.versions(LOTS, TRANSACTIONS)
     earlier, *others = (warehouse.table(name).notes for name in PUBLISHED_TABLES)
-    in_step = earlier and all(notes == earlier for notes in others)
-    if in_step and earlier == sources:
-        return
-    lots, transactions = (
-        warehouse.table(name).compared_with(earlier[name]) if in_step else None for name in sources
-    )
-    if lots is None or transactions is None:
-        publish(warehouse)
-        return
+    if not earlier or any(notes != earlier for notes in others):
+        return None
+    compared = [warehouse.table(name).compared_with(earlier[name]) for name in (LOTS, TRANSACTIONS)]
+    return None if any(rows is None for rows in compared) else compared
+
+
+def draft_refresh(warehouse: Warehouse) -> dict[str, Draft]:
+    """Write the published rows that can differ, or all of them if the changes are not known."""
+    changes = unpublished_changes(warehouse)
+    if changes is None:
+        return draft_published(warehouse)
+    if warehouse.table(HOLDINGS).notes == warehouse.versions(LOTS, TRANSACTIONS):
+        return {}
     with scratch_scope(warehouse.spark):
-        touched = touched_by(lots, transactions)
-        run_together(
-            warehouse.spark,
-            lambda: _refresh_facts(warehouse, touched.holdings, sources),
-            lambda: _refresh_dimension(warehouse, touched.securities, sources),
-        )
+        return _draft_touched(warehouse, *changes)
+
+
+def refresh_published(warehouse: Warehouse) -> None:
+    """Bring the published tables up to the canonical ones, recomputing only what can differ."""
+    commit_published(warehouse, draft_refresh(warehouse))

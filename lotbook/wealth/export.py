@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lotbook.operators.groups import constant_rows
 from lotbook.session import run_together
 from lotbook.sources.csv_files import write_csv_per_group
 from lotbook.wealth import page
@@ -25,7 +26,7 @@ def export_customers(
     holdings: DataFrame,
     movements: DataFrame,
     dimension: DataFrame,
-    customers: DataFrame,
+    customers: DataFrame | Sequence[str],
     target: str,
 ) -> DataFrame:
     """Write each customer's page to ``target/PARTY_ID/`` and report on both files.
@@ -47,6 +48,8 @@ def export_customers(
         lambda: write(HOLDINGS_FILE, held, page.HOLDING_COLUMNS, page.holding_order()),
         lambda: write(MOVEMENTS_FILE, moved, page.MOVEMENT_COLUMNS, page.movement_order()),
     )
+    if not isinstance(customers, DataFrame):
+        customers = constant_rows(holdings.sparkSession, zip(customers), party_id="STRING")
     file_names = F.explode(F.lit([HOLDINGS_FILE, MOVEMENTS_FILE]))
     return (
         customers.select("party_id")

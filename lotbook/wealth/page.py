@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from lotbook.domain import grains
 from lotbook.operators.groups import rows_in
 from lotbook.operators.latest import latest_rows
+from lotbook.operators.pruning import ID_PREFIX, covering
 
 HOLDING_COLUMNS = (
     "party_id",
@@ -117,9 +118,16 @@ def movement_lines(
     dimension: DataFrame,
     customers: DataFrame | Sequence[str] | None = None,
 ) -> DataFrame:
-    """The movements of current holdings, unordered, as rounded decimals."""
-    chosen = movements if customers is None else of_customers(movements, customers)
-    behind = rows_in(chosen, current_holdings(holdings), grains.HOLDING)
+    """The movements of current holdings, unordered, as rounded decimals.
+
+    For chosen ``customers`` only the accounts of their movements are looked at. Those are found by
+    account and not by customer, since another customer may have synced a shared account last.
+    """
+    if customers is not None:
+        movements = of_customers(movements, customers)
+        accounts = covering(movements, "account_id", ID_PREFIX)
+        holdings = rows_in(holdings.where(accounts), movements, grains.PORTFOLIO)
+    behind = rows_in(movements, current_holdings(holdings), grains.HOLDING)
     return _named(behind, dimension).selectExpr(*_shown(MOVEMENT_COLUMNS))
 
 

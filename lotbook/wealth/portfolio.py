@@ -81,7 +81,7 @@ def unrealized(bond_lots: DataFrame) -> DataFrame:
     )
 
     def total(price: str) -> str:
-        return f"sum({product('quantity', price, 'DECIMAL(38, 14)')}) FILTER (WHERE {priced})"
+        return f"sum({product('quantity', price, places=14)}) FILTER (WHERE {priced})"
 
     syncs = summarize(
         admitted(bond_lots),

@@ -15,7 +15,7 @@ from lotbook.sources.feeds import read_input, read_positions
 from lotbook.sources.scratch import scratch_folder
 from lotbook.warehouse.layout import DIMENSION, HOLDINGS, MOVEMENTS
 from lotbook.warehouse.temporary import temporary_build, temporary_movements
-from lotbook.wealth import export, net_worth, page, portfolio
+from lotbook.wealth import export, history, net_worth, page, portfolio
 
 
 def _published(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -59,6 +59,11 @@ def net_worth_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return net_worth.daily_net_worth(*_published(spark, data_dir, HOLDINGS))
 
 
+def holdings_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each holding's quantity and value at each sync, from the movements dated up to then."""
+    return history.holdings_as_of(*_published(spark, data_dir, HOLDINGS, MOVEMENTS))
+
+
 def portfolio_allocation(
     spark: SparkSession,
     data_dir: str,

@@ -6,23 +6,30 @@ from pathlib import Path
 
 import duckdb
 
+from lotbook.plans.holdings import with_computed_as_floats
 from lotbook.sources.feeds import SCHEMAS
 from lotbook.sqlspec import SqlSpecs
+from lotbook.warehouse.layout import DIMENSION, HOLDINGS, MOVEMENTS
 
 SPECS = SqlSpecs()
 
 _SPARK_TYPE_NAMES = {"VARCHAR": "string", "VARCHAR[]": "array<string>"}
 
 
-def specified(name, data_dir, specs=SPECS):
-    """The DuckDB relation that the specification ``name`` gives on a data folder."""
+def views_of(data_dir):
+    """A DuckDB connection in which the input tables of a data folder are views."""
     connection = duckdb.connect()
     for table in SCHEMAS:
         path = Path(data_dir, f"{table}.parquet")
         if path.exists():
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{files}'")
-    return connection.sql(specs.statement(name))
+    return connection
+
+
+def specified(name, data_dir, specs=SPECS):
+    """The DuckDB relation that the specification ``name`` gives on a data folder."""
+    return views_of(data_dir).sql(specs.statement(name))
 
 
 def _counted(rows):
@@ -68,6 +75,13 @@ def assert_as_specified(result, name, data_dir, specs=SPECS):
     assert_same_rows(result.collect(), expected.fetchall())
 
 
+def assert_published_as_specified(warehouse, data_dir):
+    """The three published tables hold what a single build of the data folder gives."""
+    assert_as_specified(with_computed_as_floats(warehouse.read(HOLDINGS)), HOLDINGS, data_dir)
+    assert_as_specified(warehouse.read(MOVEMENTS), MOVEMENTS, data_dir)
+    assert_as_specified(warehouse.read(DIMENSION), DIMENSION, data_dir)
+
+
 def by(key, rows, *columns):
     """The values of ``columns`` (a lone value for one column) of a DataFrame, by ``key``."""
     keys = key.split()

@@ -5,13 +5,13 @@ import time
 
 import pytest
 
+from lotbook.reports import REPORTS
 from lotbook.session import start_session
 from lotbook.sources.scratch import scratch_scope
 from lotbook.warehouse.layout import Warehouse
+from tests.comparing import assert_same_rows
 from tests.made_up import MadeUpFeeds
 
-pytest.register_assert_rewrite("tests.comparing")
-
 
 @pytest.fixture(scope="session")
 def session():
@@ -38,19 +38,25 @@ def spark(session):
         yield session
 
 
+def _data_folder(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{name}"
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return _data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def small_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return _data_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def large_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    return _data_folder("sf0.1")
 
 
 @pytest.fixture
@@ -58,6 +64,17 @@ def made_up(tmp_path):
     return MadeUpFeeds(tmp_path / "data")
 
 
+@pytest.fixture
+def expect(spark, made_up):
+    """Checks the rows, in all or in the named ``columns``, of a report on the made-up feeds."""
+
+    def check(name, *rows, columns="*"):
+        report = REPORTS[name](spark, made_up.deliver())
+        assert_same_rows(report.select(*columns.split()).collect(), rows)
+
+    return check
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
@@ -70,9 +87,12 @@ def settings(spark):
 
     def change(values):
         for key, value in values.items():
-            before.setdefault(key, spark.conf.get(key))
+            before.setdefault(key, spark.conf.get(key, None))
             spark.conf.set(key, value)
 
     yield change
     for key, value in before.items():
-        spark.conf.set(key, value)
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)

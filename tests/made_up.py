@@ -108,6 +108,11 @@ class MadeUpFeeds:
         }
         self.transaction(investment_id, transaction_id=transaction_id, **{**defaults, **values})
 
+    def side_table(self, name, **columns):
+        """Write one of the small tables beside the feeds."""
+        Path(self.data_dir).mkdir(parents=True, exist_ok=True)
+        pq.write_table(pa.table(columns), Path(self.data_dir, f"{name}.parquet"))
+
     def deliver(self):
         """Write the rows collected since the last delivery as one more file of each feed."""
         for feed, rows in self.rows.items():

@@ -22,6 +22,8 @@ def test_a_day_in_the_life_of_a_warehouse(spark, warehouse, small_dir, tmp_path,
     assert main(["build", *at]) == OK
     assert main(["cluster", *at]) == OK
     assert main(["refresh", *at]) == OK
+    assert main(["history", *at]) == main(["catalog", *at]) == OK
+    assert main(["purge", *at, "--before", "2025-10-15"]) == NEEDS_ATTENTION
     assert main(["replay-schema", *at]) == OK
     assert main(["sql", *at, "--output", str(tmp_path / "out"), "FROM fct_movements"]) == OK
     assert_as_specified(spark.read.parquet(str(tmp_path / "out")), "fct_movements", small_dir)

@@ -73,7 +73,10 @@ def test_a_wrong_value_is_a_filler_only_if_it_repeats_across_investments(spark,
         made_up.balances(f"filler {number}", quantity=9900, price=2, gross_amount=number + 1)
         made_up.balances(f"real {number}", quantity=100, price=2, gross_amount=200)
         made_up.balances("stale", sync=number, quantity=7, price=2, gross_amount=1)
+    for number in range(7):
+        made_up.balances(f"common {number}", quantity=4, price=2, gross_amount=8 + (number < 3))
 
     fillers = queries.filler_value_census(spark, made_up.deliver())
 
-    assert by("field value", fillers, "investment_count") == {("quantity", 9900): 3}
+    shares = by("field value", fillers, "investment_count", "contradicting_share")
+    assert shares == {("quantity", 9900): (3, 1)}

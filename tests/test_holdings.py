@@ -1,12 +1,14 @@
 """Valuing, flagging and resolving holdings, and describing their securities."""
 
+import random
+from decimal import ROUND_HALF_UP, Decimal, localcontext
+
 from lotbook.domain.families import CREDIT, TREASURE
+from lotbook.functions.amounts import product, weighted_price
+from lotbook.operators.groups import constant_rows, summarize
 from lotbook.plans import queries
-from lotbook.plans.holdings import flagged_holdings, has_long_timelines
-from lotbook.warehouse.layout import LOTS, MOVEMENTS
-from lotbook.warehouse.temporary import temporary_build
-from tests.comparing import assert_same_frames, by
-from tests.hostile import write_hostile_data
+from lotbook.wealth.queries import wealth_holdings
+from tests.comparing import by
 from tests.made_up import stamp
 
 
@@ -107,24 +109,34 @@ def test_the_published_quantity_comes_from_the_best_witness(spark, made_up):
     }
 
 
-def test_splitting_long_timelines_changes_no_result(spark, tmp_path):
-    warehouse = temporary_build(spark, write_hostile_data(tmp_path, seed=2), [MOVEMENTS])
-    lots, movements = warehouse.read(LOTS), warehouse.read(MOVEMENTS)
+def test_a_large_holding_is_valued_to_the_cent(spark, made_up):
+    made_up.equity("a", "AAA3", 1_000_000_001, None, price="1.005")
+
+    (line,) = wealth_holdings(spark, made_up.deliver()).collect()
+
+    assert line.gross_amount == 1005000001.01
+
 
-    split = flagged_holdings(lots, movements, split=True)
+def test_products_and_weighted_prices_are_exact_at_every_magnitude(spark):
+    dice, place = random.Random(1), Decimal("1e-10")
 
-    assert_same_frames(split, flagged_holdings(lots, movements, split=False))
+    def amount(digits, places):
+        return Decimal(dice.randrange(1, 10 ** dice.randint(1, digits + places))).scaleb(-places)
 
+    lots = [(n // 3, amount(15, 10) * (-1) ** (n // 3), amount(11, 13)) for n in range(900)]
+    lots += [(-1, Decimal("0.5"), place), (-2, Decimal("-0.5"), place)]
+    lots += [(-3, Decimal("0.4999999999"), place)]
+    types = {"holding": "INT", "quantity": "DECIMAL(25, 10)", "price": "DECIMAL(38, 13)"}
+    rows = constant_rows(spark, ((n, f"{q:f}", f"{p:f}") for n, q, p in lots), **types)
 
-def test_timelines_are_long_once_one_account_has_more_syncs_than_the_limit(spark, made_up):
-    for sync in (1, 2, 3):
-        made_up.equity("a", "AAA3", 1, 1, sync)
-        made_up.equity("b", "BBB3", 1, 1, sync)
-    made_up.equity("c", "AAA3", 1, 1, 4, account_id="A2")
-    lots = queries.canonical_lots(spark, made_up.deliver())
+    values = rows.selectExpr(product("quantity", "price", 10)).collect()
+    prices = summarize(rows, ["holding"], price=weighted_price("quantity", "price"))
 
-    assert has_long_timelines(lots, limit=2)
-    assert not has_long_timelines(lots, limit=3)
+    with localcontext(prec=80, rounding=ROUND_HALF_UP):
+        assert [value for (value,) in values] == [(q * p).quantize(place) for _, q, p in lots]
+        for holding, price in prices.collect():
+            own = [(q, p) for n, q, p in lots if n == holding]
+            assert price == (sum(q * p for q, p in own) / sum(q for q, _ in own)).quantize(place)
 
 
 def test_each_attribute_of_a_security_is_the_latest_one_known(spark, made_up):

@@ -5,23 +5,16 @@ from datetime import date
 import pytest
 
 from lotbook.domain.families import FUNDS
-from lotbook.plans.holdings import with_computed_as_floats
 from lotbook.sources import tables
 from lotbook.sources.feeds import read_feeds
 from lotbook.warehouse.build import refresh
 from lotbook.warehouse.canonical import upsert_lots, upsert_transactions
-from lotbook.warehouse.layout import DIMENSION, HOLDINGS, LOTS, MOVEMENTS, TRANSACTIONS, Warehouse
-from tests.comparing import assert_as_specified, by
+from lotbook.warehouse.layout import DIMENSION, HOLDINGS, LOTS, TRANSACTIONS, Warehouse
+from tests.comparing import assert_published_as_specified, by
 from tests.hostile import write_hostile_data
 from tests.made_up import stamp
 
 
-def assert_published_as_specified(warehouse, data_dir):
-    assert_as_specified(with_computed_as_floats(warehouse.read(HOLDINGS)), HOLDINGS, data_dir)
-    assert_as_specified(warehouse.read(MOVEMENTS), MOVEMENTS, data_dir)
-    assert_as_specified(warehouse.read(DIMENSION), DIMENSION, data_dir)
-
-
 def test_a_row_stamped_exactly_at_the_mark_is_picked_up(spark, made_up, warehouse):
     lots, transactions = warehouse.table(LOTS), warehouse.table(TRANSACTIONS)
     for name in ("seen first", "rest of the batch"):
@@ -137,7 +130,7 @@ def test_a_refresh_that_stops_between_tables_is_finished_by_the_next(
     made_up.trade("a", "buy", 3)
     refresh(warehouse, made_up.read(spark))
     made_up.detail("a", ticker="FIRST", ingested_at=stamp(2))
-    monkeypatch.setattr(warehouse.table(HOLDINGS), "upsert", stop)
+    monkeypatch.setattr(warehouse.table(HOLDINGS), "_commit", stop)
     with pytest.raises(InterruptedError):
         refresh(warehouse, made_up.read(spark))
 
@@ -146,3 +139,17 @@ def test_a_refresh_that_stops_between_tables_is_finished_by_the_next(
     refresh(restarted, made_up.read(spark))
 
     assert_published_as_specified(restarted, made_up.data_dir)
+
+
+def test_a_security_follows_new_lots_and_a_correction_that_takes_a_name_back(
+    spark, made_up, warehouse
+):
+    def name_after(sync, name, **envelope):
+        made_up.detail("a", sync, FUNDS, fund_cnpj="1" * 14, fund_name=name, **envelope)
+        refresh(warehouse, made_up.read(spark), checks=False)
+        return warehouse.read(DIMENSION).first().holding_name
+
+    assert name_after(1, "First", account_id="A2") == "First"
+    assert name_after(2, "Second") == "Second"
+    assert name_after(2, None, ingested_at=stamp(5)) == "First"
+    assert name_after(6, "Third") == "Third"

@@ -1,6 +1,7 @@
 """Intake, erasure, clustering and schema changes."""
 
 from dataclasses import replace
+from datetime import date
 from itertools import pairwise
 from pathlib import Path
 
@@ -17,7 +18,8 @@ from lotbook.warehouse.build import BuildOptions, build, build_canonical
 from lotbook.warehouse.clustering import cluster_table, customer_footprint
 from lotbook.warehouse.erasure import erase_customers
 from lotbook.warehouse.layout import HOLDINGS, MOVEMENTS, Warehouse
-from lotbook.warehouse.publish import draft_published
+from lotbook.warehouse.publish import PUBLISHED_TABLES, catalog, draft_published
+from lotbook.warehouse.retention import purge_raw
 from lotbook.warehouse.schema_changes import ADD_QUANTITY_SOURCE, replay_change
 from tests.comparing import assert_same_frames, assert_same_rows, by, specified
 from tests.hostile import write_hostile_data
@@ -139,3 +141,55 @@ def test_a_schema_change_needs_logic_declaration_and_version_together(spark, mad
         ("claimed", "S1"): "reported",
     }
     assert warehouse.read(HOLDINGS).columns == list(FCT_HOLDINGS.columns)
+
+
+def test_a_build_publishes_ordered_customer_ranges_with_statistics_and_descriptions(
+    spark, settings, small_dir, tmp_path
+):
+    settings(
+        {
+            "spark.sql.parquet.outputTimestampType": "INT96",
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "30k",
+        }
+    )
+    build(Warehouse(spark, str(tmp_path)), read_feeds(spark, small_dir), TABLES_ONLY)
+    stored = Warehouse(spark, str(tmp_path), declarations=[])
+
+    files = [pq.ParquetFile(file) for file in sorted(stored.read(HOLDINGS).inputFiles())]
+    order = [(r["party_id"], r["snapshot_created_at"]) for f in files for r in f.read().to_pylist()]
+    assert len(files) > 1 and order == sorted(order)
+    assert all(file.metadata.row_group(0).column(1).statistics.has_min_max for file in files)
+
+    entries = catalog(stored).collect()
+    assert len({(e.table_name, e.column_description) for e in entries}) == len(entries) == 54
+    assert all(entry.table_description and entry.column_description for entry in entries)
+    assert {e[:2]: e.cluster_position for e in entries if e.cluster_position} == {
+        (HOLDINGS, "party_id"): 1,
+        (HOLDINGS, "snapshot_created_at"): 2,
+        (MOVEMENTS, "party_id"): 1,
+        (MOVEMENTS, "transaction_date"): 2,
+    }
+    expected = {name: specified(name, small_dir) for name in PUBLISHED_TABLES}
+    values = {name: list(zip(*rows.fetchall())) for name, rows in expected.items()}
+    for entry in entries:
+        column = values[entry.table_name][entry.column_position - 1]
+        assert expected[entry.table_name].columns[entry.column_position - 1] == entry.column_name
+        assert (entry.row_count, entry.null_count) == (len(column), column.count(None))
+
+
+def test_a_purge_removes_only_superseded_records_from_before_the_cutoff(spark, made_up, warehouse):
+    for day, ticker in ((1, "purged"), (5, "at the cutoff"), (9, "newest")):
+        made_up.detail("a", ticker=ticker, ingested_at=stamp(day))
+    made_up.detail("a", ticker="no record", snapshot_created_at="soon")
+    for source, note in (("transactions", "purged"), *[("transactions-current", "repeated")] * 2):
+        made_up.trade("a", "t", 1, payload_source=source, transaction_type=note)
+        made_up.trade("a", None, 1, payload_source=source)
+    intake.load_raw(warehouse, made_up.read(spark))
+
+    first = purge_raw(warehouse, date(2025, 9, 5))
+
+    counts = by("feed", first.report, "rows_before", "rows_purged")
+    assert counts == {"positions": (4, 1), "transactions": (6, 1)}
+    assert first.left_to_expire == files_naming(warehouse, "purged") == []
+    again = purge_raw(warehouse, date(2025, 9, 5))
+    assert {row.rows_purged for row in again.report.collect()} == {0}

@@ -12,6 +12,7 @@ from lotbook.operators.components import connected_components
 from lotbook.operators.groups import constant_rows, for_every, join_groups, summarize
 from lotbook.operators.latest import latest_rows
 from lotbook.operators.percentiles import exact_percentiles
+from lotbook.operators.pruning import MAX_RANGES, covering
 from lotbook.operators.sequences import with_neighbours, with_running
 from tests.comparing import assert_same_rows, by
 
@@ -41,8 +42,7 @@ def test_latest_rows_keeps_every_row_of_the_newest_version(spark):
     assert_same_rows(latest_rows(rows, ["k"], ["major", "minor"]).collect(), newest)
 
 
-@pytest.mark.parametrize("split", [True, False])
-def test_neighbours_are_found_within_and_across_hours(spark, split):
+def test_neighbours_are_found_within_and_across_hours(spark):
     dice = random.Random(1)
     start = datetime(1969, 12, 31, 12)
     rows = [
@@ -55,7 +55,7 @@ def test_neighbours_are_found_within_and_across_hours(spark, split):
         expected |= {ids[i]: (ids[i - 1], ids[i + 1]) for i in range(1, len(ids) - 1)}
     frame = constant_rows(spark, rows, k="STRING", at="TIMESTAMP", id="INT")
 
-    found = with_neighbours(frame, ["k"], ["at", "id"], ["id"], split=split)
+    found = with_neighbours(frame, ["k"], ["at", "id"], ["id"])
 
     assert by("id", found.selectExpr("id", "prev.id AS p", "next.id AS n"), "p", "n") == expected
 
@@ -146,3 +146,14 @@ def test_missing_undeclared_and_retyped_columns_each_count_once():
     named = [difference.split(":")[0] for difference in column_differences(actual, declared)]
 
     assert named == ["missing", "retyped", "undeclared"]
+
+
+def test_a_covering_filter_passes_every_value_with_few_ranges(spark):
+    values = [None, "", "it's \\", *(f"{number:03}" for number in range(0, 500, 3))]
+    rows = constant_rows(spark, zip(values), k="STRING")
+
+    condition = covering(rows, "k", prefix=3)
+
+    assert rows.where(condition).count() == len(values)
+    assert condition.count(" OR ") == MAX_RANGES
+    assert covering(rows.limit(0), "k", prefix=3) == "false"

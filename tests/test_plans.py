@@ -7,8 +7,8 @@ import pytest
 from lotbook.domain.families import FAMILIES
 from lotbook.plans.admission import judged_lots, with_admission
 from lotbook.plans.holdings import holding_facts
-from lotbook.plans.movements import movement_facts, with_holding
-from lotbook.plans.staging import spread_if_small
+from lotbook.plans.movements import movement_facts, side_by_side, with_holding
+from lotbook.plans.staging import PARSE_TASKS_SETTING, staged_balances
 from lotbook.quality import defects
 from lotbook.reports import REPORTS
 from lotbook.sources.feeds import read_feeds, read_positions
@@ -16,7 +16,7 @@ from lotbook.sources.scratch import materialize
 from lotbook.warehouse.canonical import arrived_since, reopened_rows
 from lotbook.warehouse.layout import DIMENSION, HOLDINGS, LOTS, MOVEMENTS, TRANSACTIONS
 from lotbook.warehouse.temporary import temporary_build
-from lotbook.wealth.page import holdings_page
+from lotbook.wealth.page import holdings_page, movements_page
 from tests.comparing import by
 
 
@@ -68,12 +68,12 @@ def test_envelope_reports_read_no_payload(spark, small_dir, name):
     assert payload_scans(final_plan(REPORTS[name](spark, small_dir))) == []
 
 
-def test_only_a_small_input_is_shuffled_before_it_is_parsed(spark, small_dir):
-    small = read_positions(spark, small_dir)
-    large = spark.range(10**10).selectExpr("id AS investment_id", "id AS snapshot_id")
+def test_payloads_are_shuffled_before_parsing_only_if_the_session_asks(spark, small_dir, settings):
+    assert "Exchange" not in final_plan(staged_balances(read_positions(spark, small_dir)))
 
-    assert spread_if_small(small).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-    assert spread_if_small(large) is large
+    settings({PARSE_TASKS_SETTING: "5"})
+
+    assert staged_balances(read_positions(spark, small_dir)).rdd.getNumPartitions() == 5
 
 
 @pytest.mark.parametrize("select", [arrived_since, reopened_rows])
@@ -95,6 +95,11 @@ def test_a_lookup_pushes_the_customer_to_every_scan_of_the_holdings(spark, small
     scans = re.findall(rf"FileScan .*/{HOLDINGS}/.*", plan)
     assert scans and all(f"EqualTo(party_id,{party})" in scan for scan in scans)
 
+    page = movements_page(warehouse.read(MOVEMENTS), holdings, warehouse.read(DIMENSION), [party])
+    scans = re.findall(rf"FileScan .*/(?:{HOLDINGS}|{MOVEMENTS})/.*", final_plan(page))
+    narrowed = rf"PushedFilters: .*(EqualTo\(party_id,{party}|GreaterThanOrEqual\(account_id)"
+    assert scans and all(re.search(narrowed, scan) for scan in scans)
+
 
 @pytest.fixture
 def as_if_large(settings):
@@ -136,7 +141,7 @@ def test_a_holding_with_a_third_of_all_syncs_is_split_over_tasks(spark, made_up,
     lots = warehouse.read(LOTS)
 
     placed = with_holding(warehouse.read(TRANSACTIONS), lots)
-    holdings = holding_facts(lots, warehouse.read(MOVEMENTS), split=True)
+    holdings = holding_facts(lots, warehouse.read(MOVEMENTS))
 
     assert "skew=true" in final_plan(placed)
     assert "skew=true" in final_plan(holdings)
@@ -153,3 +158,21 @@ def test_one_event_under_thousands_of_ids_is_judged_without_pairing_them(spark,
 
     assert not re.search("NestedLoop|Cartesian", final_plan(kept))
     assert [row.transaction_id for row in kept.collect()] == ids[:1]
+
+
+def test_an_id_in_thousands_of_syncs_and_id_sets_is_joined_once_per_set(spark):
+    pairs = spark.range(2000).selectExpr(
+        "'funds' AS product_family", "id", "explode(array('hot', string(id))) AS investment_id"
+    )
+    lots = pairs.selectExpr(
+        "*",
+        "string(id) AS snapshot_id",
+        "'A1' AS account_id",
+        "'key' AS natural_key",
+        "'admit' AS admission",
+        "IF(investment_id = 'hot', 1, 2) AS gross_amount",
+    )
+
+    joined = side_by_side(pairs.withColumnRenamed("id", "id_set"), lots)
+
+    assert joined.count() == joined.where("anchor_value.gross_amount = 1").count() == 2000

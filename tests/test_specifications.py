@@ -11,6 +11,8 @@ from tests.hostile import write_empty_feeds, write_hostile_data
 
 # These are estimates; test_estimates.py holds them to their error bounds.
 ESTIMATES = {"approx_daily_reach", "approx_ingest_lag", "incomplete_ledger_risk"}
+# The catalog's wording is not a function of the feeds; test_maintenance.py covers it.
+UNSPECIFIED = {*ESTIMATES, "publish_with_catalog"}
 
 
 @pytest.fixture(scope="module")
@@ -37,10 +39,10 @@ def comparisons(request, session, sample_dir, tmp_path_factory):
 
 
 def test_every_exact_query_has_a_specification():
-    assert {name for name in REPORTS if name not in SPECS} == ESTIMATES
+    assert {name for name in REPORTS if name not in SPECS} == UNSPECIFIED
 
 
 @pytest.mark.parametrize("feeds", ["sample", "hostile", "empty"])
-@pytest.mark.parametrize("name", [name for name in REPORTS if name not in ESTIMATES])
+@pytest.mark.parametrize("name", [name for name in REPORTS if name not in UNSPECIFIED])
 def test_query_returns_what_its_specification_states(comparisons, name, feeds):
     comparisons[name, feeds].result()

@@ -64,6 +64,9 @@ def test_an_invalid_payload_keeps_its_row_with_no_fields(spark, made_up):
         "single quotes": whole.replace('"', "'"),
         "other case": whole.replace("ticker", "Ticker"),
         "in a list": f"[{whole}]",
+        "followed by a value": f"{whole},1",
+        "twice": f"{whole},{whole}",
+        "closing a list": f"{whole}]}}",
         "empty": "",
         "absent": None,
     }
@@ -117,3 +120,12 @@ def test_a_family_dataset_has_only_that_familys_rows_and_fields(spark, made_up):
 
     assert equities.columns[1:] == [*staging.ENVELOPE, "issuer_cnpj", "isin_code", "ticker"]
     assert by("investment_id", equities, "ticker") == {"share": " aaa3 "}
+
+
+def test_documents_joined_by_a_comma_are_no_payload_of_any_kind(spark, made_up):
+    made_up.balances("a", text='{"data":{"quantity":1}},1')
+    made_up.transaction("a", text='{"transactionId":"t1"},{"transactionId":"t2"}')
+    feeds = made_up.read(spark)
+
+    assert staging.staged_balances(feeds.positions).first().quantity is None
+    assert staging.staged_transactions(feeds.transactions).first().transaction_id is None

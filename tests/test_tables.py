@@ -12,7 +12,7 @@ from lotbook.operators.groups import constant_rows
 from lotbook.sources import tables
 from lotbook.sources.files import Folder
 from lotbook.sources.scratch import materialize, scratch_folder, scratch_scope
-from lotbook.sources.tables import ConcurrentCommit, Table
+from lotbook.sources.tables import ConcurrentCommit, Table, VersionWithdrawn
 from tests.comparing import assert_same_rows, by
 
 
@@ -138,3 +138,29 @@ def test_a_cluster_without_a_checkpoint_folder_gets_no_local_one():
 
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         scratch_folder(SimpleNamespace(conf={}, sparkContext=cluster), "test")
+
+
+def test_upserts_fold_into_each_other_and_never_rewrite_the_base(rows, open_table):
+    table = open_table()
+    table.replace(rows({"base": 0, "0": 0}))
+    base = table.head.base
+
+    for step in range(30):
+        table.upsert(rows({str(step % 4): step}), ["k"])
+
+    assert table.head.base == base and len(table.head.patches) == 7
+    assert contents(open_table()) == {"base": 0, "0": 28, "1": 29, "2": 26, "3": 27}
+    assert table.read_with_replaced().count() == 2 + 4 + 6
+
+
+def test_a_withdrawn_version_cannot_be_read_even_by_a_handle_that_is_on_it(rows, open_table):
+    open_table().replace(rows({"a": 1, "secret": 1}))
+    stale = open_table()
+    open_table().replace(rows({"a": 1}), withdraw=True)
+    open_table().replace(rows({"a": 2}))
+
+    assert contents(stale) == {"a": 2}
+    assert contents(open_table(), version=2) == {"a": 1}
+    for table in (stale, open_table()):
+        with pytest.raises(VersionWithdrawn):
+            table.read(1)
