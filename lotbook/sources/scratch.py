@@ -1,7 +1,7 @@
 """Intermediate results, kept on shared storage so that losing an executor loses none of them."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -56,13 +56,22 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return application_folder(spark, label)
 
 
+def _stored(rows: DataFrame, folder: str, **options: str) -> DataFrame:
+    rows.write.options(**options).parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
 def materialize(rows: DataFrame, label: str, **options: str) -> DataFrame:
     """Compute ``rows`` once, for a plan that reads them several times.
 
     They are written as Parquet, so each reader gets only its own columns and the planner gets
     their true size. ``options`` go to the Parquet writer.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, label)}/rows"
-    rows.write.options(**options).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _stored(rows, scratch_folder(rows.sparkSession, label), **options)
+
+
+def materialize_outcome(spark: SparkSession, label: str, work: Callable[[], DataFrame]) -> DataFrame:
+    """Store the rows that ``work`` returns, and remove the scratch data that it made on the way."""
+    folder = scratch_folder(spark, label)
+    with scratch_scope(spark):
+        return _stored(work(), folder)
