@@ -83,7 +83,7 @@ def _bucketed_lines(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
         "route BIGINT, keys ARRAY<BIGINT>, ids ARRAY<BIGINT>",
     )
     shared = entries.groupBy("route").applyInArrow(_shared_entries, "bucket BIGINT, line_id BIGINT")
-    buckets = summarize(shared, ["line_id"], buckets="collect_list(bucket)")
+    buckets = materialize(summarize(shared, ["line_id"], buckets="collect_list(bucket)"), "buckets")
     bucketed = lines.select("line_id", "line", "copies").join(buckets, "line_id")
     return materialize(bucketed, "bucketed-lines", **BULKY)
 

@@ -9,7 +9,7 @@ from lotbook.llm.line_links import TILE_SIDE_CHARS, similar_line_links
 from lotbook.llm.minhash import LineSimilarity
 from lotbook.llm.union_find import find_roots
 from lotbook.operators.groups import join_groups, summarize
-from lotbook.sources.scratch import materialize
+from lotbook.sources.scratch import materialize, materialize_outcome
 
 
 def _occurrences(documents: DataFrame) -> DataFrame:
@@ -39,6 +39,18 @@ def _survivors(lines: DataFrame, roots: DataFrame) -> DataFrame:
     return repeated.select("line_digest", "survivor")
 
 
+def _dropped_lines(
+    documents: DataFrame, similarity: LineSimilarity, tile_side_chars: int
+) -> DataFrame:
+    """The identity of each document that loses lines, with their numbers as ``dropped``."""
+    lines = _distinct_lines(documents)
+    roots = find_roots(similar_line_links(lines, similarity, tile_side_chars))
+    occurrences = _occurrences(documents).select(digest("line").alias("line_digest"), "position")
+    repeated = join_groups(occurrences, _survivors(lines, roots), ["line_digest"], "inner")
+    surplus = repeated.where("position <> survivor").select("position.*")
+    return summarize(surplus, IDENTITY, dropped="sort_array(collect_set(number))")
+
+
 def deduplicate_lines(
     documents: DataFrame,
     similarity: LineSimilarity = LineSimilarity(),
@@ -55,17 +67,11 @@ def deduplicate_lines(
     id and text are one document and come back once. Other columns stay as they are, except one
     named ``dropped_lines``. An empty table gives an empty result.
     """
-    prepare(documents.sparkSession)
-    lines = _distinct_lines(documents)
-    roots = find_roots(similar_line_links(lines, similarity, tile_side_chars))
-    occurrences = _occurrences(documents).select(digest("line").alias("line_digest"), "position")
-    surplus = join_groups(occurrences, _survivors(lines, roots), ["line_digest"], "inner")
-    dropped = summarize(
-        surplus.where("position <> survivor").select("position.*"),
-        IDENTITY,
-        dropped="sort_array(collect_set(number))",
+    spark = documents.sparkSession
+    prepare(spark)
+    dropped = materialize_outcome(
+        spark, "dropped-lines", lambda: _dropped_lines(documents, similarity, tile_side_chars)
     )
-
     remaining = "transform(array_except(sequence(0, size(lines) - 1), dropped), n -> lines[n])"
     rewritten = (
         F.col("document")
@@ -74,7 +80,7 @@ def deduplicate_lines(
     )
     return (
         identified(documents)
-        .join(materialize(dropped, "dropped-lines"), list(IDENTITY), "left")
+        .join(dropped, list(IDENTITY), "left")
         .withColumn("lines", F.when(F.isnotnull("dropped"), F.split("document.text", "\n")))
         .select(F.inline(F.array(rewritten)))
     )
