@@ -39,7 +39,7 @@ _CLOSING_WORDS = 4
 class LeakSearch:
     """The settings of the search."""
 
-    rank: int = 120  # latent dimensions
+    rank: int = 248  # latent dimensions; with fewer, noise makes more proposals to verify
     svd_passes: int = 1
     min_cosine: float = 0.25  # a verbatim item that is cut in half by two passages scores about 0.5
     min_overlap: float = 0.65
