@@ -140,9 +140,11 @@ def _read_prefixes(prefixes: DataFrame, folder: str) -> DataFrame:
     key_ranges = prefixes.distinct().selectExpr(
         "stem || last AS low", "stem || char(ascii(last) + 1) AS high"
     )
+    # The places are tiny next to the records that they stand for, so they are spread explicitly.
+    tasks = int(prefixes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     in_file_order = (
         search_index(key_ranges, archive)
-        .repartition("record.file", F.expr(f"record.offset DIV {_STRETCH_BYTES}"))
+        .repartition(tasks, "record.file", F.expr(f"record.offset DIV {_STRETCH_BYTES}"))
         .sortWithinPartitions("record.file", "record.offset")
     )
     return map_batches(in_file_order, partial(_read_records, uri=arrow_uri(archive.uri)), _CAPTURE)

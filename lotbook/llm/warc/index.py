@@ -110,6 +110,6 @@ def search_index(key_ranges: DataFrame, archive: Folder) -> DataFrame:
             yield from ([rows] for rows in batched(lines, _ROWS_AT_ONCE))
 
     searches = map_batches(key_ranges, route_to_files, "file INT, low BINARY, high BINARY")
-    in_order = searches.repartition("file").sortWithinPartitions("file", "low")
+    in_order = searches.repartitionById(len(files) or 1, "file").sortWithinPartitions("low")
     places = F.from_json(F.split("line", " ", 3)[2], f"record {PLACE}, original {PLACE}")
     return map_batches(in_order, search_files, "line STRING").select(F.inline(F.array(places)))
