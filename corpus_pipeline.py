@@ -2,6 +2,11 @@
 
 Each stage takes the session, all that the stage before it kept, and the data folder. Its result is
 stored as Parquet in the shared scratch folder, and the next stage reads it from there.
+
+In every stage, texts count whole, a null text is read as empty, and nulls in other columns are
+carried along. Where one of several documents stays, it is that with the least id, a null id coming
+last. Rows equal in id and text are one document from line deduplication on. Columns beyond those of
+a document are dropped, and an empty table gives an empty result.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -21,6 +21,7 @@ Batches = Iterator[pa.RecordBatch]
 SLICE_BYTES = 1 << 19
 _ROW_BYTES = 128
 _SUMMED_VALUES = 1 << 13
+_TOTALS_AT_ONCE = 1024
 
 # Applied unless the session has a value of its own.
 TUNING = {
@@ -103,7 +104,7 @@ def sum_over(
     """An array of a fixed ``shape`` to which ``add`` has added every slice of rows with a ``text``.
 
     Each task keeps one running total. The totals are cut into segments that are summed across the
-    cluster, so the caller receives one array however many tasks there were.
+    cluster in two rounds, so the caller receives one array however many tasks there were.
     """
 
     def total_of_task(batches: Batches) -> Iterator[Columns]:
@@ -124,8 +125,10 @@ def sum_over(
         yield list(totals), [values.tobytes() for values in totals.values()]
 
     schema = "start BIGINT, values BINARY"
-    segments = map_batches(rows, total_of_task, schema).repartition("start")
+    segments = map_batches(rows, total_of_task, schema)
+    for keys in (["start", F.floor(F.spark_partition_id() / _TOTALS_AT_ONCE)], ["start"]):
+        segments = map_batches(segments.repartition(*keys), total_of_segments, schema)
     result = np.zeros(shape)
-    for start, values in map_batches(segments, total_of_segments, schema).collect():
+    for start, values in segments.collect():
         result.reshape(-1)[start : start + _SUMMED_VALUES] = np.frombuffer(values)
     return result

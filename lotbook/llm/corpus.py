@@ -76,9 +76,9 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, size: i
     Each text comes once, with the greatest of its labels. Null ids and labels are left out. Both
     tables are thinned by the same draw before they are joined, so only the sample is shuffled.
     """
-    known = labels.select("doc_id", F.col(label).cast("int").alias("label")).where("label IN (0, 1)")
+    known = labels.selectExpr("doc_id", f"int({label}) AS label").where("label IN (0, 1)")
     share = min(1.0, size / max(known.count(), 1))
     texts = documents.where(drawn(share)).selectExpr("doc_id", "coalesce(text, '') AS text")
-    # The draw leaves about ``size`` labels, however many there are.
-    examples = texts.join(F.broadcast(known.where(drawn(share))), "doc_id")
+    # The draw leaves about ``size`` ids, however many there are, and each has two labels at most.
+    examples = texts.join(F.broadcast(known.where(drawn(share)).distinct()), "doc_id")
     return examples.groupBy("text").agg(F.max("label").alias("label"))
