@@ -77,7 +77,9 @@ def annotate(
         parts = [_as_struct(describe(decoded(texts[rows])), fields) for rows in slices(texts)]
         return pa.chunked_array(parts, fields).combine_chunks()
 
-    kept = (name.replace("`", "``") for name in documents.columns if name.lower() not in added.names)
+    kept = (
+        name.replace("`", "``") for name in documents.columns if name.lower() not in added.names
+    )
     description = F.arrow_udf(describe_texts, added)(F.col("text").cast("string"))
     return documents.select(*(f"`{name}`" for name in kept), F.inline(F.array(description)))
 

@@ -67,4 +67,6 @@ class BkForest(NamedTuple):
             first = np.searchsorted(self.edges, least)
             children = np.searchsorted(self.edges, most, "right") - first
             if children.any():
-                pending.append((query.repeat(children), ranges(first + len(self.buckets), children)))
+                pending.append(
+                    (query.repeat(children), ranges(first + len(self.buckets), children))
+                )

@@ -89,7 +89,9 @@ def _find(
     # Proposals that put an item at about the same place are checked once.
     step = PASSAGE_WORDS // 2
     starts = (passages.starts[passage] - targets.starts[target] + step // 2) // step * step
-    proposals = zip(passages.texts[passage].tolist(), targets.texts[target].tolist(), starts.tolist())
+    proposals = zip(
+        passages.texts[passage].tolist(), targets.texts[target].tolist(), starts.tolist()
+    )
 
     leaks: list[dict[int, tuple]] = [{} for _ in texts]
     for text, item, start in sorted(set(proposals)):
@@ -117,7 +119,9 @@ def _leaks_of_block(
     space = TermSpace(idf, targets)
     # The corpus as a whole weighs as much as the items, or it would crowd their rare words out.
     weight = len(targets.texts) / max(passages, 1)
-    basis = right_singular_vectors(documents, weight, targets, space, search.rank, search.svd_passes)
+    basis = right_singular_vectors(
+        documents, weight, targets, space, search.rank, search.svd_passes
+    )
     find = partial(
         _find,
         items=[_item(row, idf) for row in rows],

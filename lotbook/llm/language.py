@@ -112,14 +112,17 @@ def _count_features(totals: np.ndarray, examples: pa.RecordBatch) -> None:
             np.add.at(totals[language], _SCRIPTS + features, uses.repeat(counts))
 
 
-def train_language_model(documents: DataFrame, examples_per_language: int = 10_000) -> LanguageModel:
+def train_language_model(
+    documents: DataFrame, examples_per_language: int = 10_000
+) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of about ``examples_per_language`` documents of each.
 
     Rows with a null text or language, or the language ``und``, teach nothing. The ids only decide
     which rows are in the sample. Without any example the model knows no language.
     """
     labelled = documents.select("doc_id", "text", "lang").where(F.col("lang") != UNDETERMINED)
-    sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(MAX_LANGUAGES + 1)
+    by_size = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang")
+    sizes = by_size.take(MAX_LANGUAGES + 1)
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
     names = F.lit([name for name, _ in sizes]).cast("array<string>")
@@ -132,7 +135,8 @@ def train_language_model(documents: DataFrame, examples_per_language: int = 10_0
     totals = sum_over(examples, _count_features, (len(sizes), _SCRIPTS + (1 << _FEATURE_BITS)))
     learned = np.flatnonzero(totals.any(axis=1))
     scripts, features = (
-        counts / counts.sum(axis=1, keepdims=True) for counts in np.hsplit(totals[learned], [_SCRIPTS])
+        counts / counts.sum(axis=1, keepdims=True)
+        for counts in np.hsplit(totals[learned], [_SCRIPTS])
     )
     # Smoothing towards all languages together leaves a feature that none has seen neutral.
     shared = features.sum(axis=0) / max(len(learned), 1) + np.finfo(np.float32).tiny
@@ -209,7 +213,9 @@ def identify_languages(
     return annotate(documents, identify, _RESULT)
 
 
-def keep_identified(documents: DataFrame, model: LanguageModel, min_score: float = 0.4) -> DataFrame:
+def keep_identified(
+    documents: DataFrame, model: LanguageModel, min_score: float = 0.4
+) -> DataFrame:
     """The rows, unchanged, whose text has a language with a score of ``min_score`` or more.
 
     The default keeps a text that is half in each of two languages.

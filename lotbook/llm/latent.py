@@ -30,7 +30,7 @@ def terms_of(words: Words) -> np.ndarray:
 
 
 class Passages(NamedTuple):
-    """Windows of words that cover some texts. The last window of a text ends where the text does."""
+    """Windows of words that cover some texts. A text's last window ends where it does."""
 
     texts: np.ndarray  # the number of each passage's text
     starts: np.ndarray  # its first word within that text

@@ -48,7 +48,9 @@ def _routed(keys: np.ndarray, line_ids: np.ndarray, routes: int) -> Columns:
     route = ((keys % routes + is_surplus * detour) % routes).astype(np.min_scalar_type(routes))
     order = np.argsort(route, kind="stable")
     firsts, sizes = runs(route[order])
-    packed = (pa.ListArray.from_arrays(offsets(sizes), values[order]) for values in (keys, line_ids))
+    packed = (
+        pa.ListArray.from_arrays(offsets(sizes), values[order]) for values in (keys, line_ids)
+    )
     return route[order][firsts], *packed
 
 
@@ -165,7 +167,7 @@ def _search_tiles(tiles: Batches, similarity: LineSimilarity) -> Iterator[Column
 def similar_line_links(
     lines: DataFrame, similarity: LineSimilarity, tile_side_chars: int = TILE_SIDE_CHARS
 ) -> DataFrame:
-    """``LINKS`` between the near copies in a stored table of ``line_id``, ``line`` and ``copies``."""
+    """``LINKS`` between near copies in a stored table of ``line_id``, ``line`` and ``copies``."""
     bucketed = _bucketed_lines(lines, similarity)
     verified = _against_pivots(bucketed, similarity)
     tiles = _tiles(verified, bucketed, tile_side_chars)

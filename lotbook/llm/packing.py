@@ -88,7 +88,9 @@ def token_pieces(
                 row, piece = owners(pieces), ranges(0, pieces)
                 end = sizes[row] - (pieces[row] - 1 - piece) * capacity
                 length = np.minimum(end, capacity)
-                buffers = [None, pa.py_buffer(offsets(length) * ID_TYPE.itemsize), pa.py_buffer(ids)]
+                buffers = [
+                    None, pa.py_buffer(offsets(length) * ID_TYPE.itemsize), pa.py_buffer(ids)
+                ]
                 packed = pa.Array.from_buffers(pa.large_binary(), len(row), buffers)
                 yield batch["doc_id"][rows].take(row), piece, end - length, length, packed
 

@@ -34,7 +34,8 @@ def _grow(features: np.ndarray, slopes: np.ndarray, curvatures: np.ndarray, dept
     for feature, column in enumerate(features.T if depth else ()):
         values, bins = np.unique(column, return_inverse=True)
         low_slope, low_curvature = (np.bincount(bins, by).cumsum() for by in (slopes, curvatures))
-        merits = merit(low_slope, low_curvature) + merit(slope - low_slope, curvature - low_curvature)
+        high_slope, high_curvature = slope - low_slope, curvature - low_curvature
+        merits = merit(low_slope, low_curvature) + merit(high_slope, high_curvature)
         if merits.max(initial=0) > best_merit:
             best_merit, best = merits.max(), (feature, int(values[merits.argmax()]))
     if best is None:

@@ -41,7 +41,9 @@ GENERATORS = (
         r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
         "true",
     ),
-    Generator("ip", "has_digit", r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}", matches("value", _IPV4)),
+    Generator(
+        "ip", "has_digit", r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}", matches("value", _IPV4)
+    ),
     Generator(
         "card",
         "has_digit",

@@ -70,14 +70,18 @@ _TAILS = ("", ".", " and so on", ", or", ") ", "!")
 def _recipes() -> list[dict]:
     """Each format with one class of leading words, and the ``kind`` that it then has, if any."""
     countering = [f"{word}{gap}" for word in COUNTER_CUES.split("|") for gap in (" ", " no. ")]
-    recipes = [(None, form, leads) for form in NEVER_PERSONAL for leads in (_NEUTRAL_LEADS, countering)]
+    recipes = [
+        (None, form, leads) for form in NEVER_PERSONAL for leads in (_NEUTRAL_LEADS, countering)
+    ]
     for formats, if_neutral, if_countered in (
         (UNMISTAKABLE, True, True),
         (USUALLY_PERSONAL, True, False),
         (PERSONAL_IF_ANNOUNCED, False, False),
     ):
         for kind, forms in formats.items():
-            announcing = [f"{word}{gap}" for word in CUES[kind].split("|") for gap in (": ", " is ")]
+            announcing = [
+                f"{word}{gap}" for word in CUES[kind].split("|") for gap in (": ", " is ")
+            ]
             for form in forms:
                 recipes.append((kind, form, announcing))
                 recipes.append((kind if if_neutral else None, form, _NEUTRAL_LEADS))

@@ -4,7 +4,7 @@ from lotbook.functions.sql import literal
 
 
 def let(name: str, value: str, body: str) -> str:
-    """``body`` with ``name`` bound to ``value``, which is computed once even if a lambda uses it."""
+    """``body`` with ``name`` bound to ``value``, computed once even if a lambda uses it."""
     return f"transform(array({value}), {name} -> {body})[0]"
 
 

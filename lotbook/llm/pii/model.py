@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lotbook.llm.calibration import Calibration
 from lotbook.llm.pii.boosting import Tree, fit_trees, margin_sql, margins
-from lotbook.llm.pii.candidates import FEATURE_VECTOR, FEATURES, KINDS, candidates
+from lotbook.llm.pii.candidates import FEATURE_VECTOR, KINDS, candidates
 from lotbook.llm.pii.expressions import let
 
 _CALIBRATION_FOLDS = 3
@@ -56,7 +56,9 @@ def train_pii_model(
     rows = (
         annotated.select("text", "spans", F.xxhash64("text").alias("draw"))
         .selectExpr("spans", "draw", f"explode({candidates()}) AS c")
-        .selectExpr("draw", "c.kind", f"{is_right} <=> true AS label", f"{FEATURE_VECTOR} AS features")
+        .selectExpr(
+            "draw", "c.kind", f"{is_right} <=> true AS label", f"{FEATURE_VECTOR} AS features"
+        )
         .orderBy("draw", "features", "label")
         .take(max_candidates)
     )

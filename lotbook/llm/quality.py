@@ -52,7 +52,8 @@ class _Features:
         ):
             rows = np.repeat(np.arange(len(lengths), dtype=np.uint32) << _FEATURE_BITS, lengths)
             for order in orders:
-                ngrams = rows | buckets(window_hashes(values, order), _FEATURE_BITS).astype(np.uint32)
+                columns = buckets(window_hashes(values, order), _FEATURE_BITS)
+                ngrams = rows | columns.astype(np.uint32)
                 overhang = np.minimum(lengths, order - 1)
                 cells.append(np.delete(ngrams, ranges(lengths.cumsum() - overhang, overhang)))
         ordered = np.sort(np.concatenate(cells))
@@ -121,7 +122,9 @@ def train_quality_model(
     fitted = regression.fit(_feature_vectors(fitting))
     raw = QualityModel(fitted.coefficients.toArray(), fitted.intercept)
     scored = annotate(
-        examples.where(is_held_out), lambda texts: [raw.margins(verbatim_words(texts))], "margin DOUBLE"
+        examples.where(is_held_out),
+        lambda texts: [raw.margins(verbatim_words(texts))],
+        "margin DOUBLE",
     )
     margins, truths = np.array(scored.select("margin", "label").collect()).reshape(-1, 2).T
     return QualityModel(raw.weights, raw.intercept, Calibration.fit(margins, truths))

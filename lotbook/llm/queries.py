@@ -81,8 +81,8 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, whether it contains benchmark items, and which."""
-    documents, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
-    return contamination_report(documents, benchmark)
+    documents = read_table(spark, data_dir, "documents")
+    return contamination_report(documents, read_table(spark, data_dir, "benchmark"))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +106,13 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_table(spark, data_dir, "documents")
     placed = assign_shards(documents, ["lang", "source", F.log1p("n_chars")], shards=SHARDS)
     return placed.selectExpr(
-        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+        "doc_id",
+        "size",
+        "text_crc32",
+        "'bytes' AS law",
+        "shard",
+        "slot",
+        "int(NULL) AS grown_shard",
     )
 
 

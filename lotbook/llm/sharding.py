@@ -163,7 +163,7 @@ def assign_shards(
     shards: int | None = None,
     target_bytes: int | None = None,
 ) -> DataFrame:
-    """Each row's ``doc_id``, ``size`` and ``text_crc32``, with its ``shard`` and its ``slot`` there.
+    """Each row's ``doc_id``, ``size`` and ``text_crc32``, with its ``shard`` and ``slot``.
 
     Give either the number of ``shards`` or the ``target_bytes`` of one. A document's size is its
     UTF-8 bytes plus 16. A node with an odd number of shards is cut in their proportion. Widths

@@ -38,7 +38,7 @@ def _splits_at_spaces(tokenizer: Tokenizer) -> bool:
 
 
 def _word_ends(text: np.ndarray) -> np.ndarray:
-    """The places of the spaces in UTF-8 bytes that surely follow something other than white space."""
+    """Where UTF-8 bytes have a space that surely follows something other than white space."""
     spaces = np.flatnonzero(text[2:] == ord(" ")) + 2
     last = text[spaces - 1]
     may_be_white = (last >= 0x80) & np.isin(text[spaces - 2], _WHITE_SPACE_PENULTIMATES)

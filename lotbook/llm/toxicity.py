@@ -100,7 +100,9 @@ def _terms(examples: DataFrame) -> DataFrame:
     """Each distinct ``word`` of each example, once for every ``term`` that would match it."""
     words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"))
     stems = (
-        F.when(F.length("word") >= length, F.concat(F.substring("word", 1, length), F.lit(STEM_MARK)))
+        F.when(
+            F.length("word") >= length, F.concat(F.substring("word", 1, length), F.lit(STEM_MARK))
+        )
         for length in _STEM_LENGTHS
     )
     return (
@@ -146,7 +148,8 @@ def train_toxicity_model(
     suspects = _terms(examples.where("label = 1")).join(counts.where(is_strong), "term")
     by_word = summarize(suspects, ["example", "word"], best="max(struct(strength, term))")
     strongest_two = "slice(sort_array(collect_set(best), false), 1, 2)"
-    nominations = [row.terms for row in summarize(by_word, ["example"], terms=strongest_two).collect()]
+    by_example = summarize(by_word, ["example"], terms=strongest_two)
+    nominations = [example.terms for example in by_example.collect()]
 
     insults = dict.fromkeys(SEED_INSULTS, _SEED_STRENGTH) | _blamed(nominations)
     for seed in counts.where(is_seed).collect():

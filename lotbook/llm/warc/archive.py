@@ -112,7 +112,9 @@ def write_archive(
     revisits = join_groups(written.where("original_id IS NOT NULL"), responses, ["original_id"])
     captures = revisits.unionByName(written.where("original_id IS NULL"), allowMissingColumns=True)
     keyed = captures.select(url_key("url").alias("url_key"), "record_id", "record", "original")
-    write_index(materialize(keyed, "captures"), archive, layout.block_lines, layout.index_file_lines)
+    write_index(
+        materialize(keyed, "captures"), archive, layout.block_lines, layout.index_file_lines
+    )
 
 
 def _read_records(batches: Batches, uri: str) -> Iterator[Columns]:

@@ -48,9 +48,8 @@ def write_index(captures: DataFrame, archive: Folder, block_lines: int, file_lin
 
     The ``record_id`` is part of the order, so the captures of a hot URL span several files.
     """
-    lines = captures.select(
-        F.concat_ws(" ", "url_key", "record_id", F.to_json(F.struct("record", "original"))).alias("line")
-    )
+    places = F.to_json(F.struct("record", "original"))
+    lines = captures.select(F.concat_ws(" ", "url_key", "record_id", places).alias("line"))
     files = min(max(ceil(captures.count() / file_lines), 1), MAX_INDEX_FILES)
     write = partial(_write_index_file, archive_uri=arrow_uri(archive.uri), block_lines=block_lines)
     in_order = lines.repartitionByRange(files, "line").sortWithinPartitions("line")

@@ -31,7 +31,9 @@ class Record(NamedTuple):
         """The record as it is stored. Fields without a value are left out."""
         fields = {**self.fields, "Content-Length": len(self.block)}
         lines = (f"{name}: {value}" for name, value in fields.items() if value is not None)
-        return b"".join(["\r\n".join([_VERSION, *lines]).encode(), _BLANK_LINE, self.block, _BLANK_LINE])
+        return b"".join(
+            ["\r\n".join([_VERSION, *lines]).encode(), _BLANK_LINE, self.block, _BLANK_LINE]
+        )
 
     @classmethod
     def parse(cls, stored: bytes) -> "Record":

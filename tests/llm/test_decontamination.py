@@ -41,7 +41,9 @@ def test_the_heaviest_common_subsequence_equals_brute_force():
 def test_the_distributed_svd_finds_the_leading_vectors_of_the_exact_one(spark):
     dice, topics = random.Random(2), [prose(topic, 15).split() for topic in range(4)]
     texts = [" ".join(dice.choices(topics[n % 4] + ["other"], k=5 + n)) for n in range(80)]
-    documents, targets = corpus(spark, texts), Passages.of(folded_words(list(map(" ".join, topics))))
+    documents, targets = corpus(spark, texts), Passages.of(
+        folded_words(list(map(" ".join, topics)))
+    )
     idf, _ = inverse_frequencies(documents)
 
     found = right_singular_vectors(documents, 1.0, targets, TermSpace(idf, targets), 4, passes=3)
@@ -58,13 +60,17 @@ def test_verbatim_and_reworded_items_are_found_and_clean_documents_are_left(spar
     dice = random.Random(3)
     items = [prose(f"item {n}", dice.randint(8, 70)) for n in range(150)]
     verbatim = [planted(n, item.upper().replace(" ", ",\n", 3)) for n, item in enumerate(items)]
-    reworded = [planted(-n, edited(item, n, len(item.split()) // 5)) for n, item in enumerate(items)]
+    reworded = [
+        planted(-n, edited(item, n, len(item.split()) // 5)) for n, item in enumerate(items)
+    ]
     shuffled = [" ".join(reversed(item.split())) for item in items[:30]]
     glimpsed = [planted(n, " ".join(item.split()[:3])) for n, item in enumerate(items[:30])]
     texts = [*verbatim, *reworded, *shuffled, *glimpsed, *(prose(n, 300) for n in range(100))]
     search = LeakSearch(block_bytes=25_000)
 
-    report = contamination_report(corpus(spark, texts), frame(spark, enumerate(items), ITEMS), search)
+    report = contamination_report(
+        corpus(spark, texts), frame(spark, enumerate(items), ITEMS), search
+    )
 
     found = by("doc_id", report, "item_ids")
     assert all(found[n] == [n] for n in range(150))

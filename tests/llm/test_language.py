@@ -84,7 +84,9 @@ def test_the_filter_keeps_identified_rows_as_they_are(spark, model):
 
 
 def test_only_the_columns_named_like_the_result_are_replaced(spark, model):
-    (row,) = identify_languages(with_clashing_columns(corpus(spark, [prose(1, 9)])), model).collect()
+    (row,) = identify_languages(
+        with_clashing_columns(corpus(spark, [prose(1, 9)])), model
+    ).collect()
 
     assert row.score > 0.9 and untouched(row, "score", "spans")
 

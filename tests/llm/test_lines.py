@@ -30,7 +30,9 @@ def jaccard(left, right):
 
 
 def deduplicated(texts):
-    places = [(n, at, line) for n, text in enumerate(texts) for at, line in enumerate(text.split("\n"))]
+    places = [
+        (n, at, line) for n, text in enumerate(texts) for at, line in enumerate(text.split("\n"))
+    ]
     sets = {(n, at): shingles(line) for n, at, line in places if line.strip()}
     near = [(a, b) for a, b in combinations(sets, 2) if jaccard(sets[a], sets[b]) >= 0.8]
     first = least_of_components(sets, near)
@@ -52,10 +54,9 @@ def test_bands_find_nearly_all_pairs_just_above_the_threshold(words, changes):
 
 
 def test_a_pair_exactly_at_the_threshold_matches():
-    assert LineSimilarity().pairs_match(["abcdefghijk"] * 2, ["abcdefghijkl", "abcdefghijklm"]).tolist() == [
-        True,
-        False,
-    ]
+    verdicts = LineSimilarity().pairs_match(["abcdefghijk"] * 2, ["abcdefghijkl", "abcdefghijklm"])
+
+    assert verdicts.tolist() == [True, False]
 
 
 @pytest.mark.parametrize("tile_side_chars", [6000, 1 << 19])

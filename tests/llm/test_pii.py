@@ -18,7 +18,9 @@ def digits(value):
 
 
 def passes_luhn(value):
-    doubled = (sum(divmod(digit * (1 + at % 2), 10)) for at, digit in enumerate(digits(value)[::-1]))
+    doubled = (
+        sum(divmod(digit * (1 + at % 2), 10)) for at, digit in enumerate(digits(value)[::-1])
+    )
     return sum(doubled) % 10 == 0
 
 

@@ -28,7 +28,9 @@ def measures(text):
     lines = [line for line in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
     windows = [tuple(words[at : at + 8]) for at in range(len(words) - 7)]
     uses = Counter(windows)
-    repeated = len({at + n for at, window in enumerate(windows) if uses[window] > 1 for n in range(8)})
+    repeated = len(
+        {at + n for at, window in enumerate(windows) if uses[window] > 1 for n in range(8)}
+    )
     return (
         len(words),
         sum(map(len, words)),

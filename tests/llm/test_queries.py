@@ -31,7 +31,9 @@ def run(spark, sample_dir, documents):
 
     def paired(query, leading_columns):
         result = query(spark, sample_dir)
-        assert ", ".join(map(" ".join, result.dtypes)).startswith(f"doc_id bigint, {leading_columns}")
+        assert ", ".join(map(" ".join, result.dtypes)).startswith(
+            f"doc_id bigint, {leading_columns}"
+        )
         return list(zip(sorted(result.collect()), documents, strict=True))
 
     return paired
@@ -58,7 +60,9 @@ def test_held_out_documents_get_their_language(run):
 def test_personal_data_is_counted_and_digested_by_kind(run):
     counts = ", ".join(f"n_{kind} bigint" for kind in VALIDATED)
 
-    for row, document in run(queries.personal_data_spans, f"{counts}, base_sha256 string, spans string"):
+    for row, document in run(
+        queries.personal_data_spans, f"{counts}, base_sha256 string, spans string"
+    ):
         spans = base_spans(document["text"])
         listed = [[f"{kind}:{a}:{b}" for a, b, own in spans if own == kind] for kind in VALIDATED]
         assert list(row[1:5]) == list(map(len, listed))
@@ -125,7 +129,11 @@ def test_held_out_toxic_documents_are_caught(spark, large_dir):
     scored = queries.document_toxicity(spark, large_dir)
     labelled = scored.join(spark.read.parquet(f"{large_dir}/labels.parquet"), "doc_id")
 
-    outcomes = Counter(map(tuple, labelled.where("held_out").select("toxic", "predicted").collect()))
+    outcomes = Counter(
+        map(tuple, labelled.where("held_out").select("toxic", "predicted").collect())
+    )
 
-    assert scored.dtypes[1:4] == [("held_out", "boolean"), ("score", "double"), ("predicted", "int")]
+    assert scored.dtypes[1:4] == [
+        ("held_out", "boolean"), ("score", "double"), ("predicted", "int")
+    ]
     assert outcomes[1, 1] >= 19 * outcomes[1, 0] and outcomes[1, 1] >= 19 * outcomes[0, 1]

@@ -47,7 +47,8 @@ def test_each_cut_is_the_weighted_median_of_the_widest_dimension(spark):
 
     def leaves(partitions):
         documents = frame(spark, heavy + light, COLUMNS, partitions)
-        return assign_shards(documents, ["year", "source"], target_bytes=90).orderBy("doc_id").collect()
+        placed = assign_shards(documents, ["year", "source"], target_bytes=90)
+        return placed.orderBy("doc_id").collect()
 
     found = leaves(1)
 

@@ -63,7 +63,9 @@ def test_union_find_joins_long_chains_and_large_stars_across_partitions(spark, s
 
 def test_ranks_have_no_gaps_and_do_not_depend_on_the_partitioning(spark, spread_out):
     def ranks(partitions):
-        rows = spark.range(900, numPartitions=partitions).selectExpr("id", "least(id % 9, 2) AS kind")
+        rows = spark.range(900, numPartitions=partitions).selectExpr(
+            "id", "least(id % 9, 2) AS kind"
+        )
         return by("id", with_rank(rows, "kind", F.lit(700), ["id"]), "kind", "rank")
 
     found = ranks(1)

@@ -95,9 +95,13 @@ def test_no_link_is_lost_when_a_hot_bucket_is_cut_into_shards(spark, spread_out,
 def test_groups_equal_brute_force_on_near_copies_and_odd_texts(spark):
     base = prose(1, 300)
     odd = [None, "", " \t\n", "one", "One  two\x0bthree", "one two three", "É", "é", "a\xa0b " * 9]
-    texts = [*odd, base, base.upper(), *(edited(base, n, n % 3) for n in range(20)), prose(2, 30_000)]
+    texts = [
+        *odd, base, base.upper(), *(edited(base, n, n % 3) for n in range(20)), prose(2, 30_000)
+    ]
     prints = list(map(fingerprint, texts))
-    near = [(a, b) for a, b in combinations(range(len(texts)), 2) if distance(prints[a], prints[b]) <= 4]
+    near = [
+        (a, b) for a, b in combinations(range(len(texts)), 2) if distance(prints[a], prints[b]) <= 4
+    ]
     components = least_of_components(range(len(texts)), near)
 
     groups = near_duplicate_groups(corpus(spark, texts))
@@ -116,7 +120,9 @@ def test_null_and_repeated_ids_are_grouped_and_exactly_one_row_of_a_group_stays(
     kept = drop_near_duplicates(documents).collect()
 
     assert_same_rows(groups, [(doc_id, 7) for doc_id, _ in rows[:6]] + [(None, None)] * 2)
-    assert_same_rows([(r.doc_id, r.text.lower()) for r in kept], [(7, first), (7, second), rows[-1]])
+    assert_same_rows(
+        [(r.doc_id, r.text.lower()) for r in kept], [(7, first), (7, second), rows[-1]]
+    )
     assert all(map(untouched, kept))
 
 

@@ -81,7 +81,9 @@ def test_a_site_and_its_subdomains_are_one_range_of_keys(spark, archive):
 
     found = read_sites(hosts, str(archive)).collect()
 
-    assert sorted(row.page_id for row in found) == [n for n in range(150) if n % 3 == 1 or n % 7 == 2]
+    assert sorted(row.page_id for row in found) == [
+        n for n in range(150) if n % 3 == 1 or n % 7 == 2
+    ]
 
 
 def test_a_lookup_reads_the_directory_and_at_most_two_blocks(archive, monkeypatch):
