@@ -47,7 +47,7 @@ def classified_groups(lots: DataFrame) -> DataFrame:
 
     Different quantities make a ``partition`` into real lots. Otherwise equal values make a
     ``hard_dup`` and different ones a ``conflict``. The class needs only extremes, so the members
-    are gathered only for a reader who selects their ids or distinct counts.
+    are gathered only for a reader who selects their ids.
     """
     groups = summarize(
         lots.where("raw_key IS NOT NULL"),
@@ -55,8 +55,8 @@ def classified_groups(lots: DataFrame) -> DataFrame:
         n_ids="count(*)",
         investment_ids="sort_array(collect_list(investment_id))",
         institution_name="max(institution_name)",
-        n_qty="bigint(size(collect_set(quantity)))",
-        n_gross="bigint(size(collect_set(gross_amount)))",
+        n_qty="count(DISTINCT quantity)",
+        n_gross="count(DISTINCT gross_amount)",
         n_zero_gross="count_if(gross_amount = 0)",
         n_positive_gross="count_if(gross_amount > 0)",
         min_quantity="min(quantity)",

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lotbook.domain import flags, grains
 from lotbook.domain.families import BANK, TREASURE, in_families
-from lotbook.functions.amounts import product
+from lotbook.functions.amounts import value_at
 from lotbook.functions.sql import labels_where, struct_of
 from lotbook.operators.groups import join_groups, rows_in, summarize
 from lotbook.operators.latest import latest_known
@@ -61,7 +61,7 @@ def revalued_flaps(holdings: DataFrame) -> DataFrame:
         "gross_amount_reported",
         "double(quote.unit_price) AS last_price",
         "quote.snapshot_id AS price_snapshot_id",
-        f"double({product('quantity', 'quote.unit_price', places=10)}) AS revalued_gross",
+        f"double({value_at('quantity', 'quote.unit_price')}) AS revalued_gross",
     )
 
 

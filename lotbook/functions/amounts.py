@@ -20,20 +20,15 @@ RELATIVE_TOLERANCE = "0.005"
 NET_TOLERANCE = "0.01"
 
 
-def _whole_and_fraction(value: str, digits: int, places: int) -> tuple[str, str]:
-    """A value's two parts, both with its sign."""
-    narrow = f"try_cast({value} AS DECIMAL({digits + places - 1}, {places}))"
-    fraction = f"({narrow} % 1)"
-    return (
-        f"CAST({narrow} - {fraction} AS DECIMAL({digits}, 0))",
-        f"CAST({fraction} AS DECIMAL({places}, {places}))",
-    )
+def _whole_and_fraction(value: str, places: int) -> tuple[str, str]:
+    narrow = f"try_cast({value} AS DECIMAL({22 + places}, {places}))"
+    return f"floor({narrow})", f"CAST({narrow} - floor({narrow}) AS DECIMAL({places}, {places}))"
 
 
 def _partial_products(quantity: str, price: str) -> tuple[str, str, str]:
-    """Three exact terms of one sign that add up to the product, with 10, 13 and 23 places."""
-    units, part_unit = _whole_and_fraction(quantity, 23, 10)
-    whole_price, cents = _whole_and_fraction(price, 23, 13)
+    """Three exact terms, with 10, 13 and 23 places, that add up to the product."""
+    units, part_unit = _whole_and_fraction(quantity, 10)
+    whole_price, cents = _whole_and_fraction(price, 13)
     whole = f"try_cast(try_multiply({units}, {whole_price}) AS DECIMAL(27, 0))"
     return (
         f"({whole} + {part_unit} * {whole_price})",
@@ -43,22 +38,23 @@ def _partial_products(quantity: str, price: str) -> tuple[str, str, str]:
 
 
 def _added(places: int, *terms: str) -> str:
-    """A sum that keeps ``places``; null if it has more than 37 digits."""
+    """The sum of the terms, each rounded to ``places``; null if it has more than 37 digits."""
     narrowed = [f"try_cast({term} AS DECIMAL(37, {places}))" for term in terms]
     return reduce(lambda a, b: f"try_cast({a} + {b} AS DECIMAL(37, {places}))", narrowed)
 
 
 def product(quantity: str, price: str, places: int = 20) -> str:
-    """Quantity times price, rounded once, half up, to ten or more ``places``.
+    """Quantity times price, exact to 13 or more ``places``; null beyond 37 digits."""
+    return _added(places, *_partial_products(quantity, price))
 
-    It is null if it has more than 37 digits, or an operand more than 22 before the point.
-    """
-    coarse, medium, fine = _partial_products(quantity, price)
-    if places >= 13:
-        return _added(places, coarse, medium, fine)
-    # Digits beyond the thirteenth place cannot change how an earlier place rounds.
-    cut = f"CAST({fine} - {fine} % 1E-13BD AS DECIMAL(13, 13))"
-    return f"CAST({_added(places, coarse, f'{medium} + {cut}')} AS DECIMAL(38, {places}))"
+
+def value_at(quantity: str, price: str) -> str:
+    """Quantity times price as a measure, rounded once, half away from zero."""
+    coarse, medium, fine = _partial_products(f"abs({quantity})", f"abs({price})")
+    # Digits beyond the thirteenth place cannot change how the tenth rounds.
+    size = _added(10, coarse, f"{medium} + floor({fine}, 13)")
+    sign = f"IF(({quantity} < 0) = ({price} < 0), 1BD, -1BD)"
+    return f"(try_cast({size} AS DECIMAL(36, 10)) * {sign})"
 
 
 def quotient(amount: str, divisor: str) -> str:

@@ -15,7 +15,7 @@ ID_PREFIX = 3
 
 
 def covering(values: DataFrame, column: str, prefix: int) -> str:
-    """A SQL condition on ``column`` that all ``values`` meet, made of at most ``MAX_RANGES`` ranges.
+    """A SQL condition on ``column`` that all ``values`` meet: at most ``MAX_RANGES`` ranges.
 
     Values whose texts share the first ``prefix`` characters share a range. The condition only
     narrows a scan, so it must be followed by the exact test.

@@ -7,7 +7,7 @@ A plain column (``quantity``, ``gross_amount``) is the best value that both feed
 from pyspark.sql import DataFrame
 
 from lotbook.domain import flags, grains
-from lotbook.functions.amounts import MEASURE, product, quotient, weighted_price
+from lotbook.functions.amounts import MEASURE, quotient, value_at, weighted_price
 from lotbook.functions.ledger import is_zero_transient, quantities_differ
 from lotbook.functions.sql import case_by, labels_where
 from lotbook.operators.groups import join_groups, summarize
@@ -102,29 +102,29 @@ def _timeline_events(valued: DataFrame) -> DataFrame:
     return join_groups(events, id_lists, [*grains.HOLDING, "earlier_sync"]).drop("earlier_sync")
 
 
-def _flagged(valued: DataFrame, movements: DataFrame) -> DataFrame:
-    ledgers = replay(movements)
-    witnessed = join_groups(valued, _timeline_events(valued), grains.HOLDING_IN_SYNC)
-    all_flags = f"sort_array(array_union(lot_flags, {labels_where(_HOLDING_FLAGS)}))"
-    columns = dict.fromkeys(valued.drop("lot_flags").columns + ledgers.columns)
-    return join_groups(witnessed, ledgers, grains.HOLDING).selectExpr(
-        *columns, f"{all_flags} AS data_quality_flags"
-    )
+def followed_valuation(lots: DataFrame) -> DataFrame:
+    """The valuation with what the neighbouring syncs show. This part needs no movements."""
+    valued = materialize(valuation(lots), "valued")
+    events = materialize(_timeline_events(valued), "events")
+    return join_groups(valued, events, grains.HOLDING_IN_SYNC)
 
 
-def flagged_holdings(lots: DataFrame, movements: DataFrame) -> DataFrame:
-    """The valuation with each holding's replay and its sorted ``data_quality_flags``."""
-    return _flagged(materialize(valuation(lots), "valued"), movements)
+def flagged_holdings(followed: DataFrame, movements: DataFrame) -> DataFrame:
+    """A ``followed_valuation`` with each holding's replay and its sorted ``data_quality_flags``."""
+    all_flags = f"sort_array(array_union(lot_flags, {labels_where(_HOLDING_FLAGS)}))"
+    return join_groups(followed, replay(movements), grains.HOLDING).selectExpr(
+        "* EXCEPT (lot_flags, zero_transient, earlier_ids)", f"{all_flags} AS data_quality_flags"
+    )
 
 
 def holding_facts(lots: DataFrame, movements: DataFrame) -> DataFrame:
     """The rows of ``fct_holdings``, from canonical lots and the rows of ``fct_movements``."""
-    return holding_facts_of(materialize(valuation(lots), "valued"), movements)
+    return holding_facts_of(followed_valuation(lots), movements)
 
 
-def holding_facts_of(valued: DataFrame, movements: DataFrame) -> DataFrame:
-    """The same from a stored ``valuation``, which is read several times."""
-    resolved = _flagged(valued, movements).selectExpr(
+def holding_facts_of(followed: DataFrame, movements: DataFrame) -> DataFrame:
+    """The same from the ``followed_valuation``, for jobs that compute it beside the movements."""
+    resolved = flagged_holdings(followed, movements).selectExpr(
         "*", f"{case_by(QUANTITY_SOURCE, _QUANTITY_FROM)} AS quantity"
     )
     return resolved.selectExpr(
@@ -139,7 +139,7 @@ def holding_facts_of(valued: DataFrame, movements: DataFrame) -> DataFrame:
         "holding_key",
         "unit_price",
         "quantity",
-        f"{product('quantity', 'unit_price', places=10)} AS gross_amount",
+        f"{value_at('quantity', 'unit_price')} AS gross_amount",
         "replay_quantity AS quantity_derived",
         "quantity_reported",
         "gross_amount_reported",

@@ -111,7 +111,10 @@ def side_by_side(shared: DataFrame, lots: DataFrame) -> DataFrame:
     anchors = summarize(sighted, _ID_SET, anchor="max(struct(n, investment_id)).investment_id")
     others = join_groups(sighted, anchors, _ID_SET, "inner").where("investment_id <> anchor")
     anchor_values = sightings.selectExpr(
-        "product_family", "pattern", "investment_id AS anchor", "struct(gross_amount) AS anchor_value"
+        "product_family",
+        "pattern",
+        "investment_id AS anchor",
+        "struct(gross_amount) AS anchor_value",
     )
     return others.join(sightings, finest_first(grains.INVESTMENT)).join(
         anchor_values, ["anchor", "pattern", "product_family"], "left"
@@ -148,7 +151,8 @@ def judged_movements(
     # Most events have a single id. They bypass the join, where they would all share a null key.
     single = compared.where("id_set IS NULL").selectExpr("* EXCEPT (id_set)", "false AS reissued")
     shared = compared.where("id_set IS NOT NULL")
-    examined = join_groups(shared, _sets_with_separate_lots(shared, lots), _ID_SET).selectExpr(
+    separate = materialize(_sets_with_separate_lots(shared, lots), "separate")
+    examined = join_groups(shared, separate, _ID_SET).selectExpr(
         "* EXCEPT (id_set, separate_lots)", "separate_lots IS NULL AS reissued"
     )
     return single.unionByName(examined)

@@ -86,7 +86,8 @@ def holding_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
 def holding_quality_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each holding's flags, from its lots, its neighbouring syncs and its ledger."""
     warehouse = temporary_build(spark, data_dir, [MOVEMENTS])
-    flagged = holdings.flagged_holdings(warehouse.read(LOTS), warehouse.read(MOVEMENTS))
+    followed = holdings.followed_valuation(warehouse.read(LOTS))
+    flagged = holdings.flagged_holdings(followed, warehouse.read(MOVEMENTS))
     return flagged.select(*grains.HOLDING_IN_SYNC, "snapshot_created_at", "data_quality_flags")
 
 

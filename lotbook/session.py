@@ -32,6 +32,8 @@ TUNING = {
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
+    # Spark describes the whole plan anew after every stage, which is slow in the detailed form.
+    "spark.sql.ui.explainMode": "simple",
     # A build compiles several hundred classes, and a stream runs the same ones every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression slows down building wide plans.

@@ -25,7 +25,7 @@ def _zipped_sources(package: Path) -> bytes:
 def ship_package(spark: SparkSession) -> None:
     """Let the tasks of this application import the package, also on executors that join later.
 
-    A package that was itself imported from an archive came with ``--py-files`` and is there already.
+    A package that was imported from an archive came with ``--py-files`` and is there already.
     """
     context, package = spark.sparkContext, Path(__file__).parent
     with _shipping:

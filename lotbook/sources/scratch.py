@@ -70,7 +70,9 @@ def materialize(rows: DataFrame, label: str, **options: str) -> DataFrame:
     return _stored(rows, scratch_folder(rows.sparkSession, label), **options)
 
 
-def materialize_outcome(spark: SparkSession, label: str, work: Callable[[], DataFrame]) -> DataFrame:
+def materialize_outcome(
+    spark: SparkSession, label: str, work: Callable[[], DataFrame]
+) -> DataFrame:
     """Store the rows that ``work`` returns, and remove the scratch data that it made on the way."""
     folder = scratch_folder(spark, label)
     with scratch_scope(spark):

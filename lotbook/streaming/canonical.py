@@ -32,7 +32,8 @@ from lotbook.warehouse.layout import (
 
 def absorb_positions(warehouse: Warehouse, raw_positions: DataFrame) -> None:
     """Take in a batch of position rows and judge again every sync that it touches."""
-    winners, sides = warehouse.table(NEWEST_LOT_SIDES), lot_sides(admissible(warehouse, raw_positions))
+    winners = warehouse.table(NEWEST_LOT_SIDES)
+    sides = lot_sides(admissible(warehouse, raw_positions))
     if winners.exists:
         sides = materialize(sides, "arrivals")
         stored = rows_near(winners.read_with_replaced(), sides, grains.SYNC, "ingested_at")

@@ -69,9 +69,8 @@ def rows_to_examine(warehouse: Warehouse, feeds: Feeds, feed_marks: list[Marks])
         envelopes = transaction_envelopes if is_transactions else position_envelopes
         unstamped = envelopes(raw).where("ingested_at IS NULL").selectExpr(*grains.SYNC, "1L AS n")
         if history.exists:
-            known = history.read_with_replaced().where(
-                f"check_name = '{_UNSTAMPED}' AND (record_kind = '{TRANSACTION}') = {is_transactions}"
-            )
+            in_feed = f"(record_kind = '{TRANSACTION}') = {is_transactions}"
+            known = history.read_with_replaced().where(f"check_name = '{_UNSTAMPED}' AND {in_feed}")
             unstamped = unstamped.union(known.selectExpr(*grains.SYNC, "-n"))
         unseen = summarize(unstamped, grains.SYNC, n="sum(n)").where("n > 0").drop("n")
         arrivals = envelopes(arrived_since(raw, family_marks)).select(*grains.SYNC)

@@ -126,9 +126,10 @@ def _take_in(warehouse: Warehouse, offered: Feeds, options: BuildOptions) -> Non
 
     def check() -> None:
         envelopes = gates.check_typed_envelopes(*staged)
+        ledger = defects.typed_ledger(positions, deliveries)
         run_together(
             spark,
-            lambda: warehouse.table(DEFECT_LEDGER).replace(defects.typed_ledger(positions, deliveries)),
+            lambda: warehouse.table(DEFECT_LEDGER).replace(ledger),
             lambda: warehouse.table(REDELIVERY_LEDGER).replace(defects.redelivered_lots(positions)),
             lambda: _store_gate(warehouse, ENVELOPE_GATE, envelopes, options.strict),
         )
@@ -183,10 +184,14 @@ def build(warehouse: Warehouse, feeds: Feeds, options: BuildOptions = FULL_BUILD
 def _take_in_arrivals(warehouse: Warehouse, offered: Feeds, strict: bool) -> None:
     spark, feeds = warehouse.spark, admissible_feeds(warehouse, offered)
     lots, transactions = warehouse.table(LOTS), warehouse.table(TRANSACTIONS)
-    lot_marks, delivery_marks = run_together(spark, lambda: marks(lots), lambda: marks(transactions))
+    lot_marks, delivery_marks = run_together(
+        spark, lambda: marks(lots), lambda: marks(transactions)
+    )
     staged = Staged.of(audit.rows_to_examine(warehouse, feeds, [lot_marks, delivery_marks]))
     # A reopened sync also brings old deliveries, which may have been outranked in another sync.
-    since_mark = per_family({family: literal(delivery_marks.get(family, "")) for family in FAMILIES})
+    since_mark = per_family(
+        {family: literal(delivery_marks.get(family, "")) for family in FAMILIES}
+    )
     delivered = staged.latest_transactions().where(f"string(ingested_at) >= {since_mark}")
 
     # The findings are stored before the marks move, so a stop in between loses none.
@@ -204,10 +209,10 @@ def _publish_changes(warehouse: Warehouse, strict: bool) -> None:
         changed = [warehouse.read(LOTS), warehouse.read(TRANSACTIONS)]
     else:
         changed = [rows.where("added") for rows in changes]
-    drafts = {}
+    lots_report, drafts = gates.check_canonical(*changed), {}
     _checked(
         warehouse,
-        lambda: audit.record_gate(warehouse, CANONICAL_GATE, gates.check_canonical(*changed), strict),
+        lambda: audit.record_gate(warehouse, CANONICAL_GATE, lots_report, strict),
         lambda: drafts.update(draft_refresh(warehouse)),
         strict,
     )

@@ -59,13 +59,13 @@ def _customer_column(rows: DataFrame) -> str | None:
 
 
 def _remember(warehouse: Warehouse, customers: DataFrame) -> None:
-    """Add to the erased customers. Every job that is under way fails its next commit and restarts."""
+    """Add to the erased customers. Every job under way fails its next commit and restarts."""
     digests = customers.where("party_id IS NOT NULL").select(customer_digest("party_id"))
     warehouse.table(ERASED).upsert(digests.distinct(), digests.columns)
 
 
 def _erase_from_ledgers(warehouse: Warehouse, ledgers: list[str], sources: list[str]) -> None:
-    """Remove the findings on syncs and investments that only erased customers have in ``sources``."""
+    """Remove the findings on the syncs and ids that only erased customers have in ``sources``."""
     pairs = ", ".join(f"'{pointer}', {pointer}" for pointer in _POINTERS)
     owned = constant_rows(warehouse.spark, [], party_id="STRING", pointer="STRING", value="STRING")
     for name in sources:

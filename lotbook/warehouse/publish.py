@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame
 
 from lotbook.functions.sql import literal
 from lotbook.plans.dimension import security_dimension
-from lotbook.plans.holdings import holding_facts_of, valuation
+from lotbook.plans.holdings import followed_valuation, holding_facts_of
 from lotbook.plans.movements import movement_facts
 from lotbook.session import run_together
-from lotbook.sources.scratch import materialize, scratch_scope
+from lotbook.sources.scratch import scratch_scope
 from lotbook.sources.tables import Draft, Table
 from lotbook.warehouse.layout import DIMENSION, HOLDINGS, LOTS, MOVEMENTS, TRANSACTIONS, Warehouse
 
@@ -20,26 +20,25 @@ PUBLISHED_TABLES = (MOVEMENTS, HOLDINGS, DIMENSION)
 def draft_published(
     warehouse: Warehouse, names: Collection[str] = PUBLISHED_TABLES
 ) -> dict[str, Draft]:
-    """Write new versions of the named tables, clustered and described, without committing them.
-
-    ``fct_movements`` is always among them, since the holdings are derived from it.
-    """
+    """Write new versions of the named tables, clustered and described, without committing them."""
     lots, transactions = warehouse.read(LOTS), warehouse.read(TRANSACTIONS)
     sources = warehouse.versions(LOTS, TRANSACTIONS)
     drafts: dict[str, Draft] = {}
 
-    def draft(name: str, rows: DataFrame) -> DataFrame:
+    def draft(name: str, rows: DataFrame) -> None:
         drafts[name] = warehouse.table(name).draft(rows, notes=sources)
-        return drafts[name].rows
 
     def facts() -> None:
-        movements, valued = run_together(
+        movements, followed = run_together(
+            warehouse.spark,
+            lambda: movement_facts(transactions, lots),
+            lambda: followed_valuation(lots) if HOLDINGS in names else None,
+        )
+        run_together(
             warehouse.spark,
-            lambda: draft(MOVEMENTS, movement_facts(transactions, lots)),
-            lambda: materialize(valuation(lots), "valued") if HOLDINGS in names else None,
+            lambda: MOVEMENTS in names and draft(MOVEMENTS, movements),
+            lambda: HOLDINGS in names and draft(HOLDINGS, holding_facts_of(followed, movements)),
         )
-        if HOLDINGS in names:
-            draft(HOLDINGS, holding_facts_of(valued, movements))
 
     def dimension() -> None:
         if DIMENSION in names:

@@ -62,7 +62,7 @@ def customer_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schema_change_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the next version of the holdings over all history and compare it with this one."""
-    warehouse = temporary_build(spark, data_dir, [HOLDINGS])
+    warehouse = temporary_build(spark, data_dir, [HOLDINGS, MOVEMENTS])
     change = schema_changes.ADD_QUANTITY_SOURCE
     schema_changes.replay_change(warehouse, change)
     return schema_changes.compare_versions(warehouse, change.declaration)

@@ -86,7 +86,7 @@ def _revised_attributes(
     unsure = join_groups(stored, gone, grains.SECURITY, "inner").where(was_shown)
     unsure = materialize(unsure.select(*grains.SECURITY), "unsure")
 
-    standing = join_groups(rows_in(stored, touched, grains.SECURITY), unsure, grains.SECURITY, "anti")
+    standing = rows_in(stored, touched.subtract(unsure), grains.SECURITY)
     known = standing.unionByName(dimension.latest_attributes(stated))
     if not unsure.isEmpty():
         known = known.unionByName(dimension.dated_attributes(_lots_of(lots, unsure)))
@@ -98,8 +98,8 @@ def _draft_dimension(
 ) -> dict[str, Draft]:
     """Beside the dimension lie its values with their times, so that new lots can be merged in."""
     state, published = warehouse.table(SECURITY_ATTRIBUTES), warehouse.table(DIMENSION)
-    lots = warehouse.read(LOTS)
-    touched = with_holding_key(changes.where("added OR removed")).select(*grains.SECURITY).distinct()
+    lots, changed = warehouse.read(LOTS), changes.where("added OR removed")
+    touched = with_holding_key(changed).select(*grains.SECURITY).distinct()
     if state.notes == published.notes:
         revised = _revised_attributes(state.read(), changes, lots, touched)
         dated = state.draft_upsert(revised, grains.SECURITY, touched, sources)

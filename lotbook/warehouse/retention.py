@@ -27,7 +27,7 @@ _DELIVERED = ("feed", "investment_type")
 def _without_superseded(
     rows: DataFrame, competes: str, keys: list[str], rank: str, cutoff: date
 ) -> DataFrame:
-    """``rows`` without those from before ``cutoff`` that compete and are outranked in their group."""
+    """``rows`` without those before ``cutoff`` that compete and are outranked in their group."""
     contested = summarize(rows.where(competes), keys, best=f"max({rank})", rivals="count(*)")
     is_purged = f"{competes} AND ingested_at < {literal(time_text(cutoff))} AND {rank} < best"
     judged = join_groups(rows, contested.where("rivals > 1"), keys)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from lotbook.domain import flags, grains
-from lotbook.functions.amounts import product
+from lotbook.functions.amounts import value_at
 from lotbook.functions.ledger import best_case_day
 from lotbook.operators.groups import join_groups, summarize
 from lotbook.operators.sequences import running_sum
@@ -46,7 +46,7 @@ def holdings_as_of(holdings: DataFrame, movements: DataFrame) -> DataFrame:
             "day AS as_of_date",
             f"IF({is_incomplete}, 'provider', 'replay') AS basis",
             "double(held) AS quantity_as_of",
-            f"double({product('held', 'unit_price', places=10)}) AS gross_as_of",
+            f"double({value_at('held', 'unit_price')}) AS gross_as_of",
             "later_movements",
         )
     )

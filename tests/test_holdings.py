@@ -4,7 +4,7 @@ import random
 from decimal import ROUND_HALF_UP, Decimal, localcontext
 
 from lotbook.domain.families import CREDIT, TREASURE
-from lotbook.functions.amounts import product, weighted_price
+from lotbook.functions.amounts import value_at, weighted_price
 from lotbook.operators.groups import constant_rows, summarize
 from lotbook.plans import queries
 from lotbook.wealth.queries import wealth_holdings
@@ -129,7 +129,7 @@ def test_products_and_weighted_prices_are_exact_at_every_magnitude(spark):
     types = {"holding": "INT", "quantity": "DECIMAL(25, 10)", "price": "DECIMAL(38, 13)"}
     rows = constant_rows(spark, ((n, f"{q:f}", f"{p:f}") for n, q, p in lots), **types)
 
-    values = rows.selectExpr(product("quantity", "price", 10)).collect()
+    values = rows.selectExpr(value_at("quantity", "price")).collect()
     prices = summarize(rows, ["holding"], price=weighted_price("quantity", "price"))
 
     with localcontext(prec=80, rounding=ROUND_HALF_UP):

@@ -57,7 +57,9 @@ def erase_leaver(warehouse):
 
 
 def tables_naming(warehouse, text):
-    return [name for name in warehouse.stored_tables() if text in str(warehouse.read(name).collect())]
+    return [
+        name for name in warehouse.stored_tables() if text in str(warehouse.read(name).collect())
+    ]
 
 
 @pytest.mark.parametrize(

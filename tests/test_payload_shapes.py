@@ -182,7 +182,11 @@ TRANSACTIONS = {
     [
         ("detail", DETAILS, lambda feeds: staging.staged_details(feeds.positions)),
         ("balances", BALANCES, lambda feeds: staging.staged_balances(feeds.positions)),
-        ("transaction", TRANSACTIONS, lambda feeds: staging.staged_transactions(feeds.transactions)),
+        (
+            "transaction",
+            TRANSACTIONS,
+            lambda feeds: staging.staged_transactions(feeds.transactions),
+        ),
     ],
 )
 def test_every_field_is_read_from_its_familys_path(spark, made_up, kind, payloads, stage):

@@ -86,7 +86,7 @@ def test_an_incremental_run_pushes_its_lower_bound_to_the_payload_scan(spark, sm
 
 
 def test_a_lookup_pushes_the_customer_to_every_scan_of_the_holdings(spark, small_dir):
-    warehouse = temporary_build(spark, small_dir, [HOLDINGS, DIMENSION])
+    warehouse = temporary_build(spark, small_dir, [HOLDINGS, MOVEMENTS, DIMENSION])
     holdings = warehouse.read(HOLDINGS)
     party = holdings.first().party_id
 

@@ -3,7 +3,7 @@
 from datetime import date, datetime
 from decimal import Decimal
 
-from lotbook.domain.families import BANK, CREDIT, FUNDS, TREASURE, VARIABLE
+from lotbook.domain.families import CREDIT, FUNDS, TREASURE, VARIABLE
 from tests.made_up import stamp
 
 
@@ -64,7 +64,8 @@ def test_a_tax_id_with_a_dot_is_counted_whether_or_not_it_can_be_repaired(made_u
 
 
 def test_probes_hit_just_beyond_their_bounds_and_never_on_nulls(made_up, expect):
-    for name, quantity, gross in (("minus", 1, "-0.01"), ("free", 0, 1), ("nil", 0, 0), ("?", None, 1)):
+    balances = ("minus", 1, "-0.01"), ("free", 0, 1), ("nil", 0, 0), ("unknown", None, 1)
+    for name, quantity, gross in balances:
         made_up.balances(name, quantity=quantity, gross_amount=gross)
     made_up.trade("today", "t", 1, day="2025-09-01")
     made_up.trade("both", "t", 1, day="2025-09-02", family=FUNDS, transaction_amount=-1)
