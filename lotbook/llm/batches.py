@@ -106,7 +106,7 @@ def sum_over(
     """An array of a fixed ``shape`` to which ``add`` has added every slice of rows with a ``text``.
 
     Each task keeps one running total. The totals are cut into segments that are summed across the
-    cluster in two rounds, so the caller receives one array however many tasks there were.
+    cluster in two steps, so the caller receives one array however many tasks there were.
     """
 
     def total_of_task(batches: Batches) -> Iterator[Columns]:

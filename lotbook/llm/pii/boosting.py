@@ -57,10 +57,10 @@ def margins(trees: list[Tree], features: np.ndarray) -> np.ndarray:
     return sum((_values(tree, features) for tree in trees), np.zeros(len(features)))
 
 
-def fit_trees(features: np.ndarray, labels: np.ndarray, rounds: int, depth: int) -> list[Tree]:
-    """Boost ``rounds`` trees on the logistic loss."""
+def fit_trees(features: np.ndarray, labels: np.ndarray, count: int, depth: int) -> list[Tree]:
+    """Boost ``count`` trees on the logistic loss."""
     trees, so_far = [], np.zeros(len(labels))
-    for _ in range(rounds):
+    for _ in range(count):
         chances = sigmoid(so_far)
         trees.append(_grow(features, chances - labels, chances * (1 - chances), depth))
         so_far += _values(trees[-1], features)

@@ -43,7 +43,7 @@ def train_pii_model(
     annotated: DataFrame,
     max_candidates: int = 50_000,
     miss_cost: float = 2.0,
-    rounds: int = 30,
+    tree_count: int = 30,
     depth: int = 5,
 ) -> PiiModel:
     """Learn from texts whose personal data is listed in ``spans``, as in ``examples``.
@@ -66,7 +66,7 @@ def train_pii_model(
         raise ValueError("the annotated texts hold no candidate to learn from")
     draws, kinds, labels, features = map(np.array, zip(*rows))
     held_out = draws % _CALIBRATION_FOLDS == 0
-    trees = fit_trees(features[~held_out], labels[~held_out], rounds, depth)
+    trees = fit_trees(features[~held_out], labels[~held_out], tree_count, depth)
 
     kinds, labels, unseen = kinds[held_out], labels[held_out], margins(trees, features[held_out])
     calibration = Calibration.fit(unseen, labels)

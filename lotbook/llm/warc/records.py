@@ -96,10 +96,10 @@ def capture_record(page: Page, payload: bytes, original: Page | None, date: str)
     ).encode()
     if not original:
         return Record(fields, headers + payload)
-    reference = {
+    pointer = {
         "WARC-Profile": SAME_PAYLOAD_PROFILE,
         "WARC-Refers-To": _record_id(*original, digest, date),
         "WARC-Refers-To-Target-URI": original.url,
         "WARC-Refers-To-Date": date,
     }
-    return Record(fields | reference, headers)
+    return Record(fields | pointer, headers)
