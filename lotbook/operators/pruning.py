@@ -1,10 +1,12 @@
 """Filters that let a Parquet scan skip the files and pages which a join would discard anyway."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from lotbook.functions.sql import literal
 from lotbook.operators.groups import rows_in, summarize
 
 MAX_RANGES = 32
@@ -14,8 +16,8 @@ HOUR_PREFIX = 13
 ID_PREFIX = 3
 
 
-def covering(values: DataFrame, column: str, prefix: int) -> str:
-    """A SQL condition on ``column`` that all ``values`` meet: at most ``MAX_RANGES`` ranges.
+def covering(values: DataFrame, column: str, prefix: int) -> Column:
+    """A condition on ``column`` that all ``values`` meet: at most ``MAX_RANGES`` ranges.
 
     Values whose texts share the first ``prefix`` characters share a range. The condition only
     narrows a scan, so it must be followed by the exact test.
@@ -33,13 +35,12 @@ def covering(values: DataFrame, column: str, prefix: int) -> str:
         high="string(max(high))",
     )
     conditions = (
-        f"{column} IS NULL"
+        F.isnull(column)
         if is_null
-        else f"({column} >= CAST({literal(low)} AS {kind}) "
-        f"AND {column} <= CAST({literal(high)} AS {kind}))"
+        else F.col(column).between(F.lit(low).cast(kind), F.lit(high).cast(kind))
         for is_null, _, low, high in sorted(ranges.collect())
     )
-    return " OR ".join(conditions) or "false"
+    return reduce(or_, conditions, F.lit(False))
 
 
 def rows_near(rows: DataFrame, groups: DataFrame, keys: Sequence[str], time: str) -> DataFrame:

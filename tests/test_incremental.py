@@ -81,9 +81,11 @@ def test_a_backfill_applies_a_fixed_repair_from_the_given_time_on(spark, made_up
     assert keys == {"S1": " AAA3", "S2": "AAA3", "S3": "AAA3"}
 
 
-@pytest.mark.parametrize(("seed", "fold_every_run"), [(3, False), (4, False), (9, True)])
+@pytest.mark.parametrize(
+    ("seed", "checks", "fold_every_run"), [(3, True, False), (4, False, False), (9, False, True)]
+)
 def test_refreshing_hostile_feeds_in_steps_equals_a_full_build(
-    spark, warehouse, tmp_path, monkeypatch, seed, fold_every_run
+    spark, warehouse, tmp_path, monkeypatch, seed, checks, fold_every_run
 ):
     if fold_every_run:
         monkeypatch.setattr(tables, "MAX_PATCHES", 1)
@@ -92,7 +94,7 @@ def test_refreshing_hostile_feeds_in_steps_equals_a_full_build(
 
     for before in ("2025-09-27", "2025-10-24 07", "2026"):
         visible = f"ingested_at < '{before}'"
-        refresh(warehouse, feeds.each(lambda raw, visible=visible: raw.where(visible)))
+        refresh(warehouse, feeds.each(lambda raw, visible=visible: raw.where(visible)), checks)
 
     assert_published_as_specified(warehouse, data_dir)
 
@@ -109,11 +111,11 @@ def test_a_refresh_follows_indirect_effects_and_rewrites_nothing_else(spark, mad
     made_up.trade("successor", "twin", 2)
     made_up.equity("newest", "MARK", 1, 1, sync=2)
     made_up.trade("newest", "mark", 1, sync=2)
-    refresh(warehouse, made_up.read(spark))
+    refresh(warehouse, made_up.read(spark), checks=False)
 
     made_up.detail("unkeyed", ticker="KEYED", ingested_at=stamp(5))
     made_up.trade("successor", "twin", 7, sync=5)
-    refresh(warehouse, made_up.read(spark))
+    refresh(warehouse, made_up.read(spark), checks=False)
 
     assert_published_as_specified(warehouse, made_up.data_dir)
     rewritten = warehouse.table(HOLDINGS).changed_since(1)
@@ -128,15 +130,15 @@ def test_a_refresh_that_stops_between_tables_is_finished_by_the_next(
 
     made_up.balances("a", quantity=3)
     made_up.trade("a", "buy", 3)
-    refresh(warehouse, made_up.read(spark))
+    refresh(warehouse, made_up.read(spark), checks=False)
     made_up.detail("a", ticker="FIRST", ingested_at=stamp(2))
     monkeypatch.setattr(warehouse.table(HOLDINGS), "_commit", stop)
     with pytest.raises(InterruptedError):
-        refresh(warehouse, made_up.read(spark))
+        refresh(warehouse, made_up.read(spark), checks=False)
 
     made_up.detail("a", ticker="SECOND", ingested_at=stamp(3))
     restarted = Warehouse(spark, warehouse.root)
-    refresh(restarted, made_up.read(spark))
+    refresh(restarted, made_up.read(spark), checks=False)
 
     assert_published_as_specified(restarted, made_up.data_dir)
 

@@ -155,5 +155,5 @@ def test_a_covering_filter_passes_every_value_with_few_ranges(spark):
     condition = covering(rows, "k", prefix=3)
 
     assert rows.where(condition).count() == len(values)
-    assert condition.count(" OR ") == MAX_RANGES
-    assert covering(rows.limit(0), "k", prefix=3) == "false"
+    assert str(condition).count(">=") == MAX_RANGES
+    assert rows.where(covering(rows.limit(0), "k", prefix=3)).isEmpty()

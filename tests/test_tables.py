@@ -3,15 +3,18 @@
 import random
 from pathlib import Path
 from types import SimpleNamespace
+from zipfile import ZipFile
 
 import pytest
+from pyspark import SparkFiles
 from pyspark.errors import PySparkException
 
 from lotbook.operators.checks import SchemaMismatch
 from lotbook.operators.groups import constant_rows
+from lotbook.shipping import ship_package
 from lotbook.sources import tables
 from lotbook.sources.files import Folder
-from lotbook.sources.scratch import materialize, scratch_folder, scratch_scope
+from lotbook.sources.scratch import materialize, materialize_outcome, scratch_folder, scratch_scope
 from lotbook.sources.tables import ConcurrentCommit, Table, VersionWithdrawn
 from tests.comparing import assert_same_rows, by
 
@@ -133,6 +136,27 @@ def test_scratch_data_lies_in_the_checkpoint_folder_and_ends_with_its_scope(spar
     assert not path.exists()
 
 
+def test_an_outcome_outlives_the_scratch_data_that_it_was_made_from(spark, rows):
+    def work():
+        step = materialize(rows({"a": 1}), "step")
+        files.extend(step.inputFiles())
+        return step
+
+    files = []
+    outcome = materialize_outcome(spark, "outcome", work)
+
+    assert outcome.collect() == [("a", 1)]
+    assert files and not any(Path(file.removeprefix("file://")).exists() for file in files)
+
+
+def test_the_package_is_sent_to_the_executors_once(spark):
+    ship_package(spark)
+    ship_package(spark)
+
+    (sent,) = (file for file in spark.sparkContext.listFiles if "lotbook" in Path(file).name)
+    assert "lotbook/sources/tables.py" in ZipFile(SparkFiles.get(Path(sent).name)).namelist()
+
+
 def test_a_cluster_without_a_checkpoint_folder_gets_no_local_one():
     cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
 
