@@ -56,7 +56,7 @@ def test_boosted_trees_learn_an_interaction_and_give_the_same_margins_in_sql(spa
     features = np.random.default_rng(1).integers(0, 6, (600, 3))
     labels = (features[:, 0] > 1) ^ (features[:, 2] > 3)
 
-    trees = fit_trees(features[:400], labels[:400], rounds=12, depth=3)
+    trees = fit_trees(features[:400], labels[:400], count=12, depth=3)
 
     rows = frame(spark, zip(features[400:].tolist()), "f ARRAY<INT>", partitions=1)
     in_sql = [margin for (margin,) in rows.selectExpr(margin_sql(trees, "f")).collect()]
