@@ -77,14 +77,17 @@ def _revised_attributes(
 ) -> DataFrame:
     """The dated attributes of the ``touched`` securities, from the stored ones and the new lots.
 
-    A security's own lots are read only if a change takes back a value that it now shows.
+    A security's own lots are read only if a change takes back a value that it now shows, or if it
+    shows none, so that nothing proves that it still has a lot.
     """
     stated = dimension.descriptions(changes.where("added"))
     taken_back = dimension.descriptions(changes.where("removed")).subtract(stated)
     was_shown = " OR ".join(f"gone.{name} = {name}" for name in dimension.ATTRIBUTES)
+    shows_nothing = " AND ".join(f"{name} IS NULL" for name in dimension.ATTRIBUTES)
     gone = dimension.latest_attributes(taken_back).selectExpr(*grains.SECURITY, "struct(*) AS gone")
-    unsure = join_groups(stored, gone, grains.SECURITY, "inner").where(was_shown)
-    unsure = materialize(unsure.select(*grains.SECURITY), "unsure")
+    affected = join_groups(stored, gone, grains.SECURITY, "inner")
+    unsure = affected.where(f"{was_shown} OR {shows_nothing}").select(*grains.SECURITY)
+    unsure = materialize(unsure, "unsure")
 
     standing = rows_in(stored, touched.subtract(unsure), grains.SECURITY)
     known = standing.unionByName(dimension.latest_attributes(stated))
