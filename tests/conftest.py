@@ -24,6 +24,8 @@ def session():
             # Each task gets a second attempt, as it would on a cluster.
             "spark.master": "local[*,2]",
             "spark.driver.memory": "4g",
+            # One JVM compiles the plans of the whole suite.
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
         },
