@@ -3,14 +3,17 @@
 1. Band keys put lines into buckets. Buckets of one line, which are nearly all, are discarded.
 2. Every line of a bucket is verified against the bucket's most central line, its pivot. That
    settles a group of near copies in linear time, however large it is.
-3. Lines that failed against the pivot may still match others in the bucket. They meet all of them
-   in tiles of bounded size, and each tile hands on links that span its matches.
+3. Lines that failed against the pivot may still match each other. Where they are many they get a
+   pivot of their own, so a second large group of near copies in the bucket is settled as cheaply.
+4. What is left meets in tiles of bounded size, and each tile hands on links that span its matches.
+   Jaccard distance is a metric, so a matched and an unmatched line need to meet only if their
+   distances to the pivot differ by no more than the threshold allows.
 
 So every pair that shares a band and reaches the threshold ends up connected.
 """
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from itertools import pairwise
 from math import ceil
 
@@ -32,6 +35,10 @@ TILE_SIDE_CHARS = 1 << 19
 _KEYS_IN_MEMORY = 1 << 19
 # Added to a line's length, this also bounds the number of short lines in a tile.
 _LINE_CHARS = 512
+# Unmatched lines that fill more tile sides than this get another pivot. The bar doubles with each
+# pivot, so lines that no pivot settles cost far less in passes than they do in tiles.
+_CROWDED_SIDES = 8
+_ROUNDING = 1e-9
 
 
 def _routed(keys: np.ndarray, line_ids: np.ndarray, routes: int) -> Columns:
@@ -94,11 +101,11 @@ def _verify_pairs(pairs: Batches, similarity: LineSimilarity) -> Iterator[Column
     for batch in pairs:
         for rows in slices(batch["line"], batch["pivot_line"]):
             *carried, lines, pivots = batch[rows].columns
-            yield *carried, similarity.pairs_match(decoded(lines), decoded(pivots))
+            yield *carried, similarity.of_pairs(decoded(lines), decoded(pivots))
 
 
 def _against_pivots(bucketed: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Whether each line ``matches`` each pivot that it has, and in which ``buckets`` they meet."""
+    """Each line with each of its pivots: their ``buckets``, ``jaccard`` and if it ``matches``."""
     members = bucketed.selectExpr(
         "explode(buckets) AS bucket", "struct(size(buckets), copies, line_id) AS standing"
     )
@@ -113,34 +120,63 @@ def _against_pivots(bucketed: DataFrame, similarity: LineSimilarity) -> DataFram
         .join(bucketed.selectExpr("line_id AS pivot_id", "line AS pivot_line"), "pivot_id")
         .select("line_id", "pivot_id", "buckets", F.length("line"), "line", "pivot_line")
     )
-    schema = "line_id BIGINT, pivot_id BIGINT, buckets ARRAY<BIGINT>, chars INT, matches BOOLEAN"
+    schema = "line_id BIGINT, pivot_id BIGINT, buckets ARRAY<BIGINT>, chars INT, jaccard DOUBLE"
     verified = map_batches(with_texts, partial(_verify_pairs, similarity=similarity), schema)
-    return materialize(verified, "pivot-matches")
+    matches = F.col("jaccard") >= similarity.threshold
+    return materialize(verified.withColumn("matches", matches), "pivot-matches")
 
 
-def _tiles(verified: DataFrame, bucketed: DataFrame, side_chars: int) -> DataFrame:
-    """One row for each part of a bucket's unmatched lines and each part that it has yet to meet."""
+def _unsettled(verified: DataFrame, side_chars: int, crowded_sides: int) -> tuple[DataFrame, bool]:
+    """The members of the buckets that have unmatched lines, and whether any bucket ``is_crowded``.
+
+    A member's ``share`` is how much of a tile's side it fills.
+    """
     members = verified.selectExpr(
         "explode(buckets) AS bucket",
         "line_id",
+        "jaccard",
         "matches",
         f"least(1D, (chars + {_LINE_CHARS}) / {side_chars}) AS share",
     )
-    parts = summarize(
+    buckets = summarize(
         members,
         ["bucket"],
         members="count(*)",
+        best_miss="max(IF(matches, NULL, jaccard))",
+        worst_match="min(IF(matches, jaccard, NULL))",
+        is_crowded=f"sum(IF(matches, 0, share)) > {crowded_sides}",
+    )
+    buckets = materialize(buckets.where("best_miss IS NOT NULL AND members > 1"), "open-buckets")
+    is_any_crowded = not buckets.where("is_crowded").isEmpty()
+    return join_groups(members, buckets, ["bucket"], "inner"), is_any_crowded
+
+
+def _tiles(unsettled: DataFrame, bucketed: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """One row for each part of a bucket's unmatched lines and each part that it has yet to meet.
+
+    In a crowded bucket the unmatched lines meet only matched ones; the next pivot does the rest.
+    """
+    reach = f"{1 - similarity.threshold + _ROUNDING}D"
+    members = unsettled.where(
+        f"IF(matches, jaccard - best_miss <= {reach},"
+        f" NOT is_crowded OR worst_match - jaccard <= {reach})"
+    )
+    parts = summarize(
+        members,
+        ["bucket", "is_crowded"],
+        meeting="count(*)",
         open_parts="ceil(sum(IF(matches, 0, share)))",
         matched_parts="ceil(sum(IF(matches, share, 0)))",
-    ).where("open_parts > 0 AND members > 1")
+    ).where("open_parts > 0 AND meeting > 1 AND (matched_parts > 0 OR NOT is_crowded)")
     placed = (
-        join_groups(members, parts, ["bucket"], "inner")
+        join_groups(members, parts.drop("is_crowded"), ["bucket"], "inner")
         .selectExpr(
             "bucket",
             "line_id",
             "IF(matches, open_parts + pmod(xxhash64(line_id), matched_parts),"
             " pmod(xxhash64(line_id), open_parts)) AS part",
-            "explode(sequence(0, open_parts - 1 + IF(matches, 0, matched_parts))) AS other",
+            "explode(IF(matches, sequence(0, open_parts - 1),"
+            " sequence(IF(is_crowded, open_parts, 0), open_parts + matched_parts - 1))) AS other",
         )
         .join(bucketed.select("line_id", "line"), "line_id")
     )
@@ -164,12 +200,26 @@ def _search_tiles(tiles: Batches, similarity: LineSimilarity) -> Iterator[Column
         yield linked.links()
 
 
+def _crowds(unsettled: DataFrame, bucketed: DataFrame) -> DataFrame:
+    """The bucketed lines, each with only those crowded ``buckets`` whose pivot it did not match."""
+    missed = unsettled.where("is_crowded AND NOT matches")
+    buckets = summarize(missed, ["line_id"], buckets="collect_list(bucket)")
+    return materialize(bucketed.drop("buckets").join(buckets, "line_id"), "crowds", **BULKY)
+
+
 def similar_line_links(
     lines: DataFrame, similarity: LineSimilarity, tile_side_chars: int = TILE_SIDE_CHARS
 ) -> DataFrame:
     """``LINKS`` between near copies in a stored table of ``line_id``, ``line`` and ``copies``."""
-    bucketed = _bucketed_lines(lines, similarity)
-    verified = _against_pivots(bucketed, similarity)
-    tiles = _tiles(verified, bucketed, tile_side_chars)
-    to_pivots = verified.where("matches").selectExpr("line_id AS node", "pivot_id AS parent")
-    return to_pivots.union(map_batches(tiles, partial(_search_tiles, similarity=similarity), LINKS))
+    bucketed, crowded_sides, links = _bucketed_lines(lines, similarity), _CROWDED_SIDES, []
+    while True:
+        verified = _against_pivots(bucketed, similarity)
+        unsettled, is_any_crowded = _unsettled(verified, tile_side_chars, crowded_sides)
+        tiles = _tiles(unsettled, bucketed, similarity)
+        links += [
+            verified.where("matches").selectExpr("line_id AS node", "pivot_id AS parent"),
+            map_batches(tiles, partial(_search_tiles, similarity=similarity), LINKS),
+        ]
+        if not is_any_crowded:
+            return reduce(DataFrame.union, links)
+        bucketed, crowded_sides = _crowds(unsettled, bucketed), 2 * crowded_sides

@@ -27,6 +27,10 @@ def _donors(bins: int) -> np.ndarray:
     return order.reshape(bins, bins).argsort(axis=0)
 
 
+def _jaccard(shared: np.ndarray, both_sizes: np.ndarray) -> np.ndarray:
+    return shared / (both_sizes - shared)
+
+
 @dataclass(frozen=True)
 class LineSimilarity:
     """When two lines are near copies. Case and white space at their ends do not count.
@@ -88,17 +92,14 @@ class LineSimilarity:
             sets.append(np.concatenate([ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]]]))
         return sets
 
-    def _reaches_threshold(self, shared: np.ndarray, both_sizes: np.ndarray) -> np.ndarray:
-        return shared / (both_sizes - shared) >= self.threshold
-
-    def pairs_match(self, lines: Sequence[str], others: Sequence[str]) -> np.ndarray:
-        """Whether each line and its counterpart reach the threshold."""
+    def of_pairs(self, lines: Sequence[str], others: Sequence[str]) -> np.ndarray:
+        """The Jaccard similarity of each line and its counterpart."""
         shared, both_sizes = [], []
         for pair in zip(self.shingle_sets(lines), self.shingle_sets(others)):
             merged = np.sort(np.concatenate(pair), kind="stable")
             shared.append(np.count_nonzero(merged[1:] == merged[:-1]))
             both_sizes.append(len(merged))
-        return self._reaches_threshold(np.array(shared), np.array(both_sizes))
+        return _jaccard(np.array(shared), np.array(both_sizes))
 
     def matches_between(
         self, sets: Sequence[np.ndarray], left: np.ndarray, right: np.ndarray
@@ -120,5 +121,5 @@ class LineSimilarity:
             inside = (column >= first) & (column < first + _COLUMNS_AT_ONCE)
             has[row[inside], column[inside] - first] = 1
             shared += has[left] @ has[right].T
-        found = np.nonzero(self._reaches_threshold(shared, sizes[left, None] + sizes[right]))
+        found = np.nonzero(_jaccard(shared, sizes[left, None] + sizes[right]) >= self.threshold)
         return left[found[0]], right[found[1]]

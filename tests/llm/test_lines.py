@@ -6,6 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from lotbook.llm import line_links
 from lotbook.llm.lines import deduplicate_lines
 from lotbook.llm.minhash import LineSimilarity
 from tests.comparing import assert_same_rows
@@ -50,16 +51,18 @@ def test_bands_find_nearly_all_pairs_just_above_the_threshold(words, changes):
 
     assert (true >= 0.8).sum() > 150
     assert share_a_band[true >= 0.8].mean() >= 0.995
-    assert (similarity.pairs_match(lines, others) == (true >= 0.8)).all()
+    assert (similarity.of_pairs(lines, others) == true).all()
 
 
-def test_a_pair_exactly_at_the_threshold_matches():
-    verdicts = LineSimilarity().pairs_match(["abcdefghijk"] * 2, ["abcdefghijkl", "abcdefghijklm"])
+def test_a_pair_exactly_at_the_threshold_matches(spark):
+    texts = ["abcdefghijk", "abcdefghijkl", "nopqrstuvwx", "nopqrstuvwxyz"]
 
-    assert verdicts.tolist() == [True, False]
+    result = deduplicate_lines(corpus(spark, texts)).orderBy("doc_id")
 
+    assert [row.dropped_lines for row in result.collect()] == [[], [0], [], []]
 
-@pytest.mark.parametrize("tile_side_chars", [6000, 1 << 19])
+
+@pytest.mark.parametrize("tile_side_chars", [1500, 6000, 1 << 19])
 def test_the_result_equals_brute_force_on_copies_chains_and_templates(
     spark, spread_out, tile_side_chars
 ):
@@ -78,6 +81,24 @@ def test_the_result_equals_brute_force_on_copies_chains_and_templates(
     assert [row.text for row in result.orderBy("doc_id").collect()] == deduplicated(texts)
 
 
+def test_large_groups_of_near_copies_that_share_buckets_are_settled_without_tiles(
+    spark, monkeypatch
+):
+    def counting(*args):
+        tiled.append(tiles(*args).selectExpr("explode(members)").count())
+        return tiles(*args)
+
+    tiled, tiles = [], line_links._tiles
+    monkeypatch.setattr(line_links, "_tiles", counting)
+    variants = [f"{prose('notice', 150)} {prose(variant, 35)}" for variant in range(3)]
+    texts = [f"{variant} {number}" for number in range(400) for variant in variants]
+
+    result = deduplicate_lines(corpus(spark, texts), tile_side_chars=20_000)
+
+    assert sorted(row.doc_id for row in result.where("text <> ''").collect()) == [0, 1, 2]
+    assert sum(tiled) < len(texts)
+
+
 def test_odd_rows_have_their_stated_results(spark):
     long = prose(1, 40_000)
     rows = [
