@@ -22,7 +22,7 @@ NULL_TEXT = "NULL"
 
 _NEEDS_QUOTES = rf'[",\r\n]|\A\s|\s\z|\A(?:{NULL_TEXT})?\z'
 _SAFE_NAME = "[A-Za-z0-9][A-Za-z0-9_-]{0,127}"
-_LONGEST_RECORD_BYTES = 16 * 1024 * 1024
+_READ_BYTES = 1 << 20
 
 
 def _csv_field(column: str) -> str:
@@ -41,10 +41,10 @@ def _assembler(parts_uri: str, target_uri: str, file_name: str, header: Sequence
     """The task that joins parts into files: a closure, so that it ships without the package."""
     first_column = header[0]
 
-    def count_records(stream) -> int:
+    def count_records(stream, longest: int) -> int:
         reader = csv.open_csv(
             stream,
-            csv.ReadOptions(use_threads=False, block_size=_LONGEST_RECORD_BYTES),
+            csv.ReadOptions(use_threads=False, block_size=_READ_BYTES + longest),
             csv.ParseOptions(newlines_in_values=True),
             csv.ConvertOptions(include_columns=[first_column], column_types={first_column: "utf8"}),
         )
@@ -58,7 +58,7 @@ def _assembler(parts_uri: str, target_uri: str, file_name: str, header: Sequence
         source, parts_root = fs.FileSystem.from_uri(parts_uri)
         target, target_root = fs.FileSystem.from_uri(target_uri)
 
-        def write_file(folder: str, expected: int) -> int:
+        def write_file(folder: str, expected: int, longest: int) -> None:
             parts = source.get_file_info(fs.FileSelector(f"{parts_root}/_folder={folder}"))
             draft = f"{target_root}/{folder}/.{file_name}.{uuid.uuid4().hex}"
             target.create_dir(f"{target_root}/{folder}")
@@ -68,19 +68,16 @@ def _assembler(parts_uri: str, target_uri: str, file_name: str, header: Sequence
                     with source.open_input_stream(part.path) as lines:
                         shutil.copyfileobj(lines, output)
             with target.open_input_stream(draft) as written:
-                records = count_records(written)
+                records = count_records(written, longest)
             if records != expected:
                 target.delete_file(draft)
                 raise OSError(f"{folder}/{file_name}: read back {records} of {expected} records")
             target.move(draft, f"{target_root}/{folder}/{file_name}")
-            return records
 
         for batch in groups:
-            files = [
-                {**group, "row_count": write_file(group["_folder"], group["row_count"])}
-                for group in batch.to_pylist()
-            ]
-            yield pa.RecordBatch.from_pylist(files, batch.schema)
+            for group in batch.to_pylist():
+                write_file(group["_folder"], group["row_count"], group["_longest"])
+            yield batch
 
     return assemble
 
@@ -112,8 +109,10 @@ def write_csv_per_group(
     assemble = _assembler(
         arrow_uri(parts), arrow_uri(Folder(spark, target).uri), file_name, list(columns)
     )
-    # The list of files is tiny next to the work it stands for, so it is spread explicitly.
-    files = summarize(records, [group, "_folder"], row_count="count(*)").repartition(
-        spark.sparkContext.defaultParallelism, "_folder"
+    files = summarize(
+        records, [group, "_folder"], row_count="count(*)", _longest=f"max(octet_length({line}))"
     )
-    return materialize(files.mapInArrow(assemble, files.schema).drop("_folder"), "exported")
+    # The list of files is tiny next to the work it stands for, so it is spread explicitly.
+    spread = files.repartition(spark.sparkContext.defaultParallelism, "_folder")
+    written = spread.mapInArrow(assemble, files.schema)
+    return materialize(written.drop("_folder", "_longest"), "exported")

@@ -139,6 +139,16 @@ def test_awkward_text_survives_and_no_group_escapes_the_target_folder(spark, tmp
     assert file.read_text(encoding="utf-8").endswith('6,""\n7,"NULL"\n8,NULL\n')
 
 
+def test_a_record_of_many_megabytes_is_exported_whole(spark, tmp_path):
+    rows = spark.range(3).selectExpr("'g' AS owner", "id", "repeat('x', IF(id = 1, 40000000, 1)) t")
+
+    written = write_csv_per_group(rows, "owner", ["id", "t"], [F.col("id")], str(tmp_path), "f.csv")
+
+    assert by("owner", written, "row_count") == {"g": 3}
+    lines = (tmp_path / "g" / "f.csv").read_bytes().splitlines()
+    assert list(map(len, lines)) == [4, 3, 40_000_002, 3]
+
+
 def test_an_export_replaces_earlier_files_except_with_an_empty_result(spark, made_up, tmp_path):
     made_up.equity("a", "AAA3", 5, 50, price=10)
     made_up.equity("b", "AAA3", 1, 10, price=10)
