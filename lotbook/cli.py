@@ -144,7 +144,7 @@ def _catalog(spark: SparkSession, args: argparse.Namespace) -> int:
 
 
 def _history(spark: SparkSession, args: argparse.Namespace) -> int:
-    """Show what each refresh newly found, the latest first."""
+    """Show what each refresh or stream batch newly found, the latest first."""
     runs = audit.run_history(Warehouse(spark, args.warehouse))
     return _deliver(runs.orderBy("run_number", ascending=False), args)
 
@@ -167,12 +167,14 @@ def _replay_schema(spark: SparkSession, args: argparse.Namespace) -> int:
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> int:
-    """Keep the tables, the wealth page and the monitors current as feed files arrive."""
+    """Check feed files as they arrive, and keep the tables, the page and the monitors current."""
     streams = stream_feeds(spark, args.data, args.files_per_batch)
     monitored = stream_feeds(monitors.monitor_session(spark), args.data, args.files_per_batch)
     warehouse = partial(_under_consent, spark, args)
     await_all(
-        wealth.maintain_wealth_page(warehouse(), streams, args.every),
+        wealth.maintain_wealth_page(
+            warehouse(), streams, args.every, checks=True, strict=args.strict
+        ),
         monitors.maintain_defect_counts(warehouse(), monitored.positions, args.every),
         monitors.maintain_feed_stalls(warehouse(), monitored, args.every),
     )
@@ -266,7 +268,7 @@ def _parser() -> argparse.ArgumentParser:
     command("replay-schema", _replay_schema, "--warehouse", "--strict")
     streaming = "--consented-only --every --files-per-batch"
     command("land", _land, "--data --target", f"--warehouse {streaming}")
-    command("stream", _stream, "--warehouse --data", streaming)
+    command("stream", _stream, "--warehouse --data", f"--strict {streaming}")
     command("sql", _sql, "", "--warehouse --data --output").add_argument("statement")
     command("report", _report, "--data", "--output").add_argument("name", choices=REPORTS)
     return parser

@@ -14,29 +14,46 @@ def start(writer: DataStreamWriter, progress_folder: str, interval: str | None)
     return writer.option("checkpointLocation", progress_folder).trigger(**trigger).start()
 
 
-def start_into(
+def start_runs(
     warehouse: Warehouse,
     name: str,
     stream: DataFrame,
-    store: Callable[[DataFrame], object],
+    store: Callable[[DataFrame, int], object],
     interval: str | None,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Start a stream that hands each batch to ``store``.
+    """Start a stream that hands each batch, and its run number from 1, to ``store``.
 
-    After a stop Spark delivers the unfinished batch again, so ``store`` must be idempotent.
-    Every batch reloads ``warehouse``, so each stream needs a ``Warehouse`` object of its own.
+    After a stop Spark delivers the unfinished batch again, under the same number, so ``store``
+    must be idempotent. Every batch reloads ``warehouse``, so each stream needs a ``Warehouse``
+    object of its own.
     """
 
-    def on_batch(batch: DataFrame, _batch_id: int) -> None:
-        warehouse.run_job(lambda: store(batch))
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        warehouse.run_job(lambda: store(batch, batch_id + 1))
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(on_batch)
     return start(writer, warehouse.progress_folder(name), interval)
 
 
+def start_into(
+    warehouse: Warehouse,
+    name: str,
+    stream: DataFrame,
+    store: Callable[[DataFrame], object],
+    interval: str | None,
+    output_mode: str = "append",
+) -> StreamingQuery:
+    """``start_runs`` for a ``store`` that has no use for the run number."""
+    return start_runs(warehouse, name, stream, lambda batch, _: store(batch), interval, output_mode)
+
+
 def await_all(*queries: StreamingQuery) -> None:
-    """Wait until all streams have ended, raising as soon as any of them fails."""
+    """Wait until all streams have ended. If one fails, stop the others and raise its error."""
     running = list(queries)
-    while running:
-        running = [query for query in running if not query.awaitTermination(1)]
+    try:
+        while running:
+            running = [query for query in running if not query.awaitTermination(1)]
+    finally:
+        for query in running:
+            query.stop()

@@ -11,9 +11,13 @@ from lotbook.session import run_together
 from lotbook.sources.feeds import Feeds
 from lotbook.sources.scratch import materialize
 from lotbook.streaming.canonical import absorb_positions, absorb_transactions
-from lotbook.streaming.running import start_into
+from lotbook.streaming.running import start_into, start_runs
+from lotbook.warehouse.audit import record_batch
+from lotbook.warehouse.build import publish_changes
+from lotbook.warehouse.intake import admissible_feeds
 from lotbook.warehouse.layout import DIMENSION, HOLDINGS, WEALTH_PAGE, Warehouse
 from lotbook.warehouse.refresh import refresh_published
+from lotbook.warehouse.staged import Staged
 from lotbook.wealth.page import HOLDING_COLUMNS, as_floats, holding_lines
 
 
@@ -48,24 +52,47 @@ def refresh_page(warehouse: Warehouse) -> None:
         page.upsert(lines(holdings), grains.PORTFOLIO, scope=stale, notes=sources)
 
 
-def absorb_feeds(warehouse: Warehouse, combined_rows: DataFrame) -> None:
-    """Carry one batch of both feeds through every layer to the page."""
-    feeds = Feeds.from_combined(combined_rows)
+def _absorb_both(warehouse: Warehouse, feeds: Feeds) -> None:
     run_together(
         warehouse.spark,
         partial(absorb_positions, warehouse, feeds.positions),
         partial(absorb_transactions, warehouse, feeds.transactions),
     )
+
+
+def absorb_feeds(warehouse: Warehouse, combined_rows: DataFrame) -> None:
+    """Carry one batch of both feeds through every layer to the page."""
+    _absorb_both(warehouse, Feeds.from_combined(combined_rows))
     refresh_published(warehouse)
     refresh_page(warehouse)
 
 
+def absorb_checked(
+    warehouse: Warehouse, combined_rows: DataFrame, run: int, strict: bool = False
+) -> None:
+    """The same with a gate before each layer, whose results are stored under the ``run`` number."""
+    feeds = Feeds.from_combined(combined_rows)
+    record_batch(warehouse, Staged.of(admissible_feeds(warehouse, feeds)), run, strict)
+    _absorb_both(warehouse, feeds)
+    publish_changes(warehouse, strict)
+    refresh_page(warehouse)
+
+
 def maintain_wealth_page(
-    warehouse: Warehouse, streams: Feeds, interval: str | None = None
+    warehouse: Warehouse,
+    streams: Feeds,
+    interval: str | None = None,
+    checks: bool = False,
+    strict: bool = False,
 ) -> StreamingQuery:
     """Start keeping the canonical tables, the published tables and the page current.
 
-    Both feeds go through one query, so every table has a single writer.
+    Both feeds go through one query, so every table has a single writer. With ``checks``, each
+    batch and the rows that it changes are checked, and the results join the audit history. With
+    ``strict``, an error ends the stream before any table that depends on the failing rows changes.
     """
-    store = partial(absorb_feeds, warehouse)
-    return start_into(warehouse, WEALTH_PAGE, streams.combined(), store, interval)
+    rows = streams.combined()
+    if checks or strict:
+        store = partial(absorb_checked, warehouse, strict=strict)
+        return start_runs(warehouse, WEALTH_PAGE, rows, store, interval)
+    return start_into(warehouse, WEALTH_PAGE, rows, partial(absorb_feeds, warehouse), interval)

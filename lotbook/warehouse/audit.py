@@ -85,20 +85,34 @@ def rows_to_examine(warehouse: Warehouse, feeds: Feeds, feed_marks: list[Marks])
     )
 
 
+def _store_findings(warehouse: Warehouse, counts: DataFrame, run: int) -> None:
+    place = [name for name in counts.columns if name != "n"]
+    new = summarize(counts, place, n="sum(n)").where("n > 0")
+    numbered = new.selectExpr(f"{run}L AS run_number", "*")
+    warehouse.table(RUN_FINDINGS).upsert(numbered, ["run_number"], notes={"run": run})
+
+
 def record_findings(warehouse: Warehouse, staged: Staged, strict: bool = False) -> None:
     """Store under the next run number what is newly found in the whole syncs of ``staged``.
 
     With ``strict``, any error in those syncs then raises ``GateFailed``, whether it is new or not.
     """
-    history, found = warehouse.table(RUN_FINDINGS), _findings(staged)
-    place, run = [name for name in found.columns if name != "n"], history.notes.get("run", 0) + 1
-    balance = found
+    history, balance = warehouse.table(RUN_FINDINGS), _findings(staged)
     if history.exists:
         examined = staged.positions.select(*_SYNC).union(staged.deliveries.select(*_SYNC))
-        known = rows_in(history.read_with_replaced(), examined, _SYNC)
-        balance = found.unionByName(known.selectExpr(*place, "-n AS n"))
-    new = summarize(balance, place, n="sum(n)").where("n > 0")
-    history.upsert(new.selectExpr(f"{run}L AS run_number", "*"), ["run_number"], notes={"run": run})
+        known = rows_in(history.read_with_replaced(), examined, _SYNC).select(*balance.columns)
+        balance = balance.unionByName(known.selectExpr("* EXCEPT (n)", "-n AS n"))
+    _store_findings(warehouse, balance, history.notes.get("run", 0) + 1)
+    if strict:
+        require_pass(ENVELOPE_GATE, gates.check_typed_envelopes(*staged))
+
+
+def record_batch(warehouse: Warehouse, staged: Staged, run: int, strict: bool = False) -> None:
+    """Store what is found within a stream's batch, in place of any earlier try of that ``run``.
+
+    A stream does not see a sync's earlier rows again, so it misses clashes between two batches.
+    """
+    _store_findings(warehouse, _findings(staged), run)
     if strict:
         require_pass(ENVELOPE_GATE, gates.check_typed_envelopes(*staged))
 

@@ -203,7 +203,8 @@ def _take_in_arrivals(warehouse: Warehouse, offered: Feeds, strict: bool) -> Non
     )
 
 
-def _publish_changes(warehouse: Warehouse, strict: bool) -> None:
+def publish_changes(warehouse: Warehouse, strict: bool = False) -> None:
+    """Gate the canonical and the published rows that the latest run changes, and commit them."""
     changes = unpublished_changes(warehouse)
     if changes is None:
         changed = [warehouse.read(LOTS), warehouse.read(TRANSACTIONS)]
@@ -232,7 +233,7 @@ def refresh(warehouse: Warehouse, feeds: Feeds, checks: bool = True, strict: boo
     """
     if checks or strict:
         warehouse.run_job(lambda: _take_in_arrivals(warehouse, feeds, strict))
-        warehouse.run_job(lambda: _publish_changes(warehouse, strict))
+        warehouse.run_job(lambda: publish_changes(warehouse, strict))
     else:
         unchecked = BuildOptions(checks=False, incremental=True)
         warehouse.run_job(lambda: _take_in(warehouse, feeds, unchecked))

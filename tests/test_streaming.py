@@ -9,10 +9,13 @@ from lotbook.quality.freshness import FreshnessLimits
 from lotbook.sources.feeds import FEED_NAMES, read_feeds, stream_feeds
 from lotbook.streaming import canonical, landing, monitors, wealth
 from lotbook.streaming.running import await_all
+from lotbook.warehouse.audit import run_history
 from lotbook.warehouse.layout import (
     DEFECT_COUNTS,
     FEED_STALLS,
+    HOLDINGS,
     LOTS,
+    RUN_GATES,
     TRANSACTIONS,
     WEALTH_PAGE,
     Warehouse,
@@ -102,6 +105,45 @@ def test_the_page_drops_sold_holdings_and_follows_names_from_other_accounts(
     assert page() == {"quiet": "New name", "busy": "New name"}
 
 
+def test_a_checked_stream_records_a_batch_once_although_it_is_delivered_again(
+    spark, made_up, warehouse
+):
+    def catch_up(strict):
+        streams = stream_feeds(spark, made_up.deliver())
+        await_all(wealth.maintain_wealth_page(warehouse, streams, checks=True, strict=strict))
+
+    made_up.equity("a", "AAA3", 5, 50, price=99)
+    made_up.trade("a", "buy", 5)
+    catch_up(strict=True)
+    stored = warehouse.versions(LOTS, HOLDINGS, WEALTH_PAGE)
+
+    made_up.equity("b", "BBB3", 1, 10, sync=2)
+    made_up.trade("b", None, 1, sync=2)
+    with pytest.raises(StreamingQueryException, match="envelope_gate"):
+        catch_up(strict=True)
+    assert warehouse.versions(LOTS, HOLDINGS, WEALTH_PAGE) == stored
+
+    catch_up(strict=False)
+    assert by("run_number check_name", run_history(warehouse), "severity", "new_failures") == {
+        (1, "gross_mismatch"): ("warn", 1),
+        (2, "not_null:transaction_id"): ("error", 1),
+    }
+    assert [row.holding_name for row in warehouse.read(WEALTH_PAGE).collect()] == ["BBB3"]
+
+
+def test_a_strict_stream_publishes_no_rows_that_break_their_declaration(spark, made_up, warehouse):
+    made_up.equity("a", "AAA3", 5, 50)
+    made_up.trade("a", "t", 1, movement_type=None)
+    streams = stream_feeds(spark, made_up.deliver())
+
+    with pytest.raises(StreamingQueryException, match="output_contract_gate"):
+        await_all(wealth.maintain_wealth_page(warehouse, streams, strict=True))
+
+    failed = warehouse.read(RUN_GATES).where("status = 'error'")
+    assert by("run_number", failed, "check_name") == {1: "not_null:movement_type"}
+    assert not warehouse.table(HOLDINGS).exists and not warehouse.table(WEALTH_PAGE).exists
+
+
 def test_a_stream_outlives_a_compaction_that_commits_during_a_batch(
     spark, made_up, warehouse, monkeypatch
 ):
