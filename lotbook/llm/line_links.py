@@ -168,8 +168,10 @@ def _tiles(unsettled: DataFrame, bucketed: DataFrame, similarity: LineSimilarity
         open_parts="ceil(sum(IF(matches, 0, share)))",
         matched_parts="ceil(sum(IF(matches, share, 0)))",
     ).where("open_parts > 0 AND meeting > 1 AND (matched_parts > 0 OR NOT is_crowded)")
+    # Once stored, the plan has a known size, and while that is small no bucket is brought together.
+    parts = materialize(parts.drop("is_crowded"), "tile-plan")
     placed = (
-        join_groups(members, parts.drop("is_crowded"), ["bucket"], "inner")
+        join_groups(members, parts, ["bucket"], "inner")
         .selectExpr(
             "bucket",
             "line_id",
