@@ -106,9 +106,8 @@ def write_csv_per_group(
         .write.partitionBy("_folder")
         .text(parts, compression="none")
     )
-    assemble = _assembler(
-        arrow_uri(parts), arrow_uri(Folder(spark, target).uri), file_name, list(columns)
-    )
+    locations = (arrow_uri(Folder(spark, folder).resolved_uri()) for folder in (parts, target))
+    assemble = _assembler(*locations, file_name, list(columns))
     files = summarize(
         records, [group, "_folder"], row_count="count(*)", _longest=f"max(octet_length({line}))"
     )

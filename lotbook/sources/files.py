@@ -32,6 +32,17 @@ class Folder:
         """The full location of an entry."""
         return f"{self.uri}/{name}"
 
+    def resolved_uri(self) -> str:
+        """The folder's location behind any mount table, for readers that know none, like PyArrow.
+
+        The folder need not exist yet.
+        """
+        path, missing = self._path_class(self.uri), ""
+        while not (path.isRoot() or self._fs.exists(path)):
+            path, missing = path.getParent(), f"/{path.getName()}{missing}"
+        existing = self._fs.resolvePath(path).toString()
+        return existing.removesuffix("/") + missing if missing else existing
+
     def new_name(self, prefix: str) -> str:
         """A name that nothing else has used. Only such names can be removed again."""
         name = f"{prefix}-{uuid.uuid4().hex}"

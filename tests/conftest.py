@@ -2,6 +2,7 @@
 
 import os
 import time
+import uuid
 
 import pytest
 
@@ -82,6 +83,16 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture
+def mounted(spark, tmp_path):
+    """The test's folder under a mount table, by an address that only Hadoop can follow."""
+    table = uuid.uuid4().hex
+    link = f"fs.viewfs.mounttable.{table}.link./store"
+    spark._jsc.hadoopConfiguration().set(link, tmp_path.as_uri())
+    yield f"viewfs://{table}/store"
+    spark._jsc.hadoopConfiguration().unset(link)
+
+
 @pytest.fixture
 def settings(spark):
     """Changes Spark settings for one test."""

@@ -139,6 +139,14 @@ def test_awkward_text_survives_and_no_group_escapes_the_target_folder(spark, tmp
     assert file.read_text(encoding="utf-8").endswith('6,""\n7,"NULL"\n8,NULL\n')
 
 
+def test_files_reach_a_new_folder_behind_a_mount_table(spark, mounted, tmp_path):
+    rows, target = spark.range(2).selectExpr("'g' AS owner", "id"), f"{mounted}/new/my exports"
+
+    write_csv_per_group(rows, "owner", ["id"], [F.col("id")], target, "f.csv")
+
+    assert (tmp_path / "new" / "my exports" / "g" / "f.csv").read_text() == "id\n0\n1\n"
+
+
 def test_a_record_of_many_megabytes_is_exported_whole(spark, tmp_path):
     rows = spark.range(3).selectExpr("'g' AS owner", "id", "repeat('x', IF(id = 1, 40000000, 1)) t")
 
