@@ -97,7 +97,7 @@ def write_archive(
         raise FileExistsError(f"{folder} holds an archive already")
     write = partial(
         _write_records,
-        uri=arrow_uri(archive.uri),
+        uri=arrow_uri(archive.resolved_uri()),
         date=f"{captured_at.astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}",
         file_bytes=layout.file_bytes,
     )
@@ -149,7 +149,8 @@ def _read_prefixes(prefixes: DataFrame, folder: str) -> DataFrame:
         .repartition(tasks, "record.file", F.expr(f"record.offset DIV {_STRETCH_BYTES}"))
         .sortWithinPartitions("record.file", "record.offset")
     )
-    return map_batches(in_file_order, partial(_read_records, uri=arrow_uri(archive.uri)), _CAPTURE)
+    read = partial(_read_records, uri=arrow_uri(archive.resolved_uri()))
+    return map_batches(in_file_order, read, _CAPTURE)
 
 
 def read_captures(urls: DataFrame, folder: str) -> DataFrame:

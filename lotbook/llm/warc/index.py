@@ -51,7 +51,8 @@ def write_index(captures: DataFrame, archive: Folder, block_lines: int, file_lin
     places = F.to_json(F.struct("record", "original"))
     lines = captures.select(F.concat_ws(" ", "url_key", "record_id", places).alias("line"))
     files = min(max(ceil(captures.count() / file_lines), 1), MAX_INDEX_FILES)
-    write = partial(_write_index_file, archive_uri=arrow_uri(archive.uri), block_lines=block_lines)
+    archive_uri = arrow_uri(archive.resolved_uri())
+    write = partial(_write_index_file, archive_uri=archive_uri, block_lines=block_lines)
     in_order = lines.repartitionByRange(files, "line").sortWithinPartitions("line")
     map_batches(in_order, write, _MANIFEST).write.parquet(archive.uri_of("manifest"))
 
@@ -86,7 +87,8 @@ def search_index(key_ranges: DataFrame, archive: Folder) -> DataFrame:
     manifest = key_ranges.sparkSession.read.schema(_MANIFEST).parquet(archive.uri_of("manifest"))
     files = sorted(manifest.collect())
     first_keys, last_keys = ([bytes(file[end]) for file in files] for end in (0, 1))
-    directories, archive_uri = [Place(*file.directory) for file in files], arrow_uri(archive.uri)
+    directories = [Place(*file.directory) for file in files]
+    archive_uri = arrow_uri(archive.resolved_uri())
 
     def route_to_files(batches: Batches) -> Iterator[Columns]:
         searches = (

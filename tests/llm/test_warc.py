@@ -66,6 +66,15 @@ def test_every_page_comes_back_once_through_the_index(spark, archive):
     assert len(list(archive.glob("index/*.cdx.gz"))) == 3
 
 
+def test_an_archive_may_lie_behind_a_mount_table(spark, mounted):
+    pages, folder = frame(spark, PAGES[:3], COLUMNS), f"{mounted}/crawls/first"
+
+    write_archive(pages, folder, MOMENT)
+
+    expected = [expected_capture(*page) for page in PAGES[:3]]
+    assert_same_rows(read_captures(pages, folder).collect(), expected)
+
+
 def test_the_files_are_plain_warc_and_hold_each_payload_once(archive):
     files = [gzip.decompress(file.read_bytes()) for file in archive.glob("records/*.warc.gz")]
     stored = b"".join(files)
