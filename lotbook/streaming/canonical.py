@@ -32,8 +32,12 @@ from lotbook.warehouse.layout import (
 
 def absorb_positions(warehouse: Warehouse, raw_positions: DataFrame) -> None:
     """Take in a batch of position rows and judge again every sync that it touches."""
+    absorb_sides(warehouse, lot_sides(admissible(warehouse, raw_positions)))
+
+
+def absorb_sides(warehouse: Warehouse, sides: DataFrame) -> None:
+    """The same from the ``lot_sides`` of the batch's admissible rows."""
     winners = warehouse.table(NEWEST_LOT_SIDES)
-    sides = lot_sides(admissible(warehouse, raw_positions))
     if winners.exists:
         sides = materialize(sides, "arrivals")
         stored = rows_near(winners.read_with_replaced(), sides, grains.SYNC, "ingested_at")
@@ -45,8 +49,12 @@ def absorb_positions(warehouse: Warehouse, raw_positions: DataFrame) -> None:
 
 def absorb_transactions(warehouse: Warehouse, raw_transactions: DataFrame) -> None:
     """Take in a batch of deliveries; each replaces the stored one only if it outranks it."""
+    absorb_deliveries(warehouse, identified_deliveries(admissible(warehouse, raw_transactions)))
+
+
+def absorb_deliveries(warehouse: Warehouse, deliveries: DataFrame) -> None:
+    """The same from the ``identified_deliveries`` of the batch's admissible rows."""
     winners = warehouse.table(NEWEST_DELIVERIES)
-    deliveries = identified_deliveries(admissible(warehouse, raw_transactions))
     if winners.exists:
         deliveries = materialize(deliveries, "arrivals")
         # A winner that arrived before the whole batch loses to it, and need not be read.

@@ -10,7 +10,7 @@ from lotbook.operators.groups import rows_in, summarize, varies
 from lotbook.session import run_together
 from lotbook.sources.feeds import Feeds
 from lotbook.sources.scratch import materialize
-from lotbook.streaming.canonical import absorb_positions, absorb_transactions
+from lotbook.streaming import canonical
 from lotbook.streaming.running import start_into, start_runs
 from lotbook.warehouse.audit import record_batch
 from lotbook.warehouse.build import publish_changes
@@ -52,17 +52,14 @@ def refresh_page(warehouse: Warehouse) -> None:
         page.upsert(lines(holdings), grains.PORTFOLIO, scope=stale, notes=sources)
 
 
-def _absorb_both(warehouse: Warehouse, feeds: Feeds) -> None:
+def absorb_feeds(warehouse: Warehouse, combined_rows: DataFrame) -> None:
+    """Carry one batch of both feeds through every layer to the page."""
+    feeds = Feeds.from_combined(combined_rows)
     run_together(
         warehouse.spark,
-        partial(absorb_positions, warehouse, feeds.positions),
-        partial(absorb_transactions, warehouse, feeds.transactions),
+        partial(canonical.absorb_positions, warehouse, feeds.positions),
+        partial(canonical.absorb_transactions, warehouse, feeds.transactions),
     )
-
-
-def absorb_feeds(warehouse: Warehouse, combined_rows: DataFrame) -> None:
-    """Carry one batch of both feeds through every layer to the page."""
-    _absorb_both(warehouse, Feeds.from_combined(combined_rows))
     refresh_published(warehouse)
     refresh_page(warehouse)
 
@@ -70,10 +67,17 @@ def absorb_feeds(warehouse: Warehouse, combined_rows: DataFrame) -> None:
 def absorb_checked(
     warehouse: Warehouse, combined_rows: DataFrame, run: int, strict: bool = False
 ) -> None:
-    """The same with a gate before each layer, whose results are stored under the ``run`` number."""
-    feeds = Feeds.from_combined(combined_rows)
-    record_batch(warehouse, Staged.of(admissible_feeds(warehouse, feeds)), run, strict)
-    _absorb_both(warehouse, feeds)
+    """The same with a gate before each layer, whose results are stored under the ``run`` number.
+
+    The batch is read once, so the tables take in exactly the rows that were checked.
+    """
+    staged = Staged.of(admissible_feeds(warehouse, Feeds.from_combined(combined_rows)))
+    record_batch(warehouse, staged, run, strict)
+    run_together(
+        warehouse.spark,
+        partial(canonical.absorb_sides, warehouse, staged.lot_sides()),
+        partial(canonical.absorb_deliveries, warehouse, staged.identified_deliveries()),
+    )
     publish_changes(warehouse, strict)
     refresh_page(warehouse)
 

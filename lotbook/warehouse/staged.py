@@ -4,7 +4,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from lotbook.domain.fields import BALANCES, DETAIL, TRANSACTION
+from lotbook.domain.fields import BALANCES, DETAIL, FIELDS, TRANSACTION
 from lotbook.plans import lots, staging, transactions
 from lotbook.plans.admission import judge
 from lotbook.quality import defects
@@ -47,10 +47,19 @@ class Staged(NamedTuple):
         """Only the rows that the model takes in."""
         return Staged(*map(staging.with_both_times, self))
 
+    def lot_sides(self) -> DataFrame:
+        """What each position record offers its lot."""
+        return lots.sides_of(self.records().positions)
+
+    def identified_deliveries(self) -> DataFrame:
+        """The records that carry a ``transaction_id``, with no other typed field."""
+        others = (field.name for field in FIELDS[TRANSACTION] if field.name != "transaction_id")
+        identified = self.records().deliveries.where("transaction_id IS NOT NULL")
+        return identified.drop("record_kind", *others)
+
     def judged_lots(self) -> DataFrame:
         """The rows of ``canonical_lots``."""
-        sides = lots.sides_of(self.records().positions)
-        return judge(lots.repair_and_key(lots.newest_sides(sides)))
+        return judge(lots.repair_and_key(lots.newest_sides(self.lot_sides())))
 
     def latest_transactions(self) -> DataFrame:
         """The rows of ``canonical_transactions``."""
