@@ -14,7 +14,14 @@ from lotbook.plans.staging import family_datasets
 from lotbook.quality.freshness import DEFAULT_LIMITS, FreshnessLimits, feed_freshness
 from lotbook.reports import REPORTS
 from lotbook.session import start_session
-from lotbook.sources.feeds import FILES_PER_BATCH, Feeds, read_feeds, read_input, stream_feeds
+from lotbook.sources.feeds import (
+    FILES_PER_BATCH,
+    Feeds,
+    has_feeds,
+    read_feeds,
+    read_input,
+    stream_feeds,
+)
 from lotbook.streaming import landing, monitors, wealth
 from lotbook.streaming.running import await_all
 from lotbook.warehouse import audit, erasure, intake, retention, schema_changes
@@ -120,8 +127,9 @@ def _report_removal(removal: erasure.Removal) -> int:
 def _erase(spark: SparkSession, args: argparse.Namespace) -> int:
     """Erase the customers who asked for it or withdrew all consent."""
     inputs = (read_input(spark, args.data, name) for name in ("party_requests", "consents"))
-    customers = erasure.customers_to_erase(*inputs)
-    return _report_removal(erasure.erase_customers(Warehouse(spark, args.warehouse), customers))
+    warehouse, customers = Warehouse(spark, args.warehouse), erasure.customers_to_erase(*inputs)
+    feeds = read_feeds(spark, args.data) if has_feeds(spark, args.data) else None
+    return _report_removal(erasure.erase_customers(warehouse, customers, feeds))
 
 
 def _purge(spark: SparkSession, args: argparse.Namespace) -> int:
@@ -183,12 +191,16 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def _land(spark: SparkSession, args: argparse.Namespace) -> int:
     """Append newly dropped feed files to a landing folder, each exactly once."""
-    streams = stream_feeds(spark, args.data, args.files_per_batch)
-    if args.consented_only:
-        streams = intake.consented(streams, read_input(spark, args.data, "consents"))
-    if args.warehouse:
-        streams = intake.admissible_feeds(Warehouse(spark, args.warehouse), streams)
-    await_all(*landing.land_feeds(streams, args.target, args.every))
+
+    def open_streams() -> Feeds:
+        streams = stream_feeds(spark, args.data, args.files_per_batch)
+        if args.consented_only:
+            streams = intake.consented(streams, read_input(spark, args.data, "consents"))
+        if args.warehouse:
+            streams = intake.admissible_feeds(Warehouse(spark, args.warehouse), streams)
+        return streams
+
+    landing.keep_landing(spark, open_streams, args.target, args.every)
     return OK
 
 

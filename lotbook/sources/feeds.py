@@ -102,6 +102,11 @@ def read_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "raw_transactions")
 
 
+def has_feeds(spark: SparkSession, data_dir: str) -> bool:
+    """Whether a data folder holds both raw feeds, and not only the small tables beside them."""
+    return all(Folder(spark, data_dir).names(f"raw_{feed}.parquet") for feed in FEED_NAMES)
+
+
 def read_feeds(spark: SparkSession, data_dir: str) -> Feeds:
     """Both raw feeds."""
     return Feeds(

@@ -4,13 +4,17 @@ The landing folder has the layout of any data folder, so builds and streams can
 Spark's file sink logs the files of each finished batch, and readers see only those.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from time import monotonic, sleep
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from lotbook.functions.parsing import as_envelope_time
+from lotbook.functions.sql import literal
 from lotbook.operators.groups import summarize
 from lotbook.sources.feeds import FEED_NAMES, Feeds
-from lotbook.streaming.running import start
+from lotbook.streaming.running import await_all, start
 
 
 def land_feeds(
@@ -27,6 +31,26 @@ def land_feeds(
     ]
 
 
+def keep_landing(
+    spark: SparkSession,
+    open_streams: Callable[[], Feeds],
+    landing_dir: str,
+    interval: str | None = None,
+) -> None:
+    """Land all that has been dropped, and with an ``interval`` such as ``"5 minutes"`` go on so.
+
+    A running stream never lists again the tables that it is joined to. So each pass starts anew
+    from ``open_streams``, and heeds the consents and erasures of that moment.
+    """
+    period = interval and spark.sql(f"SELECT INTERVAL {literal(interval)}").first()[0]
+    while True:
+        started = monotonic()
+        await_all(*land_feeds(open_streams(), landing_dir))
+        if not interval:
+            return
+        sleep(max(0, started + period.total_seconds() - monotonic()))
+
+
 def daily_arrivals(landed: Feeds) -> DataFrame:
     """Per feed and day of arrival, the rows, batches and syncs that have landed."""
     deliveries = summarize(

@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from lotbook.operators.groups import constant_rows, summarize
 from lotbook.plans.dimension import dated_attributes, security_dimension
+from lotbook.sources.feeds import Feeds
 from lotbook.sources.scratch import materialize
 from lotbook.warehouse.canonical import WITHOUT_MARKS
 from lotbook.warehouse.intake import customer_digest, without_erased
@@ -64,12 +65,12 @@ def _remember(warehouse: Warehouse, customers: DataFrame) -> None:
     warehouse.table(ERASED).upsert(digests.distinct(), digests.columns)
 
 
-def _erase_from_ledgers(warehouse: Warehouse, ledgers: list[str], sources: list[str]) -> None:
+def _erase_from_ledgers(warehouse: Warehouse, ledgers: list[str], sources: list[DataFrame]) -> None:
     """Remove the findings on the syncs and ids that only erased customers have in ``sources``."""
     pairs = ", ".join(f"'{pointer}', {pointer}" for pointer in _POINTERS)
     owned = constant_rows(warehouse.spark, [], party_id="STRING", pointer="STRING", value="STRING")
-    for name in sources:
-        owned = owned.union(warehouse.read(name).selectExpr("party_id", f"stack(2, {pairs})"))
+    for source in sources:
+        owned = owned.union(source.selectExpr("party_id", f"stack(2, {pairs})"))
     marked = owned.distinct().join(
         warehouse.read(ERASED), customer_digest("party_id") == F.col("party_digest"), "left"
     )
@@ -94,16 +95,20 @@ def _erase_from(warehouse: Warehouse, name: str) -> tuple:
     return name, before, before - after, after, customers
 
 
-def _erase(warehouse: Warehouse, customers: DataFrame) -> tuple[list[tuple], list[str]]:
+def _erase(
+    warehouse: Warehouse, customers: DataFrame, feeds: Feeds | None
+) -> tuple[list[tuple], list[str]]:
     """The report's rows, and the names of the tables that were rewritten."""
     stored = warehouse.stored_tables()
     naming = [name for name in stored if _customer_column(warehouse.read(name))]
-    if not naming:
+    ledgers = [name for name in stored if name in LEDGERS]
+    if not (naming or (ledgers and feeds)):
         raise FileNotFoundError(f"no table under {warehouse.root} names customers")
     _remember(warehouse, customers)
-    if ledgers := [name for name in stored if name in LEDGERS]:
-        sources = [name for name in stored if name in (*RAW_TABLES, LOTS, TRANSACTIONS)]
-        _erase_from_ledgers(warehouse, ledgers, sources)
+    if ledgers:
+        sources = (name for name in stored if name in (*RAW_TABLES, LOTS, TRANSACTIONS))
+        offered = feeds.current() if feeds else ()
+        _erase_from_ledgers(warehouse, ledgers, [*map(warehouse.read, sources), *offered])
     # Layer by layer, so that no job can refill a clean table from one that is not clean yet.
     report = [_erase_from(warehouse, name) for name in naming]
     derived = [name for name in stored if name in _FROM_LOTS and LOTS in stored]
@@ -123,14 +128,19 @@ def discard_superseded(warehouse: Warehouse, names: list[str]) -> list[str]:
     return [folder for name in names for folder in warehouse.table(name).superseded()]
 
 
-def erase_customers(warehouse: Warehouse, customers: DataFrame) -> Removal:
+def erase_customers(
+    warehouse: Warehouse, customers: DataFrame, feeds: Feeds | None = None
+) -> Removal:
     """Remove the rows of ``customers``, and report on each table that names customers.
 
     Only a digest of each id is kept, by which loads, builds and streams refuse them from then on.
     Earlier versions of the tables can no longer be read. Other customers' facts are not
     recomputed, and the input feeds are not touched.
+
+    Audit findings name syncs and investments, not customers. Where the rows behind a finding
+    reached no table, as after a strict stop, only the ``feeds`` that were offered tell whose it is.
     """
-    report, rewritten = warehouse.run_job(lambda: _erase(warehouse, customers))
+    report, rewritten = warehouse.run_job(lambda: _erase(warehouse, customers, feeds))
     drafted = [name for name in warehouse.written_tables() if not warehouse.table(name).exists]
     return Removal(
         constant_rows(warehouse.spark, report, table_name="STRING", **_COUNTS),

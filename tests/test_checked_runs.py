@@ -4,10 +4,20 @@ import pytest
 
 from lotbook.domain.families import TREASURE
 from lotbook.operators.checks import GateFailed
+from lotbook.operators.groups import constant_rows
 from lotbook.streaming import canonical as streamed
+from lotbook.streaming.wealth import absorb_checked
 from lotbook.warehouse.audit import rows_to_examine, run_history
 from lotbook.warehouse.build import build, refresh
-from lotbook.warehouse.layout import HOLDINGS, LOTS, RUN_FINDINGS, RUN_GATES, Warehouse
+from lotbook.warehouse.erasure import erase_customers
+from lotbook.warehouse.layout import (
+    HOLDINGS,
+    LOTS,
+    RUN_FINDINGS,
+    RUN_GATES,
+    TRANSACTIONS,
+    Warehouse,
+)
 from tests.comparing import by
 from tests.made_up import MadeUpFeeds, stamp
 
@@ -61,6 +71,47 @@ def test_a_strict_refresh_stops_at_an_error_however_often_it_is_tried(
     assert not warehouse.table(HOLDINGS).exists
 
 
+def test_erasure_reaches_the_findings_on_rows_that_a_strict_run_kept_out(spark, made_up, warehouse):
+    for sync, customer in enumerate(["leaver", "stayer"], 1):
+        made_up.equity(f"of {customer}", "AAA3", 5, 50, sync, price=99, party_id=customer)
+        made_up.trade(f"of {customer}", None, 1, sync=sync, party_id=customer)
+    feeds = made_up.read(spark)
+    with pytest.raises(GateFailed):
+        refresh(warehouse, feeds, strict=True)
+
+    erase_customers(warehouse, constant_rows(spark, [["leaver"]], party_id="STRING"), feeds)
+
+    findings = warehouse.read(RUN_FINDINGS).select("snapshot_id", "investment_id").collect()
+    assert set(map(tuple, findings)) == {("S2", None), ("S2", "of stayer")}
+
+
+def test_a_checked_batch_is_read_once_and_folds_into_unchecked_ones(spark, tmp_path, warehouse):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    def batch(day, quantity):
+        rows = MadeUpFeeds(tmp_path / f"day-{day}")
+        rows.equity("a", "AAA3", quantity, 50, ingested_at=stamp(day))
+        rows.trade("a", "buy", quantity, ingested_at=stamp(day))
+        rows.trade("a", "unstamped", 1, ingested_at="0 o'clock")
+        return rows.read(spark)
+
+    first = batch(2, quantity=5)
+    streamed.absorb_positions(warehouse, first.positions)
+    streamed.absorb_transactions(warehouse, first.transactions)
+    second = batch(3, quantity=7).each(lambda raw: raw.mapInArrow(counting, raw.schema))
+
+    absorb_checked(warehouse, second.combined(), run=1)
+
+    assert rows_read.value == 4
+    assert by("investment_id", warehouse.read(LOTS), "quantity") == {"a": 7}
+    assert by("transaction_id", warehouse.read(TRANSACTIONS), "quantity") == {"buy": 7}
+
+
 def test_a_checked_build_reads_each_payload_once(spark, made_up, warehouse):
     rows_read = spark.sparkContext.accumulator(0)
 

@@ -1,13 +1,20 @@
 """The command line, from loading to reading."""
 
 import re
-from datetime import datetime, timedelta, timezone
+from datetime import UTC, datetime, timedelta, timezone
 from pathlib import Path
 
+import pytest
+
 from lotbook.cli import NEEDS_ATTENTION, OK, main
+from lotbook.operators.groups import constant_rows
 from lotbook.quality.freshness import feed_freshness
 from lotbook.reports import REPORTS
+from lotbook.sources.feeds import read_positions
+from lotbook.streaming import landing
 from lotbook.streaming.monitors import STATE_PARTITIONS
+from lotbook.warehouse.erasure import erase_customers
+from lotbook.warehouse.intake import load_raw
 from lotbook.warehouse.layout import DEFECT_COUNTS, WEALTH_PAGE
 from tests.comparing import assert_as_specified, by, specified
 from tests.made_up import stamp
@@ -51,6 +58,42 @@ def test_landed_files_feed_the_streams(spark, warehouse, small_dir, tmp_path):
     assert len(list(state_stores)) == STATE_PARTITIONS
 
 
+def test_a_running_landing_heeds_later_erasures_and_revocations(
+    spark, made_up, warehouse, tmp_path, monkeypatch
+):
+    customers, landed, pauses = ["erased", "revoked", "stayer"], str(tmp_path / "landed"), []
+
+    def drop_sync(sync, revoked_at):
+        for name in customers:
+            made_up.detail(name, sync, party_id=name, connection_id=name)
+        never = datetime(2099, 1, 1, tzinfo=UTC)
+        made_up.side_table(
+            "consents",
+            connection_id=customers,
+            scopes=[["VARIABLE_INCOMES"]] * 3,
+            granted_at=[datetime(2025, 1, 1, tzinfo=UTC)] * 3,
+            revoked_at=[never, revoked_at or never, never],
+        )
+        return made_up.deliver()
+
+    def between_passes(seconds):
+        if pauses:
+            raise InterruptedError
+        pauses.append(seconds)
+        load_raw(warehouse, made_up.read(spark))
+        erase_customers(warehouse, constant_rows(spark, [["erased"]], party_id="STRING"))
+        drop_sync(2, revoked_at=datetime(2025, 9, 1, 12, tzinfo=UTC))
+
+    monkeypatch.setattr(landing, "sleep", between_passes)
+    folders = ["--data", drop_sync(1, None), "--target", landed, "--warehouse", warehouse.root]
+    with pytest.raises(InterruptedError):
+        main(["land", *folders, "--consented-only", "--every", "1 hour 30 minutes"])
+
+    rows = read_positions(spark, landed).select("snapshot_id", "party_id").collect()
+    assert sorted(map(tuple, rows)) == [*(("S1", name) for name in customers), ("S2", "stayer")]
+    assert 3600 < pauses[0] < 5400
+
+
 def test_a_failed_gate_fails_a_strict_build(spark, made_up, warehouse, capsys):
     made_up.trade("a", None, 1)
 
