@@ -4,6 +4,9 @@ Latent semantic retrieval proposes, for every passage of every document, the ite
 resembles. A proposal is confirmed by the longest common subsequence of the item's words and the
 text around the passage. Words count by their inverse frequency there, so that articles and
 prepositions cannot add up to a match. A weaker overlap is enough if the item's answer is present.
+
+An unbroken run of an item's words is a leak however small a share of the item it is. Such a run may
+be too little of any passage for the cosine, so runs are looked up exactly, at every word of a text.
 """
 
 from dataclasses import dataclass
@@ -27,6 +30,7 @@ from lotbook.llm.latent import (
     right_singular_vectors,
     terms_of,
 )
+from lotbook.llm.phrases import PhraseIndex
 from lotbook.llm.words import folded_words
 from lotbook.operators.groups import constant_rows, join_groups, summarize
 from lotbook.sources.scratch import materialize
@@ -44,6 +48,7 @@ class LeakSearch:
     min_cosine: float = 0.25  # a verbatim item that is cut in half by two passages scores about 0.5
     min_overlap: float = 0.65
     min_overlap_with_answer: float = 0.5
+    min_run_words: int = 8  # so many words in a row are a leak, whatever the overlap
     min_item_words: int = 6  # shorter items occur by chance, and are not searched for
     block_bytes: int = 1 << 19  # of items that are searched for, and held in memory, at once
 
@@ -64,43 +69,63 @@ def common_subsequence_weight(words: list[int], weights: list[float], text: np.n
 
 
 def _confirm(
-    item: _Item, text: np.ndarray, start: int, search: LeakSearch
+    item: _Item, text: np.ndarray, start: int, has_run: bool, search: LeakSearch
 ) -> tuple[float, bool] | None:
-    """The overlap and answer check, if they show that the item is near the word ``start``."""
+    """The overlap and answer check, if they or a run show the item near the word ``start``."""
     slack = PASSAGE_WORDS + len(item.words) // 2
     around = text[max(start - slack, 0) : start + len(item.words) + len(item.answer) + slack]
     present = set(around.tolist())
     shared = [place for place, word in enumerate(item.words) if word in present]
     shares = [item.shares[place] for place in shared]
-    if sum(shares) < min(search.min_overlap, search.min_overlap_with_answer):
+    if not has_run and sum(shares) < min(search.min_overlap, search.min_overlap_with_answer):
         return None
     overlap = common_subsequence_weight([item.words[place] for place in shared], shares, around)
     has_answer = item.answer.tobytes() in around.tobytes()
     needed = search.min_overlap_with_answer if has_answer else search.min_overlap
-    return (round(overlap, 6), has_answer) if round(overlap, 6) >= needed else None
+    return (round(overlap, 6), has_answer) if has_run or round(overlap, 6) >= needed else None
+
+
+def _proposals(texts: np.ndarray, items: np.ndarray, starts: np.ndarray) -> set[tuple]:
+    """Proposals that put an item at about the same place are checked once."""
+    step = PASSAGE_WORDS // 2
+    return set(zip(texts.tolist(), items.tolist(), ((starts + step // 2) // step * step).tolist()))
 
 
 def _find(
-    texts: list[str], items: list[_Item], targets: Passages, index: LatentIndex, search: LeakSearch
+    texts: list[str],
+    items: list[_Item],
+    targets: Passages,
+    index: LatentIndex,
+    runs: PhraseIndex,
+    search: LeakSearch,
 ) -> Columns:
     words = folded_words(texts)
     passages, bounds = Passages.of(words), offsets(words.counts)
     passage, target = index.search(passages, search.min_cosine)
-    # Proposals that put an item at about the same place are checked once.
-    step = PASSAGE_WORDS // 2
-    starts = (passages.starts[passage] - targets.starts[target] + step // 2) // step * step
-    proposals = zip(
-        passages.texts[passage].tolist(), targets.texts[target].tolist(), starts.tolist()
-    )
+    starts = passages.starts[passage] - targets.starts[target]
+    resembling = _proposals(passages.texts[passage], targets.texts[target], starts)
+    quoting = _proposals(*runs.search(words))
 
     leaks: list[dict[int, tuple]] = [{} for _ in texts]
-    for text, item, start in sorted(set(proposals)):
+    for text, item, start in sorted(resembling | quoting):
         text_words = words.hashes[bounds[text] : bounds[text + 1]]
-        if evidence := _confirm(items[item], text_words, start, search):
+        has_run = (text, item, start) in quoting
+        if evidence := _confirm(items[item], text_words, start, has_run, search):
             leaks[text][item] = max(evidence, leaks[text].get(item, evidence))
     return [[[(items[item].item_id, *found[item]) for item in found] for found in leaks]]
 
 
+def _quoted_forms(row: Row) -> list[np.ndarray]:
+    """The words of an item and its answer: whole, and as line deduplication leaves a quotation.
+
+    It removes the inner lines and keeps the outer two, which are part of the quoting text's own.
+    """
+    lines = row.text.split("\n")
+    lines = [line for line, count in zip(lines, folded_words(lines).counts) if count]
+    forms = [lines, [lines[0], lines[-1]]] if len(lines) > 2 else [lines]
+    return [folded_words([*form, row.answer or ""]).hashes for form in forms]
+
+
 def _item(row: Row, idf: np.ndarray) -> _Item:
     words, answer = folded_words([row.text]), folded_words([row.answer or ""]).hashes
     weights = idf[terms_of(words)].astype(float)
@@ -122,11 +147,13 @@ def _leaks_of_block(
     basis = right_singular_vectors(
         documents, weight, targets, space, search.rank, search.svd_passes
     )
+    forms = [(item, form) for item, row in enumerate(rows) for form in _quoted_forms(row)]
     find = partial(
         _find,
         items=[_item(row, idf) for row in rows],
         targets=targets,
         index=LatentIndex.of(targets, space, basis),
+        runs=PhraseIndex(forms, search.min_run_words),
         search=search,
     )
     members = ", ".join(f"{name}: {kind}" for name, kind in _LEAK.items())
@@ -164,6 +191,7 @@ def contamination_report(
     That is the ``item_ids`` found, the greatest ``overlap`` with one of them, and whether the text
     ``has_answer`` to one. ``benchmark`` has ``item_id``, ``text`` and optionally ``answer``. An
     item without an answer is taken as a completion task, whose answer is its last four words.
+    A text with ``min_run_words`` words of an item in a row contains it, whatever the overlap.
 
     Texts are searched whole, ignoring case and punctuation. Null and empty texts are clean, and
     null or too short items match nothing. Null ids are carried along, repeated rows come back

@@ -91,6 +91,22 @@ def test_a_loose_paraphrase_counts_only_together_with_its_answer(spark):
     assert verdicts == {0: (True, True), 1: (False, False), 2: (False, False)}
 
 
+def test_a_verbatim_passage_is_a_leak_however_small_a_share_of_its_item(spark):
+    words = prose("long item", 200).split()
+    quoted = [words[:90], words[110:], *(words[start : start + 8] for start in range(193))]
+    leaking = [planted(n, " ".join(run)) for n, run in enumerate(quoted)]
+    # The last two would make a run only if one text went on in the next.
+    clean = [planted(1, " ".join(words[50:57])), " ".join(words[:7]), " ".join(words[7:14])]
+    benchmark = frame(spark, [(1, " ".join(words)), (2, prose("other", 200))], ITEMS)
+
+    report = contamination_report(corpus(spark, leaking + clean), benchmark)
+
+    rows = report.orderBy("doc_id").collect()
+    assert [row.item_ids for row in rows] == [[1]] * len(leaking) + [[]] * len(clean)
+    assert [row.has_answer for row in rows[:2]] == [False, True]
+    assert all(0.4 < row.overlap < 0.5 for row in rows[:2])
+
+
 def test_odd_documents_and_items_have_their_stated_results(spark):
     item, unnamed = prose("item", 30), prose("unnamed", 30)
     items = [(1, item), (1, item), (None, unnamed), (2, None), (3, ""), (4, "too short")]

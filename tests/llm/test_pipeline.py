@@ -60,6 +60,17 @@ def test_each_stage_acts_on_its_own_cases_and_hands_on_the_document_columns(spar
         assert (tokenizer.decode(ids[:-1]), row.n_chars) == (expected, len(expected))
 
 
+def test_a_quotation_is_dropped_even_after_it_has_lost_its_inner_line(spark, tmp_path):
+    items = [(n, f"{prose(n, n)}\n{prose(-n, 40)}\n{prose(n + 0.5, n)}") for n in (5, 11)]
+    texts = [(n, f"{prose(n, 60)} {items[n % 2][1]} {prose(-n, 60)}") for n in range(20, 24)]
+    documents(spark, [*texts, (6, prose(6, 60))]).write.parquet(f"{tmp_path}/documents.parquet")
+    frame(spark, items, SCHEMAS["benchmark"]).write.parquet(f"{tmp_path}/benchmark.parquet")
+
+    pieces = corpus_pipeline.run(spark, str(tmp_path)).collect()
+
+    assert {piece.doc_id for piece in pieces} == {6}
+
+
 def test_an_empty_corpus_runs_through_every_stage(spark, data_dir):
     documents(spark, []).write.parquet(f"{data_dir}/documents.parquet")
 
