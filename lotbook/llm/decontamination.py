@@ -7,10 +7,14 @@ prepositions cannot add up to a match. A weaker overlap is enough if the item's
 
 An unbroken run of an item's words is a leak however small a share of the item it is. Such a run may
 be too little of any passage for the cosine, so runs are looked up exactly, at every word of a text.
+So are items too short to be told from chance by their overlap: they count only with their answer.
 """
 
+import warnings
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import compress
 from math import ceil
 from typing import NamedTuple
 
@@ -31,12 +35,16 @@ from lotbook.llm.latent import (
     terms_of,
 )
 from lotbook.llm.phrases import PhraseIndex
-from lotbook.llm.words import folded_words
+from lotbook.llm.words import Words, folded_words
 from lotbook.operators.groups import constant_rows, join_groups, summarize
 from lotbook.sources.scratch import materialize
 
 _LEAK = {"item_id": "BIGINT", "overlap": "DOUBLE", "has_answer": "BOOLEAN"}
 _CLOSING_WORDS = 4
+_LEAD_IN_WORDS = 3  # as in "the answer is"
+
+# The number of a text, the id of an item in it, and their overlap and answer check.
+_Matches = Iterator[tuple[int, int | None, float, bool]]
 
 
 @dataclass(frozen=True)
@@ -49,7 +57,7 @@ class LeakSearch:
     min_overlap: float = 0.65
     min_overlap_with_answer: float = 0.5
     min_run_words: int = 8  # so many words in a row are a leak, whatever the overlap
-    min_item_words: int = 6  # shorter items occur by chance, and are not searched for
+    min_item_words: int = 6  # shorter items occur by chance, so they need their answer
     block_bytes: int = 1 << 19  # of items that are searched for, and held in memory, at once
 
 
@@ -91,28 +99,59 @@ def _proposals(texts: np.ndarray, items: np.ndarray, starts: np.ndarray) -> set[
     return set(zip(texts.tolist(), items.tolist(), ((starts + step // 2) // step * step).tolist()))
 
 
-def _find(
-    texts: list[str],
+def _confirmed(
+    words: Words,
+    items: list[_Item],
+    runs: PhraseIndex,
+    search: LeakSearch,
+    resembling: Iterable[tuple] = (),
+) -> _Matches:
+    """The items of which a text has a run, and the ``resembling`` proposals that hold."""
+    quoting, bounds = _proposals(*runs.search(words)), offsets(words.counts)
+    best: dict[tuple[int, int], tuple[float, bool]] = {}
+    for text, item, start in sorted(quoting.union(resembling)):
+        text_words = words.hashes[bounds[text] : bounds[text + 1]]
+        has_run = (text, item, start) in quoting
+        if evidence := _confirm(items[item], text_words, start, has_run, search):
+            best[text, item] = max(evidence, best.get((text, item), evidence))
+    return ((text, items[item].item_id, *evidence) for (text, item), evidence in best.items())
+
+
+def _long_matches(
+    words: Words,
     items: list[_Item],
     targets: Passages,
     index: LatentIndex,
     runs: PhraseIndex,
     search: LeakSearch,
-) -> Columns:
-    words = folded_words(texts)
-    passages, bounds = Passages.of(words), offsets(words.counts)
+) -> _Matches:
+    passages = Passages.of(words)
     passage, target = index.search(passages, search.min_cosine)
     starts = passages.starts[passage] - targets.starts[target]
     resembling = _proposals(passages.texts[passage], targets.texts[target], starts)
-    quoting = _proposals(*runs.search(words))
+    return _confirmed(words, items, runs, search, resembling)
 
-    leaks: list[dict[int, tuple]] = [{} for _ in texts]
-    for text, item, start in sorted(resembling | quoting):
-        text_words = words.hashes[bounds[text] : bounds[text + 1]]
-        has_run = (text, item, start) in quoting
-        if evidence := _confirm(items[item], text_words, start, has_run, search):
-            leaks[text][item] = max(evidence, leaks[text].get(item, evidence))
-    return [[[(items[item].item_id, *found[item]) for item in found] for found in leaks]]
+
+def _short_matches(
+    words: Words, items: list[_Item], questions: PhraseIndex, search: LeakSearch
+) -> _Matches:
+    """The answer must follow within a passage, or at once if both together are still too short."""
+    bounds, found = offsets(words.counts), set()
+    for text, item, start in zip(*(column.tolist() for column in questions.search(words))):
+        asked, answer = len(items[item].words), items[item].answer
+        gap = PASSAGE_WORDS if asked + len(answer) >= search.min_item_words else _LEAD_IN_WORDS
+        rest = words.hashes[bounds[text] + start + asked : bounds[text + 1]]
+        if answer.tobytes() in rest[: gap + len(answer)].tobytes():
+            found.add((text, item))
+    return ((text, items[item].item_id, 1.0, True) for text, item in sorted(found))
+
+
+def _find(texts: list[str], finders: list[Callable[[Words], _Matches]]) -> Columns:
+    words, leaks = folded_words(texts), [[] for _ in texts]
+    for finder in finders:
+        for text, *leak in finder(words):
+            leaks[text].append(tuple(leak))
+    return [leaks]
 
 
 def _quoted_forms(row: Row) -> list[np.ndarray]:
@@ -126,6 +165,11 @@ def _quoted_forms(row: Row) -> list[np.ndarray]:
     return [folded_words([*form, row.answer or ""]).hashes for form in forms]
 
 
+def _runs(rows: list[Row], search: LeakSearch) -> PhraseIndex:
+    forms = ((item, form) for item, row in enumerate(rows) for form in _quoted_forms(row))
+    return PhraseIndex(forms, search.min_run_words)
+
+
 def _item(row: Row, idf: np.ndarray) -> _Item:
     words, answer = folded_words([row.text]), folded_words([row.answer or ""]).hashes
     weights = idf[terms_of(words)].astype(float)
@@ -137,9 +181,9 @@ def _item(row: Row, idf: np.ndarray) -> _Item:
     )
 
 
-def _leaks_of_block(
+def _long_finder(
     documents: DataFrame, rows: list[Row], idf: np.ndarray, passages: int, search: LeakSearch
-) -> DataFrame:
+) -> Callable[[Words], _Matches]:
     targets = Passages.of(folded_words([row.text for row in rows]), PASSAGE_WORDS // 2)
     space = TermSpace(idf, targets)
     # The corpus as a whole weighs as much as the items, or it would crowd their rare words out.
@@ -147,29 +191,52 @@ def _leaks_of_block(
     basis = right_singular_vectors(
         documents, weight, targets, space, search.rank, search.svd_passes
     )
-    forms = [(item, form) for item, row in enumerate(rows) for form in _quoted_forms(row)]
-    find = partial(
-        _find,
+    return partial(
+        _long_matches,
         items=[_item(row, idf) for row in rows],
         targets=targets,
         index=LatentIndex.of(targets, space, basis),
-        runs=PhraseIndex(forms, search.min_run_words),
+        runs=_runs(rows, search),
         search=search,
     )
+
+
+def _short_finders(
+    rows: list[Row], idf: np.ndarray, search: LeakSearch
+) -> Iterator[Callable[[Words], _Matches]]:
+    items = [_item(row, idf) for row in rows]
+    for width in sorted({len(item.words) for item in items}):
+        alike = [item for item in items if len(item.words) == width]
+        questions = PhraseIndex(enumerate(np.array(item.words, np.uint64) for item in alike), width)
+        yield partial(_short_matches, items=alike, questions=questions, search=search)
+    if rows:
+        yield partial(_confirmed, items=items, runs=_runs(rows, search), search=search)
+
+
+def _leaks_of_block(documents: DataFrame, finders: list[Callable[[Words], _Matches]]) -> DataFrame:
     members = ", ".join(f"{name}: {kind}" for name, kind in _LEAK.items())
     texts = documents.select("doc_id", *identity(), "text")
-    found = annotate(texts, find, f"leaks ARRAY<STRUCT<{members}>>")
+    found = annotate(texts, partial(_find, finders=finders), f"leaks ARRAY<STRUCT<{members}>>")
     return materialize(found.select("doc_id", *IDENTITY, F.inline("leaks")), "leaks")
 
 
+def _searchable(rows: list[Row], search: LeakSearch) -> tuple[list[Row], list[Row]]:
+    """The items that are long enough by themselves, and the shorter ones that have an answer."""
+    lengths = folded_words([row.text for row in rows]).counts
+    has_answer = folded_words([row.answer or "" for row in rows]).counts > 0
+    is_long = lengths >= max(search.min_item_words, 1)
+    is_short = ~is_long & (lengths > 0) & has_answer
+    return list(compress(rows, is_long)), list(compress(rows, is_short))
+
+
 def _leaks(documents: DataFrame, benchmark: DataFrame, search: LeakSearch) -> DataFrame:
     """One row per document and item in it. Each block of items takes two passes over the corpus."""
     answer = "answer" if "answer" in benchmark.columns else "NULL"
-    items = benchmark.where("text IS NOT NULL").selectExpr(
-        "bigint(item_id) AS item_id", "text", f"string({answer}) AS answer"
+    items = benchmark.selectExpr(
+        "bigint(item_id) AS item_id", "coalesce(text, '') AS text", f"string({answer}) AS answer"
     )
     size = items.agg(F.sum(F.octet_length(F.concat_ws("", "text", "answer")))).first()[0] or 0
-    blocks = ceil(size / search.block_bytes)
+    blocks, unsearched = max(ceil(size / search.block_bytes), 1), 0
     idf, passages = inverse_frequencies(documents)
 
     keys = dict.fromkeys(("doc_id", *IDENTITY), "BIGINT")
@@ -177,9 +244,19 @@ def _leaks(documents: DataFrame, benchmark: DataFrame, search: LeakSearch) -> Da
     for block in range(blocks):
         in_block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block
         rows = items.where(in_block).distinct().collect()
-        lengths = folded_words([row.text for row in rows]).counts
-        if rows := [row for row, n in zip(rows, lengths) if n >= max(search.min_item_words, 1)]:
-            found.append(_leaks_of_block(documents, rows, idf, passages, search))
+        long, short = _searchable(rows, search)
+        unsearched += len(rows) - len(long) - len(short)
+        finders = list(_short_finders(short, idf, search))
+        if long:
+            finders.append(_long_finder(documents, long, idf, passages, search))
+        if finders:
+            found.append(_leaks_of_block(documents, finders))
+    if unsearched:
+        warnings.warn(
+            f"{unsearched} benchmark item(s) left unsearched: they have no words, "
+            f"or fewer than {search.min_item_words} and no answer",
+            stacklevel=3,
+        )
     return reduce(DataFrame.union, found)
 
 
@@ -193,10 +270,12 @@ def contamination_report(
     item without an answer is taken as a completion task, whose answer is its last four words.
     A text with ``min_run_words`` words of an item in a row contains it, whatever the overlap.
 
-    Texts are searched whole, ignoring case and punctuation. Null and empty texts are clean, and
-    null or too short items match nothing. Null ids are carried along, repeated rows come back
-    repeated, and a repeated item is listed once. Other columns are ignored. With an empty
-    benchmark all is clean, and no documents give no rows.
+    An item of fewer than ``min_item_words`` is found where it stands verbatim and its answer
+    follows. If it has no answer, or no words at all, it matches nothing; a warning counts those.
+
+    Texts are searched whole, ignoring case and punctuation. Null and empty texts are clean. Null
+    ids are carried along, repeated rows come back repeated, and a repeated item is listed once.
+    Other columns are ignored. With an empty benchmark all is clean, and no documents give no rows.
     """
     evidence = summarize(
         _leaks(documents, benchmark, search),

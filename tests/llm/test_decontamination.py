@@ -4,6 +4,7 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pytest
 
 from lotbook.llm.decontamination import (
     LeakSearch,
@@ -107,6 +108,28 @@ def test_a_verbatim_passage_is_a_leak_however_small_a_share_of_its_item(spark):
     assert all(0.4 < row.overlap < 0.5 for row in rows[:2])
 
 
+def test_short_items_are_found_with_their_answer_and_the_unsearched_are_counted(spark):
+    question, answer, term, gloss = prose("q", 5), prose("a", 20), prose("t", 2), prose("g", 1)
+    items = [(1, question, answer), (2, term, gloss), (3, question, gloss)]
+    items += [(4, prose("unanswered", 3), None), (5, None, None)]
+    expected = {
+        planted(1, f"{question.upper()}? Answer: {answer}"): [1],
+        planted(2, answer): [1],
+        planted(3, f"{term}? The answer is {gloss}."): [2],
+        planted(4, f"{question} {prose('choices', 12)} {gloss}"): [3],
+        planted(5, f"{term} {prose('unrelated', 12)} {gloss}"): [],
+        planted(6, prose("unanswered", 3)): [],
+        question: [],
+        gloss: [],
+    }
+    benchmark = frame(spark, items, f"{ITEMS}, answer STRING")
+
+    with pytest.warns(UserWarning, match="^2 benchmark item"):
+        report = contamination_report(corpus(spark, expected), benchmark)
+
+    assert [row.item_ids for row in report.orderBy("doc_id").collect()] == list(expected.values())
+
+
 def test_odd_documents_and_items_have_their_stated_results(spark):
     item, unnamed = prose("item", 30), prose("unnamed", 30)
     items = [(1, item), (1, item), (None, unnamed), (2, None), (3, ""), (4, "too short")]
