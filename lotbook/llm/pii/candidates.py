@@ -18,7 +18,6 @@ _CHARS_BEFORE, _CHARS_AFTER = 32, 8
 
 _OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 _IPV4 = rf"\A{_OCTET}(?:(?:\.|\[\.\]){_OCTET}){{3}}\z"
-_SPELLED_OUT = ("[at]", "[AT]", "(at)", "(AT)", " dot ", " DOT ", " @ ")
 
 
 class Generator(NamedTuple):
@@ -65,14 +64,14 @@ GENERATORS = (
     # Addresses that are spelled out to escape harvesters.
     Generator(
         "email",
-        " OR ".join(f"contains(text, {literal(sign)})" for sign in _SPELLED_OUT),
+        matches("text", r"(?i)[\[( ](?:at|@)[\]) ]"),
         r"(?i)(?<![\w.%+-])[\w.%+-]++(?: ?[\[(]at[\])] ?| at | @ )[a-z0-9-]++"
         r"(?:(?: ?[\[(]dot[\])] ?| dot |\.)[a-z0-9-]++)++",
     ),
     # IPv6, and IPv4 with bracketed dots.
     Generator(
         "ip",
-        "has_digit AND (contains(text, ':') OR contains(text, '[.]'))",
+        "contains(text, ':') OR (has_digit AND contains(text, '[.]'))",
         r"(?<![\w:])(?:(?:\p{XDigit}{0,4}:){2,7}\p{XDigit}{1,4}|[0-9]{1,3}(?:\[\.\][0-9]{1,3}){3})",
     ),
     # Shorter and dotted card numbers, and those that other digits follow.

@@ -6,6 +6,7 @@ import re
 import numpy as np
 import pytest
 
+from lotbook.llm.pii import candidates
 from lotbook.llm.pii.boosting import fit_trees, margin_sql, margins
 from lotbook.llm.pii.examples import weak_examples
 from lotbook.llm.pii.model import train_pii_model
@@ -80,6 +81,29 @@ def test_base_spans_equal_the_plain_patterns_and_added_ones_overlap_nothing(spar
             assert [o for o in own if o.start < added.end and added.start < o.end] == [added]
 
 
+def test_the_screens_hide_no_candidate(spark, monkeypatch):
+    ats = [" at ", " AT ", " aT ", " @ ", "[at]", " [At] ", "(at)", " (aT) ", "[at)", "(at]"]
+    dots = [".", " dot ", " Dot ", "[dot]", " [Dot] ", "(dot)", "(DOT]"]
+    spelled = [f"john{at}example{dot}com" for at in ats for dot in dots]
+    others = ["é@ü.de", "a@b.org", "10.0.0.1", "10[.]0[.]0[.]1", "fe80::1", "dead:beef::cafe"]
+    others += ["+1 202 555 0143", "(202) 555-0143", "4111 1111 1111 1111"]
+    documents = corpus(spark, spelled + others).orderBy("doc_id")
+    unscreened = [generator._replace(screen="true") for generator in candidates.GENERATORS]
+
+    found = documents.selectExpr(f"{candidates.candidates()} AS found").collect()
+    monkeypatch.setattr(candidates, "GENERATORS", unscreened)
+    expected = documents.selectExpr(f"{candidates.candidates()} AS found").collect()
+
+    assert all(row.found for row in expected)
+    assert found == expected
+
+
+def test_a_spelled_out_address_is_redacted_in_any_case_and_mix_of_signs(spark, model):
+    texts = ["john at example [dot] com", "john at example.com", "John [At] example [Dot] org"]
+
+    assert redacted(spark, model, texts) == ["[EMAIL]"] * 3
+
+
 def test_format_and_context_decide_what_is_added(spark, model):
     expected = {
         "ann [at] example [dot] org wrote": "[EMAIL] wrote",
