@@ -1,5 +1,8 @@
 """The columns that identify each kind of row, from coarse to fine, and the order of syncs."""
 
+# One account, in all families. Lot groups, holdings and their events all lie within one.
+ACCOUNT = ("account_id",)
+
 # One provider id, over all syncs.
 INVESTMENT = ("product_family", "investment_id")
 

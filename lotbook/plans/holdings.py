@@ -4,17 +4,20 @@ A plain column (``quantity``, ``gross_amount``) is the best value that both feed
 ``_reported`` column is what the provider claimed.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from lotbook.domain import flags, grains
 from lotbook.functions.amounts import MEASURE, quotient, value_at, weighted_price
 from lotbook.functions.ledger import is_zero_transient, quantities_differ
-from lotbook.functions.sql import case_by, labels_where
+from lotbook.functions.sql import case_by, labels_where, struct_of
 from lotbook.operators.groups import join_groups, summarize
+from lotbook.operators.owners import per_owner, within
 from lotbook.operators.sequences import with_neighbours
 from lotbook.plans.admission import UNIT_PRICE, admitted
 from lotbook.plans.replay import replay
-from lotbook.sources.scratch import materialize
+from lotbook.sources.scratch import DENSE, materialize
 
 _SHARED_BY_LOTS = (
     "party_id",
@@ -26,6 +29,10 @@ _SHARED_BY_LOTS = (
     "due_date",
 )
 
+_ZERO_TRANSIENT = is_zero_transient("gross_amount_reported", "quantity_reported")
+
+_REPLAYED = ("replay_quantity", "incomplete")
+
 _HOLDING_FLAGS = {
     "investment_id:multiple": "n_investment_ids > 1",
     "lot:zero_kept": "n_investment_ids > 1 AND has_zero_lot",
@@ -58,16 +65,12 @@ _QUANTITY_FROM = {
 }
 
 
-def valuation(lots: DataFrame) -> DataFrame:
-    """One row per holding and sync: the sums of its admitted lots, and their ``lot_flags``.
-
-    The unit price is weighted by quantity; without weights it is the plain mean.
-    """
-    priced = admitted(lots).selectExpr("*", f"{UNIT_PRICE} AS lot_price")
+def _summed(admitted_lots: DataFrame, *also_shared: str) -> DataFrame:
+    priced = admitted_lots.selectExpr("*", f"{UNIT_PRICE} AS lot_price")
     return summarize(
         priced,
         grains.HOLDING_IN_SYNC,
-        **{column: f"max({column})" for column in _SHARED_BY_LOTS},
+        **{column: f"max({column})" for column in (*_SHARED_BY_LOTS, *also_shared)},
         quantity_reported=f"CAST(sum(quantity) AS {MEASURE})",
         gross_amount_reported=f"CAST(sum(gross_amount) AS {MEASURE})",
         net_amount_reported=f"CAST(sum(net_amount) AS {MEASURE})",
@@ -79,6 +82,14 @@ def valuation(lots: DataFrame) -> DataFrame:
     )
 
 
+def valuation(lots: DataFrame) -> DataFrame:
+    """One row per holding and sync: the sums of its admitted lots, and their ``lot_flags``.
+
+    The unit price is weighted by quantity; without weights it is the plain mean.
+    """
+    return _summed(admitted(lots))
+
+
 def _timeline_events(valued: DataFrame) -> DataFrame:
     """The few rows with a ``zero_transient``, or with other ids than the ``earlier_ids`` before.
 
@@ -93,7 +104,7 @@ def _timeline_events(valued: DataFrame) -> DataFrame:
     )
     events = timeline.selectExpr(
         *grains.HOLDING_IN_SYNC,
-        f"{is_zero_transient('gross_amount_reported', 'quantity_reported')} AS zero_transient",
+        f"{_ZERO_TRANSIENT} AS zero_transient",
         "IF(ids_hash <> prev.ids_hash, prev.snapshot_id, NULL) AS earlier_sync",
     ).where("zero_transient OR earlier_sync IS NOT NULL")
     id_lists = valued.selectExpr(
@@ -102,29 +113,73 @@ def _timeline_events(valued: DataFrame) -> DataFrame:
     return join_groups(events, id_lists, [*grains.HOLDING, "earlier_sync"]).drop("earlier_sync")
 
 
-def followed_valuation(lots: DataFrame) -> DataFrame:
-    """The valuation with what the neighbouring syncs show. This part needs no movements."""
-    valued = materialize(valuation(lots), "valued")
+def _followed_by_joins(rows: DataFrame, only_replayed: bool) -> DataFrame:
+    """The valuation with its replay and what the neighbouring syncs show, however long they run."""
+    valued = materialize(_summed(rows.where("replayed IS NULL")), "valued", **DENSE)
     events = materialize(_timeline_events(valued), "events")
-    return join_groups(valued, events, grains.HOLDING_IN_SYNC)
+    replays = rows.where("replayed IS NOT NULL").select(*grains.HOLDING, "replayed.*")
+    followed = join_groups(valued, events, grains.HOLDING_IN_SYNC)
+    return join_groups(followed, replays, grains.HOLDING, "inner" if only_replayed else "left")
+
+
+def _followed_in_place(rows: DataFrame, only_replayed: bool) -> DataFrame:
+    """The same without a shuffle, for holdings whose rows are gathered in one task each."""
+    lots = (
+        rows.selectExpr("*", f"max(replayed) {within('account_id', grains.HOLDING)} AS own")
+        .where("replayed IS NULL AND own IS NOT NULL" if only_replayed else "replayed IS NULL")
+        .select("*", "own.*")
+    )
+    timeline = within("account_id", grains.HOLDING, grains.SYNC_ORDER)
+    seen = "struct(quantity_reported, gross_amount_reported, snapshot_id, investment_ids)"
+    other_ids = """
+        prev.snapshot_id IS NOT NULL
+        AND xxhash64(prev.investment_ids) <> xxhash64(investment_ids)"""
+    return (
+        _summed(lots, *_REPLAYED)
+        .selectExpr("*", f"lag({seen}) {timeline} AS prev", f"lead({seen}) {timeline} AS next")
+        .selectExpr(
+            "* EXCEPT (prev, next)",
+            f"{_ZERO_TRANSIENT} AS zero_transient",
+            f"IF({other_ids}, prev.investment_ids, NULL) AS earlier_ids",
+        )
+    )
+
 
+def flagged_holdings(
+    lots: DataFrame, movements: DataFrame, holdings: DataFrame | None = None
+) -> DataFrame:
+    """The ``valuation`` with each holding's replay and its sorted ``data_quality_flags``.
 
-def flagged_holdings(followed: DataFrame, movements: DataFrame) -> DataFrame:
-    """A ``followed_valuation`` with each holding's replay and its sorted ``data_quality_flags``."""
+    The replays travel among the lots, as the only rows that have a ``replayed``. If
+    ``holdings`` are given, exactly those get one, and the lots of the others are left out.
+    """
+    replays = replay(movements)
+    if holdings is not None:
+        replays = join_groups(holdings, replays, grains.HOLDING)
+    replays = replays.selectExpr(*grains.HOLDING, f"{struct_of(_REPLAYED)} AS replayed")
+    counted = admitted(lots)
+    followed = per_owner(
+        counted.unionByName(materialize(replays, "replays", **DENSE), allowMissingColumns=True),
+        [*grains.ACCOUNT, "holding_key"],
+        partial(_followed_in_place, only_replayed=holdings is not None),
+        partial(_followed_by_joins, only_replayed=holdings is not None),
+        order=["investment_id"],
+        census=counted,
+    )
     all_flags = f"sort_array(array_union(lot_flags, {labels_where(_HOLDING_FLAGS)}))"
-    return join_groups(followed, replay(movements), grains.HOLDING).selectExpr(
+    return followed.selectExpr(
         "* EXCEPT (lot_flags, zero_transient, earlier_ids)", f"{all_flags} AS data_quality_flags"
     )
 
 
-def holding_facts(lots: DataFrame, movements: DataFrame) -> DataFrame:
-    """The rows of ``fct_holdings``, from canonical lots and the rows of ``fct_movements``."""
-    return holding_facts_of(followed_valuation(lots), movements)
-
+def holding_facts(
+    lots: DataFrame, movements: DataFrame, holdings: DataFrame | None = None
+) -> DataFrame:
+    """The rows of ``fct_holdings``, from canonical lots and the rows of ``fct_movements``.
 
-def holding_facts_of(followed: DataFrame, movements: DataFrame) -> DataFrame:
-    """The same from the ``followed_valuation``, for jobs that compute it beside the movements."""
-    resolved = flagged_holdings(followed, movements).selectExpr(
+    They can be confined to some ``holdings``, each of which is given once.
+    """
+    resolved = flagged_holdings(lots, movements, holdings).selectExpr(
         "*", f"{case_by(QUANTITY_SOURCE, _QUANTITY_FROM)} AS quantity"
     )
     return resolved.selectExpr(

@@ -11,6 +11,7 @@ from lotbook.functions.parsing import as_text
 from lotbook.functions.repairs import known_date, repair_cnpj, repair_indexer, trim_to_null
 from lotbook.functions.sql import struct_of
 from lotbook.operators.groups import summarize
+from lotbook.operators.owners import Work, per_owner
 from lotbook.plans.staging import staged_positions
 
 OWNER_COLUMNS = (
@@ -103,8 +104,27 @@ def newest_sides(sides: DataFrame) -> DataFrame:
     One aggregate both drops superseded deliveries and pairs detail with balances. Its output
     has the form of its input, so later arrivals can be folded into a stored result.
     """
+    keys = [*grains.LOT, *(column for column in grains.ACCOUNT if column in sides.columns)]
     return summarize(
-        sides, grains.LOT, owner="max(owner)", detail="max(detail)", balances="max(balances)"
+        sides, keys, owner="max(owner)", detail="max(detail)", balances="max(balances)"
+    )
+
+
+def sides_per_account(
+    sides: DataFrame, together: Work, apart: Work, envelopes: DataFrame | None = None
+) -> DataFrame:
+    """``per_owner`` for lot sides. Gathered sides carry their ``account_id`` as a plain column.
+
+    With the ``envelopes`` that the sides came from, no payload is parsed to count the accounts.
+    """
+    return per_owner(
+        sides.selectExpr("*", "owner.account_id"),
+        grains.ACCOUNT,
+        together,
+        lambda rest: apart(rest.drop("account_id")),
+        order=grains.INVESTMENT,
+        group=["snapshot_id", "investment_id"],
+        census=envelopes,
     )
 
 
@@ -117,7 +137,7 @@ def flatten_sides(newest: DataFrame) -> DataFrame:
     )
     return newest.selectExpr(
         *grains.LOT,
-        *(f"owner.{column}" for column in OWNER_COLUMNS),
+        *(column if column in newest.columns else f"owner.{column}" for column in OWNER_COLUMNS),
         "greatest(detail.ingested_at, balances.ingested_at) AS ingested_at",
         "detail IS NOT NULL AS has_detail",
         "balances IS NOT NULL AS has_balances",

@@ -13,7 +13,8 @@ from lotbook.domain import flags, grains
 from lotbook.functions.amounts import MEASURE
 from lotbook.functions.sql import labels_where, struct_of
 from lotbook.operators.groups import finest_first, join_groups, rows_in, summarize, varies
-from lotbook.sources.scratch import materialize
+from lotbook.operators.owners import per_owner, within
+from lotbook.sources.scratch import DENSE, materialize
 
 # Movements that agree in all of these are the same event.
 EVENT = (
@@ -41,6 +42,7 @@ _CARRIED = (
 )
 
 _ID_SET = ("product_family", "id_set")
+_SHARED = "id_set.lowest < id_set.highest"
 _KEPT = "NOT reissued OR investment_id = kept_investment_id"
 
 
@@ -59,22 +61,65 @@ def with_holding(transactions: DataFrame, lots: DataFrame) -> DataFrame:
     )
 
 
-def _shared_events(movements: DataFrame) -> DataFrame:
-    """The events seen under several ids, with the id under which each arrived first.
+def _event_ids(window: str = "") -> dict[str, str]:
+    """The SQL aggregates for the id under which an event arrived first, and for all of its ids.
 
     ``id_set`` names an event's ids without listing them: by their ends and an order-free
     digest. The same ids share many events, and are then examined only once.
     """
-    events = summarize(
-        movements,
-        EVENT,
-        kept_investment_id="min(struct(ingested_at, investment_id)).investment_id",
-        id_set=f"""struct(
-            min(investment_id) AS lowest,
-            max(investment_id) AS highest,
-            {_digest_of("investment_id")} AS digest)""",
+    return {
+        "kept_investment_id": f"(min(struct(ingested_at, investment_id)) {window}).investment_id",
+        "id_set": f"""struct(
+            min(investment_id) {window} AS lowest,
+            max(investment_id) {window} AS highest,
+            {_digest_of("investment_id")} {window} AS digest)""",
+    }
+
+
+def _compared_in_place(rows: DataFrame) -> DataFrame:
+    key = f"max(natural_key) {within('account_id', grains.INVESTMENT)}"
+    ids = _event_ids(within("account_id", EVENT))
+    return (
+        rows.selectExpr("*", f"coalesce({key}, investment_id) AS holding_key")
+        .where("natural_key IS NULL")
+        .selectExpr("*", *(f"{value} AS {name}" for name, value in ids.items()))
+        .selectExpr(*EVENT, *_CARRIED, *(f"IF({_SHARED}, {name}, NULL) AS {name}" for name in ids))
+    )
+
+
+def _compared_by_joins(rows: DataFrame) -> DataFrame:
+    transactions = rows.where("natural_key IS NULL").drop("natural_key")
+    movements = with_holding(transactions, rows).selectExpr(*EVENT, *_CARRIED)
+    return join_groups(movements, summarize(movements, EVENT, **_event_ids()).where(_SHARED), EVENT)
+
+
+def _compared(transactions: DataFrame, lots: DataFrame) -> DataFrame:
+    """Each transaction with its holding, and with the ``_event_ids`` if its event has several.
+
+    The lots' keys travel among the transactions, as the only rows that have a ``natural_key``.
+    """
+    keys = lots.select(*grains.ACCOUNT, *grains.INVESTMENT, "natural_key")
+    return per_owner(
+        transactions.unionByName(keys.where("natural_key IS NOT NULL"), allowMissingColumns=True),
+        grains.ACCOUNT,
+        _compared_in_place,
+        _compared_by_joins,
+        order=grains.INVESTMENT,
+        group=grains.INVESTMENT,
+    )
+
+
+def _possible_evidence(lots: DataFrame) -> DataFrame:
+    """The admitted lots, less most of those that prove nothing as their group has one value."""
+    group = within("account_id", grains.LOT_GROUP)
+    differ = f"min(struct(gross_amount)) {group} <> max(struct(gross_amount)) {group} AS differ"
+    return per_owner(
+        lots.where(f"admission = '{flags.ADMIT}' AND natural_key IS NOT NULL").select(*EVIDENCE),
+        grains.ACCOUNT,
+        lambda rows: rows.selectExpr("*", differ).where("differ").drop("differ"),
+        lambda rows: rows,
+        order=grains.INVESTMENT,
     )
-    return events.where("id_set.lowest < id_set.highest")
 
 
 def _telling_sightings(members: DataFrame, lots: DataFrame) -> DataFrame:
@@ -83,8 +128,7 @@ def _telling_sightings(members: DataFrame, lots: DataFrame) -> DataFrame:
     Groups that show the same ids with the same ``pattern`` of equal values prove the same, so one
     of them stands for all. Most syncs of a holding repeat the pattern of the sync before.
     """
-    admitted = lots.where(f"admission = '{flags.ADMIT}' AND natural_key IS NOT NULL")
-    sightings = rows_in(admitted.select(*EVIDENCE), members, grains.INVESTMENT)
+    sightings = rows_in(_possible_evidence(lots), members, grains.INVESTMENT)
     equal_values = summarize(
         sightings, [*grains.LOT_GROUP, "gross_amount"], ids=_digest_of("investment_id")
     )
@@ -144,10 +188,10 @@ def judged_movements(
     Of a reissued event, the rows of ``kept_investment_id`` survive. An event lies within one
     holding, so the work can be confined to the given ``holdings``.
     """
-    movements = with_holding(transactions, lots).selectExpr(*EVENT, *_CARRIED)
+    compared = _compared(transactions, lots)
     if holdings is not None:
-        movements = materialize(rows_in(movements, holdings, grains.HOLDING), "chosen")
-    compared = materialize(join_groups(movements, _shared_events(movements), EVENT), "movements")
+        compared = rows_in(compared, holdings, grains.HOLDING)
+    compared = materialize(compared, "movements", **DENSE)
     # Most events have a single id. They bypass the join, where they would all share a null key.
     single = compared.where("id_set IS NULL").selectExpr("* EXCEPT (id_set)", "false AS reissued")
     shared = compared.where("id_set IS NOT NULL")

@@ -12,6 +12,7 @@ from lotbook.domain import grains
 from lotbook.functions.amounts import MEASURE
 from lotbook.functions.ledger import best_case_day, is_overdrawn, quantity_effect
 from lotbook.operators.groups import summarize
+from lotbook.operators.owners import per_owner
 from lotbook.operators.sequences import running_sum
 
 EFFECT = quantity_effect("movement_type", "quantity")
@@ -35,11 +36,7 @@ def daily_totals(movements: DataFrame, keys: Sequence[str], day: str, **more: st
     return days.selectExpr("*", f"CAST({total} AS {MEASURE}) AS running_total")
 
 
-def replay(movements: DataFrame) -> DataFrame:
-    """One row per holding with movements: its derived quantity and whether to believe it.
-
-    A ledger is ``incomplete`` if it sells what it never bought, or never states a quantity.
-    """
+def _replayed(movements: DataFrame) -> DataFrame:
     day = best_case_day("movement_type", "transaction_date")
     return summarize(
         daily_totals(movements, grains.HOLDING, day),
@@ -50,3 +47,11 @@ def replay(movements: DataFrame) -> DataFrame:
         n_qty_receipts="sum(n_qty_receipts)",
         incomplete=f"{is_overdrawn('min(running_total)')} OR sum(n_qty_receipts) = 0",
     )
+
+
+def replay(movements: DataFrame) -> DataFrame:
+    """One row per holding with movements: its derived quantity and whether to believe it.
+
+    A ledger is ``incomplete`` if it sells what it never bought, or never states a quantity.
+    """
+    return per_owner(movements, grains.ACCOUNT, _replayed, order=grains.SECURITY)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lotbook.domain import fields, grains
 from lotbook.functions.repairs import known_date
 from lotbook.operators.latest import latest_row
+from lotbook.operators.owners import per_owner
 from lotbook.plans.staging import ENVELOPE, transaction_records, typed_deliveries, with_fields
 
 # The latest arrival wins. The other columns settle ties, so that a rebuild picks the same copy.
@@ -43,7 +44,14 @@ def identified_deliveries(raw_transactions: DataFrame, columns: Sequence[str] =
 
 def latest_deliveries(deliveries: DataFrame) -> DataFrame:
     """The delivery that stands for each movement."""
-    return latest_row(deliveries, grains.TRANSACTION, DELIVERY_ORDER)
+    return per_owner(
+        deliveries,
+        grains.ACCOUNT,
+        lambda rows: latest_row(rows, [*grains.TRANSACTION, *grains.ACCOUNT], DELIVERY_ORDER),
+        lambda rows: latest_row(rows, grains.TRANSACTION, DELIVERY_ORDER),
+        order=[*grains.INVESTMENT, "transaction_id"],
+        group=grains.TRANSACTION,
+    )
 
 
 def as_canonical(typed: DataFrame) -> DataFrame:

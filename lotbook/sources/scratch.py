@@ -11,6 +11,9 @@ from lotbook.sources.files import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Parquet options for rows full of hexadecimal ids, which the default codec hardly shrinks.
+DENSE = {"compression": "zstd"}
+
 _scope: ContextVar[Folder | None] = ContextVar("scratch_scope", default=None)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from lotbook.functions.sql import literal
 from lotbook.plans.dimension import security_dimension
-from lotbook.plans.holdings import followed_valuation, holding_facts_of
+from lotbook.plans.holdings import holding_facts
 from lotbook.plans.movements import movement_facts
 from lotbook.session import run_together
 from lotbook.sources.scratch import scratch_scope
@@ -29,15 +29,11 @@ def draft_published(
         drafts[name] = warehouse.table(name).draft(rows, notes=sources)
 
     def facts() -> None:
-        movements, followed = run_together(
-            warehouse.spark,
-            lambda: movement_facts(transactions, lots),
-            lambda: followed_valuation(lots) if HOLDINGS in names else None,
-        )
+        movements = movement_facts(transactions, lots)
         run_together(
             warehouse.spark,
             lambda: MOVEMENTS in names and draft(MOVEMENTS, movements),
-            lambda: HOLDINGS in names and draft(HOLDINGS, holding_facts_of(followed, movements)),
+            lambda: HOLDINGS in names and draft(HOLDINGS, holding_facts(lots, movements)),
         )
 
     def dimension() -> None:

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 
 from lotbook.domain.fields import BALANCES, DETAIL, FIELDS, TRANSACTION
 from lotbook.plans import lots, staging, transactions
-from lotbook.plans.admission import judge
+from lotbook.plans.admission import judge_sides
 from lotbook.quality import defects
 from lotbook.session import run_together
 from lotbook.sources.feeds import Feeds
-from lotbook.sources.scratch import materialize
+from lotbook.sources.scratch import DENSE, materialize
 
 
 class Staged(NamedTuple):
@@ -38,8 +38,8 @@ class Staged(NamedTuple):
         return cls(
             *run_together(
                 positions.sparkSession,
-                lambda: materialize(positions, "positions"),
-                lambda: materialize(deliveries, "deliveries"),
+                lambda: materialize(positions, "positions", **DENSE),
+                lambda: materialize(deliveries, "deliveries", **DENSE),
             )
         )
 
@@ -59,7 +59,7 @@ class Staged(NamedTuple):
 
     def judged_lots(self) -> DataFrame:
         """The rows of ``canonical_lots``."""
-        return judge(lots.repair_and_key(lots.newest_sides(self.lot_sides())))
+        return judge_sides(self.lot_sides())
 
     def latest_transactions(self) -> DataFrame:
         """The rows of ``canonical_transactions``."""
