@@ -14,6 +14,7 @@ from lotbook.domain.fields import TRANSACTION
 from lotbook.functions.sql import labels_where, literal
 from lotbook.operators.checks import not_null, require_pass
 from lotbook.operators.groups import rows_in, summarize
+from lotbook.operators.owners import per_owner
 from lotbook.plans.staging import ENVELOPE, position_envelopes, transaction_envelopes
 from lotbook.quality import defects, gates
 from lotbook.session import run_together
@@ -38,7 +39,12 @@ def _findings(staged: Staged) -> DataFrame:
         return summarize(rows, list(dict.fromkeys(keys)), n="count(*)")
 
     def repeated(rows: DataFrame, severity: str, check: str, *key: str) -> DataFrame:
-        groups = counted(rows, severity, f"'{check}' AS check_name", *key)
+        groups = per_owner(
+            rows,
+            ["snapshot_id"],
+            lambda syncs: counted(syncs, severity, f"'{check}' AS check_name", *key),
+            order=key,
+        )
         return groups.where("n > 1").selectExpr("* EXCEPT (n)", "1L AS n")
 
     def incomplete(rows: DataFrame, *required: str) -> DataFrame:
