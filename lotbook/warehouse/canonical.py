@@ -20,7 +20,7 @@ from lotbook.plans.admission import judged_lots
 from lotbook.plans.lots import REPAIRS
 from lotbook.plans.staging import position_records
 from lotbook.plans.transactions import latest_transactions
-from lotbook.sources.scratch import materialize, scratch_scope
+from lotbook.sources.scratch import DENSE, materialize, scratch_scope
 from lotbook.sources.tables import Table
 
 Marks = Mapping[str, str]
@@ -86,7 +86,8 @@ def arrived_since(raw: DataFrame, family_marks: Marks) -> DataFrame:
 def rows_of_syncs(raw: DataFrame, syncs: DataFrame) -> DataFrame:
     """All raw rows, however old, of the given syncs; only their hours of payloads are read."""
     delivered = syncs.selectExpr("upper(product_family) AS investment_type", "snapshot_id")
-    return rows_near(raw, materialize(delivered.distinct(), "syncs"), _RAW_SYNC, "ingested_at")
+    chosen = materialize(delivered.distinct(), "syncs", **DENSE)
+    return rows_near(raw, chosen, _RAW_SYNC, "ingested_at")
 
 
 def reopened_rows(raw_positions: DataFrame, family_marks: Marks) -> DataFrame:

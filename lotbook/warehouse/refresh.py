@@ -6,6 +6,9 @@ all the state a refresh needs, so one that stopped halfway is finished by the ne
 Every set of touched keys is written before it is joined to a table. Spark then knows its size,
 and as long as it is small, filters the history without shuffling it. Of the history only key
 columns are read in full; whole rows are read for the touched accounts, by which they are sorted.
+
+If a large part of all holdings is touched, each of those joins would shuffle the history once more
+and discard little. The facts' own shuffles by account then sort out the untouched holdings.
 """
 
 from collections.abc import Mapping
@@ -21,7 +24,7 @@ from lotbook.plans.admission import with_holding_key
 from lotbook.plans.holdings import holding_facts
 from lotbook.plans.movements import EVIDENCE, movement_facts, with_holding
 from lotbook.session import run_together
-from lotbook.sources.scratch import materialize, scratch_scope
+from lotbook.sources.scratch import DENSE, materialize, scratch_scope
 from lotbook.sources.tables import Draft
 from lotbook.warehouse.layout import (
     DIMENSION,
@@ -36,6 +39,10 @@ from lotbook.warehouse.publish import PUBLISHED_TABLES, commit_published, draft_
 
 _ID_IN_ACCOUNT = (*grains.INVESTMENT, "account_id")
 
+# A refresh is broad if it touches more holdings than this, and than this share of the stored lots.
+BROAD_HOLDINGS = 1_000
+BROAD_SHARE = 0.02
+
 
 def touched_by(lots: DataFrame, transactions: DataFrame) -> DataFrame:
     """The holdings that the changes reach, given both tables as ``Table.compared_with`` marks them.
@@ -45,13 +52,15 @@ def touched_by(lots: DataFrame, transactions: DataFrame) -> DataFrame:
     as keyed now. A changed transaction touches the holdings that it left and joined.
     """
     # Lots are replaced but never deleted, so the added ones name every changed id.
-    judged_again = materialize(lots.where("added").select(*grains.INVESTMENT).distinct(), "ids")
+    judged_again = lots.where("added").select(*grains.INVESTMENT).distinct()
+    judged_again = materialize(judged_again, "ids", **DENSE)
     carriers = materialize(
         join_groups(transactions, judged_again.withColumn("judged", F.lit(True)), grains.INVESTMENT)
         .where("judged OR added OR removed")
         .select(*_ID_IN_ACCOUNT)
         .distinct(),
         "carriers",
+        **DENSE,
     )
     ids = judged_again.unionByName(carriers.select(*grains.INVESTMENT))
     keys = materialize(
@@ -59,12 +68,13 @@ def touched_by(lots: DataFrame, transactions: DataFrame) -> DataFrame:
         .select(*_ID_IN_ACCOUNT, "natural_key", "added", "removed")
         .distinct(),
         "keys",
+        **DENSE,
     )
     changed = with_holding_key(keys.where("added OR removed"))
     holdings = changed.select(*grains.HOLDING)
     for keyed_by in (keys.where("NOT added"), keys.where("NOT removed")):
         holdings = holdings.unionByName(with_holding(carriers, keyed_by).select(*grains.HOLDING))
-    return materialize(holdings.distinct(), "touched")
+    return materialize(holdings.distinct(), "touched", **DENSE)
 
 
 def _lots_of(lots: DataFrame, touched: DataFrame) -> DataFrame:
@@ -121,24 +131,33 @@ def _draft_touched(
     """Recompute both facts for the touched holdings, each over its whole history."""
     sources, touched = warehouse.versions(LOTS, TRANSACTIONS), touched_by(lots, transactions)
     accounts = covering(touched, "account_id", ID_PREFIX)
+    stored_lots = warehouse.table(LOTS).read_with_replaced()
+    count = touched.count()
+    is_broad = count > BROAD_HOLDINGS and count > BROAD_SHARE * stored_lots.count()
 
     def draft(name: str, rows: DataFrame) -> Draft:
         return warehouse.table(name).draft_upsert(rows, grains.HOLDING, touched, sources)
 
     def draft_movements() -> Draft:
-        nearby = rows_in(warehouse.read(TRANSACTIONS).where(accounts), touched, grains.PORTFOLIO)
-        nearby = materialize(nearby, "nearby")
-        evidence = rows_in(warehouse.read(LOTS).select(*EVIDENCE), nearby, grains.INVESTMENT)
-        return draft(MOVEMENTS, movement_facts(nearby, materialize(evidence, "evidence"), touched))
+        nearby = warehouse.read(TRANSACTIONS).where(accounts)
+        evidence = warehouse.read(LOTS).select(*EVIDENCE)
+        if not is_broad:
+            nearby = materialize(rows_in(nearby, touched, grains.PORTFOLIO), "nearby", **DENSE)
+            evidence = rows_in(evidence, nearby, grains.INVESTMENT)
+            evidence = materialize(evidence, "evidence", **DENSE)
+        return draft(MOVEMENTS, movement_facts(nearby, evidence, touched))
 
     def read_lots_and_draft_dimension() -> tuple[DataFrame, dict[str, Draft]]:
-        own = materialize(_lots_of(lots.where(accounts), touched), "lots")
+        own = lots.where(accounts)
+        if not is_broad:
+            own = materialize(_lots_of(own, touched), "lots", **DENSE)
         return own, _draft_dimension(warehouse, own, sources)
 
     movements, (own_lots, others) = run_together(
         warehouse.spark, draft_movements, read_lots_and_draft_dimension
     )
-    holdings = draft(HOLDINGS, holding_facts(own_lots.where("NOT removed"), movements.rows))
+    current, wanted = own_lots.where("NOT removed"), touched if is_broad else None
+    holdings = draft(HOLDINGS, holding_facts(current, movements.rows, wanted))
     return {MOVEMENTS: movements, HOLDINGS: holdings, **others}
 
 
