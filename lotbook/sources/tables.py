@@ -6,6 +6,7 @@ takes effect only when a numbered commit file, listing the folders to read, appe
 * A job that stops before its commit leaves the table as it was.
 * Of two jobs that start from the same version only one can commit the next.
 * An upsert writes its own rows as a patch, and readers leave out the older rows that it replaces.
+  Those are looked up by key once and noted by place, so no reader shuffles the table by its keys.
   Patches are folded into each other now and then. Only ``replace`` and ``compact`` write the base.
 
 Commits rely on a rename that refuses to overwrite, as HDFS has. On an object store without one,
@@ -15,20 +16,33 @@ give each table a single writer.
 import json
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotbook.functions.sql import literal
 from lotbook.operators.checks import require_columns
-from lotbook.operators.groups import join_groups, summarize
+from lotbook.operators.groups import join_groups, rows_in, summarize
 from lotbook.sources.files import Folder
+from lotbook.sources.scratch import DENSE
 
 # A read opens the folders of at most this many patches.
 MAX_PATCHES = 24
 
 _DATA = "data"
 
+# A stored row's place: a stretch of 64 rows of one file, and the row's bit within that stretch.
+_STRETCH = {
+    "_stretch": "_metadata.row_index DIV 64",
+    "_in_file": (
+        f"xxhash64(substring_index(_metadata.file_path, '/{_DATA}-', -1), "
+        "_metadata.row_index DIV 64)"
+    ),
+}
+_PLACE = {**_STRETCH, "_bit": "shiftleft(1L, int(_metadata.row_index % 64))"}
+_OUTDATED = "_stretch BIGINT, _in_file BIGINT, _bits BIGINT, _since INT"
+
 # Bookkeeping that is committed together with rows, or a function that gives it from those rows.
 Notes = Mapping[str, object] | Callable[[DataFrame], Mapping[str, object]] | None
 
@@ -43,12 +57,16 @@ class VersionWithdrawn(LookupError):
 
 @dataclass(frozen=True)
 class Patch:
-    """The folder of the rows of some ``upserts``, and that of the key values which they replace."""
+    """The folder of the rows of some ``upserts``, and that of the key values which they replace.
+
+    ``outdates`` holds the places of the older rows with those keys; without it, readers seek them.
+    """
 
     version: int
     rows: str
     replaces: str
     upserts: int = 1
+    outdates: str | None = None
 
 
 @dataclass(frozen=True)
@@ -72,7 +90,7 @@ class Commit:
     def folders(self) -> set[str]:
         """Every folder that this version reads."""
         patched = (name for patch in self.patches for name in (patch.rows, patch.replaces))
-        return {self.base, *patched}
+        return {self.base, *patched, *(patch.outdates for patch in self.patches if patch.outdates)}
 
 
 @dataclass(frozen=True)
@@ -90,10 +108,17 @@ class Layout:
         """All columns that the rows are ordered by."""
         return list(dict.fromkeys([*self.clustered_by, *self.sorted_by]))
 
-    def arrange(self, rows: DataFrame) -> DataFrame:
-        """The rows as they are to be written."""
-        ranged = rows.repartitionByRange(*self.order) if self.clustered_by else rows
-        return ranged.sortWithinPartitions(*self.order) if self.order else ranged
+    def arrange(self, rows: DataFrame, like_source: bool = False) -> DataFrame:
+        """The rows as they are to be written.
+
+        Spark sizes ranges by their compressed bytes, which puts too many rows into one task if they
+        compress well. ``like_source`` makes one range per file that the rows are made from instead.
+        """
+        if self.clustered_by:
+            most = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+            files = len(rows.inputFiles()) if like_source else 0
+            rows = rows.repartitionByRange(*([min(files, most)] if files else []), *self.order)
+        return rows.sortWithinPartitions(*self.order) if self.order else rows
 
 
 @dataclass(frozen=True)
@@ -178,7 +203,7 @@ class Table:
 
     def read_with_replaced(self) -> DataFrame:
         """The current rows and some that they replaced, for readers who can save the join."""
-        return self._written_rows(self._readable()).drop("_written")
+        return self._written_rows(self._readable()).drop("_written", *_PLACE)
 
     def compared_with(self, version: int) -> DataFrame | None:
         """The rows of an earlier ``version`` and of the current one, from a single scan.
@@ -205,7 +230,7 @@ class Table:
         commit = Commit(
             version,
             columns,
-            base=self._write(layout.arrange(rows), layout.partition_by),
+            base=self._write(layout.arrange(rows, like_source=True), layout.partition_by),
             base_version=version,
             readable_from=self._head.readable_from if self._head and not withdraw else version,
             clustered_by=layout.clustered_by,
@@ -238,8 +263,8 @@ class Table:
         stamp = f"{version} AS _written"
         written = self._write(self.layout.arrange(rows.selectExpr("*", stamp)))
         replaces = written if scope is None else self._write(scope.selectExpr(*keys, stamp))
-        patches = [*head.patches, Patch(version, written, replaces)]
-        commit = replace(head, version=version, keys=list(keys), patches=patches)
+        head = replace(head, version=version, keys=list(keys))
+        commit = self._with_patch(head, Patch(version, written, replaces))
         return self._draft_of(commit, written, notes)
 
     def replace(self, rows: DataFrame, notes: Notes = None, withdraw: bool = False) -> DataFrame:
@@ -321,7 +346,8 @@ class Table:
 
     def _write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         name = self._folder.new_name(_DATA)
-        rows.write.parquet(self._folder.uri_of(name), partitionBy=list(partition_by) or None)
+        writer = rows.write.options(**DENSE)
+        writer.parquet(self._folder.uri_of(name), partitionBy=list(partition_by) or None)
         return name
 
     def _scan(self, commit: Commit, *names: str, stamped: bool = False) -> DataFrame:
@@ -332,10 +358,28 @@ class Table:
         return rows.selectExpr(*columns)
 
     def _written_rows(self, commit: Commit) -> DataFrame:
-        """The rows in all folders of a version, each with the upsert that wrote it, or 0."""
-        base = self._scan(commit, commit.base).withColumn("_written", F.lit(0))
-        upserted = [patch.rows for patch in commit.patches]
-        return base.unionByName(self._scan(commit, *upserted, stamped=True)) if upserted else base
+        """The rows in all folders of a version, with their places and their upserts, or 0."""
+        place = {name: F.expr(value) for name, value in _PLACE.items()}
+        rows = self._scan(commit, commit.base).withColumns({"_written": F.lit(0), **place})
+        if upserted := [patch.rows for patch in commit.patches]:
+            rows = rows.unionByName(self._scan(commit, *upserted, stamped=True).withColumns(place))
+        return rows
+
+    def _outdated_by(self, commit: Commit, patch: Patch) -> DataFrame:
+        """The places of the rows that were written before ``patch`` and have one of its keys."""
+        older = [other for other in commit.patches if other.version < patch.version]
+        rows = self._written_rows(replace(commit, patches=older))
+        replaced = self._scan(commit, patch.replaces)
+        # Keys are compared by 128 bits of digest, which is far less to shuffle than several ids.
+        parts = ", ".join(f"{key} IS NULL, {key}" for key in commit.keys)
+        digest = {f"_key_{seed}": F.expr(f"xxhash64({seed}, {parts})") for seed in (1, 2)}
+        hit = rows_in(rows.withColumns(digest), replaced.withColumns(digest), list(digest))
+        places = summarize(hit, list(_STRETCH), _bits="bit_or(_bit)")
+        return places.withColumn("_since", F.lit(patch.version))
+
+    def _with_patch(self, commit: Commit, patch: Patch) -> Commit:
+        located = replace(patch, outdates=self._write(self._outdated_by(commit, patch)))
+        return replace(commit, patches=[*commit.patches, located])
 
     def _with_folded_patches(self, commit: Commit) -> Commit:
         """The same rows with the newest patches written as one, without what they replaced.
@@ -356,25 +400,30 @@ class Table:
             self._write(last_upserts),
             sum(patch.upserts for patch in folded),
         )
-        return replace(commit, patches=[*older, patch], base_version=patch.version)
+        return self._with_patch(replace(commit, patches=older, base_version=patch.version), patch)
 
     def _compare(self, commit: Commit, earlier: int) -> DataFrame:
         rows = self._written_rows(commit)
         if not commit.patches:
             return rows.selectExpr(*commit.columns, "false AS added", "false AS removed")
-        # A row is in a version if the last upsert of its key up to then is the one that wrote it.
-        last_upserts = summarize(
-            self._scan(commit, *(patch.replaces for patch in commit.patches), stamped=True),
-            commit.keys,
-            _now="max(_written)",
-            _then=f"max(IF(_written <= {earlier}, _written, 0))",
+        noted = [self._folder.uri_of(patch.outdates) for patch in commit.patches if patch.outdates]
+        unnoted = (patch for patch in commit.patches if not patch.outdates)
+        places = [self._outdated_by(commit, patch) for patch in unnoted]
+        if noted:
+            places.append(self.spark.read.schema(_OUTDATED).parquet(*noted))
+        outdated = summarize(
+            reduce(DataFrame.unionByName, places),
+            list(_STRETCH),
+            _now="bit_or(_bits)",
+            _then=f"bit_or(IF(_since <= {earlier}, _bits, 0L))",
         )
         return (
-            join_groups(rows, last_upserts, commit.keys)
-            .where("_now IS NULL OR _written IN (_now, _then)")
+            rows.join(outdated, list(_STRETCH), "left")
+            .where("((_bit & _then) <> 0) IS NOT TRUE")
             .selectExpr(
                 *commit.columns,
                 f"_written > {earlier} AS added",
-                "(_written < _now) IS TRUE AS removed",
+                "((_bit & _now) <> 0) IS TRUE AS removed",
             )
+            .where("NOT (added AND removed)")
         )

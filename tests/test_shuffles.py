@@ -1,6 +1,8 @@
 """How often rows are shuffled, and that gathering them by their owner changes no result."""
 
+import json
 import re
+from pathlib import Path
 
 import pytest
 
@@ -9,6 +11,7 @@ from lotbook.plans.admission import judged_lots
 from lotbook.plans.holdings import holding_facts
 from lotbook.plans.transactions import latest_transactions
 from lotbook.sources.feeds import read_feeds
+from lotbook.sources.tables import Table
 from lotbook.warehouse import audit, refresh, schema_changes
 from lotbook.warehouse.build import BuildOptions, build
 from lotbook.warehouse.build import refresh as refresh_warehouse
@@ -120,3 +123,33 @@ def test_a_broad_refresh_copies_no_history_and_gives_the_specified_rows(
 
     assert "touched" in copied and not copied & {"nearby", "evidence", "lots"}
     assert_published_as_specified(warehouse, data_dir)
+
+
+@pytest.fixture
+def patched(spark, tmp_path):
+    table = Table(spark, str(tmp_path / "table"))
+    table.replace(spark.range(300, numPartitions=2).selectExpr("id AS k", "0 AS v"))
+    table.upsert(spark.range(0, 300, 3).selectExpr("id AS k", "1 AS v"), ["k"])
+    return table, {k: int(k % 3 == 0) for k in range(300)}
+
+
+def test_reading_a_patched_table_does_not_shuffle_it_by_its_keys(patched, settings):
+    table, expected = patched
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+    assert not any("k" in keys for keys in shuffle_keys(table.read()))
+    assert by("k", table.read(), "v") == expected
+    assert by("k", table.read().where("k IN (63, 64, 213)"), "v") == {63: 1, 64: 0, 213: 1}
+
+
+def test_a_patch_that_was_stored_without_places_still_replaces_its_rows(spark, patched):
+    table, expected = patched
+    commit = json.loads(max(Path(table.path).glob("_commit-*")).read_text())
+    del commit["patches"][0]["outdates"]
+    Path(table.path, "_commit-0000000003.json").write_text(json.dumps({**commit, "version": 3}))
+    table.reload()
+
+    table.upsert(spark.range(2).selectExpr("id AS k", "2 AS v"), ["k"])
+
+    assert table.head.patches[0].outdates is None
+    assert by("k", table.read(), "v") == expected | {0: 2, 1: 2}
