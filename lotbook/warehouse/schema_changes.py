@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from lotbook.domain.published import FCT_HOLDINGS_V2, Declaration
 from lotbook.functions.sql import literal
-from lotbook.operators.groups import summarize
+from lotbook.operators.groups import finest_first, summarize
+from lotbook.operators.owners import per_owner
 from lotbook.plans.holdings import QUANTITY_SOURCE, holding_facts
 from lotbook.quality.gates import check_published
 from lotbook.warehouse.layout import LOTS, MOVEMENTS, Warehouse
@@ -62,12 +63,13 @@ def compare_versions(warehouse: Warehouse, new: Declaration) -> DataFrame:
         warehouse.table_of(declared).read().selectExpr(*shared, f"{is_new} AS is_new")
         for declared, is_new in ((old, False), (new, True))
     )
-    matched = summarize(
-        before.unionByName(after),
-        shared,
-        old_rows="count_if(NOT is_new)",
-        new_rows="count_if(is_new)",
-    )
+    both, owner = before.unionByName(after), [c for c in old.clustered_by[:1] if c in shared]
+
+    def counted(rows: DataFrame) -> DataFrame:
+        return summarize(rows, shared, old_rows="count_if(NOT is_new)", new_rows="count_if(is_new)")
+
+    order = [column for column in finest_first(old.unique) if column in shared]
+    matched = per_owner(both, owner, counted, order=order) if owner else counted(both)
 
     def only_in(declared: Declaration) -> str:
         names = (literal(column) for column in declared.columns if column not in shared)

@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pytest
 
+from lotbook.domain.published import FCT_HOLDINGS_V2
 from lotbook.operators import owners
 from lotbook.plans.admission import judged_lots
 from lotbook.plans.holdings import holding_facts
@@ -153,3 +154,11 @@ def test_a_patch_that_was_stored_without_places_still_replaces_its_rows(spark, p
 
     assert table.head.patches[0].outdates is None
     assert by("k", table.read(), "v") == expected | {0: 2, 1: 2}
+
+
+def test_two_versions_are_compared_customer_by_customer(spark, built):
+    schema_changes.replay_change(built, schema_changes.ADD_QUANTITY_SOURCE)
+
+    keys = shuffle_keys(schema_changes.compare_versions(built, FCT_HOLDINGS_V2))
+
+    assert {"party_id"} in keys and not any("holding_key" in columns for columns in keys)
