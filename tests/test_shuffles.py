@@ -4,6 +4,7 @@ import json
 import re
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from lotbook.domain.published import FCT_HOLDINGS_V2
@@ -162,3 +163,11 @@ def test_two_versions_are_compared_customer_by_customer(spark, built):
     keys = shuffle_keys(schema_changes.compare_versions(built, FCT_HOLDINGS_V2))
 
     assert {"party_id"} in keys and not any("holding_key" in columns for columns in keys)
+
+
+def test_tables_are_written_with_a_codec_that_shrinks_ids(patched):
+    files = [pq.read_metadata(file) for file in Path(patched[0].path).glob("*/*.parquet")]
+
+    codecs = {file.row_group(0).column(0).compression for file in files if file.num_rows}
+
+    assert codecs == {"ZSTD"}
