@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from lotbook.functions.sql import literal
 from lotbook.operators.groups import constant_rows, summarize
+from lotbook.operators.owners import per_owner
 
 
 class SchemaMismatch(ValueError):
@@ -44,6 +45,7 @@ def run_checks(
     failing: Mapping[str, str] | None = None,
     known: Mapping[str, int] | None = None,
     per: Mapping[str, Sequence[str]] | None = None,
+    owner: str | None = None,
 ) -> DataFrame:
     """Evaluate all checks of one table in a single scan, giving one report row per check.
 
@@ -51,16 +53,24 @@ def run_checks(
     once, null being a value. ``failing`` maps check names to the SQL condition of a failing
     row; a null condition does not fail. ``known`` adds checks whose failures are already
     counted. ``per`` splits the report by columns and lists the values that always get rows.
+    Naming the key column whose rows are stored together as ``owner`` makes the shuffle smaller.
     """
     key_check, key = unique
     conditions = {f"_failed_{i}": item for i, item in enumerate((failing or {}).items())}
     per = per or {}
-    per_key = summarize(
-        rows,
-        list(dict.fromkeys([*per, *key])),
-        _copies="count(*)",
-        **{column: f"count_if({condition})" for column, (_, condition) in conditions.items()},
+    keys = list(dict.fromkeys([*per, *key]))
+    tested = rows.selectExpr(
+        *keys, *(f"{condition} AS {column}" for column, (_, condition) in conditions.items())
     )
+
+    def counted(part: DataFrame) -> DataFrame:
+        failures = {column: f"count_if({column})" for column in conditions}
+        return summarize(part, keys, _copies="count(*)", **failures)
+
+    if owner:
+        per_key = per_owner(tested, [owner], counted, order=[*key, *per])
+    else:
+        per_key = counted(tested)
     if per:
         types = dict.fromkeys(per, "STRING")
         expected = constant_rows(rows.sparkSession, product(*per.values()), **types)

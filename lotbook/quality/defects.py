@@ -17,6 +17,7 @@ from lotbook.functions.sql import case_by, labels_where, one_of
 from lotbook.operators.groups import summarize
 from lotbook.operators.latest import top_rows
 from lotbook.plans.admission import GROSS_MISMATCH, NET_ABOVE_GROSS
+from lotbook.operators.owners import per_owner
 from lotbook.plans.staging import (
     position_records,
     staged_positions,
@@ -250,6 +251,10 @@ def redelivered_lots(records: DataFrame) -> DataFrame:
     Rows that share their key and arrival are copies, so they are folded first. Payloads are
     compared by their SHA-256 digests and never shuffled.
     """
+    return per_owner(records, ["snapshot_id"], _redelivered, order=["investment_id"])
+
+
+def _redelivered(records: DataFrame) -> DataFrame:
     key = [*SHAPE, "snapshot_id", "investment_id"]
     arrivals = summarize(
         records, ["ingested_at", *key], copies="count(*)", payload="max(payload_digest)"

@@ -52,25 +52,33 @@ def _gate(name: str, reports: Sequence[DataFrame], strict: bool) -> DataFrame:
 def check_envelopes(feeds: Feeds, strict: bool = False) -> DataFrame:
     """Per family and record kind: is the delivery metadata complete, and each delivery unique?"""
     deliveries = typed_deliveries(transaction_envelopes(feeds.transactions), ["transaction_id"])
-    return check_typed_envelopes(position_envelopes(feeds.positions), deliveries, strict)
+    return _check_envelopes(position_envelopes(feeds.positions), deliveries, strict)
 
 
 def check_typed_envelopes(
     positions: DataFrame, deliveries: DataFrame, strict: bool = False
 ) -> DataFrame:
     """The same for envelopes whose times, and whose ``transaction_id``, have been read already."""
+    return _check_envelopes(positions, deliveries, strict, owner="snapshot_id")
+
+
+def _check_envelopes(
+    positions: DataFrame, deliveries: DataFrame, strict: bool, owner: str | None = None
+) -> DataFrame:
     reports = [
         run_checks(
             positions,
             unique=("grain", POSITION_GRAIN),
             failing=not_null(ENVELOPE),
             per={"product_family": FAMILIES, "record_kind": [DETAIL, BALANCES]},
+            owner=owner,
         ),
         run_checks(
             deliveries,
             unique=("grain", DELIVERY_GRAIN),
             failing=not_null([*ENVELOPE, "transaction_id"]),
             per={"product_family": FAMILIES, "record_kind": [TRANSACTION]},
+            owner=owner,
         ),
     ]
     return _gate("envelope_gate", reports, strict)

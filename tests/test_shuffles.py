@@ -12,6 +12,7 @@ from lotbook.operators import owners
 from lotbook.plans.admission import judged_lots
 from lotbook.plans.holdings import holding_facts
 from lotbook.plans.transactions import latest_transactions
+from lotbook.quality import defects, gates
 from lotbook.sources.feeds import read_feeds
 from lotbook.sources.tables import Table
 from lotbook.warehouse import audit, refresh, schema_changes
@@ -171,3 +172,10 @@ def test_tables_are_written_with_a_codec_that_shrinks_ids(patched):
     codecs = {file.row_group(0).column(0).compression for file in files if file.num_rows}
 
     assert codecs == {"ZSTD"}
+
+
+def test_a_build_checks_the_raw_rows_sync_by_sync(feeds):
+    staged = Staged.of(feeds)
+
+    assert shuffle_keys(defects.redelivered_lots(staged.records().positions)) == [{"snapshot_id"}]
+    assert shuffle_keys(gates.check_typed_envelopes(*staged)).count({"snapshot_id"}) == 2
