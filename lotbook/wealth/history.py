@@ -6,9 +6,20 @@ from lotbook.domain import flags, grains
 from lotbook.functions.amounts import value_at
 from lotbook.functions.ledger import best_case_day
 from lotbook.operators.groups import join_groups, summarize
+from lotbook.operators.owners import per_owner
 from lotbook.operators.sequences import running_sum
 from lotbook.plans.replay import EFFECT
 
+_PLACE = (*grains.HOLDING, "day")
+
+
+def _closing_totals(days: DataFrame) -> DataFrame:
+    return summarize(days, _PLACE, change="sum(change)", moves="sum(moves)").selectExpr(
+        *_PLACE,
+        f"{running_sum('change', grains.HOLDING, ['day'])} AS replayed",
+        f"{running_sum('moves', grains.HOLDING, ['day DESC'])} - moves AS later_movements",
+    )
+
 
 def holdings_as_of(holdings: DataFrame, movements: DataFrame) -> DataFrame:
     """Every row of ``fct_holdings`` with the quantity and value from the movements up to its day.
@@ -23,21 +34,11 @@ def holdings_as_of(holdings: DataFrame, movements: DataFrame) -> DataFrame:
         f"{EFFECT} AS change",
         "1 AS moves",
     )
-    place = [*grains.HOLDING, "day"]
-    days = summarize(
-        booked.union(dated.selectExpr(*place, "0", "0")),
-        place,
-        change="sum(change)",
-        moves="sum(moves)",
-    )
-    closing = days.selectExpr(
-        *place,
-        f"{running_sum('change', grains.HOLDING, ['day'])} AS replayed",
-        f"{running_sum('moves', grains.HOLDING, ['day DESC'])} - moves AS later_movements",
-    )
+    days = booked.union(dated.selectExpr(*_PLACE, "0", "0"))
+    closing = per_owner(days, grains.ACCOUNT, _closing_totals, order=[*grains.SECURITY, "day"])
     is_incomplete = flags.has_flag(flags.INCOMPLETE_MOVEMENTS)
     return (
-        join_groups(dated, closing, place)
+        join_groups(dated, closing, _PLACE)
         .selectExpr("*", f"IF({is_incomplete}, quantity, replayed) AS held")
         .selectExpr(
             *grains.HOLDING_IN_SYNC,
