@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 from lotbook.domain import grains
 from lotbook.functions.sql import struct_of
 from lotbook.operators.groups import join_groups, summarize
+from lotbook.operators.owners import per_owner
 from lotbook.operators.sequences import over, running_sum
-from lotbook.sources.scratch import materialize
+from lotbook.sources.scratch import DENSE, materialize
 
 _PORTFOLIO = ("party_id", *grains.PORTFOLIO)
 _SERIES = ("party_id", "currency")
@@ -29,16 +30,19 @@ _MEASURES = {
 _SUMMED = {name: f"sum({name})" for name in _MEASURES}
 
 
-def _closing_states(holdings: DataFrame) -> DataFrame:
-    """The totals of each portfolio's last sync of a day, and the day ``until`` which they hold."""
-    syncs = materialize(
-        summarize(holdings, [*_PORTFOLIO, *grains.SYNC_ORDER, "currency"], **_MEASURES), "syncs"
-    )
-    closing = summarize(
+def _closing_syncs(syncs: DataFrame) -> DataFrame:
+    return summarize(
         syncs,
         [*_PORTFOLIO, "date(snapshot_created_at) AS day"],
         sync=f"max({struct_of(grains.SYNC_ORDER)})",
     ).selectExpr(*_PORTFOLIO, "day", "sync.*", f"lead(day) {over(_PORTFOLIO, ['day'])} AS until")
+
+
+def _closing_states(holdings: DataFrame) -> DataFrame:
+    """The totals of each portfolio's last sync of a day, and the day ``until`` which they hold."""
+    syncs = summarize(holdings, [*_PORTFOLIO, *grains.SYNC_ORDER, "currency"], **_MEASURES)
+    syncs = materialize(syncs, "syncs", **DENSE)
+    closing = per_owner(syncs, grains.ACCOUNT, _closing_syncs, order=grains.SYNC_ORDER)
     return join_groups(syncs, closing, [*_PORTFOLIO, *grains.SYNC_ORDER], "inner")
 
 
@@ -63,7 +67,9 @@ def _daily_changes(states: DataFrame) -> DataFrame:
 
 def daily_net_worth(holdings: DataFrame) -> DataFrame:
     """Each customer's net worth per currency, on every day that one of their accounts synced."""
-    changes = materialize(_daily_changes(_closing_states(holdings)), "changes")
+    states = _closing_states(holdings)
+    changes = per_owner(states, ["party_id"], _daily_changes, order=grains.ACCOUNT, census=holdings)
+    changes = materialize(changes, "changes", **DENSE)
     days = changes.select("party_id", "day").distinct()
     # A change-free row for each of a customer's days gives every currency a total on that day.
     calendar = join_groups(changes.select(*_SERIES).distinct(), days, ["party_id"], "inner")
