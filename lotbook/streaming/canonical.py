@@ -15,7 +15,7 @@ from lotbook.domain import grains
 from lotbook.operators.groups import rows_in
 from lotbook.operators.pruning import rows_near
 from lotbook.plans.admission import judge
-from lotbook.plans.lots import lot_sides, newest_sides, repair_and_key
+from lotbook.plans.lots import lot_sides, newest_sides, repair_and_key, sides_per_account
 from lotbook.plans.transactions import identified_deliveries, latest_deliveries, typed_transactions
 from lotbook.sources.scratch import materialize
 from lotbook.streaming.running import start_into
@@ -32,17 +32,20 @@ from lotbook.warehouse.layout import (
 
 def absorb_positions(warehouse: Warehouse, raw_positions: DataFrame) -> None:
     """Take in a batch of position rows and judge again every sync that it touches."""
-    absorb_sides(warehouse, lot_sides(admissible(warehouse, raw_positions)))
+    rows = admissible(warehouse, raw_positions)
+    absorb_sides(warehouse, lot_sides(rows), rows)
 
 
-def absorb_sides(warehouse: Warehouse, sides: DataFrame) -> None:
-    """The same from the ``lot_sides`` of the batch's admissible rows."""
+def absorb_sides(warehouse: Warehouse, sides: DataFrame, rows: DataFrame | None = None) -> None:
+    """The same from the ``lot_sides`` of the batch's admissible ``rows``."""
     winners = warehouse.table(NEWEST_LOT_SIDES)
     if winners.exists:
         sides = materialize(sides, "arrivals")
         stored = rows_near(winners.read_with_replaced(), sides, grains.SYNC, "ingested_at")
-        sides = stored.drop("ingested_at").unionByName(sides)
-    newest = newest_sides(sides).selectExpr("*", "owner.ingested_at")
+        sides, rows = stored.drop("ingested_at").unionByName(sides), None
+    newest = sides_per_account(
+        sides, lambda gathered: newest_sides(gathered).drop("account_id"), newest_sides, rows
+    ).selectExpr("*", "owner.ingested_at")
     syncs = winners.upsert(newest, grains.SYNC).drop("ingested_at")
     store_run(warehouse.table(LOTS), judge(repair_and_key(syncs)), grains.LOT)
 

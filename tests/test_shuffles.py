@@ -15,6 +15,7 @@ from lotbook.plans.transactions import latest_transactions
 from lotbook.quality import defects, gates
 from lotbook.sources.feeds import read_feeds
 from lotbook.sources.tables import Table
+from lotbook.streaming import canonical as streamed
 from lotbook.warehouse import audit, refresh, schema_changes
 from lotbook.warehouse.build import BuildOptions, build
 from lotbook.warehouse.build import refresh as refresh_warehouse
@@ -202,3 +203,11 @@ def test_the_changes_of_net_worth_are_summed_by_customer(spark, built, monkeypat
 
     keys = shuffle_keys(stored["changes"])
     assert {"party_id"} in keys and not any("currency" in columns for columns in keys)
+
+
+def test_a_stream_merges_its_lots_by_account(feeds, warehouse, monkeypatch):
+    stored = upserted_rows(warehouse.table(NEWEST_LOT_SIDES), monkeypatch)
+
+    streamed.absorb_positions(warehouse, feeds.positions)
+
+    assert shuffle_keys(stored[0]) == [{"account_id"}]
