@@ -1,8 +1,10 @@
 """Spark settings that the jobs rely on, and a way to run independent jobs side by side."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
+from threading import RLock
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -40,6 +42,9 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# A session's threads share its settings, so they take turns at changing how files are packed.
+_packing = RLock()
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the required settings to a session that somebody else may have started."""
@@ -56,6 +61,19 @@ def start_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
     return configure(SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate())
 
 
+@contextmanager
+def one_file_per_task(spark: SparkSession) -> Iterator[None]:
+    """Keep the scans that run inside the block from packing several files into one task."""
+    key = "spark.sql.files.openCostInBytes"
+    with _packing:
+        before = spark.conf.get(key)
+        spark.conf.set(key, spark.conf.get("spark.sql.files.maxPartitionBytes"))
+        try:
+            yield
+        finally:
+            spark.conf.set(key, before)
+
+
 def run_together(spark: SparkSession, *jobs: Callable) -> list:
     """Run jobs that do not depend on each other at the same time and return their results.
 

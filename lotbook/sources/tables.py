@@ -16,7 +16,7 @@ give each table a single writer.
 import json
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from lotbook.functions.sql import literal
 from lotbook.operators.checks import require_columns
 from lotbook.operators.groups import join_groups, rows_in, summarize
+from lotbook.session import one_file_per_task
 from lotbook.sources.files import Folder
 from lotbook.sources.scratch import DENSE
 
@@ -224,20 +225,8 @@ class Table:
 
         With ``withdraw``, no earlier version can be read after the commit.
         """
-        columns = dict(rows.dtypes)
-        require_columns(self.path, columns, self.declared or columns)
-        version, layout = self.version + 1, self.layout
-        commit = Commit(
-            version,
-            columns,
-            base=self._write(layout.arrange(rows, like_source=True), layout.partition_by),
-            base_version=version,
-            readable_from=self._head.readable_from if self._head and not withdraw else version,
-            clustered_by=layout.clustered_by,
-            description=layout.description,
-            meanings=layout.meanings,
-        )
-        return self._draft_of(commit, commit.base, notes)
+        arrange = partial(self.layout.arrange, like_source=True)
+        return self._draft_base(rows, arrange, notes, withdraw)
 
     def draft_upsert(
         self,
@@ -285,6 +274,20 @@ class Table:
         draft.commit()
         return draft.rows
 
+    def retain(self, kept: DataFrame, notes: Notes = None) -> DataFrame:
+        """``replace`` the rows by the ``kept`` ones among them, and withdraw all earlier versions.
+
+        ``kept`` must come from ``read`` without a shuffle. Leaving rows out disturbs neither a
+        file's range nor its order, so they are arranged anew only if there are patches to merge.
+        """
+        head, layout = self.head, self.layout
+        if head.patches or not layout.order or list(head.clustered_by) != list(layout.clustered_by):
+            return self.replace(kept, notes, withdraw=True)
+        with one_file_per_task(self.spark):
+            draft = self._draft_base(kept, lambda rows: rows, notes, withdraw=True)
+        draft.commit()
+        return draft.rows
+
     def compact(self, arrange: Callable[[DataFrame], DataFrame] | None = None) -> None:
         """Rewrite the same rows into one folder, in the table's layout or as ``arrange`` has it."""
         head = self.head
@@ -333,6 +336,24 @@ class Table:
             raise VersionWithdrawn(f"version {version} of {self.path} can no longer be read")
         return newest
 
+    def _draft_base(
+        self, rows: DataFrame, arrange: Callable, notes: Notes, withdraw: bool
+    ) -> Draft:
+        columns = dict(rows.dtypes)
+        require_columns(self.path, columns, self.declared or columns)
+        version, layout = self.version + 1, self.layout
+        commit = Commit(
+            version,
+            columns,
+            base=self._write(arrange(rows), layout.partition_by),
+            base_version=version,
+            readable_from=self._head.readable_from if self._head and not withdraw else version,
+            clustered_by=layout.clustered_by,
+            description=layout.description,
+            meanings=layout.meanings,
+        )
+        return self._draft_of(commit, commit.base, notes)
+
     def _draft_of(self, commit: Commit, folder: str, notes: Notes) -> Draft:
         rows = self._scan(commit, folder)
         noted = {**self.notes, **(notes(rows) if callable(notes) else notes or {})}

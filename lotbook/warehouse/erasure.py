@@ -11,7 +11,7 @@ from lotbook.plans.dimension import dated_attributes, security_dimension
 from lotbook.sources.feeds import Feeds
 from lotbook.sources.scratch import materialize
 from lotbook.warehouse.canonical import WITHOUT_MARKS
-from lotbook.warehouse.intake import customer_digest, without_erased
+from lotbook.warehouse.intake import customer_digest, erased_are_few, without_erased
 from lotbook.warehouse.layout import (
     DIMENSION,
     ERASED,
@@ -90,7 +90,11 @@ def _erase_from(warehouse: Warehouse, name: str) -> tuple:
     customer, before = _customer_column(rows), rows.count()
     # An erased delivery may have outranked another customer's, which only a full read brings back.
     notes = WITHOUT_MARKS if name in (LOTS, TRANSACTIONS) else None
-    kept = warehouse.table(name).replace(without_erased(warehouse, rows, customer), notes, True)
+    table, others = warehouse.table(name), without_erased(warehouse, rows, customer)
+    if erased_are_few(warehouse):
+        kept = table.retain(others, notes)
+    else:
+        kept = table.replace(others, notes, withdraw=True)
     after, customers = kept.selectExpr("count(*)", f"count(DISTINCT {customer})").first()
     return name, before, before - after, after, customers
 
