@@ -42,10 +42,10 @@ def _is_among(columns: Sequence[str], digests: Sequence[int]) -> Column:
     return F.expr(f"{_digest(columns)} IN ({listed})" if digests else "false")
 
 
-def _gathered(rows: DataFrame, owner: Sequence[str], order: Sequence[str]) -> DataFrame:
+def presorted(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The rows in ``order`` within each task, so that the shuffle which follows compresses them."""
     # Spark drops a sort that is followed by a shuffle, unless a generator stands between them.
-    in_order = rows.sortWithinPartitions(*order)
-    return in_order.withColumn(owner[0], F.explode(F.array(owner[0]))).repartition(*owner)
+    return rows.sortWithinPartitions(*order).withColumn(order[0], F.explode(F.array(order[0])))
 
 
 def _exceptions(
@@ -113,7 +113,7 @@ def per_owner(
     for depth, crowd in enumerate(crowds, 1):
         is_crowded = _is_among(owner[:depth], crowd)
         fitting = rows.where(left & ~is_crowded & ~shares_a_group)
-        done = together(_gathered(fitting, owner[:depth], [*owner, *order]))
+        done = together(presorted(fitting, [*owner, *order]).repartition(*owner[:depth]))
         left, result = left & is_crowded, done if result is None else result.unionByName(done)
         if not crowd:
             break

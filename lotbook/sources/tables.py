@@ -288,11 +288,16 @@ class Table:
         draft.commit()
         return draft.rows
 
-    def compact(self, arrange: Callable[[DataFrame], DataFrame] | None = None) -> None:
-        """Rewrite the same rows into one folder, in the table's layout or as ``arrange`` has it."""
-        head = self.head
+    def compact(
+        self, arrange: Callable[[DataFrame], DataFrame] | None = None, **options: str
+    ) -> None:
+        """Rewrite the same rows into one folder, in the table's layout or as ``arrange`` has it.
+
+        ``options`` go to the Parquet writer.
+        """
+        head, layout = self.head, self.layout
         last_change = head.patches[-1].version if head.patches else head.base_version
-        base = self._write((arrange or self.layout.arrange)(self.read()), self.layout.partition_by)
+        base = self._write((arrange or layout.arrange)(self.read()), layout.partition_by, **options)
         self._commit(
             replace(head, version=head.version + 1, base=base, base_version=last_change, patches=())
         )
@@ -365,9 +370,9 @@ class Table:
             raise ConcurrentCommit(f"version {commit.version} of {self.path} already exists")
         self._head = commit
 
-    def _write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
+    def _write(self, rows: DataFrame, partition_by: Sequence[str] = (), **options: str) -> str:
         name = self._folder.new_name(_DATA)
-        writer = rows.write.options(**DENSE)
+        writer = rows.write.options(**DENSE | options)
         writer.parquet(self._folder.uri_of(name), partitionBy=list(partition_by) or None)
         return name
 

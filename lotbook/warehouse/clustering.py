@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from lotbook.functions.sql import literal
 from lotbook.operators.groups import summarize
+from lotbook.operators.owners import presorted
 from lotbook.warehouse.layout import HOLDINGS, MOVEMENTS, Warehouse
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
@@ -22,7 +23,7 @@ def cluster_table(warehouse: Warehouse, name: str, file_bytes: int = TARGET_FILE
 
     def arrange(rows: DataFrame) -> DataFrame:
         files = max(1, math.ceil(table.stored_bytes() / file_bytes))
-        return rows.repartitionByRange(files, *order).sortWithinPartitions(*order)
+        return presorted(rows, order).repartitionByRange(files, *order).sortWithinPartitions(*order)
 
     table.compact(arrange if order else None)
 

@@ -4,10 +4,12 @@ from typing import NamedTuple
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from lotbook.domain.published import FCT_HOLDINGS
 from lotbook.sources.scratch import materialize
 from lotbook.warehouse import intake
+from lotbook.warehouse.clustering import cluster_table
 from lotbook.warehouse.erasure import erase_customers
 from lotbook.warehouse.layout import HOLDINGS
 from tests.comparing import assert_same_frames
@@ -118,3 +120,20 @@ def test_erasure_merges_patches_into_the_clustering(history, warehouse):
     warehouse.table(HOLDINGS).upsert(history.where("unit_price = 7"), FCT_HOLDINGS.unique)
 
     erase_some(warehouse, history)
+
+
+def test_clustering_shuffles_jumbled_files_as_cheaply_as_sorted_ones(
+    history, warehouse, monkeypatch
+):
+    table, sizes = warehouse.table(HOLDINGS), []
+    table.replace(history)
+    moved = shuffles_of_writes(table, monkeypatch)
+
+    for order in (table.layout.order, [F.xxhash64("snapshot_id", "holding_key")]):
+        table.compact(lambda rows, order=order: rows.coalesce(1).sortWithinPartitions(*order))
+        cluster_table(warehouse, HOLDINGS)
+        sizes.append(moved[-1].size)
+
+    assert sizes[1] <= 1.05 * sizes[0]
+    assert_same_frames(table.read(), history)
+    assert_clustered(table.read())
