@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotbook.domain import grains
-from lotbook.operators.groups import rows_in
+from lotbook.operators.groups import join_groups, rows_in
 from lotbook.operators.latest import latest_rows
 from lotbook.operators.pruning import ID_PREFIX, covering
 
@@ -127,7 +127,8 @@ def movement_lines(
         movements = of_customers(movements, customers)
         accounts = covering(movements, "account_id", ID_PREFIX)
         holdings = rows_in(holdings.where(accounts), movements, grains.PORTFOLIO)
-    behind = rows_in(movements, current_holdings(holdings), grains.HOLDING)
+    held = current_holdings(holdings).select(*grains.HOLDING)
+    behind = join_groups(movements, held, grains.HOLDING, "left_semi")
     return _named(behind, dimension).selectExpr(*_shown(MOVEMENT_COLUMNS))
 
 

@@ -6,12 +6,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from lotbook.domain import grains
 from lotbook.domain.published import FCT_HOLDINGS
 from lotbook.sources.scratch import materialize
 from lotbook.warehouse import intake
 from lotbook.warehouse.clustering import cluster_table
 from lotbook.warehouse.erasure import erase_customers
 from lotbook.warehouse.layout import HOLDINGS
+from lotbook.wealth import page
 from tests.comparing import assert_same_frames
 
 ACCOUNTS, SYNCS, SECURITIES = 100, 20, 5
@@ -137,3 +139,29 @@ def test_clustering_shuffles_jumbled_files_as_cheaply_as_sorted_ones(
     assert sizes[1] <= 1.05 * sizes[0]
     assert_same_frames(table.read(), history)
     assert_clustered(table.read())
+
+
+@pytest.fixture
+def dimension(history):
+    securities = history.select("product_family", "holding_key").distinct()
+    terms = "'a bond' AS holding_name", "'IPCA' AS indexer", "DATE '2030-01-01' AS due_date"
+    return materialize(securities.selectExpr("*", *terms), "dimension")
+
+
+@pytest.fixture
+def movements(history):
+    """One movement of each holding."""
+    buys = history.where("unit_price = 1").withColumn("transaction_id", F.col("holding_key"))
+    absent = set(page.MOVEMENT_COLUMNS) - {"holding_name", *buys.columns}
+    return materialize(buys.withColumns(dict.fromkeys(absent, F.lit(0))), "movements")
+
+
+def test_the_keys_of_current_holdings_meet_the_movements_in_one_shuffle(
+    movements, history, dimension
+):
+    lines = page.movement_lines(movements, history, dimension)
+
+    shuffled = [{name.removeprefix("_group_") for name in s.columns} for s in shuffles(lines)]
+
+    assert shuffled.count(set(grains.HOLDING)) == 1
+    assert len(lines.collect()) == CURRENT
