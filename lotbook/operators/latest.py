@@ -23,13 +23,28 @@ def latest_row(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Da
     return top_rows(rows, keys, [f"{column} DESC" for column in order], 1).drop("place")
 
 
+def _latest_in_each_task(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Drop the rows that a later one in the same task outranks, which Spark does as it reads."""
+    newest_first = ", ".join(f"{column} DESC" for column in order)
+    window = f"PARTITION BY {', '.join(finest_first(keys))}, _task ORDER BY {newest_first}"
+    return (
+        rows.selectExpr("*", "spark_partition_id() AS _task")
+        .selectExpr("*", f"rank() OVER ({window}) AS _rank")
+        .where("_rank = 1")
+        .drop("_task", "_rank")
+    )
+
+
 def latest_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """All rows of each group that are greatest in the ``order`` columns; reads ``rows`` twice.
 
-    Those can be any number, so they are found by a join and not ranked in one task.
+    Those can be any number, so they are found by a join and not ranked in one task. Where a
+    group's rows are stored together, hardly any of its earlier versions are shuffled.
     """
     newest = summarize(rows, keys, _newest=f"max({struct_of(order)})")
-    return join_groups(rows, newest.selectExpr(*keys, "_newest.*"), [*keys, *order], "left_semi")
+    versions = newest.selectExpr(*keys, "_newest.*")
+    candidates = _latest_in_each_task(rows, keys, order)
+    return join_groups(candidates, versions, [*keys, *order], "left_semi")
 
 
 def latest_dated(value: str, time: str) -> str:

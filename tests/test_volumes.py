@@ -165,3 +165,21 @@ def test_the_keys_of_current_holdings_meet_the_movements_in_one_shuffle(
 
     assert shuffled.count(set(grains.HOLDING)) == 1
     assert len(lines.collect()) == CURRENT
+
+
+def assert_only_current_holdings_among(moved):
+    # Before the shuffle, Spark's limit on a rank lets one more row of each group through.
+    assert max(shuffle.records for shuffle in moved) <= CURRENT + ACCOUNTS
+
+
+def test_the_wealth_page_does_not_shuffle_the_history(history, dimension):
+    shown = page.holdings_page(history, dimension)
+
+    assert_only_current_holdings_among(shuffles(shown))
+    assert [row.unit_price for row in shown.collect()] == [SYNCS] * CURRENT
+
+
+def test_the_latest_sync_is_found_however_the_rows_are_dealt(history):
+    current = page.current_holdings(history.repartition(37, "snapshot_id", "holding_key"))
+
+    assert_same_frames(current, history.where(f"unit_price = {SYNCS}"))
