@@ -16,7 +16,7 @@ from lotbook.functions.parsing import matches_whole
 from lotbook.functions.sql import literal
 from lotbook.operators.groups import summarize
 from lotbook.sources.files import Folder, arrow_uri
-from lotbook.sources.scratch import materialize, scratch_folder
+from lotbook.sources.scratch import DENSE, materialize, scratch_folder
 
 NULL_TEXT = "NULL"
 
@@ -97,7 +97,8 @@ def write_csv_per_group(
     """
     spark = rows.sparkSession
     line = f"concat_ws(',', {', '.join(map(_csv_field, columns))})"
-    records = materialize(rows.selectExpr("*", f"{_folder_name(group)} AS _folder"), "records")
+    placed = rows.selectExpr("*", f"{_folder_name(group)} AS _folder")
+    records = materialize(placed, "records", **DENSE)
     parts = f"{scratch_folder(spark, 'csv')}/parts"
     (
         records.repartitionByRange("_folder", *order)

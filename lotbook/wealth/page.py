@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotbook.domain import grains
-from lotbook.operators.groups import join_groups, rows_in
+from lotbook.functions.sql import struct_of
+from lotbook.operators.groups import join_groups, rows_in, summarize
 from lotbook.operators.latest import latest_rows
 from lotbook.operators.pruning import ID_PREFIX, covering
 
@@ -93,6 +94,12 @@ def current_holdings(
     return latest_rows(own, ["party_id", *grains.PORTFOLIO], grains.SYNC_ORDER)
 
 
+def _last_syncs(holdings: DataFrame) -> DataFrame:
+    """Each holding with the last sync that showed it, which alone tells whether it is current."""
+    seen = summarize(holdings, grains.HOLDING, sync=f"max({struct_of(grains.SYNC_ORDER)})")
+    return seen.select(*grains.HOLDING, "sync.*")
+
+
 def _named(facts: DataFrame, dimension: DataFrame) -> DataFrame:
     names = dimension.select(*grains.SECURITY, "holding_name")
     return facts.join(names, list(grains.SECURITY), "left")
@@ -126,7 +133,7 @@ def movement_lines(
     if customers is not None:
         movements = of_customers(movements, customers)
         accounts = covering(movements, "account_id", ID_PREFIX)
-        holdings = rows_in(holdings.where(accounts), movements, grains.PORTFOLIO)
+        holdings = rows_in(_last_syncs(holdings.where(accounts)), movements, grains.PORTFOLIO)
     held = current_holdings(holdings).select(*grains.HOLDING)
     behind = join_groups(movements, held, grains.HOLDING, "left_semi")
     return _named(behind, dimension).selectExpr(*_shown(MOVEMENT_COLUMNS))

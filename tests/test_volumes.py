@@ -183,3 +183,14 @@ def test_the_latest_sync_is_found_however_the_rows_are_dealt(history):
     current = page.current_holdings(history.repartition(37, "snapshot_id", "holding_key"))
 
     assert_same_frames(current, history.where(f"unit_price = {SYNCS}"))
+
+
+def test_the_movements_of_many_customers_are_found_without_shuffling_every_sync(
+    movements, history, dimension
+):
+    chosen = movements.where("party_id < '8'")
+
+    lines = page.movement_lines(movements, history, dimension, chosen.select("party_id"))
+
+    assert max(shuffle.records for shuffle in shuffles(lines)) <= CURRENT
+    assert_same_frames(lines.select("transaction_id"), chosen.select("transaction_id"))
