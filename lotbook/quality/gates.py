@@ -102,6 +102,7 @@ def _check_declared(rows: DataFrame, declaration: Declaration) -> DataFrame:
         unique=("unique", declaration.unique),
         failing={"family_enum": f"NOT {in_families(FAMILIES)}", **not_null(declaration.not_null)},
         known={"schema": len(column_differences(dict(rows.dtypes), declaration.columns))},
+        owner="account_id" if "account_id" in declaration.unique else None,
     )
     return report.selectExpr(f"{literal(declaration.name)} AS table_name", "*")
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from lotbook.domain import grains
 from lotbook.domain.published import FCT_HOLDINGS
+from lotbook.quality.gates import check_published
 from lotbook.sources.scratch import materialize
 from lotbook.warehouse import intake
 from lotbook.warehouse.clustering import cluster_table
@@ -15,6 +16,7 @@ from lotbook.warehouse.erasure import erase_customers
 from lotbook.warehouse.layout import HOLDINGS
 from lotbook.wealth import page
 from tests.comparing import assert_same_frames
+from tests.test_shuffles import shuffle_keys
 
 ACCOUNTS, SYNCS, SECURITIES = 100, 20, 5
 CURRENT = ACCOUNTS * SECURITIES
@@ -194,3 +196,12 @@ def test_the_movements_of_many_customers_are_found_without_shuffling_every_sync(
 
     assert max(shuffle.records for shuffle in shuffles(lines)) <= CURRENT
     assert_same_frames(lines.select("transaction_id"), chosen.select("transaction_id"))
+
+
+def test_repeated_keys_of_holdings_are_sought_account_by_account(history):
+    doubled = history.union(history.where("unit_price = 1"))
+
+    report = check_published({HOLDINGS: doubled}, [FCT_HOLDINGS])
+
+    assert shuffle_keys(report) == [{"account_id"}]
+    assert [row.failures for row in report.collect() if row.check_name == "unique"] == [CURRENT]
