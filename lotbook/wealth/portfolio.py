@@ -3,6 +3,7 @@
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lotbook.domain import flags, grains
 from lotbook.domain.families import FIXED_INCOME, in_families
@@ -112,8 +113,8 @@ def reconciliation(holdings: DataFrame) -> DataFrame:
     comparable = "gross_amount IS NOT NULL AND gross_amount_reported IS NOT NULL"
     differing = values_disagree("gross_amount_reported", with_headroom("gross_amount"))
     return summarize(
-        current_holdings(holdings),
-        ["institution_id", "product_family", "currency", f"{verdict} AS verdict"],
+        current_holdings(holdings.withColumn("verdict", F.expr(verdict))),
+        ["institution_id", "product_family", "currency", "verdict"],
         holding_count="count(*)",
         compared_count=f"count_if({comparable})",
         differing_count=f"count_if({differing})",

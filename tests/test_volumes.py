@@ -14,7 +14,7 @@ from lotbook.warehouse import intake
 from lotbook.warehouse.clustering import cluster_table
 from lotbook.warehouse.erasure import erase_customers
 from lotbook.warehouse.layout import HOLDINGS
-from lotbook.wealth import page
+from lotbook.wealth import page, portfolio
 from tests.comparing import assert_same_frames
 from tests.test_shuffles import shuffle_keys
 
@@ -205,3 +205,16 @@ def test_repeated_keys_of_holdings_are_sought_account_by_account(history):
 
     assert shuffle_keys(report) == [{"account_id"}]
     assert [row.failures for row in report.collect() if row.check_name == "unique"] == [CURRENT]
+
+
+def assert_shuffles_neither_history_nor_flags(report):
+    moved = shuffles(report)
+    assert_only_current_holdings_among(moved)
+    assert not any("data_quality_flags" in shuffle.columns for shuffle in moved)
+
+
+def test_the_reconciliation_shuffles_only_the_verdicts_of_current_holdings(history):
+    report = portfolio.reconciliation(history)
+
+    assert_shuffles_neither_history_nor_flags(report)
+    assert {row.verdict: row.holding_count for row in report.collect()} == {"confirmed": CURRENT}
