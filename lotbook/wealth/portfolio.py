@@ -45,13 +45,14 @@ def allocation(holdings: DataFrame, start: date, end: date) -> DataFrame:
 def maturities(holdings: DataFrame, dimension: DataFrame) -> DataFrame:
     """The fixed income held now, by indexer and by the year in which it falls due."""
     terms = dimension.selectExpr(*grains.SECURITY, "indexer", "bigint(year(due_date)) AS due_year")
-    bonds = current_holdings(holdings.where(in_families(FIXED_INCOME)))
+    marked = holdings.withColumn("matured", F.expr(has_flag(flags.MATURED)))
+    bonds = current_holdings(marked.where(in_families(FIXED_INCOME)))
     return summarize(
         bonds.join(terms, list(grains.SECURITY), "left"),
         ["product_family", "indexer", "due_year", "currency"],
         holding_count="count(*)",
         customer_count="count(DISTINCT party_id)",
-        matured_count=f"count_if({has_flag(flags.MATURED)})",
+        matured_count="count_if(matured)",
         gross_amount="double(sum(gross_amount))",
     )
 

@@ -218,3 +218,10 @@ def test_the_reconciliation_shuffles_only_the_verdicts_of_current_holdings(histo
 
     assert_shuffles_neither_history_nor_flags(report)
     assert {row.verdict: row.holding_count for row in report.collect()} == {"confirmed": CURRENT}
+
+
+def test_the_maturity_ladder_shuffles_only_one_flag_of_current_holdings(history, dimension):
+    report = portfolio.maturities(history, dimension)
+
+    assert_shuffles_neither_history_nor_flags(report)
+    assert [(row.due_year, row.matured_count) for row in report.collect()] == [(2030, CURRENT)]
