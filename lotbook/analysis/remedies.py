@@ -9,6 +9,7 @@ from lotbook.functions.amounts import value_at
 from lotbook.functions.sql import labels_where, struct_of
 from lotbook.operators.groups import join_groups, rows_in, summarize
 from lotbook.operators.latest import latest_known
+from lotbook.operators.owners import presorted
 from lotbook.operators.sequences import with_running
 from lotbook.plans.admission import admitted
 from lotbook.sources.scratch import materialize
@@ -45,14 +46,17 @@ def restored_bank_dates(transactions: DataFrame, lots: DataFrame) -> DataFrame:
 def revalued_flaps(holdings: DataFrame) -> DataFrame:
     """The holdings flagged as a transient zero, valued at their last price that was not zero."""
     is_flap = flags.has_flag(flags.ZERO_TRANSIENT)
-    timelines = rows_in(holdings, holdings.where(is_flap), grains.HOLDING).selectExpr(
+    # Of the other syncs only the price is needed.
+    narrow = holdings.selectExpr(
         *grains.HOLDING,
         *grains.SYNC_ORDER,
         "unit_price",
-        "quantity",
-        "gross_amount_reported",
+        f"IF({is_flap}, quantity, NULL) AS quantity",
+        f"IF({is_flap}, gross_amount_reported, NULL) AS gross_amount_reported",
         f"{is_flap} AS is_flap",
     )
+    in_order = presorted(narrow, [*grains.ACCOUNT, *grains.SECURITY])
+    timelines = rows_in(in_order, holdings.where(is_flap), grains.HOLDING)
     quote = f"IF(unit_price <> 0, {struct_of([*grains.SYNC_ORDER, 'unit_price'])}, NULL)"
     priced = with_running(timelines, grains.HOLDING, grains.SYNC_ORDER, maxima={"quote": quote})
     return priced.where("is_flap").selectExpr(

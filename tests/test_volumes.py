@@ -6,8 +6,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from lotbook.analysis.remedies import revalued_flaps
 from lotbook.domain import grains
 from lotbook.domain.published import FCT_HOLDINGS
+from lotbook.operators import sequences
 from lotbook.quality.gates import check_published
 from lotbook.sources.scratch import materialize
 from lotbook.warehouse import intake
@@ -225,3 +227,17 @@ def test_the_maturity_ladder_shuffles_only_one_flag_of_current_holdings(history,
 
     assert_shuffles_neither_history_nor_flags(report)
     assert [(row.due_year, row.matured_count) for row in report.collect()] == [(2030, CURRENT)]
+
+
+def test_revaluing_shuffles_the_prices_of_a_timeline_without_its_flags(history, monkeypatch):
+    def noting(rows, label, **options):
+        moved.extend(shuffles(rows))
+        return materialize(rows, label, **options)
+
+    moved = []
+    monkeypatch.setattr(sequences, "materialize", noting)
+
+    revalued = revalued_flaps(history).collect()
+
+    assert moved and not any("data_quality_flags" in shuffle.columns for shuffle in moved)
+    assert [(row.last_price, row.revalued_gross) for row in revalued] == [(9, 18)] * CURRENT
