@@ -32,6 +32,14 @@ TUNING = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
+FEED_TUNING = {
+    **TUNING,
+    # Spark sizes tasks by compressed bytes, and feed rows take many times that in memory.
+    # At the default sizes a large input fills each task beyond what it can sort without spilling.
+    "spark.sql.files.maxPartitionBytes": "32MB",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32MB",
+}
+
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     # Spark describes the whole plan anew after every stage, which is slow in the detailed form.
@@ -46,11 +54,11 @@ SESSION_DEFAULTS = {
 _packing = RLock()
 
 
-def configure(spark: SparkSession) -> SparkSession:
+def configure(spark: SparkSession, tuning: Mapping[str, str] = TUNING) -> SparkSession:
     """Apply the required settings to a session that somebody else may have started."""
     for key, value in REQUIRED_SETTINGS.items():
         spark.conf.set(key, value)
-    for key, value in TUNING.items():
+    for key, value in tuning.items():
         spark.conf.set(key, spark.conf.get(key, value))
     return spark
 

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotbook.session import configure
+from lotbook.session import FEED_TUNING, configure
 from lotbook.sources.files import Folder
 
 POSITIONS = "positions"
@@ -89,7 +89,8 @@ class Feeds:
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The input table ``name``, which is one Parquet file or a folder of them."""
-    return configure(spark).read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    reader = configure(spark, FEED_TUNING).read.schema(SCHEMAS[name])
+    return reader.parquet(f"{data_dir}/{name}.parquet")
 
 
 def read_positions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from lotbook.domain.published import (
     PUBLISHED,
     Declaration,
 )
-from lotbook.session import configure
+from lotbook.session import FEED_TUNING, configure
 from lotbook.sources.feeds import Feeds
 from lotbook.sources.files import Folder
 from lotbook.sources.scratch import scratch_folder, scratch_scope
@@ -101,7 +101,7 @@ class Warehouse:
         declarations: Sequence[Declaration] = PUBLISHED,
         consents: Callable[[], DataFrame] | None = None,
     ):
-        self.spark = configure(spark)
+        self.spark = configure(spark, FEED_TUNING)
         self.root = root
         self.declarations = {declared.name: declared for declared in declarations}
         self.consents = consents

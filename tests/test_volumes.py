@@ -11,6 +11,7 @@ from lotbook.domain import grains
 from lotbook.domain.published import FCT_HOLDINGS
 from lotbook.operators import sequences
 from lotbook.quality.gates import check_published
+from lotbook.sources.feeds import read_positions
 from lotbook.sources.scratch import materialize
 from lotbook.warehouse import intake
 from lotbook.warehouse.clustering import cluster_table
@@ -241,3 +242,16 @@ def test_revaluing_shuffles_the_prices_of_a_timeline_without_its_flags(history,
 
     assert moved and not any("data_quality_flags" in shuffle.columns for shuffle in moved)
     assert [(row.last_price, row.revalued_gross) for row in revalued] == [(9, 18)] * CURRENT
+
+
+def test_a_large_feed_is_read_in_tasks_that_can_sort_their_rows_in_memory(
+    spark, settings, tmp_path
+):
+    noise = "concat_ws('', transform(sequence(1, 16), n -> sha2(id || '/' || n, 256)))"
+    feed = spark.range(70_000, numPartitions=7).selectExpr(f"{noise} AS payload_json")
+    feed.write.parquet(str(tmp_path / "raw_positions.parquet"), compression="none")
+    settings({"spark.sql.files.minPartitionNum": "1"})
+
+    tasks = read_positions(spark, str(tmp_path)).groupBy(F.spark_partition_id()).count()
+
+    assert max(task["count"] for task in tasks.collect()) <= 32_000
