@@ -6,15 +6,22 @@ their owner they take a fraction of that, and no aggregate or window whose keys
 needs another shuffle.
 
 An owner's size has no bound. So the owners are counted first, and those that are too large for
-one task are set apart for a plan that Spark can split. Both ways give the same rows.
+one task are set apart for a plan that Spark can split. Both ways give the same rows. The count
+also tells how many tasks it takes to sort the gathered rows in memory.
 """
 
-from collections.abc import Callable, Sequence
+import math
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotbook.operators.groups import finest_first, summarize
+from lotbook.session import shuffle_partitions
+
+# The most that one task's share of the rows can be. A task sorts its rows several times over, and
+# once they outgrow its memory every one of those sorts writes them to disk.
+ROWS_PER_TASK = 200_000
 
 # An owner is crowded if it has more rows than this, and more than one task's share of all rows.
 MIN_CROWD = 2_000
@@ -37,7 +44,7 @@ def _digest(columns: Sequence[str]) -> str:
     return f"xxhash64({', '.join(columns)})"
 
 
-def _is_among(columns: Sequence[str], digests: Sequence[int]) -> Column:
+def _is_among(columns: Sequence[str], digests: Collection[int]) -> Column:
     listed = ", ".join(f"{digest}L" for digest in sorted(digests))
     return F.expr(f"{_digest(columns)} IN ({listed})" if digests else "false")
 
@@ -48,10 +55,22 @@ def presorted(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     return rows.sortWithinPartitions(*order).withColumn(order[0], F.explode(F.array(order[0])))
 
 
+def _dealt(rows: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
+    """Up to ``count`` rows by their ``keys``, in more partitions than the session's if need be."""
+    tasks = math.ceil(count / ROWS_PER_TASK)
+    if tasks > shuffle_partitions(rows.sparkSession):
+        return rows.repartition(tasks, *keys)
+    # Spark merges small partitions only if it was given no number.
+    return rows.repartition(*keys)
+
+
 def _exceptions(
     census: DataFrame, owner: Sequence[str], group: Sequence[str]
-) -> tuple[list[list[int]], list[int]]:
-    """The digests of the crowds at each depth of ``owner``, and of groups with several owners."""
+) -> tuple[int, list[dict[int, int]], list[int]]:
+    """The number of all rows, the crowds at each depth of ``owner``, and the shared groups.
+
+    Crowds are row counts by digest. The groups, which have several owners, are digests.
+    """
     depths = range(1, len(owner) + 1)
     digests = {depth: _digest(owner[:depth]) for depth in depths}
     if group:
@@ -75,10 +94,10 @@ def _exceptions(
         .limit(2 * MAX_NAMED)
         .collect()
     )
-    tasks = int(census.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    share = sum(n for kind, _, n in found if kind == _ALL) / tasks
-    crowds = [[d for kind, d, n in found if kind == depth and n > share] for depth in depths]
-    return crowds, [digest for kind, digest, _ in found if kind == _SHARED]
+    total = sum(n for kind, _, n in found if kind == _ALL)
+    share = min(total / shuffle_partitions(census.sparkSession), ROWS_PER_TASK)
+    crowds = [{d: n for kind, d, n in found if kind == depth and n > share} for depth in depths]
+    return total, crowds, [digest for kind, digest, _ in found if kind == _SHARED]
 
 
 def per_owner(
@@ -102,7 +121,7 @@ def per_owner(
     ``census`` is a cheaper source of the ``owner`` and ``group`` columns of at least these rows.
     """
     census, apart = rows if census is None else census, apart or together
-    crowds, shared = _exceptions(census, owner, group)
+    count, crowds, shared = _exceptions(census, owner, group)
     if 0 < len(shared) <= MAX_NAMED:
         sharers = census.where(_is_among(group, shared)).selectExpr(_digest(owner[:1])).distinct()
         shared = [digest for (digest,) in sharers.limit(MAX_NAMED + 1).collect()]
@@ -113,10 +132,11 @@ def per_owner(
     for depth, crowd in enumerate(crowds, 1):
         is_crowded = _is_among(owner[:depth], crowd)
         fitting = rows.where(left & ~is_crowded & ~shares_a_group)
-        done = together(presorted(fitting, [*owner, *order]).repartition(*owner[:depth]))
+        done = together(_dealt(presorted(fitting, [*owner, *order]), owner[:depth], count))
         left, result = left & is_crowded, done if result is None else result.unionByName(done)
         if not crowd:
             break
+        count = sum(crowd.values())
     if all(crowds) or shared:
         return result.unionByName(apart(rows.where(left | shares_a_group)))
     return result

@@ -69,6 +69,11 @@ def start_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
     return configure(SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate())
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions of a shuffle that asks for none."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def one_file_per_task(spark: SparkSession) -> Iterator[None]:
     """Keep the scans that run inside the block from packing several files into one task."""

@@ -14,9 +14,11 @@ give each table a single writer.
 """
 
 import json
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial, reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,13 +26,16 @@ from pyspark.sql import functions as F
 from lotbook.functions.sql import literal
 from lotbook.operators.checks import require_columns
 from lotbook.operators.groups import join_groups, rows_in, summarize
-from lotbook.session import one_file_per_task
+from lotbook.session import one_file_per_task, shuffle_partitions
 from lotbook.sources.files import Folder
 from lotbook.sources.scratch import DENSE
 
 # A read opens the folders of at most this many patches.
 MAX_PATCHES = 24
 
+# The stored bytes whose rows one task can sort in memory, where they take many times as much.
+RANGE_BYTES = 8 * 1024 * 1024
+
 _DATA = "data"
 
 # A stored row's place: a stretch of 64 rows of one file, and the row's bit within that stretch.
@@ -94,6 +99,17 @@ class Commit:
         return {self.base, *patched, *(patch.outdates for patch in self.patches if patch.outdates)}
 
 
+def _source_ranges(rows: DataFrame) -> int:
+    """One range per file behind ``rows``, but beyond the session's partitions only by size."""
+    spark, files = rows.sparkSession, rows.inputFiles()
+    usual = shuffle_partitions(spark)
+    if len(files) <= usual:
+        return len(files)
+    folders = {unquote(file).rpartition("/")[0] for file in files}
+    stored = sum(Folder(spark, folder).size_of(".") for folder in folders)
+    return min(len(files), max(usual, math.ceil(stored / RANGE_BYTES)))
+
+
 @dataclass(frozen=True)
 class Layout:
     """How a table's files are arranged, and what is stored with them for its readers."""
@@ -116,9 +132,8 @@ class Layout:
         compress well. ``like_source`` makes one range per file that the rows are made from instead.
         """
         if self.clustered_by:
-            most = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-            files = len(rows.inputFiles()) if like_source else 0
-            rows = rows.repartitionByRange(*([min(files, most)] if files else []), *self.order)
+            ranges = _source_ranges(rows) if like_source else 0
+            rows = rows.repartitionByRange(*([ranges] if ranges else []), *self.order)
         return rows.sortWithinPartitions(*self.order) if self.order else rows
 
 

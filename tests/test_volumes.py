@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from lotbook.analysis.remedies import revalued_flaps
 from lotbook.domain import grains
 from lotbook.domain.published import FCT_HOLDINGS
-from lotbook.operators import sequences
+from lotbook.operators import owners, sequences
 from lotbook.quality.gates import check_published
+from lotbook.quality.queries import flag_census
+from lotbook.sources import tables
 from lotbook.sources.feeds import read_positions
 from lotbook.sources.scratch import materialize
 from lotbook.warehouse import intake
@@ -18,7 +20,8 @@ from lotbook.warehouse.clustering import cluster_table
 from lotbook.warehouse.erasure import erase_customers
 from lotbook.warehouse.layout import HOLDINGS
 from lotbook.wealth import page, portfolio
-from tests.comparing import assert_same_frames
+from tests.comparing import assert_as_specified, assert_same_frames, by
+from tests.hostile import write_hostile_data
 from tests.test_shuffles import shuffle_keys
 
 ACCOUNTS, SYNCS, SECURITIES = 100, 20, 5
@@ -255,3 +258,52 @@ def test_a_large_feed_is_read_in_tasks_that_can_sort_their_rows_in_memory(
     tasks = read_positions(spark, str(tmp_path)).groupBy(F.spark_partition_id()).count()
 
     assert max(task["count"] for task in tasks.collect()) <= 32_000
+
+
+@pytest.mark.parametrize("largest_owner", [0, 450_000])
+def test_gathering_takes_more_tasks_as_the_rows_grow(spark, settings, largest_owner):
+    settings({"spark.sql.shuffle.partitions": "2"})
+    rows = spark.range(1_000_000).selectExpr(
+        f"IF(id < {largest_owner}, -1, id % 10000) AS owner", "id % 1000 AS part"
+    )
+
+    gathered = owners.per_owner(
+        rows, ["owner", "part"], lambda part: part.withColumn("task", F.spark_partition_id())
+    )
+
+    tasks = gathered.groupBy("task", F.expr("owner < 0 AS largest")).count()
+    sizes = by("task largest", tasks, "count").values()
+    assert sum(sizes) == 1_000_000
+    assert max(sizes) <= 220_000
+
+
+@pytest.mark.parametrize(("count", "ranges"), [(800, 2), (28_000, 4)])
+def test_a_clustered_table_takes_more_ranges_as_its_source_grows(
+    spark, settings, tmp_path, count, ranges
+):
+    settings({"spark.sql.shuffle.partitions": "2"})
+    source = str(tmp_path / "a source at 100%")
+    spark.range(count, numPartitions=8).selectExpr(
+        "md5(string(id % 500)) AS party_id",
+        "id AS snapshot_created_at",
+        "concat_ws('', transform(sequence(1, 16), n -> sha2(id || '/' || n, 256))) AS noise",
+    ).write.parquet(source, compression="none")
+    layout = tables.Layout(clustered_by=FCT_HOLDINGS.clustered_by)
+    table = tables.Table(spark, str(tmp_path / "table"), layout=layout)
+
+    stored = table.replace(spark.read.parquet(source))
+
+    assert (stored.count(), len(stored.inputFiles())) == (count, ranges)
+    assert_clustered(stored)
+
+
+def test_the_flag_census_is_the_same_over_more_tasks_than_the_session_has(
+    spark, settings, tmp_path, monkeypatch
+):
+    settings({"spark.sql.shuffle.partitions": "2"})
+    monkeypatch.setattr(owners, "MIN_CROWD", 8)
+    monkeypatch.setattr(owners, "ROWS_PER_TASK", 100)
+    monkeypatch.setattr(tables, "RANGE_BYTES", 10_000)
+    data_dir = write_hostile_data(tmp_path / "data", 1)
+
+    assert_as_specified(flag_census(spark, data_dir), "flag_census", data_dir)
